@@ -17,8 +17,7 @@ _PAST_HOUR = r":[0-5]?\d:[0-5]?\d"
 _ISO_TIME = rf"^{_ISO_DAY}[ T]\d\d?{_PAST_HOUR}\z"
 _DATE_ONLY = rf"^{_ISO_DAY}\z"
 _US_24_HOUR = rf"(?i)^{_US_DAY} ((0?\d|1[01]){_PAST_HOUR} AM|(1[2-9]|2[0-3]){_PAST_HOUR} PM)\z"
-_US_AFTERNOON = rf"(?i)^{_US_DAY} (0?[1-9]|1[01]){_PAST_HOUR} PM\z"
-_US_MIDNIGHT = rf"(?i)^{_US_DAY} 12{_PAST_HOUR} AM\z"
+_US_ANY_HOUR = rf"(?i)^{_US_DAY} ((0?\d|1[0-2]){_PAST_HOUR} AM|(?!0+:)\d\d?{_PAST_HOUR} PM)\z"
 
 _INTEGER = r"^[+-]?\d++\z"
 _NUMBER = r"(?i)^[+-]?((\d++\.?\d*+|\.\d++)(e[+-]?\d++)?|inf|infinity)\z"
@@ -43,16 +42,28 @@ def parse_time(text: Column, strict: bool = False) -> Column:
     Each layout is rewritten as ISO text with an offset, which makes the result independent of the
     session's time zone and also applies the half-day move of a 12-hour time.
     """
-
-    def us_as_iso(offset: str) -> Column:
-        return F.regexp_replace(text, r"^(\d+)/(\d+)/(\d+) (\S+) ..", f"$3-$1-$2 $4{offset}")
-
-    iso = F.when(text.rlike(_ISO_TIME), F.concat(text, F.lit("Z")))
-    iso = iso.when(text.rlike(_US_24_HOUR), us_as_iso("Z"))
+    us_as_iso = F.regexp_replace(text, r"^(\d+)/(\d+)/(\d+) (\S+) ..", "$3-$1-$2 $4")
+    us_offset = (
+        F.when(text.rlike(_US_24_HOUR), "Z")
+        .when(text.contains(" 12:"), "+12:00")
+        .otherwise("-12:00")
+    )
+    iso = F.when(text.rlike(_ISO_TIME), F.concat(text, F.lit("Z"))).when(
+        text.rlike(_US_24_HOUR if strict else _US_ANY_HOUR), F.concat(us_as_iso, us_offset)
+    )
     if not strict:
-        iso = (
-            iso.when(text.rlike(_US_AFTERNOON), us_as_iso("-12:00"))
-            .when(text.rlike(_US_MIDNIGHT), us_as_iso("+12:00"))
-            .when(text.rlike(_DATE_ONLY), F.concat(text, F.lit(" 00:00:00Z")))
-        )
+        iso = iso.when(text.rlike(_DATE_ONLY), F.concat(text, F.lit(" 00:00:00Z")))
     return iso.try_cast("timestamp")
+
+
+def time_layout(text: Column, time: Column) -> Column:
+    """The name of the layout that ``text`` is written in, given the ``time`` read from it."""
+    return (
+        F.when(text.isNull() | (text == ""), "blank")
+        .when(time.isNull(), "unreadable")
+        .when(text.rlike(_US_24_HOUR), "us_24")
+        .when(text.contains("/"), "us_12")
+        .when(text.contains("T"), "t")
+        .when(text.contains(" "), "space")
+        .otherwise("date_only")
+    )

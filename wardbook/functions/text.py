@@ -3,28 +3,49 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The code points with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0           "
-    "     　"
+# The code points with the Unicode White_Space property, as inclusive ranges.
+_WHITE_SPACE_RANGES = (
+    (0x0009, 0x000D),
+    (0x0020, 0x0020),
+    (0x0085, 0x0085),
+    (0x00A0, 0x00A0),
+    (0x1680, 0x1680),
+    (0x2000, 0x200A),
+    (0x2028, 0x2029),
+    (0x202F, 0x202F),
+    (0x205F, 0x205F),
+    (0x3000, 0x3000),
+)
+WHITE_SPACE = "".join(
+    chr(point) for first, last in _WHITE_SPACE_RANGES for point in range(first, last + 1)
 )
 
 
-def trimmed(text: Column | str) -> Column:
+def trimmed(text: Column) -> Column:
     """The text without white space at either end; Spark's plain trim removes only U+0020."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def null_if_empty(text: Column) -> Column:
-    """Null in place of the empty string."""
-    return F.nullif(text, F.lit(""))
+def field_text(field: Column) -> Column:
+    """What a raw field says: null if it is empty, otherwise its trimmed text.
+
+    Most values start and end with visible ASCII. Checking those two bytes first halves the cost.
+    """
+    last_byte = F.substring(field.cast("binary"), -1, 1)
+    bare = field.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(bare, field).when(field != "", trimmed(field))
 
 
-def folded(text: Column | str) -> Column:
+def folded(text: Column) -> Column:
     """The text trimmed and lower-cased, with each run of white space made one space."""
     return F.regexp_replace(F.lower(trimmed(text)), f"[{WHITE_SPACE}]+", " ")
 
 
-def words(text: Column | str) -> Column:
+def words(text: Column) -> Column:
     """Every run of letters in the text, lower-cased, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)
+
+
+def clauses(text: Column) -> Column:
+    """The lower-cased stretches of the text between punctuation marks and line breaks."""
+    return F.split(F.lower(text), r"[,;:.!?\n]++\s*+")

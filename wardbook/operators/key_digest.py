@@ -1,0 +1,51 @@
+"""A Bloom filter of the stored keys that is itself a table, so it can be of any size.
+
+It is a blocked filter (Putze, Sanders and Singler, 2007): each key sets all its bits in one 64-bit
+word. Building is then a pre-aggregated bitwise or, and a lookup is one equi-join. At two bytes per
+key, about 0.4% of absent keys are reported as maybe stored, and a stored key is never missed.
+"""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardbook.schemas import BIGINT, struct_of
+from wardbook.storage.table import Table
+
+KEYS_PER_WORD = 4
+BITS_PER_KEY = 6
+
+
+def _word_no(word_count: int) -> Column:
+    return F.pmod(F.xxhash64("unique_key"), F.lit(word_count)).alias("word_no")
+
+
+def _key_bits() -> Column:
+    draw = F.xxhash64("unique_key", F.lit("bits"))
+    places = (F.shiftright(draw, 6 * i).bitwiseAND(63).cast("int") for i in range(BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    return reduce(lambda left, right: left.bitwiseOR(right), bits)
+
+
+class KeyDigest(Table):
+    """The stored filter. ``word_count`` is the same in every row and takes no space in Parquet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, struct_of(word_no=BIGINT, bits=BIGINT, word_count=BIGINT))
+
+    def rebuild(self, stored: DataFrame) -> "KeyDigest":
+        """Size the digest for the rows' keys and store it in place of the previous one."""
+        word_count = stored.count() // KEYS_PER_WORD + 1
+        words = stored.groupBy(_word_no(word_count)).agg(F.bit_or(_key_bits()).alias("bits"))
+        self.create().overwrite(words.withColumn("word_count", F.lit(word_count)))
+        return self
+
+    def screen(self, rows: DataFrame) -> DataFrame:
+        """Add ``maybe_stored`` to rows that have a ``unique_key``. False means certainly new."""
+        words = self.read()
+        any_word = words.first()
+        addressed = rows.select("*", _word_no(any_word.word_count if any_word else 1))
+        has_bits = F.col("bits").bitwiseAND(_key_bits()).eqNullSafe(_key_bits())
+        looked_up = addressed.join(words, "word_no", "left")
+        return looked_up.select(*rows.columns, has_bits.alias("maybe_stored"))

@@ -70,11 +70,14 @@ LEDGER = struct_of(
     status=STRING,
 )
 
-DAILY_SUMMARY = struct_of(complaint_date=DATE, borough=STRING, complaint_count=BIGINT)
+# CSV exports as records. record_id is unique and orders the records of a file.
+EXPORT_RECORDS = struct_of(record_id=BIGINT, file_name=STRING, record_text=STRING)
 
-MONTHLY_SUMMARY = struct_of(
-    month=TIMESTAMP, complaint_type=STRING, complaint_count=BIGINT, avg_resolution_hours=DOUBLE
-)
+# Run reports as the text of their files.
+REPORT_FILES = struct_of(file_name=STRING, report_json=STRING)
+
+# Quarantined rows as far as a replay needs them.
+BAD_ROWS = struct_of(run_date=DATE, **RAW_TYPES)
 
 # Rows that a load dropped. record_text is filled for CSV records that could not be split.
 QUARANTINE = struct_of(

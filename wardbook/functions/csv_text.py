@@ -14,16 +14,14 @@ _ANY_FIELD = rf'(?:"{_QUOTED_TEXT}")?+[^,]*+'
 
 
 def split_fields(record: Column) -> Column:
-    """The record's fields, with their quotes still on."""
-    quote_aware = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
+    """The values of the record's fields, with enclosing quotes removed and doubled ones undone."""
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
+    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The field's value: enclosing quotes removed and doubled quotes undone."""
+def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
-    enclosed = field.startswith('"') & field.endswith('"')
-    return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def has_unpaired_quote(line: Column) -> Column:

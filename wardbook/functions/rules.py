@@ -1,6 +1,7 @@
 """The quality rules that a typed request must pass before it is stored."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ class Rules:
     strict_times: bool = False
     require_type: bool = True
 
+    @cached_property
     def violations(self) -> dict[str, Column]:
         """For each rule, in order, whether a readable row breaks it. Never null for such a row."""
         borough, closed_at = F.col("borough"), F.col("closed_at")
@@ -44,13 +46,15 @@ class Rules:
             "blank_type": (F.col("complaint_type") == "") & F.lit(self.require_type),
         }
 
+    @cached_property
     def first_violation(self) -> Column:
         """The name of the first rule that a readable row breaks, or null."""
-        return F.coalesce(*(F.when(broken, name) for name, broken in self.violations().items()))
+        return F.coalesce(*(F.when(broken, name) for name, broken in self.violations.items()))
 
+    @cached_property
     def first_fault(self) -> Column:
         """A typed row's ``parse_fault``, else the first rule it breaks; null for a valid row."""
-        return F.coalesce("parse_fault", self.first_violation())
+        return F.coalesce("parse_fault", self.first_violation)
 
     def known_borough(self, borough: Column) -> Column:
         """The typed borough if it is one of the city's, else null."""

@@ -30,7 +30,7 @@ def unusual_requests(
         "hour": hour_of_day("created_at").cast("bigint"),
         "duration": F.floor(F.log2(1 + seconds_between("created_at", "closed_at") / 60)),
     }
-    valid = requests.where(rules.first_violation().isNull())
+    valid = requests.where(rules.first_violation.isNull())
     described = valid.withColumns({"form": folded(F.col("complaint_type")), **aspects})
     surprises = materialize(_surprises(described, list(aspects)), "surprises")
 

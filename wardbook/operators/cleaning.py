@@ -42,6 +42,16 @@ def _typed_columns(strict_times: bool) -> dict[str, Column]:
     }
 
 
+@cache
+def _parse_fault() -> Column:
+    fault = (
+        F.when(F.col("unique_key").isNull(), "bad_key")
+        .when(F.col("created_at").isNull(), "bad_created")
+        .when(F.col("closed_at").isNull() & (F.col("closed_date") != ""), "bad_closed")
+    )
+    return computed_once(fault).alias("parse_fault")
+
+
 def computed_once(value: Column) -> Column:
     """The value as a column that filters are not pushed through.
 
@@ -59,14 +69,8 @@ def type_rows(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """
     others = [column for column in raw.columns if column not in RAW_FIELDS]
     text = raw.withColumns({"raw": F.struct(*RAW_FIELDS), **_trimmed_fields()})
-    parse_fault = (
-        F.when(F.col("unique_key").isNull(), "bad_key")
-        .when(F.col("created_at").isNull(), "bad_created")
-        .when(F.col("closed_at").isNull() & (F.col("closed_date") != ""), "bad_closed")
-    )
-    return text.withColumns(_typed_columns(rules.strict_times)).select(
-        *others, *REQUEST_COLUMNS, "raw", computed_once(parse_fault).alias("parse_fault")
-    )
+    typed = text.withColumns(_typed_columns(rules.strict_times))
+    return typed.select(*others, *REQUEST_COLUMNS, "raw", _parse_fault())
 
 
 def readable_rows(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -76,7 +80,7 @@ def readable_rows(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 def valid_rows(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """The typed rows that are readable and pass every rule, repeats included."""
-    return type_rows(raw, rules).where(rules.first_fault().isNull()).drop("raw", "parse_fault")
+    return type_rows(raw, rules).where(rules.first_fault.isNull()).drop("raw", "parse_fault")
 
 
 def _one_per_key(rows: DataFrame, scope: Sequence[str], *order: Column | str) -> DataFrame:
@@ -102,7 +106,7 @@ def from_earliest(rows: DataFrame, scope: str) -> DataFrame:
 
 def clean_rows(raw: DataFrame, rules: Rules = STANDARD, scope: Sequence[str] = ()) -> DataFrame:
     """The first readable row of each key, if it is valid. One scan and one shuffle."""
-    return first_copies(readable_rows(raw, rules), scope).where(rules.first_violation().isNull())
+    return first_copies(readable_rows(raw, rules), scope).where(rules.first_violation.isNull())
 
 
 def clean_rows_leniently(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -111,10 +115,10 @@ def clean_rows_leniently(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     repaired = first_copies(readable_rows(raw, rules)).withColumns(
         {
             "borough": rules.known_borough(borough),
-            "borough_nullified": rules.violations()["bad_borough"],
+            "borough_nullified": rules.violations["bad_borough"],
         }
     )
-    return repaired.where(rules.first_violation().isNull())
+    return repaired.where(rules.first_violation.isNull())
 
 
 def unstored(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -128,7 +132,7 @@ def key_claims(raw: DataFrame, rules: Rules, chunk_size: int | None = None) -> D
     Chunks are consecutive runs of ``chunk_size`` readable rows, numbered from 1. Without a size
     all rows form one chunk.
     """
-    is_valid = rules.first_violation().isNull().alias("is_valid")
+    is_valid = rules.first_violation.isNull().alias("is_valid")
     claims = readable_rows(raw, rules).select("source_pos", "unique_key", is_valid)
     if chunk_size is None:
         return claims.withColumn("chunk_no", F.lit(1).cast("bigint"))
@@ -166,7 +170,7 @@ def label_outcomes(
     outcome = F.coalesce(
         "parse_fault",
         F.when(F.col("is_first").isNull(), DUPLICATE),
-        rules.first_violation(),
+        rules.first_violation,
         F.lit(OK),
     )
     labelled = type_rows(raw, rules).join(firsts, "source_pos", "left")

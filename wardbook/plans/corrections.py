@@ -62,7 +62,7 @@ def replay_quarantine(
     valid copies the earliest ``run_date`` wins, then the least values. Rows that still have a fault
     become the content of ``still_bad``.
     """
-    outcome = F.coalesce(rules.first_fault(), F.lit(OK))
+    outcome = F.coalesce(rules.first_fault, F.lit(OK))
     labelled = type_rows(bad_rows, rules).withColumn("outcome", outcome)
     best = F.min(F.struct("run_date", *VALUE_COLUMNS)).alias("best")
     recoverable = (
@@ -71,9 +71,12 @@ def replay_quarantine(
         .agg(best, F.count("*").alias("valid_copies"))
         .select("unique_key", "best.*", "valid_copies")
     )
-    write, _ = side_by_side(
-        requests.spark,
-        lambda: requests.insert_new(materialize(recoverable, "recoverable"), datetime.now(UTC)),
-        lambda: still_bad.overwrite(dropped_rows(labelled)),
-    )
-    return requests.read_writes([write])
+
+    def insert() -> DataFrame:
+        new_rows = requests.new_rows(materialize(recoverable, "recoverable"))
+        return requests.insert(new_rows, datetime.now(UTC))
+
+    def quarantine() -> None:
+        still_bad.overwrite(dropped_rows(labelled))
+
+    return side_by_side(requests.spark, insert, quarantine)[0]

@@ -4,40 +4,20 @@ import logging
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardbook.functions.rules import STANDARD, Rules
-from wardbook.operators.cleaning import OK, clean_rows
-from wardbook.plans.staging import (
-    Counts,
-    clean_part,
-    count_outcomes,
-    outcome_counters,
-    quarantine_dropped,
-    stage,
-)
+from wardbook.operators.cleaning import clean_rows
+from wardbook.plans.staging import Counts, Staged, count_outcomes, stage
 from wardbook.session import side_by_side
 from wardbook.sources.csv_exports import Exports
 from wardbook.sources.run_reports import write_report
-from wardbook.storage.ledger import (
-    COMPLETED,
-    FAILED,
-    FULL,
-    INCREMENTAL,
-    RUN_MODES,
-    Bookmark,
-    Run,
-    lies_beyond,
-    position,
-    position_of,
-)
+from wardbook.storage.ledger import COMPLETED, FAILED, FULL, INCREMENTAL, RUN_MODES, Bookmark, Run
 from wardbook.storage.requests import RequestTable
 from wardbook.storage.scratch import materialize
-from wardbook.storage.table import Write
 from wardbook.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -89,29 +69,26 @@ class Load:
             log.warning("the header of %s is refused; none of its records is loaded", name)
         return exports.raw_rows()
 
-    def store(self, staged: DataFrame) -> None:
-        """Add the new requests in one atomic write, quarantine the dropped rows, and count."""
-        requests, started_at = self.warehouse.requests, self.run.started_at
-        is_due = lies_beyond(position_of(self.old_bookmark if self.mode == INCREMENTAL else None))
-        is_clean = F.col("outcome") == OK
-        due = clean_part(staged).where(is_due)
-        earliest = None if self.chunk_size is None else "chunk_no"
+    def transform(self, raw: DataFrame) -> Staged:
+        """Deduplicate and validate the rows. An incremental run also applies the bookmark."""
+        bookmark = self.old_bookmark if self.mode == INCREMENTAL else None
+        staged = stage(raw, self.rules, chunk_size=self.chunk_size, bookmark=bookmark)
+        self.counts, self.newest = staged.counts, staged.newest
+        return staged
 
-        def insert() -> int:
-            self.added = requests.read_writes([requests.insert_new(due, started_at, earliest)])
-            return self.added.count()
+    def store(self, staged: Staged) -> None:
+        """Add the new requests in one atomic write, and quarantine the dropped rows."""
+        warehouse, started_at = self.warehouse, self.run.started_at
 
-        totals = staged.agg(
-            *outcome_counters(), F.count_if(is_clean & ~is_due), F.max(F.when(is_clean, position()))
-        )
-        inserted, (*dropped, clean, behind, newest), _ = side_by_side(
-            staged.sparkSession,
-            insert,
-            totals.first,
-            lambda: quarantine_dropped(staged, self.warehouse.quarantine, started_at.date()),
-        )
-        self.counts = Counts(*dropped, clean, behind, clean - behind - inserted, inserted)
-        self.newest = newest and Bookmark(*newest)
+        def insert() -> None:
+            self.added = warehouse.requests.insert(staged.new_rows(warehouse.requests), started_at)
+            inserted, due = self.added.count(), self.counts.clean - self.counts.behind_watermark
+            self.counts = replace(self.counts, inserted=inserted, already_stored=due - inserted)
+
+        def quarantine() -> None:
+            staged.quarantine_into(warehouse.quarantine, started_at.date())
+
+        side_by_side(warehouse.spark, insert, quarantine)
 
     def end(self, status: str) -> None:
         """Close the ledger entry and write the report. Only a completed run moves the bookmark."""
@@ -168,7 +145,7 @@ def run_load(
         with load.timing("extract"):
             raw = load.extract(source)
         with load.timing("transform"):
-            staged = stage(raw, rules, chunk_size=chunk_size)
+            staged = load.transform(raw)
         with load.timing("load"):
             load.store(staged)
         if mode == INCREMENTAL:
@@ -181,6 +158,7 @@ def run_load(
     return load
 
 
-def append_clean_rows(requests: RequestTable, raw: DataFrame, rules: Rules = STANDARD) -> Write:
-    """The bare load, for callers that need no quarantine, ledger entry or report."""
-    return requests.insert_new(materialize(clean_rows(raw, rules), "clean"), datetime.now(UTC))
+def append_clean_rows(requests: RequestTable, raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """The bare load, without quarantine, ledger entry or report. Returns the rows it added."""
+    clean = materialize(clean_rows(raw, rules), "clean")
+    return requests.insert(requests.new_rows(clean), datetime.now(UTC))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.rules import STANDARD, Rules
 from wardbook.operators.cleaning import OK
-from wardbook.plans.staging import clean_part, quarantine_dropped, stage
+from wardbook.plans.staging import Staged, stage
 from wardbook.schemas import BIGINT, DATE, STRING, struct_of
 from wardbook.session import from_records, side_by_side
 from wardbook.storage.ledger import (
@@ -58,8 +58,8 @@ def catch_up_nights(warehouse: Warehouse, feed: DataFrame, rules: Rules = STANDA
     ledger, night_table = warehouse.initialize().ledger, _night_table(warehouse).create()
     last_night = completed_nights(warehouse).agg(F.max("delivered_on")).first()[0]
     pending = feed if last_night is None else feed.where(F.col("delivered_on") > last_night)
-    staged = stage(pending, rules, scope=["delivered_on"])
-    if not staged.isEmpty():
+    staged = stage(pending, rules, scope="delivered_on")
+    if staged.counts.rows_read:
         first_run = ledger.next_run(INCREMENTAL)
         ledger.record(first_run)
         try:
@@ -67,7 +67,7 @@ def catch_up_nights(warehouse: Warehouse, feed: DataFrame, rules: Rules = STANDA
             nights, _ = side_by_side(
                 warehouse.spark,
                 lambda: _store_nights(warehouse, staged, first_run),
-                lambda: quarantine_dropped(staged, warehouse.quarantine, today),
+                lambda: staged.quarantine_into(warehouse.quarantine, today),
             )
             runs = _runs_of(nights, first_run)
             accounts = [{**n.asDict(), "run_id": runs[n.delivered_on].run_id} for n in nights]
@@ -79,13 +79,13 @@ def catch_up_nights(warehouse: Warehouse, feed: DataFrame, rules: Rules = STANDA
     warehouse.catch_up()
 
 
-def _store_nights(warehouse: Warehouse, staged: DataFrame, first_run: Run) -> list[Row]:
+def _store_nights(warehouse: Warehouse, staged: Staged, first_run: Run) -> list[Row]:
     """Append what the nights insert, and return one row of counts per night.
 
     The calendar bounds the number of nights, so their window, broadcast and collection are small.
     """
     is_clean = F.col("outcome") == OK
-    nights = staged.groupBy("delivered_on").agg(
+    nights = staged.rows.groupBy("delivered_on").agg(
         F.count("*").alias("rows_read"),
         F.count_if(is_clean).alias("clean"),
         F.max(F.when(is_clean, position())).alias("newest"),
@@ -95,8 +95,8 @@ def _store_nights(warehouse: Warehouse, staged: DataFrame, first_run: Run) -> li
     nights = materialize(nights.withColumn("bookmark", bookmark), "nights")
 
     bookmarks = F.broadcast(nights.select("delivered_on", "bookmark"))
-    due = clean_part(staged).join(bookmarks, "delivered_on").where(lies_beyond(F.col("bookmark")))
-    new_rows = warehouse.requests.new_rows(due, earliest="delivered_on")
+    due = staged.due.join(bookmarks, "delivered_on").where(lies_beyond(F.col("bookmark")))
+    new_rows = replace(staged, due=due).new_rows(warehouse.requests)
 
     def per_night(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("delivered_on").agg(F.count("*").alias(name))

@@ -1,6 +1,5 @@
 """The step that all loads share: label every input row once, then count, store and quarantine."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,11 +12,14 @@ from wardbook.operators.cleaning import (
     MALFORMED,
     OK,
     dropped_rows,
+    from_earliest,
     label_outcomes,
     type_rows,
 )
 from wardbook.schemas import REQUEST_COLUMNS
+from wardbook.storage.ledger import Bookmark, lies_beyond, position, position_of
 from wardbook.storage.quarantine import Quarantine
+from wardbook.storage.requests import KeySpan, RequestTable, key_span
 from wardbook.storage.scratch import materialize
 
 
@@ -65,7 +67,7 @@ def count_outcomes(
         return label_outcomes(raw, rules, chunk_size=chunk_size).agg(*outcome_counters())
     # Counts need no label on each row: per key, the copies and the first one's validity suffice.
     key = F.when(F.col("parse_fault").isNull(), F.col("unique_key")).alias("key")
-    first_is_valid = F.min_by(rules.first_fault().isNull(), "source_pos").alias("is_valid")
+    first_is_valid = F.min_by(rules.first_fault.isNull(), "source_pos").alias("is_valid")
     keys = type_rows(raw, rules).groupBy(key).agg(F.count("*").alias("copies"), first_is_valid)
     readable, copies = F.col("key").isNotNull(), F.col("copies")
     return keys.agg(
@@ -76,31 +78,62 @@ def count_outcomes(
     ).fillna(0)
 
 
-def stage(
-    raw: DataFrame, rules: Rules, scope: Sequence[str] = (), chunk_size: int | None = None
-) -> DataFrame:
-    """The labelled input on shared storage, so that several sinks can read one verdict.
+@dataclass(frozen=True)
+class Staged:
+    """The labelled input on shared storage, so that several sinks can read one verdict."""
 
-    A clean row keeps only its typed columns and a dropped row only its raw fields.
-    """
-    labelled = label_outcomes(raw, rules, scope, chunk_size).drop("parse_fault")
-    if "record_text" in raw.columns:
-        outcome = F.when(F.col("record_text").isNull(), F.col("outcome")).otherwise(MALFORMED)
-        labelled = labelled.withColumn("outcome", outcome)
-    is_clean = F.col("outcome") == OK
-    needed = {name: F.when(is_clean, F.col(name)) for name in REQUEST_COLUMNS}
-    needed["raw"] = F.when(~is_clean, F.col("raw"))
-    return materialize(labelled.withColumns(needed), "staged")
+    rows: DataFrame
+    due: DataFrame
+    scope: str | None
+    counts: Counts
+    newest: Bookmark | None
+    key_span: KeySpan
+    dropped_digest: str | None
 
+    def new_rows(self, requests: RequestTable) -> DataFrame:
+        """The ``due`` rows whose key is not stored, each key from the earliest scope that has it."""
+        new_rows = requests.new_rows(self.due, self.key_span)
+        return from_earliest(new_rows, self.scope) if self.scope else new_rows
 
-def clean_part(staged: DataFrame) -> DataFrame:
-    """The staged rows that passed."""
-    return staged.where(F.col("outcome") == OK).drop("raw", "outcome")
+    def quarantine_into(self, quarantine: Quarantine, run_date: date) -> None:
+        """Keep the dropped rows. The write is tagged by its content, so a rerun adds no copy."""
+        if self.dropped_digest is not None:
+            dated = dropped_rows(self.rows).withColumn("run_date", F.lit(run_date))
+            quarantine.append(dated, self.dropped_digest)
 
 
-def quarantine_dropped(staged: DataFrame, quarantine: Quarantine, run_date: date) -> None:
-    """Keep the dropped rows. The write is tagged by its content, so a rerun adds no copy."""
-    dropped = dropped_rows(staged)
-    fingerprint = dropped.agg(F.hex(F.bit_xor(F.xxhash64(*dropped.columns)))).first()[0]
-    if fingerprint is not None:
-        quarantine.append(dropped.withColumn("run_date", F.lit(run_date)), fingerprint)
+def stage(
+    raw: DataFrame,
+    rules: Rules,
+    scope: str | None = None,
+    chunk_size: int | None = None,
+    bookmark: Bookmark | None = None,
+) -> Staged:
+    """Label and count the input. Its clean rows are ``due`` if they lie beyond the bookmark."""
+    labelled = label_outcomes(raw, rules, [scope] if scope else [], chunk_size).drop("parse_fault")
+    is_clean, is_due = F.col("outcome") == OK, lies_beyond(position_of(bookmark))
+
+    # A clean row needs only its typed columns, and a dropped row only its raw fields.
+    needed = {name: F.expr(f"if(outcome = '{OK}', {name}, NULL)") for name in REQUEST_COLUMNS}
+    needed["raw"] = F.when(~is_clean, F.col("raw"))
+    if "record_text" in raw.columns:
+        needed["outcome"] = F.nvl2("record_text", F.lit(MALFORMED), "outcome")
+    rows = materialize(labelled.withColumns(needed), "staged")
+
+    content = F.xxhash64(*(column for column in rows.columns if column not in REQUEST_COLUMNS))
+    *counts, newest, span, digest = rows.agg(
+        *outcome_counters(),
+        F.count_if(is_clean & ~is_due),
+        F.max(F.when(is_clean, position())),
+        key_span(),
+        F.hex(F.bit_xor(F.when(~is_clean, content))),
+    ).first()
+    return Staged(
+        rows=rows,
+        due=rows.where(is_clean & is_due).drop("raw", "outcome"),
+        scope=scope if chunk_size is None else "chunk_no",
+        counts=Counts(*counts),
+        newest=newest and Bookmark(*newest),
+        key_span=KeySpan(*span),
+        dropped_digest=digest,
+    )

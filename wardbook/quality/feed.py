@@ -24,7 +24,7 @@ def quality_by_delivery(feed: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 def rule_impact(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """For each rule, the first copies that break it: at all, before any other, and alone."""
-    violations = rules.violations()
+    violations = rules.violations
     # One bit per rule, the first rule lowest, lets a key's first copy be chosen without sorting.
     faults = sum(broken.cast("int") * 2**index for index, broken in enumerate(violations.values()))
     firsts = readable_rows(raw, rules).groupBy("unique_key")
@@ -117,7 +117,7 @@ def duplicate_conflicts(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
         readable_rows(raw, rules)
         .groupBy(*REQUEST_COLUMNS)
         .agg(F.count("*").alias("copies"), F.min("source_pos").alias("first_pos"))
-        .withColumn("is_valid", rules.first_violation().isNull())
+        .withColumn("is_valid", rules.first_violation.isNull())
     )
 
     def if_differing(name: str) -> Column:
@@ -142,7 +142,7 @@ def audit_sample(
     The rows with the lowest hash of their position are drawn, so the sample does not depend on how
     the input is stored. Each task forwards only its own best rows per stratum.
     """
-    stratum = F.coalesce(rules.first_fault(), F.lit("valid")).alias("stratum")
+    stratum = F.coalesce(rules.first_fault, F.lit("valid")).alias("stratum")
     strata = type_rows(raw, rules).select("source_pos", stratum, "raw.*")
     by_lot = Window.partitionBy("stratum").orderBy(F.xxhash64("source_pos", F.lit(seed)), "source_pos")
     drawn = strata.withColumn("lot", F.row_number().over(by_lot)).where(F.col("lot") <= per_stratum)

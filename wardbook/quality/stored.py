@@ -13,7 +13,7 @@ from wardbook.storage.scratch import materialize
 def stored_table_audit(requests: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """For each rule of the table, how many rows break it and the lowest key among them."""
     checks = {
-        **rules.violations(),
+        **rules.violations,
         "lone_coordinate": F.col("latitude").isNull() != F.col("longitude").isNull(),
     }
     type_text = F.coalesce(field_text(F.col("complaint_type")), F.lit(""))

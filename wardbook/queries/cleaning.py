@@ -23,7 +23,7 @@ TYPE_REQUESTS_SQL = f"WITH {sql.FEED} SELECT source_pos, {sql.COLUMNS}, parse_fa
 def rule_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every readable feed row with one flag per quality rule, each rule tested on its own."""
     readable = cleaning.readable_rows(Dataset(spark, sf_dir).feed())
-    flags = (broken.alias(name) for name, broken in STANDARD.violations().items())
+    flags = (broken.alias(name) for name, broken in STANDARD.violations.items())
     return readable.select("source_pos", "unique_key", *flags)
 
 

@@ -55,7 +55,9 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 def get_session(app_name: str = "wardbook") -> SparkSession:
     """The active session or a new one, prepared. Its master and size come from spark-submit."""
-    return prepare(SparkSession.builder.appName(app_name).getOrCreate())
+    # Recording the Python call site of every column operation slows down building large plans.
+    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    return prepare(builder.appName(app_name).getOrCreate())
 
 
 def from_records(spark: SparkSession, records: list[dict], schema: StructType) -> DataFrame:

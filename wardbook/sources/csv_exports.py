@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.csv_text import split_fields, unquote
+from wardbook.functions.csv_text import split_fields
 from wardbook.operators.cleaning import computed_once
 from wardbook.schemas import RAW_FIELDS, REQUIRED_FIELDS
 from wardbook.sources.csv_records import read_records
@@ -43,18 +43,15 @@ class Exports:
     def raw_rows(self) -> DataFrame:
         """Each data record as a raw row. A malformed one has ``record_text`` and no fields."""
         sound = F.col("reason").isNull()
-        picked = self._data_records().select(
+        records = self._data_records().select(
             "file_name",
             F.col("record_id").alias("source_pos"),
             F.when(~sound, F.col("record_text")).alias("record_text"),
-            *(
-                F.when(sound, F.get("fields", F.col("places")[index])).alias(name)
-                for index, name in enumerate(RAW_FIELDS)
-            ),
-        )
-        return picked.withColumns(
-            {name: F.when(~F.col(name).isin("", '""'), unquote(F.col(name))) for name in RAW_FIELDS}
+            F.when(sound, F.col("fields")).alias("fields"),
+            "places",
         )
+        bound = (f"nullif(get(fields, places[{i}]), '') AS {n}" for i, n in enumerate(RAW_FIELDS))
+        return records.selectExpr("file_name", "source_pos", "record_text", *bound)
 
     def well_formed(self) -> DataFrame:
         """The raw fields of the records that are not malformed. Empty and absent ones are null."""
@@ -104,11 +101,12 @@ def _read_headers(records: DataFrame) -> DataFrame:
     names, known = F.col("names"), F.lit(list(RAW_FIELDS))
     bound = F.filter(names, lambda name: name.isin(*RAW_FIELDS))
     complete = F.size(F.array_except(F.lit(list(REQUIRED_FIELDS)), names)) == 0
-    named = first.withColumn("names", F.transform(split_fields(first.header.record_text), unquote))
+    places = F.transform(known, lambda name: F.array_position(names, name).cast("int") - 1)
+    named = first.withColumn("names", split_fields(F.col("header.record_text")))
     headers = named.select(
         "file_name",
         F.col("header.record_id").alias("header_id"),
-        F.transform(known, lambda name: F.array_position(names, name).cast("int") - 1).alias("places"),
+        places.alias("places"),
         F.size(names).alias("column_count"),
         F.array_join(F.sort_array(F.array_except(known, names)), ",").alias("missing_columns"),
         F.array_join(F.sort_array(F.array_except(names, known)), ",").alias("extra_columns"),

@@ -21,7 +21,6 @@ from wardbook.storage.scratch import materialize
 
 # A quote that is still open after this many lines counts as never closed.
 MAX_LINES_PER_RECORD = 100_000
-BROADCAST_ROW_LIMIT = 2_000_000
 
 _SPLIT = ["path", "split_start"]
 
@@ -43,30 +42,28 @@ def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     Both have ``file_name``, ``record_id`` and ``record_text``. Record ids rise through the files
     in name order. The second frame is small and holds each file's first non-empty record.
     """
+    # Everything that lines are joined with is materialized, so Spark broadcasts it if it is small.
     lines = _read_lines(spark, path)
     splits = materialize(_summarise_splits(lines, _file_name(spark, path)), "splits")
-    split_count = splits.count()
-    offsets = _broadcast_if_small(_split_offsets(splits), split_count)
+    offsets = materialize(_split_offsets(splits), "offsets")
     spans = materialize(_pair_edges(splits.select(*_SPLIT, "edges").join(offsets, _SPLIT)), "spans")
 
-    plain = lines.where(F.col("edge").isNull()).join(offsets, _SPLIT, "left")
-    plain = plain.select("file_name", _line_number().alias("line_no"), "text")
-    pieces = spans.select("file_name", F.col("ends")[0].line_no.alias("start"), F.inline("ends"))
+    numbered = ["file_name", _line_number().alias("line_no"), "text"]
+    single = lines.where(F.col("edge").isNull()).join(offsets, _SPLIT, "left").select(numbered)
     inner = _inner_lines(spans)
-    if inner_count := inner.count():
-        inner = _broadcast_if_small(inner, inner_count)
-        pieces = materialize(pieces.unionByName(plain.join(inner, "line_no")), "pieces")
-        plain = plain.join(inner, "line_no", "left_anti")
+    if not inner.isEmpty():
+        inner = materialize(inner, "inner_lines")
+        spans = materialize(_fill_spans(spans, single.join(inner, "line_no")), "spans")
+        single = single.join(inner, "line_no", "left_anti")
 
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text"))).text, "\n")
-    joined = pieces.groupBy("file_name", F.col("start").alias("line_no")).agg(text.alias("text"))
-    first_lines = splits.select(*_SPLIT, "first_line.*").dropna().join(offsets, _SPLIT)
-    first_lines = first_lines.select("file_name", _line_number().alias("line_no"), "text")
-    return _as_records(plain.unionByName(joined)), _as_records(first_lines.unionByName(joined))
-
-
-def _broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    return F.broadcast(rows) if row_count <= BROADCAST_ROW_LIMIT else rows
+    joined = spans.select(
+        "file_name",
+        F.array_min("lines.line_no").alias("line_no"),
+        F.array_join("lines.text", "\n").alias("text"),
+    )
+    leading = offsets.where(F.col("first_line").isNotNull()).select("*", "first_line.*")
+    leading = leading.select(numbered)
+    return _as_records(single.unionByName(joined)), _as_records(leading.unionByName(joined))
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -139,6 +136,7 @@ def _split_offsets(splits: DataFrame) -> DataFrame:
         "file_name",
         "first_id",
         "line_count",
+        "first_line",
         total("line_count", earlier).alias("lines_before"),
         total("edge_count", earlier).alias("edges_before"),
         ((F.col("flips_before") - F.coalesce(void_flips, F.lit(0))) % 2 == 1).alias("in_quotes"),
@@ -153,7 +151,7 @@ def _line_number() -> Column:
 
 
 def _pair_edges(splits: DataFrame) -> DataFrame:
-    """One row per record with an edge: ``ends`` holds its first and last line, or a lone edge."""
+    """One row per record with an edge: ``lines`` holds its first and last, or a lone edge."""
     carried_in = F.when(F.col("in_quotes"), "o").otherwise("c")
     marks = F.regexp_replace(F.concat(carried_in, F.array_join("edges.edge", "")), "[ob][cb]", "()")
     paired = splits.withColumn("role", F.slice(F.split(marks, ""), 2, F.size("edges")))
@@ -168,16 +166,23 @@ def _pair_edges(splits: DataFrame) -> DataFrame:
     length = F.array_max("ends.line_no") - F.array_min("ends.line_no")
     apart = F.transform("ends", lambda end: F.array(end))
     records = F.when(length < MAX_LINES_PER_RECORD, F.array("ends")).otherwise(apart)
-    return spans.select("file_name", F.explode(records).alias("ends"))
+    return spans.select("file_name", F.explode(records).alias("lines"))
 
 
 def _inner_lines(spans: DataFrame) -> DataFrame:
-    """The numbers of the lines between a record's edges, each with the record's first line."""
-    first, last = F.array_min("ends.line_no"), F.array_max("ends.line_no")
+    """The numbers of the lines between a record's edges, each with that of its ``start``."""
+    first, last = F.array_min("lines.line_no"), F.array_max("lines.line_no")
     between = F.explode(F.sequence(first + 1, last - 1))
     return spans.where(last - first > 1).select(first.alias("start"), between.alias("line_no"))
 
 
+def _fill_spans(spans: DataFrame, inner_lines: DataFrame) -> DataFrame:
+    """The spans with their inner lines put between their edges."""
+    edges = spans.select("file_name", F.array_min("lines.line_no").alias("start"), F.inline("lines"))
+    lines = F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("lines")
+    return edges.unionByName(inner_lines).groupBy("file_name", "start").agg(lines)
+
+
 def _as_records(lines: DataFrame) -> DataFrame:
     text = F.col("text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)

@@ -9,6 +9,7 @@ from wardbook.storage import files
 
 # Spark gives no task less input than this (the default of spark.sql.files.openCostInBytes).
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_BYTES_WORTH_A_TASK = 256 * 1024
 
 
 class Dataset:
@@ -34,8 +35,10 @@ class Dataset:
         """
         feed = self._read("raw_requests", schemas.FEED)
         cores = self.spark.sparkContext.defaultParallelism
-        splits = files.total_size(self.spark, self.path("raw_requests")) / _SMALLEST_SPLIT_BYTES
-        return feed.repartition(cores, "source_pos") if splits < cores / 2 else feed
+        size = files.total_size(self.spark, self.path("raw_requests"))
+        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+        is_cramped = tasks > 2 * max(1, size / _SMALLEST_SPLIT_BYTES)
+        return feed.repartition(tasks, "source_pos") if is_cramped else feed
 
     def ledger(self) -> DataFrame:
         """One row for each earlier run."""

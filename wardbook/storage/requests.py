@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType
 
 from wardbook.functions.times import instant, year_of
-from wardbook.operators.cleaning import from_earliest, unstored
+from wardbook.operators.cleaning import unstored
 from wardbook.schemas import REQUEST_TYPES, TIMESTAMP, struct_of
 from wardbook.storage.table import Table, Write
 
@@ -16,6 +17,19 @@ from wardbook.storage.table import Table, Write
 BROADCAST_KEY_LIMIT = 2_000_000
 
 
+class KeySpan(NamedTuple):
+    """How many keys some rows have, and the least and greatest of them."""
+
+    keys: int
+    low: int | None
+    high: int | None
+
+
+def key_span() -> Column:
+    """The aggregate that collects as the fields of a ``KeySpan``."""
+    return F.struct(F.count("unique_key"), F.min("unique_key"), F.max("unique_key"))
+
+
 class RequestTable(Table):
     """Requests, sorted within each file so that borough and type filters skip row groups.
 
@@ -44,31 +58,26 @@ class RequestTable(Table):
         in_range = F.col("created_at").between(instant(start), instant(last_instant))
         return self.read().where(F.col("created_year").between(*years) & in_range)
 
-    def sharing_keys_with(self, rows: DataFrame) -> DataFrame:
+    def sharing_keys_with(self, rows: DataFrame, span: KeySpan | None = None) -> DataFrame:
         """A part of the table that holds at least every request whose key is among the rows.
 
         A nightly batch is tiny beside the table. Its key range prunes files, and if it is small
-        its keys filter the scan, so a join with it shuffles only the matching stored rows.
+        its keys filter the scan, so a join with the result need not shuffle the table. The
+        rows are measured unless their ``span``, or that of a superset, is given.
         """
-        keys = rows.select("unique_key")
-        count, low, high = keys.agg(F.count("*"), F.min("unique_key"), F.max("unique_key")).first()
-        stored = self.read().where(F.col("unique_key").between(F.lit(low), F.lit(high)))
-        if count > BROADCAST_KEY_LIMIT:
+        span = span or KeySpan(*rows.agg(key_span()).first()[0])
+        stored = self.read().where(F.col("unique_key").between(F.lit(span.low), F.lit(span.high)))
+        if span.keys > BROADCAST_KEY_LIMIT:
             return stored
-        return stored.join(F.broadcast(keys), "unique_key", "left_semi")
-
-    def insert(self, new_rows: DataFrame, ingested_at: datetime) -> Write:
-        """Append rows whose keys are known to be new, stamped with the time of their run."""
-        return self.append(new_rows.withColumn("ingested_at", instant(ingested_at)))
-
-    def new_rows(self, rows: DataFrame, earliest: str | None = None) -> DataFrame:
-        """The rows whose key is not stored.
-
-        Keys may repeat if ``earliest`` names a column whose lowest value picks each key's row.
-        """
-        one_per_key = from_earliest(rows, earliest) if earliest else rows
-        return unstored(one_per_key, self.sharing_keys_with(rows))
-
-    def insert_new(self, rows: DataFrame, ingested_at: datetime, earliest: str | None = None) -> Write:
-        """Append ``new_rows``. A stored row always wins, so repeating this adds nothing."""
-        return self.insert(self.new_rows(rows, earliest), ingested_at)
+        return stored.join(F.broadcast(rows.select("unique_key")), "unique_key", "left_semi")
+
+    def new_rows(self, rows: DataFrame, span: KeySpan | None = None) -> DataFrame:
+        """The rows whose key is not stored. A stored row always wins, so loads can be repeated."""
+        span = span or KeySpan(*rows.agg(key_span()).first()[0])
+        held = self.sharing_keys_with(rows, span).select("unique_key")
+        return unstored(rows, held if span.keys > BROADCAST_KEY_LIMIT else F.broadcast(held))
+
+    def insert(self, new_rows: DataFrame, ingested_at: datetime) -> DataFrame:
+        """Append rows with new, distinct keys, stamped with their run's time; read them back."""
+        write = self.append(new_rows.withColumn("ingested_at", instant(ingested_at)))
+        return self.read_writes([write])

@@ -29,7 +29,7 @@ def monitor_quality(
     faults = (*PARSE_FAULTS, *RULE_FAULTS)
     counts = (
         type_rows(feed, rules)
-        .select("delivered_on", rules.first_fault().alias("fault"))
+        .select("delivered_on", rules.first_fault.alias("fault"))
         .groupBy("delivered_on")
         .agg(
             F.count("*").alias("rows_in"),

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from wardbook.functions.rules import STANDARD, Rules
-from wardbook.plans.staging import clean_part, quarantine_dropped, stage
+from wardbook.plans.staging import stage
 from wardbook.session import side_by_side
 from wardbook.storage.summary_tables import SummaryTable
 from wardbook.storage.warehouse import Warehouse
@@ -23,15 +23,15 @@ def ingest_feed(
     """
 
     def store(deliveries: DataFrame, tag: str) -> None:
-        now, staged = datetime.now(UTC), stage(deliveries, rules, scope=["delivered_on"])
+        now, staged = datetime.now(UTC), stage(deliveries, rules, scope="delivered_on")
 
         def insert() -> None:
-            warehouse.requests.insert_new(clean_part(staged), now, earliest="delivered_on")
+            warehouse.requests.insert(staged.new_rows(warehouse.requests), now)
             for summary in summaries:
                 summary.catch_up(warehouse.requests)
 
         def quarantine() -> None:
-            quarantine_dropped(staged, warehouse.quarantine, now.date())
+            staged.quarantine_into(warehouse.quarantine, now.date())
 
         side_by_side(warehouse.spark, insert, quarantine)
 

@@ -61,7 +61,7 @@ def alert_on_overdue(
     pending = Table(spark, f"{path}/pending", DEADLINES).create()
 
     # Rows with a fault only move the clock, and do so under a null key.
-    key = F.when(rules.first_fault().isNull(), F.col("unique_key")).alias("unique_key")
+    key = F.when(rules.first_fault.isNull(), F.col("unique_key")).alias("unique_key")
     is_open = F.col("closed_at").isNull()
     seen = (
         type_rows(feed, rules)

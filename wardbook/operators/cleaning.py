@@ -126,18 +126,13 @@ def unstored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(stored.select("unique_key"), "unique_key", "left_anti")
 
 
-def key_claims(raw: DataFrame, rules: Rules, chunk_size: int | None = None) -> DataFrame:
+def key_claims(raw: DataFrame, rules: Rules, chunk_size: int) -> DataFrame:
     """The readable rows cut down to ``source_pos``, ``unique_key``, ``is_valid`` and ``chunk_no``.
 
-    Chunks are consecutive runs of ``chunk_size`` readable rows, numbered from 1. Without a size
-    all rows form one chunk.
+    Chunks are consecutive runs of ``chunk_size`` readable rows, numbered from 1.
     """
     is_valid = rules.first_violation.isNull().alias("is_valid")
     claims = readable_rows(raw, rules).select("source_pos", "unique_key", is_valid)
-    if chunk_size is None:
-        return claims.withColumn("chunk_no", F.lit(1).cast("bigint"))
-    if chunk_size < 1:
-        raise ValueError(f"chunk size must be positive, not {chunk_size}")
     # Numbering samples its input before it sorts it, and the rows should be parsed only once.
     numbered = with_ordinal(materialize(claims, "claims"), ["source_pos"], "chunk_no")
     return numbered.withColumn("chunk_no", floor_div(F.col("chunk_no"), chunk_size) + 1)

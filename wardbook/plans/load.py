@@ -44,6 +44,8 @@ class Load:
     def __post_init__(self):
         if self.mode not in RUN_MODES:
             raise ValueError(f"mode must be one of {', '.join(RUN_MODES)}, not {self.mode!r}")
+        if self.chunk_size is not None and self.chunk_size < 1:
+            raise ValueError(f"chunk size must be positive, not {self.chunk_size}")
 
     @contextmanager
     def timing(self, stage_name: str) -> Iterator[None]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.components import with_component
+from wardbook.operators.components import connected_components
 from wardbook.operators.proximity import (
     PATCH,
     Nearness,
@@ -35,12 +35,17 @@ def incident_clusters(requests: DataFrame, near: Nearness = SAME_EVENT) -> DataF
     points = as_points(requests, near)
     patches = materialize(stacks_of(points, PATCH), "patches")
     edges = linked_patches(points, patches, near)
-    labelled = with_component(patches.select(*PATCH, "stack.*"), edges)
-    incidents = labelled.groupBy("component").agg(
-        F.min("node").alias("incident_key"),
-        F.sum("size").alias("incident_size"),
-        F.timestamp_micros(F.min("first.micros")).alias("incident_start"),
+    # Most requests are an incident alone, and need no row on the other side of the last join.
+    labelled = patches.select(*PATCH, "stack.*").join(connected_components(edges), "node", "left")
+    shared = labelled.where(F.col("component").isNotNull() | (F.col("size") > 1))
+    component = F.coalesce("component", "node").alias("component")
+    shared = materialize(shared.select(*PATCH, "node", "size", "first.micros", component), "shared")
+    incidents = shared.groupBy("component").agg(
+        F.min("node").alias("key"), F.sum("size").alias("requests"), F.min("micros").alias("start")
     )
-    return points.join(labelled.join(incidents, "component"), PATCH).select(
-        "moment.unique_key", "incident_key", "incident_size", "incident_start"
+    return points.join(shared.join(incidents, "component"), PATCH, "left").select(
+        "moment.unique_key",
+        F.coalesce("key", "moment.unique_key").alias("incident_key"),
+        F.coalesce("requests", F.lit(1)).alias("incident_size"),
+        F.timestamp_micros(F.coalesce("start", "moment.micros")).alias("incident_start"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType
 
 from wardbook.functions.geo import ADDRESS, CELL, is_located, map_cell
 from wardbook.functions.ranking import heaviest
-from wardbook.operators.components import with_component
+from wardbook.operators.components import connected_components
 from wardbook.schemas import BIGINT, DOUBLE, struct_of
 from wardbook.session import from_records
 from wardbook.storage.scratch import materialize
@@ -84,7 +84,8 @@ def hotspot_regions(requests: DataFrame, times_mean: int = 2) -> DataFrame:
         F.col("node").alias("a"),
     )
     edges = touching.join(hot.withColumnRenamed("node", "b"), ["complaint_type", *CELL])
-    regions = with_component(hot, edges).groupBy("complaint_type", "component")
+    labelled = hot.join(connected_components(edges), "node", "left")
+    regions = labelled.groupBy("complaint_type", F.coalesce("component", "node"))
     return regions.agg(
         F.min(F.struct(*CELL)).alias("least_cell"),
         F.count("*").alias("cell_count"),
@@ -111,7 +112,8 @@ def service_zones(requests: DataFrame, zone_count: int = 20, iterations: int = 1
     for _ in range(iterations if zones else 0):
         assigned = addresses.withColumn("gaps", _squared_gaps(zones))
         nearest = F.array_position("gaps", F.array_min("gaps")).alias("zone_no")
-        moved = {row.zone_no: row.asDict() for row in assigned.groupBy(nearest).agg(*centre).collect()}
+        centres = assigned.groupBy(nearest).agg(*centre).collect()
+        moved = {row.zone_no: row.asDict() for row in centres}
         zones = [moved.get(zone["zone_no"], {**zone, "request_count": 0}) for zone in zones]
     return from_records(requests.sparkSession, zones, ZONES)
 

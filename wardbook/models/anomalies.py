@@ -1,6 +1,6 @@
 """Find requests that pass every rule and yet are implausible for their type."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.geo import is_located, map_cell
@@ -30,21 +30,23 @@ def unusual_requests(
         "hour": hour_of_day("created_at").cast("bigint"),
         "duration": F.floor(F.log2(1 + seconds_between("created_at", "closed_at") / 60)),
     }
-    valid = requests.where(rules.first_violation.isNull())
-    described = valid.withColumns({"form": folded(F.col("complaint_type")), **aspects})
+    described = requests.where(rules.first_violation.isNull()).withColumns(aspects)
     surprises = materialize(_surprises(described, list(aspects)), "surprises")
 
-    for aspect in aspects:
-        lookup = surprises.where(F.col("aspect") == aspect).select("form", "value", "surprise")
-        lookup = lookup.toDF("form", aspect, f"{aspect}_surprise")
-        described = described.join(lookup, ["form", aspect], "left")
-    parts = [f"{aspect}_surprise" for aspect in aspects]
-    score = sum(map(F.col, parts))
-    standings = (F.struct(F.col(p).alias("bits"), F.lit(a).alias("aspect")) for p, a in zip(parts, aspects))
-    return described.fillna(0.0, parts).select(
+    parts = {aspect: f"{aspect}_surprise" for aspect in aspects}
+    for aspect, part in parts.items():
+        lookup = surprises.where(F.col("aspect") == aspect).drop("aspect")
+        lookup = lookup.withColumnsRenamed({"value": aspect, "surprise": part})
+        described = described.join(lookup, ["complaint_type", aspect], "left")
+    score = sum(map(F.col, parts.values()))
+    standings = (
+        F.struct(F.col(part).alias("bits"), F.lit(aspect).alias("aspect"))
+        for aspect, part in parts.items()
+    )
+    return described.fillna(0.0, list(parts.values())).select(
         "unique_key",
         "complaint_type",
-        *parts,
+        *parts.values(),
         score.alias("score"),
         F.greatest(*standings).aspect.alias("oddest_aspect"),
         (score >= threshold_bits).alias("is_unusual"),
@@ -52,18 +54,25 @@ def unusual_requests(
 
 
 def _surprises(described: DataFrame, aspects: list[str]) -> DataFrame:
-    """The surprise of each value of each aspect for each type. An aspect has under 500 values."""
+    """The surprise of each value of each aspect for each type. An aspect has under 500 values.
+
+    Spellings of a type that differ only in case and spacing pool their requests.
+    """
     counts = (
-        described.unpivot("form", aspects, "aspect", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("form", "aspect", "value")
-        .agg(F.count("*").alias("requests"))
+        described.unpivot("complaint_type", aspects, "aspect", "value")
+        .groupBy("complaint_type", "aspect", "value")
+        .agg(F.count("value").alias("requests"))
+        .where(F.col("requests") > 0)
+        .withColumn("form", folded(F.col("complaint_type")))
+    )
+
+    def total(value: Column, *alike: str) -> Column:
+        return F.sum(value).over(Window.partitionBy("aspect", *alike))
+
+    requests, bits = F.col("requests"), F.col("bits")
+    expected = PRIOR_REQUESTS * total(requests, "value") / total(requests)
+    share = (total(requests, "form", "value") + expected) / (total(requests, "form") + PRIOR_REQUESTS)
+    typical = total(requests * bits, "form") / total(requests, "form")
+    return counts.withColumn("bits", -F.log2(share)).select(
+        "complaint_type", "aspect", "value", (bits - typical).alias("surprise")
     )
-    of_type, requests = Window.partitionBy("form", "aspect"), F.col("requests")
-    citywide = counts.groupBy("aspect", "value").agg(F.sum(requests).alias("anywhere"))
-    city_share = F.col("anywhere") / F.sum("anywhere").over(Window.partitionBy("aspect"))
-    shares = counts.join(citywide.withColumn("city_share", city_share), ["aspect", "value"])
-    total = F.sum(requests).over(of_type)
-    share = (requests + PRIOR_REQUESTS * F.col("city_share")) / (total + PRIOR_REQUESTS)
-    typical = F.sum(requests * F.col("bits")).over(of_type) / total
-    return shares.withColumn("bits", -F.log2(share)).withColumn("surprise", F.col("bits") - typical)

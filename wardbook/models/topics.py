@@ -32,8 +32,8 @@ def descriptor_topics(
     of types: 1 if one type holds all of its requests, and n if n types share them evenly.
     """
     described = requests.where(F.col("descriptor") != "")
-    texts = described.groupBy("descriptor", folded(F.col("complaint_type")).alias("form"))
-    texts = texts.agg(F.count("*").alias("requests"))
+    texts = described.groupBy("descriptor", "complaint_type").agg(F.count("*").alias("requests"))
+    texts = texts.withColumn("form", folded(F.col("complaint_type")))
 
     tokens, start, requests_of_type = F.col("tokens"), F.col("start"), F.col("requests")
     room = F.least(F.size(tokens) - start + 1, F.lit(longest_phrase))

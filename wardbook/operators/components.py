@@ -34,12 +34,6 @@ def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_
     return labels
 
 
-def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add ``component`` to rows that have a ``node``. One without edges is a component alone."""
-    labelled = nodes.join(connected_components(edges), "node", "left")
-    return labelled.withColumn("component", F.coalesce("component", "node"))
-
-
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     a_leads = F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed))
     offers = edges.select(

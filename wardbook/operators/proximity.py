@@ -11,6 +11,7 @@ calls from one spot costs no more than one call.
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +21,20 @@ from wardbook.functions.times import MICROS_PER_SECOND, floor_div
 from wardbook.operators.ordering import with_running_total
 from wardbook.storage.scratch import materialize
 
-PATCH = ["complaint_type", "period", "patch_row", "patch_col"]
+# The period comes first because Spark's sorts go fastest on a varied, numeric leading key.
+PATCH = ["period", "patch_row", "patch_col", "complaint_type"]
 _SITE = [*PATCH, "latitude", "longitude"]
 
-# Joins meet in square blocks of this many patches a side.
-_BLOCK_PATCHES = 8
-_BLOCK = ["complaint_type", "period", "block_row", "block_col"]
-_REACH_PATCHES = 2
+
+class _Axis(NamedTuple):
+    """How far back and ahead a stack can matter along an axis, and the size of a join block."""
+
+    back: int
+    ahead: int
+    block: int
+
+
+_AXES = {"period": _Axis(0, 1, 4), "patch_row": _Axis(2, 2, 12), "patch_col": _Axis(2, 2, 12)}
 
 # Bounding boxes are compared as if the map were flat; this share of the limit covers the error.
 _SLACK = 0.001
@@ -81,23 +89,25 @@ def linked_patches(points: DataFrame, patches: DataFrame, near: Nearness) -> Dat
     A stack has at most 49 neighbours to test, and a test stops at the first pair of addresses
     that links them.
     """
-    own = patches.withColumnRenamed("stack", "own")
-    rises = (F.col("stack_period") < F.col("period")) | (F.col("stack.node") < F.col("own.node"))
-    in_time = F.col("own.first.micros") - F.col("stack.last.micros") <= near.micros
-    neighbours = _beside(own, patches).where(rises & in_time)
-
-    sites = stacks_of(points, _SITE).select(F.struct(*PATCH).alias("patch"), "stack")
-    own_sites = sites.toDF("own_patch", "own")
-    to_test = neighbours.select(
-        F.col("own.node").alias("a"),
-        F.col("stack.node").alias("b"),
-        F.struct(*PATCH).alias("own_patch"),
-        "stack_patch",
-    ).join(own_sites, "own_patch")
-    corners = (F.col(name) for name in ("own.south", "own.west", "stack.south", "stack.west"))
-    is_link = in_time & (metres_apart(*corners) <= near.metres)
-    linked = to_test.join(sites, (F.col("stack_patch") == F.col("patch")) & is_link, "left_semi")
-    return linked.select("a", "b").distinct()
+    own, stack, site = F.col("own"), F.col("stack"), F.col("site")
+
+    def in_time(earlier: Column) -> Column:
+        return own.first.micros - earlier.last.micros <= near.micros
+
+    each_pair_once = (F.col("stack_patch.period") < F.col("period")) | (stack.node < own.node)
+    neighbours = _beside(patches.withColumnRenamed("stack", "own"), patches)
+    neighbours = neighbours.where(each_pair_once & in_time(stack))
+
+    sites = _sites_of(points)
+    own_sites = sites.select("patch.*", F.col("site").alias("own"))
+    ends = own.node.alias("a"), stack.node.alias("b")
+    to_test = neighbours.select(*ends, *PATCH, "stack_patch").join(own_sites, PATCH)
+    is_link = [
+        *_same_patch("stack_patch", "patch"),
+        in_time(site),
+        metres_apart(own.south, own.west, site.south, site.west) <= near.metres,
+    ]
+    return to_test.join(sites, is_link, "left_semi").select("a", "b").distinct()
 
 
 def earlier_matches(points: DataFrame, near: Nearness) -> DataFrame:
@@ -123,22 +133,30 @@ def earlier_matches(points: DataFrame, near: Nearness) -> DataFrame:
     )
 
 
-def _block_of(patch_index: Column) -> Column:
-    return floor_div(patch_index, _BLOCK_PATCHES)
+def _beside(rows: DataFrame, patches: DataFrame) -> DataFrame:
+    """Each row with the ``stack`` and ``stack_patch`` of every patch within reach of it.
+
+    Rows and stacks meet in blocks of patches. A stack near a border is offered on both sides.
+    """
+    offered = patches.select("complaint_type", "stack", F.struct(*PATCH).alias("stack_patch"))
+    blocks, in_reach = {}, F.lit(True)
+    for name, axis in _AXES.items():
+        low, high = F.col("stack_patch")[name] - axis.back, F.col("stack_patch")[name] + axis.ahead
+        reached = F.sequence(floor_div(low, axis.block), floor_div(high, axis.block))
+        offered = offered.withColumn(f"{name}_block", F.explode(reached))
+        blocks[f"{name}_block"] = floor_div(F.col(name), axis.block)
+        in_reach &= F.col(name).between(low, high)
+    return rows.withColumns(blocks).join(offered, [*blocks, "complaint_type"]).where(in_reach)
 
 
-def _beside(rows: DataFrame, patches: DataFrame) -> DataFrame:
-    """Each row with every patch stack within reach of it, in its period or the one before."""
-    offered = patches.withColumns(
-        {"stack_patch": F.struct(*PATCH), "stack_period": F.col("period")}
-    ).withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
-    in_reach = F.lit(True)
-    for index, block in (("patch_row", "block_row"), ("patch_col", "block_col")):
-        reach = (_block_of(F.col(index) + step) for step in (-_REACH_PATCHES, _REACH_PATCHES))
-        offered = offered.withColumn(block, F.explode(F.sequence(*reach))).drop(index)
-        rows = rows.withColumn(block, _block_of(F.col(index)))
-        in_reach &= F.abs(F.col(index) - F.col("stack_patch")[index]) <= _REACH_PATCHES
-    return rows.join(offered, _BLOCK).where(in_reach)
+def _sites_of(points: DataFrame) -> DataFrame:
+    """The stack of each single address as ``site``, with its ``patch``."""
+    sites = stacks_of(points, _SITE)
+    return sites.select(F.struct(*PATCH).alias("patch"), F.col("stack").alias("site"))
+
+
+def _same_patch(left: str, right: str) -> list[Column]:
+    return [F.col(f"{left}.{name}") == F.col(f"{right}.{name}") for name in PATCH]
 
 
 def _place(patch: Column, latitude: Column, longitude: Column) -> Column:
@@ -172,13 +190,16 @@ def _stacks_in_range(points: DataFrame, near: Nearness) -> DataFrame:
         .where(in_time(stack) & (metres_to(nearest) <= near.metres * (1 + _SLACK)))
         .withColumn("is_covered", metres_to(farthest) <= near.metres * (1 - _SLACK))
     )
-    # Addresses are filed under uncovered patches only, so a covered one costs no comparisons.
-    sites = stacks_of(points, _SITE).select(
-        F.struct(F.struct(*PATCH), F.lit(False)).alias("filed_under"), stack.alias("site")
-    )
-    opens = F.struct("stack_patch", "is_covered") == F.col("filed_under")
-    in_range = metres_apart(latitude, longitude, site.south, site.west) <= near.metres
-    opened = candidates.join(sites, opens & in_time(site) & in_range, "left")
+    # A covered patch looks for its addresses under a null type, and so meets none of them.
+    type_to_open = F.when(~F.col("is_covered"), F.col("complaint_type"))
+    to_open = F.col("stack_patch").withField("complaint_type", type_to_open)
+    candidates = candidates.withColumn("to_open", to_open)
+    site_in_range = [
+        *_same_patch("to_open", "patch"),
+        in_time(site),
+        metres_apart(latitude, longitude, site.south, site.west) <= near.metres,
+    ]
+    opened = candidates.join(_sites_of(points), site_in_range, "left")
     return opened.where(F.col("is_covered") | site.isNotNull()).select(
         "moment",
         F.coalesce(site, stack).alias("stack"),

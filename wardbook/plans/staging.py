@@ -118,19 +118,19 @@ def stage(
     needed["raw"] = F.when(~is_clean, F.col("raw"))
     if "record_text" in raw.columns:
         needed["outcome"] = F.nvl2("record_text", F.lit(MALFORMED), "outcome")
+    needed["digest"] = F.when(~is_clean, F.xxhash64(*labelled.drop(*REQUEST_COLUMNS).columns))
     rows = materialize(labelled.withColumns(needed), "staged")
 
-    content = F.xxhash64(*(column for column in rows.columns if column not in REQUEST_COLUMNS))
     *counts, newest, span, digest = rows.agg(
         *outcome_counters(),
         F.count_if(is_clean & ~is_due),
         F.max(F.when(is_clean, position())),
         key_span(),
-        F.hex(F.bit_xor(F.when(~is_clean, content))),
+        F.hex(F.bit_xor("digest")),
     ).first()
     return Staged(
         rows=rows,
-        due=rows.where(is_clean & is_due).drop("raw", "outcome"),
+        due=rows.where(is_clean & is_due).drop("raw", "digest", "outcome"),
         scope=scope if chunk_size is None else "chunk_no",
         counts=Counts(*counts),
         newest=newest and Bookmark(*newest),

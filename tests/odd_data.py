@@ -34,6 +34,7 @@ TEXTS = [
     "back\\slash\\",
     '\\"',
     "#remark",
+    'a\x00"b',
     "楼下 \U0001f620",
     "long " * 7000,
 ]
@@ -83,7 +84,8 @@ def write_folder(folder: Path, with_rows: bool = True) -> str:
 def _requests(draw: random.Random) -> list[tuple]:
     new_year = datetime(1969, 12, 31, 22, tzinfo=UTC)
     addresses = [(40.7 + draw.random() / 30, -73.9 + draw.random() / 30) for _ in range(25)]
-    addresses += [(40.4, -74.3), (41.2, -73.4), (None, None), (99.0, None), (NAN, -73.9), (0.0, INF)]
+    addresses += [(40.4, -74.3), (41.2, -73.4)]
+    addresses += [(None, None), (99.0, None), (NAN, -73.9), (0.0, INF)]
     cases = []
     for _ in range(300):
         time = new_year + timedelta(minutes=10 * draw.randrange(24))
@@ -101,11 +103,12 @@ def _requests(draw: random.Random) -> list[tuple]:
 
     keys = draw.sample(range(1, 2000), len(cases) - 4) + [0, -5, -(2**63), 2**63 - 1]
     draw.shuffle(keys)
+    stamps = [START + timedelta(days=days) for days in (-9, 0, 1, 1.5, 3, 700)]
     rows = []
     for key, (time, kind, latitude, longitude) in zip(keys, cases):
         hours = draw.choice([None, 0, -2, 1 / 6, draw.expovariate(0.01), draw.randrange(100)])
         closed = None if hours is None else time + timedelta(hours=hours)
-        ingested = draw.choice([None, *(START + timedelta(days=d) for d in (-9, 0, 1, 1.5, 3, 700))])
+        ingested = draw.choice([None, *stamps])
         borough = draw.choice(BOROUGHS + ["BRONX", "BRONX", "queens"])
         rows.append((key, time, closed, kind, _text(draw), borough, latitude, longitude, ingested))
     return rows

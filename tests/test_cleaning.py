@@ -12,6 +12,7 @@ from wardbook.functions.rules import LEGACY, STANDARD, Rules
 from wardbook.functions.text import WHITE_SPACE
 from wardbook.functions.times import day_of, hour_of_day, month_of
 from wardbook.operators.cleaning import clean_rows, label_outcomes, type_rows
+from wardbook.sources.csv_exports import Exports
 from wardbook.sources.dataset import Dataset
 
 # Text, the time that it means, and whether strict rules read it too.
@@ -154,6 +155,9 @@ def test_cleaning_parses_each_field_once_and_shuffles_once(spark, folders, capsy
 
 
 def test_the_parsing_loop_is_small_enough_for_the_jvm_to_compile(spark, folders, capsys):
-    type_rows(Dataset(spark, folders["small"]).feed()).explain("codegen")
+    exports = Exports.from_records(Dataset(spark, folders["small"]).export_records())
+    labelled = label_outcomes(exports.raw_rows())
+    labelled.collect()
+    labelled.explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert 0 < max(map(int, sizes)) < 8000

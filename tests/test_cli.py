@@ -10,11 +10,12 @@ def test_first_time_workflow(spark, tmp_path, capsys):
         main(["--warehouse", str(tmp_path / "warehouse"), *arguments])
         return capsys.readouterr().out.replace(" ", "")
 
-    export = tmp_path / "export.csv"
-    export.write_text("unique_key,created_date,complaint_type,borough\n1,2024-03-04,Rats,bronx\nx,,,")
+    lines = ["unique_key,created_date,complaint_type,borough", "1,2024-03-04,Rats,bronx", "x,,,"]
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    export = f"--input={tmp_path}/export.csv"
     assert "|etl_watermarks|status|string|0|" in wardbook("init")
-    assert "|closed_date,descriptor,latitude,longitude|" in wardbook("check", "--input", str(export))
-    assert "parseerrors:1\nextracted:1\nrejected:0\nloaded:1" in wardbook("run", "--input", str(export))
+    assert "|closed_date,descriptor,latitude,longitude|" in wardbook("check", export)
+    assert "parseerrors:1\nextracted:1\nrejected:0\nloaded:1" in wardbook("run", export)
     assert "|full|completed|" in wardbook("last-run")
     assert "|complaint_type|1|0|1|NULL|NULL|4|" in wardbook("optimize")
     wardbook("refresh", "--concurrently")

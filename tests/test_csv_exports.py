@@ -29,7 +29,9 @@ def record_texts(spark, path) -> list[str]:
 def test_records_come_back_whole_and_in_order_however_a_file_is_split(tiny_splits, tmp_path):
     draw = random.Random(3)
     pieces = ["a", ",", '"', "\n", "\n", "\r\n", " ", "\\", "é"]
-    rows = [["".join(draw.choices(pieces, k=draw.randrange(6))) for _ in RAW_FIELDS] for _ in range(60)]
+    rows = [
+        ["".join(draw.choices(pieces, k=draw.randrange(6))) for _ in RAW_FIELDS] for _ in range(60)
+    ]
     rows[20][4] = "longer than several splits\n" * 20
     with open(tmp_path / "a.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows([RAW_FIELDS, *rows])

@@ -52,7 +52,7 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
 def test_the_key_digest_misses_no_stored_key_and_flags_few_others(spark, folder):
     truth = f"""
         WITH {sql.FEED}
-        SELECT DISTINCT unique_key, unique_key IN (SELECT unique_key FROM service_requests) AS stored
+        SELECT DISTINCT unique_key, unique_key IN (SELECT unique_key FROM service_requests)
         FROM typed WHERE fault IS NULL"""
     is_stored = dict(row.values() for row in run_sql(folder, truth).to_pylist())
     answers = audits.approx_stored_key_check(spark, folder).collect()

@@ -10,6 +10,7 @@ from tests.samples import Stop, feed_of, raising, sent, utc, values
 from wardbook.functions.rules import LEGACY
 from wardbook.plans.load import Load, run_load
 from wardbook.plans.nightly import catch_up_nights, completed_nights
+from wardbook.quality.runs import ledger_reconciliation
 from wardbook.storage import requests
 
 # Made up for the test: one row for each way in which a record can be odd or wrong.
@@ -182,4 +183,6 @@ def test_catching_up_goes_on_after_the_last_completed_night(spark, warehouse, mo
     ]
     assert statuses(warehouse) == ["completed", "completed", "failed", "completed", "completed"]
     assert values(warehouse.requests.read()) == [1, 2, 3]
+    reconciled = ledger_reconciliation(warehouse.requests.read(), warehouse.ledger.contents())
+    assert values(reconciled, "difference") == [0] * 5
     assert values(warehouse.daily.read(), "complaint_count") == [1, 1, 1]

@@ -43,7 +43,8 @@ def test_resolution_hours_beat_the_mean_of_the_type(medium):
     rows["target"] = np.log1p(rows.actual_hours)
     train, test = rows[~rows.held_out], rows[rows.held_out]
     means = train.groupby("complaint_type").target.mean()
-    guesses = np.log1p(test.predicted_hours), test.complaint_type.map(means).fillna(train.target.mean())
+    by_type = test.complaint_type.map(means).fillna(train.target.mean())
+    guesses = np.log1p(test.predicted_hours), by_type
     model, baseline = (np.sqrt(((guess - test.target) ** 2).mean()) for guess in guesses)
     assert model < baseline
     assert (predictions.model_score, predictions.baseline_score) == pytest.approx((model, baseline))
@@ -63,7 +64,7 @@ def test_every_request_gets_finite_hours_whatever_the_held_out_rows_say(requests
         (impute_borough, "borough", ["latitude", "longitude"]),
     ],
 )
-def test_classifiers_keep_up_with_their_baselines_without_peeking(requests, classify, label, inputs):
+def test_classifiers_match_their_baselines_without_peeking(requests, classify, label, inputs):
     predictions = classify(requests)
     rows = by_key(predictions)
     predicted, is_labelled = rows.iloc[:, -1], rows[label].fillna("") != ""
@@ -91,7 +92,7 @@ def test_forecasts_beat_repeating_last_week_and_ignore_the_test_days(medium):
     last_day = medium.agg(F.to_date(F.max("created_at"))).first()[0]
     assert sorted({(last_day - day).days for day in rows.complaint_date}) == list(range(1, 29))
     counts = Counter(map(tuple, medium.select("borough", F.to_date("created_at")).collect()))
-    assert list(rows.actual_count) == [counts[key] for key in zip(rows.borough, rows.complaint_date)]
+    assert all(r.actual_count == counts[r.borough, r.complaint_date] for r in rows.itertuples())
     error = (rows.forecast_count - rows.actual_count).abs().mean()
     assert len(rows) == 5 * 28 and predictions.model_score == pytest.approx(error)
     assert error < predictions.baseline_score

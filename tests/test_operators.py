@@ -59,7 +59,8 @@ def test_a_burst_from_one_spot_is_counted_without_its_billion_pairs(spark, jitte
     original = "greatest(1, (unique_key DIV 10 - 3600) * 10)"
     as_expected = f"original_key = {original} AND match_count = unique_key - original_key"
     assert nearby_duplicates(burst).where(as_expected).count() == 49_999
-    assert incident_clusters(burst).where("incident_key = 1 AND incident_size = 50000").count() == 50_000
+    one_incident = "incident_key = 1 AND incident_size = 50000"
+    assert incident_clusters(burst).where(one_incident).count() == 50_000
 
 
 def test_other_limits_of_distance_and_time(spark):

@@ -44,12 +44,16 @@ def lose_last_commit(table: Table) -> None:
 
 
 def test_ingest_reads_each_file_once_and_a_replay_adds_nothing(warehouse, deliver, tmp_path):
-    ingest_feed(deliver(sent(1), sent(2, borough="?"), sent(2)), warehouse, warehouse.daily)
+    def ingest(*rows: dict) -> None:
+        ingest_feed(deliver(*rows), warehouse, warehouse.daily)
+
+    first_night = sent(1), sent(2, borough="?"), sent(2)
+    ingest(*first_night)
     lose_last_commit(warehouse.requests)
-    ingest_feed(deliver(sent(1, "2020-01-01", night=2), sent(2, night=2)), warehouse, warehouse.daily)
+    ingest(sent(1, "2020-01-01", night=2), sent(2, night=2))
     for path in tmp_path.glob("inbox/*/part-*"):
         path.write_text("must not be read again")
-    ingest_feed(deliver(sent(1), sent(2, borough="?"), sent(2)), warehouse, warehouse.daily)
+    ingest(*first_night)
     assert values(warehouse.requests.read()) == [1, 2]
     assert values(warehouse.daily.read(), "complaint_count") == [2]
     assert values(warehouse.quarantine.read(), "outcome") == ["bad_borough", "duplicate"]
@@ -96,6 +100,7 @@ def test_a_late_call_bridges_two_stored_sessions(append, tmp_path):
     sessions = keep_sessions(apart, tmp_path / "t")
     assert sessions.bursts().isEmpty()
     lose_last_commit(sessions)
-    keep_sessions(append(call(3, "2024-01-01 00:00"), call(4, "2024-01-01 02:00:01")), tmp_path / "t")
+    late = append(call(3, "2024-01-01 00:00"), call(4, "2024-01-01 02:00:01"))
+    keep_sessions(late, tmp_path / "t")
     assert values(sessions.contents(), "request_count") == [1, 3]
     assert values(sessions.bursts(), "last_created_at") == [utc("2024-01-01 01:00")]

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,15 @@ def test_filters_prune_years_and_reach_the_files(spark, warehouse, capsys):
     assert "EqualTo(borough,BRONX)" in plan_of(chosen, capsys)
 
 
+def test_every_file_is_sorted_by_borough_and_type(spark, warehouse, folders):
+    warehouse.requests.append(Dataset(spark, folders["small"]).requests())
+    parts = [pq.read_table(path) for path in Path(warehouse.requests.path).rglob("part-*")]
+    order = [(name, "ascending") for name in ("borough", "complaint_type", "created_at")]
+    assert len(parts) > 1
+    for part in parts:
+        assert part.sort_by(order, null_placement="at_start")["unique_key"] == part["unique_key"]
+
+
 @pytest.mark.parametrize("concurrently", [False, True])
 def test_a_failed_refresh_leaves_the_old_summary(spark, warehouse, monkeypatch, concurrently):
     warehouse.initialize().requests.append(requests_of(spark, held(1)))

@@ -43,7 +43,9 @@ def incident_clusters(requests: DataFrame, near: Nearness = SAME_EVENT) -> DataF
     incidents = shared.groupBy("component").agg(
         F.min("node").alias("key"), F.sum("size").alias("requests"), F.min("micros").alias("start")
     )
-    return points.join(shared.join(incidents, "component"), PATCH, "left").select(
+    # Spark can split a skewed join, here on one giant incident, only if neither side aggregates.
+    membership = shared.join(materialize(incidents, "incidents"), "component")
+    return points.join(membership, PATCH, "left").select(
         "moment.unique_key",
         F.coalesce("key", "moment.unique_key").alias("incident_key"),
         F.coalesce("requests", F.lit(1)).alias("incident_size"),

@@ -58,7 +58,8 @@ def check(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 def ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """load the feed files that have arrived since the last call, and update the summaries"""
-    ingest_feed(Inbox.of_feed(warehouse.spark, args.input).stream(), warehouse, *warehouse.summaries)
+    inbox = Inbox.of_feed(warehouse.spark, args.input)
+    ingest_feed(inbox.stream(), warehouse, *warehouse.summaries)
 
 
 def refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -69,6 +70,7 @@ def refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def optimize(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """compact small files and gather statistics"""
     maintenance.compact(warehouse.requests)
+    warehouse.ledger.overwrite(warehouse.ledger.contents())
     return maintenance.analyze(warehouse.requests).read()
 
 

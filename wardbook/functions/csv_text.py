@@ -16,7 +16,8 @@ _ANY_FIELD = rf'(?:"{_QUOTED_TEXT}")?+[^,]*+'
 def split_fields(record: Column) -> Column:
     """The values of the record's fields, with enclosing quotes removed and doubled ones undone."""
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
+    unquoted = F.transform(fields, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:

@@ -71,8 +71,9 @@ def _surprises(described: DataFrame, aspects: list[str]) -> DataFrame:
 
     requests, bits = F.col("requests"), F.col("bits")
     expected = PRIOR_REQUESTS * total(requests, "value") / total(requests)
-    share = (total(requests, "form", "value") + expected) / (total(requests, "form") + PRIOR_REQUESTS)
-    typical = total(requests * bits, "form") / total(requests, "form")
+    of_type = total(requests, "form")
+    share = (total(requests, "form", "value") + expected) / (of_type + PRIOR_REQUESTS)
+    typical = total(requests * bits, "form") / of_type
     return counts.withColumn("bits", -F.log2(share)).select(
         "complaint_type", "aspect", "value", (bits - typical).alias("surprise")
     )

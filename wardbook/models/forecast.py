@@ -3,47 +3,52 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardbook.analytics.summaries import daily_counts
 from wardbook.analytics.volume import with_quiet_days
 from wardbook.functions.times import day_of
 from wardbook.models.evaluation import Predictions
 from wardbook.storage.scratch import materialize
 
-LEVEL_HALF_LIFE_DAYS = 14
-PATTERN_HALF_LIFE_DAYS = 120
+LEVEL_HALF_LIFE_WEEKS = 4
+PATTERN_HALF_LIFE_WEEKS = 17
+
+# Leaning a little on the last week costs almost nothing, and helps most after a sudden change.
+LAST_WEEK_WEIGHT = 0.25
 
 
 def forecast_daily_volume(requests: DataFrame, horizon_days: int = 28) -> Predictions:
     """Forecast the latest whole days of the table from the days before them.
 
-    A forecast is the borough's recent level times the city's pattern over the week, both weighted
-    towards recent days. The table's last day may be incomplete and is ignored. The baseline repeats
-    the last training week. Windows hold one row per borough and day.
+    The model is the borough's level times the city's pattern over the week, both weighted towards
+    recent weeks, blended with the baseline of repeating the last training week. The table's last
+    day may be incomplete and is ignored. Windows hold one row per borough and day.
     """
-    day, count = "complaint_date", F.col("actual_count")
-    counts = requests.groupBy("borough", day_of("created_at").alias(day))
-    counts = counts.agg(F.count("*").alias("actual_count"))
-    first = F.least(F.min(day), F.date_sub(F.max(day), horizon_days))
-    series = with_quiet_days(counts, day, first, F.date_sub(F.max(day), 1)).dropna(subset="borough")
-
-    # Age counts back from the last training day, so it is negative on the test days.
-    age = F.datediff(F.max(day).over(Window.partitionBy()), day) - horizon_days
-    series = series.withColumns({"age": age, "weekday": F.weekday(day)})
-
-    def recent_mean(half_life: int, *alike: str) -> Column:
-        weight = F.when(F.col("age") >= 0, F.pow(0.5, F.floor(F.col("age") / 7) * 7 / half_life))
+    day, count, age = "complaint_date", F.col("actual_count"), F.col("age")
+    last_test_day = requests.agg(F.date_sub(day_of(F.max("created_at")), 1)).scalar()
+    last_training_day = F.date_sub(last_test_day, horizon_days)
+    counts = daily_counts(requests).withColumnRenamed("complaint_count", "actual_count")
+    series = with_quiet_days(counts, day, F.least(F.min(day), last_training_day), last_test_day)
+    series = series.withColumns(
+        {"age": F.datediff(last_training_day, day), "weekday": F.weekday(day)}
+    )
+
+    def recent_mean(half_life_weeks: int, *alike: str) -> Column:
+        weight = F.when(age >= 0, F.pow(0.5, F.floor(age / 7) / half_life_weeks))
         group = Window.partitionBy(*alike)
         return F.try_divide(F.sum(weight * count).over(group), F.sum(weight).over(group))
 
-    level = F.coalesce(recent_mean(LEVEL_HALF_LIFE_DAYS, "borough"), F.lit(0.0))
+    level = recent_mean(LEVEL_HALF_LIFE_WEEKS, "borough")
     pattern = F.try_divide(
-        recent_mean(PATTERN_HALF_LIFE_DAYS, "weekday"), recent_mean(PATTERN_HALF_LIFE_DAYS)
+        recent_mean(PATTERN_HALF_LIFE_WEEKS, "weekday"), recent_mean(PATTERN_HALF_LIFE_WEEKS)
     )
-    last_week = F.max(F.when(F.col("age").between(0, 6), count))
+    smoothed = level * F.coalesce(pattern, F.lit(1.0))
+    in_last_week = F.when(age.between(0, 6), count).otherwise(0)
+    last_week = F.max(in_last_week).over(Window.partitionBy("borough", "weekday"))
     guesses = {
-        "forecast_count": level * F.coalesce(pattern, F.lit(1.0)),
-        "baseline": last_week.over(Window.partitionBy("borough", "weekday")),
+        "forecast_count": (1 - LAST_WEEK_WEIGHT) * smoothed + LAST_WEEK_WEIGHT * last_week,
+        "baseline": last_week,
     }
-    forecasts = materialize(series.withColumns(guesses).where("age < 0"), "forecasts")
+    forecasts = materialize(series.withColumns(guesses).where(age < 0), "forecasts")
     errors = (F.avg(F.abs(F.col(guess) - count)) for guess in guesses)
     rows = forecasts.select("borough", day, "actual_count", "forecast_count")
     return Predictions.scored(rows, "mean absolute error", forecasts.agg(F.count("*"), *errors))

@@ -10,7 +10,8 @@ from wardbook.models.evaluation import Predictions, held_out
 from wardbook.storage.scratch import materialize
 
 # The effects in the order of fitting: the columns that each depends on, and the number of imagined
-# requests without that effect, which shrinks it where there is little to go by.
+# requests without that effect, which shrinks it where there is little to go by. A form is a
+# complaint type regardless of case and spacing.
 EFFECTS = (
     ((), 0),
     (("form",), 0.25),
@@ -46,21 +47,23 @@ def predict_resolution_hours(requests: DataFrame) -> Predictions:
     )
 
     def mean_of(value: Column, columns: tuple[str, ...], prior: float = 0) -> Column:
-        alike = Window.partitionBy(*columns)
-        return F.try_divide(F.sum(F.col("count") * value).over(alike), F.sum("count").over(alike) + prior)
+        alike, count = Window.partitionBy(*columns), F.col("count")
+        return F.try_divide(F.sum(count * value).over(alike), F.sum(count).over(alike) + prior)
 
     mean, fit = F.col("mean"), F.col("fit")
     baseline = F.coalesce(mean_of(mean, ("profile.complaint_type",)), mean_of(mean, ()))
-    fitted = profiles.withColumns({"form": folded(F.col("profile.complaint_type")), "fit": F.lit(0.0)})
+    form = folded(F.col("profile.complaint_type"))
+    fitted = profiles.withColumns({"form": form, "fit": F.lit(0.0), "baseline": baseline})
     for columns, prior in EFFECTS:
         fitted = fitted.withColumn("fit", fit + F.zeroifnull(mean_of(mean - fit, columns, prior)))
-    model = materialize(fitted.withColumn("baseline", baseline), "profiles")
+    model = materialize(fitted, "profiles")
 
     def error_of(guess: str) -> Column:
         squared = F.col("test_variance") + (F.col("test_mean") - F.col(guess)) ** 2
         return F.sqrt(F.try_divide(F.sum(F.col("test_count") * squared), F.sum("test_count")))
 
     predicted = F.expm1(F.greatest(fit, F.lit(0.0))).alias("predicted_hours")
-    rows = observed.join(model, "profile").select("unique_key", "held_out", "actual_hours", predicted)
+    modelled = observed.join(model, "profile")
+    rows = modelled.select("unique_key", "held_out", "actual_hours", predicted)
     scores = model.agg(F.sum("test_count"), error_of("fit"), error_of("baseline"))
     return Predictions.scored(rows, "root mean squared error of ln(1 + hours)", scores)

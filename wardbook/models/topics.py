@@ -11,10 +11,7 @@ from wardbook.storage.scratch import materialize
 FRAGMENT_SHARE = 0.8
 
 # English words that carry no theme alone, and with which no theme ends.
-FUNCTION_WORDS = (
-    "a", "an", "and", "at", "by", "for", "from", "in", "is", "no", "not", "of", "on", "or", "the",
-    "to", "with",
-)
+FUNCTION_WORDS = "a an and at by for from in is no not of on or the to with".split()
 
 
 def descriptor_topics(
@@ -32,32 +29,16 @@ def descriptor_topics(
     of types: 1 if one type holds all of its requests, and n if n types share them evenly.
     """
     described = requests.where(F.col("descriptor") != "")
-    texts = described.groupBy("descriptor", "complaint_type").agg(F.count("*").alias("requests"))
-    texts = texts.withColumn("form", folded(F.col("complaint_type")))
-
-    tokens, start, requests_of_type = F.col("tokens"), F.col("start"), F.col("requests")
-    room = F.least(F.size(tokens) - start + 1, F.lit(longest_phrase))
-    occurrences = (
-        texts.withColumn("text_id", F.unhex(F.md5("descriptor")))
-        .select("text_id", "form", "requests", F.explode(clauses(F.col("descriptor"))).alias("clause"))
-        .withColumn("tokens", words(F.col("clause")))
-        .select("*", F.posexplode(tokens).alias("offset", "word"))
-        .withColumn("start", F.col("offset") + 1)
-        .withColumn("length", F.explode(F.sequence(F.lit(1), room)))
-        .withColumn("theme", F.array_join(F.slice(tokens, start, F.col("length")), " "))
-    )
+    used = F.col("requests")
     phrases = (
-        occurrences.select("text_id", "form", "requests", "theme")
-        .distinct()
-        .groupBy("theme", "form")
-        .agg(F.sum("requests").alias("requests"))
+        _phrase_counts(described, longest_phrase)
         .groupBy("theme")
         .agg(
-            F.sum(requests_of_type).alias("request_count"),
+            F.sum(used).alias("request_count"),
             F.count("*").alias("type_count"),
-            (F.sum(requests_of_type) ** 2 / F.sum(requests_of_type**2)).alias("type_spread"),
+            (F.sum(used) ** 2 / F.sum(used**2)).alias("type_spread"),
             heaviest("form", "requests").alias("top_type"),
-            (F.max(requests_of_type) / F.sum(requests_of_type)).alias("top_type_share"),
+            (F.max(used) / F.sum(used)).alias("top_type_share"),
         )
     )
     least = F.greatest(F.lit(least_requests), least_share * described.agg(F.count("*")).scalar())
@@ -74,3 +55,25 @@ def descriptor_topics(
     is_theme = (F.col("request_count") >= least) & (F.col("type_spread") >= least_spread)
     themes = common.join(extensions, "theme", "left").where(is_theme & stands_alone & ends_well)
     return themes.drop("extended").orderBy(F.desc("request_count"), "theme")
+
+
+def _phrase_counts(described: DataFrame, longest_phrase: int) -> DataFrame:
+    """The requests of each type that use each phrase. Equal texts are taken apart only once."""
+    texts = described.groupBy("descriptor", "complaint_type").agg(F.count("*").alias("requests"))
+    text_clauses = texts.select(
+        F.xxhash64("descriptor", "complaint_type").alias("text_id"),
+        folded(F.col("complaint_type")).alias("form"),
+        "requests",
+        "descriptor",
+    ).withColumn("clause", F.explode(clauses(F.col("descriptor"))))
+    room = F.least(F.size("words") - F.col("offset"), F.lit(longest_phrase))
+    phrase = F.array_join(F.slice("words", F.col("offset") + 1, F.col("length")), " ")
+    return (
+        text_clauses.withColumn("words", words(F.col("clause")))
+        .select("*", F.posexplode("words").alias("offset", "word"))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), room)))
+        .select("text_id", "form", "requests", phrase.alias("theme"))
+        .distinct()
+        .groupBy("theme", "form")
+        .agg(F.sum("requests").alias("requests"))
+    )

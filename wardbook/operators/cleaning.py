@@ -24,14 +24,21 @@ from wardbook.storage.scratch import materialize
 OK, DUPLICATE, MALFORMED = "ok", "duplicate", "malformed_row"
 
 
-@cache
-def _trimmed_fields() -> dict[str, Column]:
-    return {name: field_text(F.col(name)) for name in RAW_FIELDS}
+def computed_once(value: Column) -> Column:
+    """The value as a column that the optimizer does not merge with what follows it.
+
+    A pushed-down filter gets its own copy of every expression that it depends on, which would
+    parse each field several times; and fused steps become one generated method, which the JVM
+    refuses to compile beyond 8,000 bytes. Exploding a one-element array prevents both.
+    """
+    return F.explode(F.array(value))
 
 
 @cache
-def _typed_columns(strict_times: bool) -> dict[str, Column]:
-    return {
+def _typing_steps(strict_times: bool) -> tuple[dict[str, Column], ...]:
+    """The columns of the trimming, parsing and checking steps. Building them takes a while."""
+    trimming = {name: field_text(F.col(name)) for name in RAW_FIELDS}
+    parsing = {
         "unique_key": parse_key(F.col("unique_key")),
         "created_at": parse_time(F.col("created_date"), strict_times),
         "closed_at": parse_time(F.col("closed_date"), strict_times),
@@ -40,25 +47,17 @@ def _typed_columns(strict_times: bool) -> dict[str, Column]:
         "latitude": parse_coordinate(F.col("latitude")),
         "longitude": parse_coordinate(F.col("longitude")),
     }
-
-
-@cache
-def _parse_fault() -> Column:
-    fault = (
+    parse_fault = (
         F.when(F.col("unique_key").isNull(), "bad_key")
         .when(F.col("created_at").isNull(), "bad_created")
-        .when(F.col("closed_at").isNull() & (F.col("closed_date") != ""), "bad_closed")
+        .when(F.col("closed_at").isNull() & F.col("says_closed"), "bad_closed")
+    )
+    return (
+        {"raw": F.struct(*RAW_FIELDS), **trimming},
+        {"says_closed": computed_once(F.col("closed_date") != "")},
+        parsing,
+        {"parse_fault": computed_once(parse_fault)},
     )
-    return computed_once(fault).alias("parse_fault")
-
-
-def computed_once(value: Column) -> Column:
-    """The value as a column that filters are not pushed through.
-
-    A pushed-down filter gets its own copy of every expression that it depends on, which would
-    parse each field several times. Exploding a one-element array keeps the filter above them.
-    """
-    return F.explode(F.array(value))
 
 
 def type_rows(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -68,9 +67,10 @@ def type_rows(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     available in the struct ``raw``, and any other columns pass through.
     """
     others = [column for column in raw.columns if column not in RAW_FIELDS]
-    text = raw.withColumns({"raw": F.struct(*RAW_FIELDS), **_trimmed_fields()})
-    typed = text.withColumns(_typed_columns(rules.strict_times))
-    return typed.select(*others, *REQUEST_COLUMNS, "raw", _parse_fault())
+    rows = raw
+    for step in _typing_steps(rules.strict_times):
+        rows = rows.withColumns(step)
+    return rows.select(*others, *REQUEST_COLUMNS, "raw", "parse_fault")
 
 
 def readable_rows(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:

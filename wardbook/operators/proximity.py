@@ -217,7 +217,8 @@ def _count_between_cuts(points: DataFrame, cuts: DataFrame, near: Nearness) -> D
     address = _place(patch, F.col("latitude"), F.col("longitude"))
     places = F.explode(F.array(_place(patch, anywhere, anywhere), address)).alias("place")
     members = points.select(places, "moment", F.lit(1).alias("is_member"))
-    members = members.join(cuts.select("place").distinct(), "place", "left_semi")
+    cut_stacks = materialize(cuts.select("place").distinct(), "cut_stacks")
+    members = members.join(cut_stacks, "place", "left_semi")
     lowest_key = F.lit(-(2**63)).alias("unique_key")
     start = F.struct((moment.micros - near.micros).alias("micros"), lowest_key)
     ends = cuts.select(

@@ -6,13 +6,14 @@ night stored, so the stored keys are scanned once, however many nights there are
 """
 
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.rules import STANDARD, Rules
+from wardbook.functions.times import from_micros, to_micros
 from wardbook.operators.cleaning import OK
 from wardbook.plans.staging import Staged, stage
 from wardbook.schemas import BIGINT, DATE, STRING, struct_of
@@ -92,9 +93,12 @@ def _store_nights(warehouse: Warehouse, staged: Staged, first_run: Run) -> list[
     )
     earlier = Window.orderBy("delivered_on").rowsBetween(Window.unboundedPreceding, -1)
     bookmark = F.greatest(F.max("newest").over(earlier), position_of(first_run.bookmark))
-    nights = materialize(nights.withColumn("bookmark", bookmark), "nights")
+    # The nights' runs start a microsecond apart, which orders them and tells their rows apart.
+    start = F.count("*").over(earlier) + to_micros(first_run.started_at)
+    nights = materialize(nights.withColumns({"bookmark": bookmark, "start": start}), "nights")
 
-    bookmarks = F.broadcast(nights.select("delivered_on", "bookmark"))
+    stamp = F.timestamp_micros("start").alias("ingested_at")
+    bookmarks = F.broadcast(nights.select("delivered_on", "bookmark", stamp))
     due = staged.due.join(bookmarks, "delivered_on").where(lies_beyond(F.col("bookmark")))
     new_rows = replace(staged, due=due).new_rows(warehouse.requests)
 
@@ -114,9 +118,7 @@ def _store_nights(warehouse: Warehouse, staged: Staged, first_run: Run) -> list[
         )
     )
     accounts, _ = side_by_side(
-        warehouse.spark,
-        counted.collect,
-        lambda: warehouse.requests.insert(new_rows, first_run.started_at),
+        warehouse.spark, counted.collect, lambda: warehouse.requests.append(new_rows)
     )
     return sorted(accounts, key=lambda night: night.delivered_on)
 
@@ -126,7 +128,7 @@ def _runs_of(nights: list[Row], run: Run) -> dict[date, Run]:
     runs = {}
     for night in nights:
         run = run.reaching(night.newest and Bookmark(*night.newest))
+        run = replace(run, started_at=from_micros(night.start))
         runs[night.delivered_on] = run.ended(COMPLETED, night.rows_read, night.inserted)
-        just_after = run.started_at + timedelta(microseconds=1)
-        run = replace(run, id=run.id + 1, run_id=str(uuid4()), started_at=just_after)
+        run = replace(run, id=run.id + 1, run_id=str(uuid4()))
     return runs

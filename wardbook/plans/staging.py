@@ -91,7 +91,7 @@ class Staged:
     dropped_digest: str | None
 
     def new_rows(self, requests: RequestTable) -> DataFrame:
-        """The ``due`` rows whose key is not stored, each key from the earliest scope that has it."""
+        """The ``due`` rows whose key is not stored, each from the earliest scope that has it."""
         new_rows = requests.new_rows(self.due, self.key_span)
         return from_earliest(new_rows, self.scope) if self.scope else new_rows
 

@@ -144,7 +144,8 @@ def audit_sample(
     """
     stratum = F.coalesce(rules.first_fault, F.lit("valid")).alias("stratum")
     strata = type_rows(raw, rules).select("source_pos", stratum, "raw.*")
-    by_lot = Window.partitionBy("stratum").orderBy(F.xxhash64("source_pos", F.lit(seed)), "source_pos")
+    ticket = F.xxhash64("source_pos", F.lit(seed))
+    by_lot = Window.partitionBy("stratum").orderBy(ticket, "source_pos")
     drawn = strata.withColumn("lot", F.row_number().over(by_lot)).where(F.col("lot") <= per_stratum)
     sizes = strata.groupBy("stratum").agg(F.count("*").alias("stratum_size"))
     return drawn.join(sizes, "stratum").select("source_pos", "stratum", "stratum_size", *RAW_FIELDS)

@@ -40,7 +40,7 @@ def stored_table_audit(requests: DataFrame, rules: Rules = STANDARD) -> DataFram
         F.count("*").alias("rows_checked"), F.array(*row_findings).alias("findings")
     )
     repeated = finding("repeated_key", F.coalesce(repeats.rows, F.lit(0)), repeats.first_key)
-    findings = totals.select("rows_checked", F.array_prepend("findings", repeated).alias("findings"))
+    findings = totals.withColumn("findings", F.array_prepend("findings", repeated))
     listed = findings.select("rows_checked", F.inline("findings"))
     return listed.select("rule_name", "rows_checked", "violations", "first_key")
 
@@ -83,12 +83,12 @@ def canonical_complaint_types(requests: DataFrame) -> DataFrame:
     forms = spellings.groupBy("form").agg(standing.alias("standing"))
 
     # Digests stand for the text on either side, so a long form does not fill a shuffle.
-    before = F.left("form", F.col("offset"))
-    after = F.substr("form", F.col("offset") + F.col("width") + 1)
+    head = F.xxhash64(F.left("form", F.col("offset"))).alias("head")
+    tail = F.xxhash64(F.substr("form", F.col("offset") + F.col("width") + 1)).alias("tail")
     gaps = (
         forms.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("form"))))
         .withColumn("width", F.explode(F.lit([0, 1])))
-        .select("form", "standing", F.xxhash64(before).alias("head"), F.xxhash64(after).alias("tail"))
+        .select("form", "standing", head, tail)
     )
     targets = (
         gaps.withColumn("best", F.min("standing").over(Window.partitionBy("head", "tail")))

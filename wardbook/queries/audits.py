@@ -139,8 +139,8 @@ kinds AS (
            h.created_at <> s.created_at OR coalesce(h.closed_at <> s.closed_at, false) AS retimes,
            h.complaint_type <> s.complaint_type OR h.descriptor IS DISTINCT FROM s.descriptor
                AS rewords,
-           (h.borough, h.latitude, h.longitude) IS DISTINCT FROM (s.borough, s.latitude, s.longitude)
-               AS moves
+           (h.borough, h.latitude, h.longitude)
+               IS DISTINCT FROM (s.borough, s.latitude, s.longitude) AS moves
     FROM stored h JOIN sent s USING (unique_key))
 SELECT complaint_type, count(*) AS resent,
        count(*) FILTER (NOT (closes OR reopens OR retimes OR rewords OR moves)) AS identical,

@@ -210,8 +210,8 @@ aged AS (
     FROM stored WHERE closed_at IS NULL OR closed_at >= created_at),
 steps AS (
     SELECT complaint_type, age::INT AS age_days,
-           (SELECT count(*) FROM aged o WHERE o.complaint_type = a.complaint_type AND o.age >= a.age)
-               AS at_risk,
+           (SELECT count(*) FROM aged o
+            WHERE o.complaint_type = a.complaint_type AND o.age >= a.age) AS at_risk,
            count(*) AS closed_count
     FROM aged a WHERE closed_at IS NOT NULL GROUP BY complaint_type, age)
 SELECT *, product(1 - closed_count / at_risk) OVER (PARTITION BY complaint_type ORDER BY age_days)

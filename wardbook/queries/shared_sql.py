@@ -4,9 +4,10 @@ That SQL is written for plainness, not speed, and shares no logic with the Spark
 compare the two. It reads the data folder's tables as views and returns times as naive UTC.
 """
 
-COLUMNS = "unique_key, created_at, closed_at, complaint_type, descriptor, borough, latitude, longitude"
-VALUES = COLUMNS.removeprefix("unique_key, ")
-RAW = "unique_key, created_date, closed_date, complaint_type, descriptor, borough, latitude, longitude"
+_DETAILS = "complaint_type, descriptor, borough, latitude, longitude"
+VALUES = f"created_at, closed_at, {_DETAILS}"
+COLUMNS = f"unique_key, {VALUES}"
+RAW = f"unique_key, created_date, closed_date, {_DETAILS}"
 RAW_NAMES = RAW.split(", ")
 
 BOROUGHS = "('BRONX', 'BROOKLYN', 'MANHATTAN', 'QUEENS', 'STATEN ISLAND')"
@@ -52,7 +53,7 @@ def _time(text: str, strict: bool) -> str:
 
 def _number(text: str) -> str:
     syntax = r"[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity|nan)"
-    return f"CASE WHEN regexp_full_match({text}, '{syntax}', 'i') THEN try_cast({text} AS DOUBLE) END"
+    return f"if(regexp_full_match({text}, '{syntax}', 'i'), try_cast({text} AS DOUBLE), NULL)"
 
 
 def typed(source: str, legacy: bool = False) -> str:
@@ -97,7 +98,7 @@ def labelled(scope: str = "") -> str:
 
 
 def batched(size: int) -> str:
-    """``batched``: the readable rows with their ``batch_no`` and whether each ``is_first`` in it."""
+    """``batched``: readable rows with their ``batch_no``, and ``is_first`` for first copies."""
     return f"""
     numbered AS (
         SELECT *, (row_number() OVER (ORDER BY source_pos) - 1) // {size} + 1 AS batch_no
@@ -113,7 +114,8 @@ def _in_utc(*columns: str) -> str:
 
 STORED = f"""
     stored AS (
-        SELECT * REPLACE ({_in_utc("created_at", "closed_at", "ingested_at")}) FROM service_requests),
+        SELECT * REPLACE ({_in_utc("created_at", "closed_at", "ingested_at")})
+        FROM service_requests),
     located AS (
         SELECT *, floor(latitude * 200)::INT AS cell_row, floor(longitude * 200)::INT AS cell_col
         FROM stored WHERE {IN_BOX})"""
@@ -131,6 +133,8 @@ FEED = f"{typed('raw_requests')}, {labelled()}"
 FEED_BY_DELIVERY = f"{typed('raw_requests')}, {labelled('delivered_on')}"
 NEW = "fresh AS (SELECT * FROM clean ANTI JOIN stored USING (unique_key))"
 
+_BOUND = ", ".join(f"nullif(fields[list_position(names, '{n}')], '') AS {n}" for n in RAW_NAMES)
+
 EXPORT_RECORDS = f"""
     split AS (
         SELECT *, record_id = min(record_id) OVER (PARTITION BY file_name) AS is_header,
@@ -151,6 +155,6 @@ EXPORT_RECORDS = f"""
         FROM split JOIN headers USING (file_name) WHERE NOT is_header),
     exported AS (
         SELECT file_name, row_number() OVER (ORDER BY file_name, record_id) AS source_pos,
-               {", ".join(f"nullif(fields[list_position(names, '{n}')], '') AS {n}" for n in RAW_NAMES)}
+               {_BOUND}
         FROM records WHERE reason IS NULL)"""
 EXPORTS = f"{EXPORT_RECORDS}, {typed('exported')}, {labelled()}"

@@ -178,7 +178,8 @@ def _inner_lines(spans: DataFrame) -> DataFrame:
 
 def _fill_spans(spans: DataFrame, inner_lines: DataFrame) -> DataFrame:
     """The spans with their inner lines put between their edges."""
-    edges = spans.select("file_name", F.array_min("lines.line_no").alias("start"), F.inline("lines"))
+    start = F.array_min("lines.line_no").alias("start")
+    edges = spans.select("file_name", start, F.inline("lines"))
     lines = F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("lines")
     return edges.unionByName(inner_lines).groupBy("file_name", "start").agg(lines)
 

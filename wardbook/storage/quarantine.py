@@ -10,6 +10,8 @@ from wardbook.storage.table import Table
 LOSSLESS_CSV = {
     "header": "true",
     "escape": '"',
+    # Left unset, this is U+0000, which the reader would then drop from the text.
+    "charToEscapeQuoteEscaping": '"',
     "quoteAll": "true",
     "multiLine": "true",
     "lineSep": "\n",

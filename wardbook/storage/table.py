@@ -166,9 +166,8 @@ class Table:
     def _write(
         self, rows: DataFrame, kind: str, tag: str, keep_tasks: bool = False, emptied: Sequence = ()
     ) -> Write:
-        for write in self.writes() if tag else ():
-            if write.tag == tag:
-                return write
+        if tag and (done := [write for write in self.writes() if write.tag == tag]):
+            return done[0]
         begun = files.glob(self.spark, f"{self.path}/write=*")
         version = Write.at(begun[-1].path).version + 1 if begun else 1
         folder = f"{self.path}/write={version:08d}.{kind}" + (f".{tag}" if tag else "")

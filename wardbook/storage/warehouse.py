@@ -72,7 +72,7 @@ class Warehouse:
         return reduce(DataFrame.unionByName, map(self._describe, self.tables))
 
     def _describe(self, table: Table) -> DataFrame:
-        fields = [field for field in table.stored_schema() if field.name not in table.helper_columns]
+        fields = [f for f in table.stored_schema() if f.name not in table.helper_columns]
         types = F.map_from_arrays(
             F.lit([field.name for field in fields]),
             F.lit([field.dataType.simpleString() for field in fields]),

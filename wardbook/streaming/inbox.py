@@ -25,7 +25,7 @@ class Inbox:
 
     @classmethod
     def of_feed(cls, spark: SparkSession, folder: str) -> "Inbox":
-        """Headed CSV files of ``source_pos``, ``delivered_on`` and the raw fields, in that order."""
+        """Headed CSV files of ``source_pos``, ``delivered_on`` and the raw fields, in order."""
         return cls(spark, str(folder), FEED, "csv", {**LOSSLESS_CSV, "enforceSchema": "false"})
 
     @classmethod
@@ -62,4 +62,5 @@ def replay_requests(requests: DataFrame, portions: int = 2) -> Iterator[DataFram
     """The requests as a stream whose portions are in no order of time, so most rows come late."""
     spark = requests.sparkSession
     portion = F.pmod(F.xxhash64("unique_key"), F.lit(portions))
-    return Inbox.of_requests(spark, scratch_path(spark, "inbox")).replay(requests, portion, portions)
+    inbox = Inbox.of_requests(spark, scratch_path(spark, "inbox"))
+    return inbox.replay(requests, portion, portions)

@@ -50,14 +50,14 @@ def keep_sessions(requests: DataFrame, path: str, gap_seconds: int = 3600) -> Se
     sessions, gap = SessionTable(requests.sparkSession, path), gap_seconds * MICROS_PER_SECOND
 
     def store(calls: DataFrame, tag: str) -> None:
-        created_at = F.col("created_at")
-        spans = calls.withColumns({_FIRST: created_at, _LAST: created_at, "request_count": F.lit(1)})
+        time = F.col("created_at")
+        spans = calls.withColumns({_FIRST: time, _LAST: time, "request_count": F.lit(1)})
         # Calls within one gap-long period always share a session, so a site's calls shrink to at
         # most one span per period before any window sees them.
-        new_spans = _fold(spans.withColumn("part", floor_div(F.unix_micros(created_at), gap)))
-        earliest, latest = (calls.agg(end(created_at)).scalar() for end in (F.min, F.max))
-        in_reach = (micros_between(_LAST, earliest) <= gap) & (micros_between(latest, _FIRST) <= gap)
-        touched = sessions.contents().where(in_reach)
+        new_spans = _fold(spans.withColumn("part", floor_div(F.unix_micros(time), gap)))
+        ended_before = micros_between(_LAST, calls.agg(F.min(time)).scalar())
+        began_after = micros_between(calls.agg(F.max(time)).scalar(), _FIRST)
+        touched = sessions.contents().where((ended_before <= gap) & (began_after <= gap))
         touched = touched.join(calls.select(_SITE).distinct(), _SITE, "left_semi")
         merged = materialize(_join_up(new_spans.unionByName(touched), gap), "sessions")
         sessions.merge(merged, [*_SITE, _FIRST], tag, retire=touched)

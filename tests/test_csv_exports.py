@@ -68,10 +68,11 @@ def test_patterns_subfolders_compression_and_byte_order_marks(spark, tmp_path):
     ]
 
 
-def test_splits_that_change_between_the_passes_fail_the_read(tiny_splits, tmp_path):
+@pytest.mark.parametrize("size", ["20", "1m"])
+def test_splits_that_change_between_the_passes_fail_the_read(tiny_splits, tmp_path, size):
     (tmp_path / "a.csv").write_text("\n".join([HEADER] + ["1,y,x"] * 60))
     exports = Exports.read(tiny_splits, str(tmp_path))
-    tiny_splits.conf.set("spark.sql.files.maxPartitionBytes", "1m")
-    tiny_splits.conf.set("spark.sql.files.openCostInBytes", "1m")
+    tiny_splits.conf.set("spark.sql.files.maxPartitionBytes", size)
+    tiny_splits.conf.set("spark.sql.files.openCostInBytes", size)
     with pytest.raises(Exception, match="changed between two passes"):
-        exports.records.collect()
+        exports.raw_rows().collect()

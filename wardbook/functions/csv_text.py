@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear and off the stack on very long fields.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _SOUND_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
-_ANY_FIELD = rf'(?:"{_QUOTED_TEXT}")?+[^,]*+'
+
+# One field and its comma. The group leaves out the quotes of a field that is properly enclosed.
+_FIELD_CONTENT = rf'(?:"(?={_QUOTED_TEXT}",))?+((?<="){_QUOTED_TEXT}|[^,]*+)"?,'
 
 
 def split_fields(record: Column) -> Column:
-    """The values of the record's fields, with enclosing quotes removed and doubled ones undone."""
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
-    unquoted = F.transform(fields, _unquote)
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+    """The record's fields without their enclosing quotes; ``field_value`` finishes each one."""
+    quote_aware = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
+    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
 
 
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def field_value(field: Column) -> Column:
+    """A split field with its doubled quotes undone."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def has_unpaired_quote(line: Column) -> Column:

@@ -168,7 +168,7 @@ def label_outcomes(
         rules.first_violation,
         F.lit(OK),
     )
-    labelled = type_rows(raw, rules).join(firsts, "source_pos", "left")
+    labelled = type_rows(raw.join(firsts, "source_pos", "left"), rules)
     return labelled.withColumn("outcome", outcome).drop("is_first")
 
 

@@ -1,11 +1,12 @@
 """Headed CSV exports, whose fields are bound by each file's own header names."""
 
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.csv_text import split_fields
+from wardbook.functions.csv_text import field_value, split_fields
 from wardbook.operators.cleaning import computed_once
 from wardbook.schemas import RAW_FIELDS, REQUIRED_FIELDS
 from wardbook.sources.csv_records import read_records
@@ -50,8 +51,7 @@ class Exports:
             F.when(sound, F.col("fields")).alias("fields"),
             "places",
         )
-        bound = (f"nullif(get(fields, places[{i}]), '') AS {n}" for i, n in enumerate(RAW_FIELDS))
-        return records.selectExpr("file_name", "source_pos", "record_text", *bound)
+        return records.select("file_name", "source_pos", "record_text", *_raw_fields())
 
     def well_formed(self) -> DataFrame:
         """The raw fields of the records that are not malformed. Empty and absent ones are null."""
@@ -91,6 +91,14 @@ class Exports:
         return split.withColumn("reason", computed_once(reason))
 
 
+@cache
+def _raw_fields() -> list[Column]:
+    """Each raw field, picked from a record's ``fields`` by its header's ``places``."""
+    picked = (F.get("fields", F.col("places")[index]) for index in range(len(RAW_FIELDS)))
+    values = (field_value(F.nullif(field, F.lit(""))) for field in picked)
+    return [value.alias(name) for value, name in zip(values, RAW_FIELDS)]
+
+
 def _read_headers(records: DataFrame) -> DataFrame:
     """One row per file. ``places`` holds the index of each raw field, -1 for an absent one."""
     first = (
@@ -102,7 +110,8 @@ def _read_headers(records: DataFrame) -> DataFrame:
     bound = F.filter(names, lambda name: name.isin(*RAW_FIELDS))
     complete = F.size(F.array_except(F.lit(list(REQUIRED_FIELDS)), names)) == 0
     places = F.transform(known, lambda name: F.array_position(names, name).cast("int") - 1)
-    named = first.withColumn("names", split_fields(F.col("header.record_text")))
+    fields = split_fields(F.col("header.record_text"))
+    named = first.withColumn("names", F.transform(fields, field_value))
     headers = named.select(
         "file_name",
         F.col("header.record_id").alias("header_id"),

@@ -23,6 +23,7 @@ from wardbook.storage.scratch import materialize
 MAX_LINES_PER_RECORD = 100_000
 
 _SPLIT = ["path", "split_start"]
+_CHANGED = "the input files or their splits changed between two passes"
 
 
 def write_records(records: DataFrame, folder: str) -> None:
@@ -48,7 +49,8 @@ def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     offsets = materialize(_split_offsets(splits), "offsets")
     spans = materialize(_pair_edges(splits.select(*_SPLIT, "edges").join(offsets, _SPLIT)), "spans")
 
-    numbered = ["file_name", _line_number().alias("line_no"), "text"]
+    file_name = F.coalesce("file_name", F.raise_error(_CHANGED)).alias("file_name")
+    numbered = [file_name, _line_number().alias("line_no"), "text"]
     single = lines.where(F.col("edge").isNull()).join(offsets, _SPLIT, "left").select(numbered)
     inner = _inner_lines(spans)
     if not inner.isEmpty():
@@ -146,8 +148,7 @@ def _split_offsets(splits: DataFrame) -> DataFrame:
 def _line_number() -> Column:
     in_split = F.col("line_id") - F.col("first_id") + 1
     as_counted = in_split.between(1, F.col("line_count"))
-    complaint = F.raise_error("the input files or their splits changed between two passes")
-    return F.when(as_counted, F.col("lines_before") + in_split).otherwise(complaint)
+    return F.when(as_counted, F.col("lines_before") + in_split).otherwise(F.raise_error(_CHANGED))
 
 
 def _pair_edges(splits: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ from wardbook import schemas
 START = datetime(1969, 11, 20, tzinfo=UTC)
 NAN, INF = float("nan"), float("inf")
 
-TYPES = ["Noise"] * 6 + ["Heat"] * 3 + ["Rats"] * 3 + ["noise", " Noise ", "Nois", "Noisé", ""]
-ODD_TYPES = ["　", "Heat  Loss", "heat\tloss", "\U0001f600", "～", "Hat", "Beat"]
+TYPES = ["Noise"] * 6 + ["Heat"] * 3 + ["Rats"] * 3 + ["noise", " Noise\u00a0", "Nois", "Noisé", ""]
+ODD_TYPES = ["\u3000", "Heat  Loss", "heat\tloss", "\U0001f600", "\uff5e", "Hat", "Beat"]
 TEXTS = [
     None,
     "",
@@ -51,12 +51,12 @@ TIMES = [
     "1/5/1970 0:00:01 PM",
     "1/5/1970 13:00:01 PM",
     "12/31/1969 11:59:59 pM",
-    "\t1970-01-05 10:00:00 ",
+    "\t1970-01-05 10:00:00\u2003",
     "  ",
     "",
     None,
 ]
-KEYS = ["+7", "007", " 7", "0", "-3", "1.0", "1e3", "９", "", None, str(2**63), str(2**63 - 1)]
+KEYS = ["+7", "007", " 7", "0", "-3", "1.0", "1e3", "\uff19", "", None, str(2**63), str(2**63 - 1)]
 COORDINATES = ["NaN", "-nan", "-inf", "1e999", "4.07e1", "40.", "40.7d", "0", "", " ", None]
 BOROUGHS = ["BRONX", "QUEENS", "STATEN ISLAND", None]
 
@@ -95,7 +95,9 @@ def _requests(draw: random.Random) -> list[tuple]:
         cases.append((time, "Noise", draw.gauss(40.71, 0.001), draw.gauss(-73.91, 0.001)))
     for step in range(40):
         time = new_year + timedelta(hours=step, microseconds=step // 30)
-        cases += [(time, "Heat", 40.8 + step * 0.0008, -73.8), (time, "Rats", 40.9, -73.8)]
+        # Evenly spaced points would tie between zone centres, and summation order would decide.
+        latitude = 40.8 + step * 0.0008 + step**2 * 1e-6
+        cases += [(time, "Heat", latitude, -73.8), (time, "Rats", 40.9, -73.8)]
     for _ in range(370):
         time = START + timedelta(seconds=draw.randrange(450 * 86400))
         kind = draw.choice(TYPES if draw.random() < 0.9 else ODD_TYPES)

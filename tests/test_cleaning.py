@@ -75,7 +75,7 @@ def test_times_are_utc_in_any_session_zone(spark):
 
 def test_keys(spark):
     readable = {"+5": 5, "007": 7, "\t-3 ": -3, str(2**63 - 1): 2**63 - 1}
-    unreadable = ["1.0", "1e3", "5 5", "\x005", "５", "+", "", None, str(2**63)]
+    unreadable = ["1.0", "1e3", "5 5", "\x005", "\uff15", "+", "", None, str(2**63)]
     keys = typed_as(spark, "unique_key", [*readable, *unreadable])
     assert keys == [*readable.values()] + [None] * len(unreadable)
 
@@ -89,8 +89,8 @@ def test_coordinates(spark):
 
 
 def test_text_is_trimmed_of_all_white_space_and_nothing_else(spark):
-    texts = ["  test  ", f"{WHITE_SPACE}a  B{WHITE_SPACE}", "​x\x1f", "~é ", " ", "", None]
-    expected = ["test", "a  B", "​x\x1f", "~é", "", None, None]
+    texts = ["  test  ", f"{WHITE_SPACE}a  B{WHITE_SPACE}", "\u200bx\x1f", "~é ", " ", "", None]
+    expected = ["test", "a  B", "\u200bx\x1f", "~é", "", None, None]
     assert typed_as(spark, "descriptor", texts) == expected
 
 

@@ -1,27 +1,61 @@
-"""The command line, from an empty folder to an answer."""
+"""The command line, from an empty folder to an answer. The CSV rows are made up for the tests."""
 
 import pytest
 
+from tests.samples import values
 from wardbook.cli import main
+from wardbook.schemas import FEED
+from wardbook.sources.database import in_process_database
 
 
-def test_first_time_workflow(spark, tmp_path, capsys):
-    def wardbook(*arguments: str) -> str:
-        main(["--warehouse", str(tmp_path / "warehouse"), *arguments])
+@pytest.fixture
+def wardbook(spark, capsys):
+    def call(*arguments: str) -> str:
+        main(arguments)
         return capsys.readouterr().out.replace(" ", "")
 
-    lines = ["unique_key,created_date,complaint_type,borough", "1,2024-03-04,Rats,bronx", "x,,,"]
-    (tmp_path / "export.csv").write_text("\n".join(lines))
-    export = f"--input={tmp_path}/export.csv"
-    assert "|etl_watermarks|status|string|0|" in wardbook("init")
-    assert "|closed_date,descriptor,latitude,longitude|" in wardbook("check", export)
-    assert "parseerrors:1\nextracted:1\nrejected:0\nloaded:1" in wardbook("run", export)
-    assert "|full|completed|" in wardbook("last-run")
-    assert "|complaint_type|1|0|1|NULL|NULL|4|" in wardbook("optimize")
-    wardbook("refresh", "--concurrently")
-    assert "|2024-03-04|BRONX|1|" in wardbook("sql", "SELECT * FROM mv_complaints_by_day_borough")
+    return call
 
 
-def test_an_unknown_mode_is_refused(tmp_path):
+def test_a_warehouse_from_first_load_to_corrections(wardbook, tmp_path):
+    def export(name: str, *records: str) -> str:
+        header = "unique_key,created_date,complaint_type,borough"
+        (tmp_path / name).write_text("\n".join([header, *records]))
+        return f"--input={tmp_path / name}"
+
+    at = f"--warehouse={tmp_path}/warehouse"
+    first = export("first.csv", "1,2024-03-04 08:00:00,Rats,bronx", "2,2024-03-04,Rats,bronx")
+    assert "|etl_watermarks|status|string|0|" in wardbook("init", at)
+    assert "|closed_date,descriptor,latitude,longitude|" in wardbook("check", first)
+    counts = wardbook("run", at, first, "--legacy-rules")
+    assert "parseerrors:1\nextracted:1\nrejected:0\nloaded:1" in counts
+    assert "|full|completed|" in wardbook("last-run", at)
+    assert "recovered:1" in wardbook("replay", at)
+    assert "|updated|1|" in wardbook("upsert", at, export("second.csv", "1,2024-03-04,Wasps,bronx"))
+    assert "|complaint_type|2|0|2|NULL|NULL|5|" in wardbook("optimize", at)
+    wardbook("refresh", at, "--concurrently")
+    daily = wardbook("sql", at, "--statement=SELECT * FROM mv_complaints_by_day_borough")
+    assert "|2024-03-04|BRONX|2|" in daily
+
+
+def test_ingested_files_can_be_published(spark, wardbook, tmp_path):
+    at = f"--warehouse={tmp_path}/warehouse"
+    (tmp_path / "inbox").mkdir()
+    header = ",".join(FEED.names)
+    (tmp_path / "inbox/a.csv").write_text(f"{header}\n1,2024-05-01,7,2024-3-4,,Rats,,,,")
+    wardbook("ingest", at, f"--input={tmp_path}/inbox")
+    with in_process_database(spark) as database:
+        assert "inserted:1" in wardbook("publish", at, f"--url={database.url}")
+
+
+def test_named_queries_are_listed_and_run(spark, wardbook, folders, tmp_path):
+    assert "record_countThenumberofstoredrequests." in wardbook("queries")
+    wardbook(f"--output={tmp_path}/out", "query", "--name=record_count", f"--data={folders['odd']}")
+    assert values(spark.read.parquet(f"{tmp_path}/out"), "record_count") == [900]
+
+
+@pytest.mark.parametrize("arguments", [["run", "--input=a.csv", "--mode=weekly"], ["refresh"]])
+def test_an_unknown_mode_and_a_missing_warehouse_are_refused(wardbook, tmp_path, arguments):
     with pytest.raises(SystemExit):
-        main(["--warehouse", str(tmp_path), "run", "--input", "a.csv", "--mode", "weekly"])
+        wardbook(*arguments, f"--warehouse={tmp_path}")
+    assert not any(tmp_path.iterdir())

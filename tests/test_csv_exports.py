@@ -56,7 +56,7 @@ def test_a_quote_open_for_too_many_lines_counts_as_unclosed(spark, tmp_path, mon
 def test_patterns_subfolders_compression_and_byte_order_marks(spark, tmp_path):
     for day in ("day 1", "day+2"):
         (tmp_path / day).mkdir()
-    (tmp_path / "day 1/a.csv").write_text(f"﻿{HEADER}\r\n1,y,x\r\n", encoding="utf-8")
+    (tmp_path / "day 1/a.csv").write_text(f"\ufeff{HEADER}\r\n1,y,x\r\n", encoding="utf-8")
     (tmp_path / "day+2/a.csv").write_text("\n\ncomplaint_type,created_date,unique_key\nx,y,2")
     (tmp_path / "day+2/b.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n3,y,x".encode()))
     (tmp_path / "day+2/notes.txt").write_text("not an export")

@@ -1,26 +1,13 @@
 """Every query that has SQL must return what that SQL does, on sample, odd and empty tables."""
 
-import importlib
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import wardbook.queries
 from tests.comparison import assert_matches_sql
+from wardbook.queries import all_queries, sql_of
 
-
-def _queries_with_sql() -> dict:
-    found = {}
-    for entry in pkgutil.iter_modules(wardbook.queries.__path__, "wardbook.queries."):
-        members = vars(importlib.import_module(entry.name))
-        for name, query in members.items():
-            if callable(query) and f"{name.upper()}_SQL" in members:
-                found[name] = (query, members[f"{name.upper()}_SQL"])
-    return found
-
-
-QUERIES = _queries_with_sql()
+QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
 
 
 @pytest.fixture(scope="module")
@@ -28,8 +15,8 @@ def comparisons(request, spark, folders):
     """The selected comparisons, several at a time: alone, each leaves most cores idle."""
 
     def compare(name: str, data: str) -> None:
-        query, sql = QUERIES[name]
-        assert_matches_sql(query(spark, folders[data]), folders[data], sql)
+        query, folder = QUERIES[name], folders[data]
+        assert_matches_sql(query(spark, folder), folder, sql_of(query))
 
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:

@@ -135,7 +135,7 @@ def test_compaction_changes_no_row_and_a_rerun_finishes_it(spark, warehouse, fol
     days = F.count_distinct(F.array(F.to_date("ingested_at")))
     assert set(values(table.read().groupBy("_metadata.file_path").agg(days.alias("n")), "n")) == {1}
 
-    before = maintenance.files_by_year(table)
+    before, fragmented = maintenance.files_by_year(table), set(table.live_folders())
     target = before[1970].size // 2 + 1
     maintenance.compact(table, target)
     unmark_last_write(table)
@@ -144,7 +144,8 @@ def test_compaction_changes_no_row_and_a_rerun_finishes_it(spark, warehouse, fol
     assert_matches_sql(table.contents(), folders["odd"], "FROM service_requests")
     after = maintenance.files_by_year(table)
     assert after[1970].count == 2 and all(after[y].count < before[y].count for y in before)
-    assert len(table.superseded()) == len(before)
+    assert fragmented <= set(table.superseded())
+    assert set(table.superseded()).isdisjoint(table.live_folders())
 
 
 @pytest.mark.parametrize("data", ["odd", "empty"])

@@ -1,6 +1,7 @@
-"""The command line: one subcommand for each thing that an operator does to a warehouse."""
+"""Load, maintain and query a warehouse of service requests."""
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Sequence
@@ -9,8 +10,10 @@ from pyspark.sql import DataFrame
 
 from wardbook.functions.rules import LEGACY, STANDARD
 from wardbook.plans import maintenance
+from wardbook.plans.corrections import replay_quarantine, upsert_latest
 from wardbook.plans.load import run_load
 from wardbook.quality.runs import last_run_report
+from wardbook.queries import all_queries
 from wardbook.session import get_session
 from wardbook.sources.csv_exports import Exports
 from wardbook.sources.database import Database
@@ -23,103 +26,162 @@ from wardbook.streaming.ingest import ingest_feed
 _CREDENTIALS = {"user": "PGUSER", "password": "PGPASSWORD"}
 
 
-def init(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """create the tables that are absent"""
-    return warehouse.initialize(requests=args.adopt).describe()
+def init(warehouse: str, adopt: str | None) -> DataFrame:
+    """Create the tables that are absent."""
+    return Warehouse(get_session(), warehouse).initialize(requests=adopt).describe()
 
 
-def run(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """load CSV exports"""
-    counts = run_load(
-        warehouse,
-        args.input,
-        args.mode,
-        rules=LEGACY if args.legacy_rules else STANDARD,
-        chunk_size=args.chunk_size,
-        dry_run=args.dry_run,
-    ).counts
+def check(source: str) -> DataFrame:
+    """Show how the headers of CSV exports differ from the expected fields."""
+    return Exports.read(get_session(), source).header_report().orderBy("file_name")
+
+
+def run(
+    warehouse: str, source: str, mode: str, chunk_size: int | None, legacy: bool, dry_run: bool
+) -> None:
+    """Load CSV exports."""
+    target, rules = Warehouse(get_session(), warehouse), LEGACY if legacy else STANDARD
+    load = run_load(target, source, mode, rules=rules, chunk_size=chunk_size, dry_run=dry_run)
     shown = {
-        "read": counts.rows_read,
-        "parse errors": counts.parse_errors,
-        "extracted": counts.extracted,
-        "rejected": counts.rejected,
+        "read": load.counts.rows_read,
+        "parse errors": load.counts.parse_errors,
+        "extracted": load.counts.extracted,
+        "rejected": load.counts.rejected,
     }
-    if args.dry_run:
-        shown["would load"] = counts.clean
+    if dry_run:
+        shown["would load"] = load.counts.clean
     else:
-        shown |= {"loaded": counts.inserted, "now stored": warehouse.requests.read().count()}
+        shown |= {"loaded": load.counts.inserted, "now stored": target.requests.read().count()}
     print("\n".join(f"{name}: {count}" for name, count in shown.items()))
 
 
-def check(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """show how the headers of CSV exports differ from the expected fields"""
-    return Exports.read(warehouse.spark, args.input).header_report().orderBy("file_name")
+def ingest(warehouse: str, source: str) -> None:
+    """Load the feed files that have arrived since the last call, and update the summaries."""
+    target = Warehouse(get_session(), warehouse)
+    ingest_feed(Inbox.of_feed(target.spark, source).stream(), target, *target.summaries)
 
 
-def ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """load the feed files that have arrived since the last call, and update the summaries"""
-    inbox = Inbox.of_feed(warehouse.spark, args.input)
-    ingest_feed(inbox.stream(), warehouse, *warehouse.summaries)
+def upsert(warehouse: str, source: str) -> DataFrame:
+    """Apply the closures and corrections in CSV exports to the stored requests."""
+    target = _existing(warehouse)
+    changes = upsert_latest(target.requests, Exports.read(target.spark, source).raw_rows())
+    return changes.groupBy("action").count()
 
 
-def refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """recompute both summaries"""
-    warehouse.refresh(args.concurrently)
+def replay(warehouse: str) -> None:
+    """Load the quarantined rows that pass the standard rules."""
+    target = _existing(warehouse)
+    added = replay_quarantine(target.requests, target.quarantine.read(), target.quarantine)
+    print(f"recovered: {added.count()}")
 
 
-def optimize(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """compact small files and gather statistics"""
-    maintenance.compact(warehouse.requests)
-    warehouse.ledger.overwrite(warehouse.ledger.contents())
-    return maintenance.analyze(warehouse.requests).read()
+def refresh(warehouse: str, concurrently: bool) -> None:
+    """Recompute both summaries."""
+    _existing(warehouse).refresh(concurrently)
 
 
-def last_run(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """show the number of stored requests and the latest run"""
-    return last_run_report(warehouse.requests.read(), warehouse.ledger.contents())
+def optimize(warehouse: str) -> DataFrame:
+    """Compact small files and gather statistics."""
+    target = _existing(warehouse)
+    maintenance.compact(target.requests)
+    target.ledger.overwrite(target.ledger.contents())
+    return maintenance.analyze(target.requests).read()
 
 
-def publish(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """copy the stored requests that a relational database lacks"""
-    properties = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
-    database = Database(warehouse.spark, args.url, properties).create()
-    print(f"inserted: {database.publish(warehouse.requests.read())}")
-
+def last_run(warehouse: str) -> DataFrame:
+    """Show the number of stored requests and the latest run."""
+    target = _existing(warehouse)
+    return last_run_report(target.requests.read(), target.ledger.contents())
 
-def sql(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """run Spark SQL over the warehouse's tables"""
-    warehouse.register_views()
-    return warehouse.spark.sql(args.statement)
 
-
-def _arguments(argv: Sequence[str] | None) -> argparse.Namespace:
+def publish(warehouse: str, url: str) -> None:
+    """Copy the stored requests that a relational database lacks."""
+    target = _existing(warehouse)
+    properties = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
+    database = Database(target.spark, url, properties).create()
+    print(f"inserted: {database.publish(target.requests.read())}")
+
+
+def sql(warehouse: str, statement: str) -> DataFrame:
+    """Run Spark SQL over the warehouse's tables."""
+    target = _existing(warehouse)
+    target.register_views()
+    return target.spark.sql(statement)
+
+
+def queries() -> None:
+    """List the named queries."""
+    for name, function in all_queries().items():
+        print(f"{name:<28} {function.__doc__.splitlines()[0]}")
+
+
+def query(name: str, data: str) -> DataFrame:
+    """Run a named query on a data folder."""
+    return all_queries()[name](get_session(), data)
+
+
+_COMMANDS = (
+    init,
+    check,
+    run,
+    ingest,
+    upsert,
+    replay,
+    refresh,
+    optimize,
+    last_run,
+    publish,
+    sql,
+    queries,
+    query,
+)
+
+# How each parameter of a command is spelt on the command line.
+_OPTIONS = {
+    "warehouse": ("--warehouse", {"required": True, "help": "folder or URI of the warehouse"}),
+    "adopt": ("--adopt", {"help": "Parquet requests that a new table starts from, uncopied"}),
+    "source": ("--input", {"required": True, "help": "file, folder or path pattern"}),
+    "mode": ("--mode", {"choices": RUN_MODES, "default": FULL}),
+    "chunk_size": ("--chunk-size", {"type": int, "help": "deduplicate within so many rows"}),
+    "legacy": ("--legacy-rules", {"action": "store_true", "help": "strict times, any type"}),
+    "dry_run": ("--dry-run", {"action": "store_true", "help": "count only and write nothing"}),
+    "concurrently": ("--concurrently", {"action": "store_true", "help": "compute both at once"}),
+    "url": ("--url", {"required": True, "help": "JDBC URL of the database"}),
+    "statement": ("--statement", {"required": True}),
+    "name": ("--name", {"required": True, "choices": all_queries(), "metavar": "NAME"}),
+    "data": ("--data", {"required": True, "help": "folder of the Parquet tables"}),
+}
+
+
+def _existing(root: str) -> Warehouse:
+    warehouse = Warehouse(get_session(), root)
+    if not warehouse.requests.exists():
+        raise SystemExit(f"there is no warehouse at {root}; create one with init")
+    return warehouse
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardbook", description=__doc__)
-    parser.add_argument("--warehouse", required=True, help="folder or URI of the warehouse")
     parser.add_argument("--show", type=int, default=50, help="most result rows to print")
-    subparsers, options = parser.add_subparsers(required=True), {}
-    for command in (init, run, check, ingest, refresh, optimize, last_run, publish, sql):
+    parser.add_argument("--output", help="new folder to write the whole result to, as Parquet")
+    subparsers = parser.add_subparsers(required=True)
+    for command in _COMMANDS:
         subparser = subparsers.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         subparser.set_defaults(command=command)
-        options[command] = subparser.add_argument
-
-    options[init]("--adopt", help="Parquet requests that a new table starts from, uncopied")
-    for command in (run, check, ingest):
-        options[command]("--input", required=True, help="file, folder or path pattern")
-    options[run]("--mode", choices=RUN_MODES, default=FULL)
-    options[run]("--chunk-size", type=int, help="deduplicate within chunks of so many rows")
-    options[run]("--legacy-rules", action="store_true", help="strict times, empty types allowed")
-    options[run]("--dry-run", action="store_true", help="count only and write nothing")
-    options[refresh]("--concurrently", action="store_true", help="compute both at once")
-    options[publish]("--url", required=True, help="JDBC URL of the database")
-    options[sql]("statement")
-    return parser.parse_args(argv)
+        for parameter in inspect.signature(command).parameters:
+            flag, details = _OPTIONS[parameter]
+            subparser.add_argument(flag, dest=parameter, **details)
+    return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one subcommand and print its result."""
-    args = _arguments(argv)
+    """Run one command, and print or write its result."""
+    arguments = vars(_parser().parse_args(argv))
+    command, show, output = (arguments.pop(name) for name in ("command", "show", "output"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wardbook").setLevel(logging.INFO)
-    result = args.command(Warehouse(get_session(), args.warehouse), args)
-    if result is not None:
-        result.show(args.show, truncate=False)
+    result = command(**arguments)
+    if result is not None and output:
+        result.write.parquet(output)
+    elif result is not None:
+        result.show(show, truncate=False)

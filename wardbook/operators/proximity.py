@@ -5,8 +5,8 @@ the one before. The map is cut into *patches* whose diagonal is just under the d
 all points of a patch are in range of each other and a match lies at most two patches away.
 
 The requests of one type, period and place form a *stack*, which is summarised by its size, its
-first and last request and its bounding box. Joins see stacks, never their members, so a burst of
-calls from one spot costs no more than one call.
+first and last request and its bounding box. Requests are compared with stacks, never with each
+other, so the work for a burst of calls from one spot grows with the calls and not with their pairs.
 """
 
 import math

@@ -9,6 +9,7 @@ from wardbook.functions.rules import STANDARD, Rules
 from wardbook.functions.text import field_text
 from wardbook.operators.cleaning import key_claims, label_outcomes, readable_rows, type_rows
 from wardbook.schemas import RAW_FIELDS, REQUEST_COLUMNS, VALUE_COLUMNS
+from wardbook.storage.scratch import materialize
 
 
 def quality_by_delivery(feed: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -143,9 +144,11 @@ def audit_sample(
     the input is stored. Each task forwards only its own best rows per stratum.
     """
     stratum = F.coalesce(rules.first_fault, F.lit("valid")).alias("stratum")
-    strata = type_rows(raw, rules).select("source_pos", stratum, "raw.*")
+    strata = materialize(type_rows(raw, rules).select("source_pos", stratum), "strata")
     ticket = F.xxhash64("source_pos", F.lit(seed))
     by_lot = Window.partitionBy("stratum").orderBy(ticket, "source_pos")
     drawn = strata.withColumn("lot", F.row_number().over(by_lot)).where(F.col("lot") <= per_stratum)
     sizes = strata.groupBy("stratum").agg(F.count("*").alias("stratum_size"))
-    return drawn.join(sizes, "stratum").select("source_pos", "stratum", "stratum_size", *RAW_FIELDS)
+    # There are nine strata, which bounds the draw.
+    sample = raw.join(F.broadcast(drawn.join(sizes, "stratum")), "source_pos")
+    return sample.select("source_pos", "stratum", "stratum_size", *RAW_FIELDS)

@@ -1 +1,26 @@
 """Every job as a function of a session and a data folder, with SQL that states its result."""
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries of this package's modules, by name."""
+    modules = pkgutil.iter_modules(__path__, f"{__name__}.")
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(importlib.import_module(module.name)).items()
+        if inspect.isfunction(member) and "sf_dir" in inspect.signature(member).parameters
+    }
+
+
+def sql_of(query: Query) -> str | None:
+    """The DuckDB SQL that stands beside a query, if SQL can state its result."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

@@ -1,7 +1,6 @@
 """The feed after each step of cleaning, for jobs and people who need to see that step alone."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardbook.functions.rules import STANDARD
 from wardbook.operators import cleaning

@@ -44,14 +44,13 @@ class Exports:
     def raw_rows(self) -> DataFrame:
         """Each data record as a raw row. A malformed one has ``record_text`` and no fields."""
         sound = F.col("reason").isNull()
-        records = self._data_records().select(
+        records = self._data_records().withColumn("fields", F.when(sound, F.col("fields")))
+        return records.withColumns(_raw_fields()).select(
             "file_name",
             F.col("record_id").alias("source_pos"),
-            F.when(~sound, F.col("record_text")).alias("record_text"),
-            F.when(sound, F.col("fields")).alias("fields"),
-            "places",
+            computed_once(F.when(~sound, F.col("record_text"))).alias("record_text"),
+            *RAW_FIELDS,
         )
-        return records.select("file_name", "source_pos", "record_text", *_raw_fields())
 
     def well_formed(self) -> DataFrame:
         """The raw fields of the records that are not malformed. Empty and absent ones are null."""
@@ -92,11 +91,10 @@ class Exports:
 
 
 @cache
-def _raw_fields() -> list[Column]:
+def _raw_fields() -> dict[str, Column]:
     """Each raw field, picked from a record's ``fields`` by its header's ``places``."""
     picked = (F.get("fields", F.col("places")[index]) for index in range(len(RAW_FIELDS)))
-    values = (field_value(F.nullif(field, F.lit(""))) for field in picked)
-    return [value.alias(name) for value, name in zip(values, RAW_FIELDS)]
+    return dict(zip(RAW_FIELDS, (field_value(F.nullif(field, F.lit(""))) for field in picked)))
 
 
 def _read_headers(records: DataFrame) -> DataFrame:

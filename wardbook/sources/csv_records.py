@@ -6,12 +6,13 @@ an *edge*, a line with an unpaired quote. A first pass counts the lines of each
 picks out its edges; from that, lines get their numbers and edges their partners. Only the few
 lines of multi-line records are ever shuffled.
 
-A stray quote harms only its own line, and a quote that is never closed swallows nothing.
+A line with a stray or unclosed quote stays a record of its own, unless the next edge happens to
+read as its end. Either way, the rest of the file is not affected.
 """
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardbook.functions.csv_text import can_end_record, can_start_record, has_unpaired_quote
@@ -90,9 +91,11 @@ def _file_name(spark: SparkSession, path: str) -> Column:
     fixed_part = re.split(r"/[^/]*[*?\[{]", files.qualified(spark, path))[0]
     depth = len(re.split("/+", fixed_part))
     steps = F.split("path", "/+")
-    below = F.array_join(F.slice(steps, F.least(F.lit(depth + 1), F.size(steps)), 1000), "/")
+    first_step = F.least(F.lit(depth + 1), F.size(steps))
+    below = F.array_join(F.slice(steps, first_step, F.size(steps)), "/")
     name = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
     part_of = r"^export=([^/]*)\.parts/[^/]*\z"
+    # The name was escaped once by write_records and once more by Spark, as a folder name.
     export = F.url_decode(F.url_decode(F.regexp_extract(name, part_of, 1)))
     return F.when(name.rlike(part_of), export).otherwise(name)
 
@@ -128,7 +131,7 @@ def _split_offsets(splits: DataFrame) -> DataFrame:
     earlier = Window.orderBy("file_name", *_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
     earlier_in_file = earlier.partitionBy("file_name")
 
-    def total(column: str, window) -> Column:
+    def total(column: str, window: WindowSpec) -> Column:
         return F.coalesce(F.sum(column).over(window), F.lit(0))
 
     counted = splits.withColumn("flips_before", total("flips", earlier_in_file))
@@ -154,6 +157,7 @@ def _line_number() -> Column:
 def _pair_edges(splits: DataFrame) -> DataFrame:
     """One row per record with an edge: ``lines`` holds its first and last, or a lone edge."""
     carried_in = F.when(F.col("in_quotes"), "o").otherwise("c")
+    # From left to right, an edge that can open takes the next one as its end if that can close.
     marks = F.regexp_replace(F.concat(carried_in, F.array_join("edges.edge", "")), "[ob][cb]", "()")
     paired = splits.withColumn("role", F.slice(F.split(marks, ""), 2, F.size("edges")))
     edges = paired.select("*", F.posexplode(F.arrays_zip("edges", "role")).alias("index", "item"))

@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, IntegerType
 from wardbook.functions.times import instant, year_of
 from wardbook.operators.cleaning import unstored
 from wardbook.schemas import REQUEST_TYPES, TIMESTAMP, struct_of
-from wardbook.storage.table import Table, Write
+from wardbook.storage.table import Table
 
 # Up to this many incoming keys, some tens of megabytes, are sent to the tasks that scan the table.
 BROADCAST_KEY_LIMIT = 2_000_000
@@ -73,9 +73,7 @@ class RequestTable(Table):
 
     def new_rows(self, rows: DataFrame, span: KeySpan | None = None) -> DataFrame:
         """The rows whose key is not stored. A stored row always wins, so loads can be repeated."""
-        span = span or KeySpan(*rows.agg(key_span()).first()[0])
-        held = self.sharing_keys_with(rows, span).select("unique_key")
-        return unstored(rows, held if span.keys > BROADCAST_KEY_LIMIT else F.broadcast(held))
+        return unstored(rows, self.sharing_keys_with(rows, span))
 
     def insert(self, new_rows: DataFrame, ingested_at: datetime) -> DataFrame:
         """Append rows with new, distinct keys, stamped with their run's time; read them back."""

@@ -66,13 +66,17 @@ class Table:
         """The rows with any columns that follow from their other ones."""
         return rows
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return files.exists(self.spark, self._definition_file)
+
     def create(self, adopt: str | None = None) -> "Table":
         """Define the table unless it exists.
 
         ``adopt`` names Parquet data that becomes its first content without being copied. That
         data is only ever read.
         """
-        if not files.exists(self.spark, self._definition_file):
+        if not self.exists():
             adopted = adopt and files.qualified(self.spark, adopt)
             definition = {"schema": self.schema.jsonValue(), "adopted": adopted}
             files.write_text(self.spark, self._definition_file, json.dumps(definition))
@@ -156,7 +160,7 @@ class Table:
         return self.replace_partitions(kept.unionByName(rows), touched, tag)
 
     def _definition(self) -> dict:
-        if not files.exists(self.spark, self._definition_file):
+        if not self.exists():
             return {}
         return json.loads(files.read_text(self.spark, self._definition_file))
 

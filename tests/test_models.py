@@ -80,6 +80,13 @@ def test_classifiers_match_their_baselines_without_peeking(requests, classify, l
     assert by_key(classify(spoil_held_out(requests, label, "spoilt"))).iloc[:, -1].equals(predicted)
 
 
+def test_a_common_descriptor_is_not_overruled_by_its_words(spark):
+    cases = [("leak", "Roof")] * 200 + [("gas leak", "Gas")] * 20 + [("gas leak", "Odour")] * 15
+    rows = (held(5 * n + 1, descriptor=d, complaint_type=t) for n, (d, t) in enumerate(cases))
+    predicted = classify_complaint_type(requests_of(spark, *rows)).rows
+    assert values(predicted, "predicted_type") == ["Gas"] * 35 + ["Roof"] * 200
+
+
 @pytest.mark.parametrize("classify", [classify_complaint_type, impute_borough])
 def test_without_training_rows_the_prediction_is_null(spark, classify):
     only_held_out = requests_of(spark, held(5, descriptor="cold", latitude=40.7, longitude=-73.9))
@@ -102,6 +109,12 @@ def test_forecasts_beat_repeating_last_week_and_ignore_the_test_days(medium):
     assert values(doubled, "forecast_count") == pytest.approx(sorted(rows.forecast_count))
 
 
+def test_one_enormous_day_barely_moves_the_forecast(medium):
+    storm = medium.union(medium.withColumn("created_at", F.lit(utc("2024-09-10"))))
+    calm, stormy = forecast_daily_volume(medium), forecast_daily_volume(storm)
+    assert stormy.model_score < 1.05 * calm.model_score
+
+
 def test_a_table_without_history_is_forecast_as_zero(spark):
     forecasts = forecast_daily_volume(requests_of(spark, held(1))).rows
     assert values(forecasts, "forecast_count") == [0.0] * 28

@@ -28,7 +28,6 @@ def classify_complaint_type(requests: DataFrame) -> Predictions:
 
     text = F.col("descriptor")
     features = F.concat(
-        F.array(F.xxhash64(text)),
         F.transform(clauses(text), lambda clause: F.xxhash64(F.lit("clause"), clause)),
         F.transform(words(text), lambda word: F.xxhash64(F.lit("word"), word)),
     )

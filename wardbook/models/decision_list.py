@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from wardbook.functions.ranking import heaviest
 from wardbook.storage.scratch import materialize
 
+# Inputs that training has seen this often get their own commonest label, whatever their parts say.
+WELL_KNOWN_WEIGHT = 20
+
 
 def is_training_case() -> Column:
     """Whether a case may be learnt from."""
@@ -22,21 +25,21 @@ def predict_labels(
     """The ``predicted`` label for each distinct value of the inputs; null without any training.
 
     Cases have the ``inputs``, a ``label``, a ``weight`` and ``held_out``. ``features`` is an array
-    of hashes computed from the inputs. A feature's reliability is the share of its commonest label,
+    of hashes of parts of the inputs. A feature's reliability is the share of its commonest label,
     after adding ``doubt`` imagined counter-examples so that rare features count for less.
     """
-    with_default = F.array_distinct(F.array_append(features, F.lit(0).cast("bigint")))
-    feature = F.explode(with_default).alias("feature")
+    whole, anything = F.xxhash64(*inputs), F.lit(0).cast("bigint")
+    all_features = F.array_distinct(F.concat(F.array(whole, anything), features))
+    feature = F.explode(all_features).alias("feature")
+    is_well_known = F.bool_or("is_whole") & (F.sum("weight") >= WELL_KNOWN_WEIGHT)
+    reliability = F.when(is_well_known, 1.0).otherwise(F.max("weight") / (F.sum("weight") + doubt))
     rules = (
         cases.where(is_training_case())
-        .select(feature, "label", "weight")
-        .groupBy("feature", "label")
+        .select(whole.alias("whole"), feature, "label", "weight")
+        .groupBy("feature", (F.col("feature") == F.col("whole")).alias("is_whole"), "label")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("feature")
-        .agg(
-            heaviest("label", "weight").alias("label"),
-            (F.max("weight") / (F.sum("weight") + doubt)).alias("reliability"),
-        )
+        .agg(heaviest("label", "weight").alias("label"), reliability.alias("reliability"))
     )
     applicable = cases.select(*inputs, feature).join(materialize(rules, "rules"), "feature", "left")
     known = applicable.fillna(0.0, ["reliability"])

@@ -15,6 +15,9 @@ PATTERN_HALF_LIFE_WEEKS = 17
 # Leaning a little on the last week costs almost nothing, and helps most after a sudden change.
 LAST_WEEK_WEIGHT = 0.25
 
+# A storm says nothing about the weeks after it, so no day counts as more than this many busy days.
+SPIKE_LIMIT = 1.5
+
 
 def forecast_daily_volume(requests: DataFrame, horizon_days: int = 28) -> Predictions:
     """Forecast the latest whole days of the table from the days before them.
@@ -32,10 +35,16 @@ def forecast_daily_volume(requests: DataFrame, horizon_days: int = 28) -> Predic
         {"age": F.datediff(last_training_day, day), "weekday": F.weekday(day)}
     )
 
+    def percentile(share: float, days: Column) -> Column:
+        return F.percentile(F.when(days, count), share).over(Window.partitionBy("borough"))
+
+    busy_day = F.greatest(percentile(0.9, age >= 0), percentile(0.5, age.between(0, 13)), F.lit(1))
+    series = series.withColumn("usual", F.least(count, SPIKE_LIMIT * busy_day))
+
     def recent_mean(half_life_weeks: int, *alike: str) -> Column:
         weight = F.when(age >= 0, F.pow(0.5, F.floor(age / 7) / half_life_weeks))
         group = Window.partitionBy(*alike)
-        return F.try_divide(F.sum(weight * count).over(group), F.sum(weight).over(group))
+        return F.try_divide(F.sum(weight * F.col("usual")).over(group), F.sum(weight).over(group))
 
     level = recent_mean(LEVEL_HALF_LIFE_WEEKS, "borough")
     pattern = F.try_divide(

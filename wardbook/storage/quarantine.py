@@ -27,6 +27,8 @@ class Quarantine(Table):
 
     file_format = "csv"
     file_options = LOSSLESS_CSV
+    # One date may hold all of a load's rows. Stretches of the input give it many tasks.
+    cluster_by = ("source_pos DIV 20000",)
 
     @classmethod
     def by_run_date(cls, spark: SparkSession, path: str) -> "Quarantine":

@@ -37,7 +37,7 @@ class RequestTable(Table):
     """
 
     helper_columns = ("created_year",)
-    cluster_by = ("borough",)
+    cluster_by = ("borough", "complaint_type")
     sort_order = ("created_year", "borough", "complaint_type", "created_at")
 
     def __init__(

@@ -41,9 +41,9 @@ class Write(NamedTuple):
 class Table:
     """A table with a fixed schema, divided into folders by ``partition_by`` if that is set.
 
-    Subclasses compute columns in ``with_derived``, bring rows of a partition together with
-    ``cluster_by``, order them with ``sort_order``, and name the columns that are there for storage
-    rather than for users in ``helper_columns``.
+    Subclasses compute columns in ``with_derived``, spread a partition over tasks by the SQL
+    expressions in ``cluster_by``, order each file by ``sort_order``, and name the columns that are
+    there for storage rather than for users in ``helper_columns``.
     """
 
     file_format = "parquet"
@@ -180,11 +180,12 @@ class Table:
 
         rows = self._conformed(rows)
         if self.partition_by and not keep_tasks:
-            # Rebalancing gives small partitions one file each and splits large ones over tasks.
-            rows = rows.hint("rebalance", self.partition_by, *self.cluster_by)
+            # Rebalancing lets small clusters share a task and splits large ones over several.
+            cluster = F.xxhash64(self.partition_by, *map(F.expr, self.cluster_by))
+            rows = rows.withColumn("_cluster", cluster).hint("rebalance", "_cluster")
         if self.sort_order:
             rows = rows.sortWithinPartitions(*self.sort_order)
-        writer = rows.write.mode("append")
+        writer = rows.drop("_cluster").write.mode("append")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, self.file_format, partitionBy=self.partition_by, **self.file_options)
         return Write.at(folder)
@@ -218,9 +219,12 @@ class Table:
         return reader.load(folders, self.file_format, **self.file_options).select(self.schema.names)
 
 
-def table_for(rows: DataFrame, path: str, partition_by: str | None = None) -> Table:
+def table_for(
+    rows: DataFrame, path: str, partition_by: str | None = None, cluster_by: Sequence[str] = ()
+) -> Table:
     """The table at ``path`` for rows like these, created if absent. Users don't see its layout."""
     table = Table(rows.sparkSession, path, rows.schema.toNullable(), partition_by)
+    table.cluster_by = tuple(cluster_by)
     table.helper_columns = (partition_by,) if partition_by else ()
     return table.create()
 

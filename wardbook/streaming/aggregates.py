@@ -74,4 +74,4 @@ def alert_on_surges(
         year_of("window.start").alias("year"),
     )
     keys = ["window_start", "borough", "complaint_type"]
-    return drain_into(alerts, table_for(alerts, path, partition_by="year"), keys)
+    return drain_into(alerts, table_for(alerts, path, "year", cluster_by=keys), keys)

@@ -23,6 +23,7 @@ _FIRST, _LAST = "first_created_at", "last_created_at"
 class SessionTable(Table):
     """Every session so far, single calls included, since any of them may still grow."""
 
+    cluster_by = ("complaint_type",)
     helper_columns = ("year",)
 
     def __init__(self, spark: SparkSession, path: str):

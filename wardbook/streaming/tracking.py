@@ -45,7 +45,8 @@ def track_status(feed: DataFrame, path: str, rules: Rules = STANDARD) -> Table:
         F.col("latest.delivered_on").alias("last_delivered"),
         F.trunc("first_delivered", "month").alias("first_month"),
     )
-    return drain_into(statuses, table_for(statuses, path, "first_month"), ["unique_key"])
+    keys = ["unique_key"]
+    return drain_into(statuses, table_for(statuses, path, "first_month", cluster_by=keys), keys)
 
 
 def alert_on_overdue(

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import held, requests_of
+from tests.samples import held, requests_of, values
 from wardbook.analytics.incidents import incident_clusters, nearby_duplicates
 from wardbook.operators.components import connected_components
 from wardbook.operators.ordering import with_ordinal, with_previous, with_running_total
@@ -26,7 +26,8 @@ def test_order_carries_across_slices(spark):
     assert in_order(with_previous(rows, ["key"]), "previous.key") == [None, *keys[:-1]]
     totals = with_running_total(rows, ["key"], "size", "total")
     assert in_order(totals, "total") == list(accumulate(key % 7 for key in keys))
-    assert len(totals.inputFiles()) == 4
+    per_task = values(totals.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(per_task) == 4 and per_task[-1] < 1000
 
 
 @pytest.mark.parametrize("small_graph_edges", [300, 10_000])

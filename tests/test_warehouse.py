@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, run_sql
-from tests.samples import feed_of, held, plan_of, requests_of, sent, utc, values
+from tests.samples import feed_of, held, plan_of, raising, requests_of, sent, utc, values
 from wardbook.functions.rules import LEGACY
 from wardbook.operators.cleaning import dropped_rows, label_outcomes
 from wardbook.plans import maintenance
@@ -118,15 +118,29 @@ def test_rewriting_a_deliverys_quarantine_does_not_double_it(spark, tmp_path):
     assert values(quarantine.read()) == ["a", "b"]
 
 
-def test_rows_that_strict_rules_dropped_are_recovered_once(spark, warehouse):
-    run_load(warehouse, feed_of(spark, sent(1, "2024-03-04"), sent("x"), sent(2)), rules=LEGACY)
-    old_quarantine = warehouse.quarantine.read()
-    added = [
-        values(replay_quarantine(warehouse.requests, old_quarantine, warehouse.quarantine))
-        for _ in range(2)
-    ]
-    assert added == [[1], []]
-    assert values(warehouse.quarantine.read()) == ["x"]
+def test_dropped_rows_are_recovered_once_even_after_a_failure(warehouse, tmp_path, monkeypatch):
+    def replay() -> list[int]:
+        quarantine = warehouse.quarantine
+        return values(replay_quarantine(warehouse.requests, quarantine.read(), quarantine))
+
+    # Made up for the test: a date that legacy rules refuse, a bad key and a short record.
+    lines = ["unique_key,created_date,complaint_type", "1,2024-03-04,Rats", "x,y,Rats", "3"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    run_load(warehouse, str(tmp_path / "a.csv"), rules=LEGACY)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(warehouse.requests, "append", raising(OSError))
+        replay()
+    assert [replay(), replay()] == [[1], []]
+    assert values(warehouse.quarantine.read(), "outcome") == ["bad_key", "malformed_row"]
+
+
+def test_compaction_takes_adopted_data_into_the_table(spark, warehouse, folders):
+    with pytest.raises(FileNotFoundError):
+        warehouse.initialize(requests=f"{warehouse.root}/nowhere")
+    table = warehouse.initialize(Dataset(spark, folders["odd"]).path("service_requests")).requests
+    maintenance.compact(table)
+    assert all(table.path in path for path in table.read().inputFiles())
+    assert_matches_sql(table.contents(), folders["odd"], "FROM service_requests")
 
 
 def test_compaction_changes_no_row_and_a_rerun_finishes_it(spark, warehouse, folders):

@@ -19,11 +19,7 @@ SAME_EVENT = Nearness(metres=100.0, seconds=3600)
 
 def nearby_duplicates(requests: DataFrame, near: Nearness = SAME_EVENT) -> DataFrame:
     """Requests with earlier ones of their type nearby: how many, and which of those came first."""
-    return earlier_matches(as_points(requests, near), near).select(
-        "unique_key",
-        F.col("matches").alias("match_count"),
-        F.col("first.unique_key").alias("original_key"),
-    )
+    return earlier_matches(as_points(requests, near), near)
 
 
 def incident_clusters(requests: DataFrame, near: Nearness = SAME_EVENT) -> DataFrame:
@@ -33,21 +29,21 @@ def incident_clusters(requests: DataFrame, near: Nearness = SAME_EVENT) -> DataF
     each such stack rather than one for each request.
     """
     points = as_points(requests, near)
-    patches = materialize(stacks_of(points, PATCH), "patches")
+    patches = materialize(stacks_of(points, PATCH, "unique_key"), "patches")
     edges = linked_patches(points, patches, near)
     # Most requests are an incident alone, and need no row on the other side of the last join.
-    labelled = patches.select(*PATCH, "stack.*").join(connected_components(edges), "node", "left")
+    nodes = patches.select(*PATCH, "stack.size", "stack.start", F.col("stack.first").alias("node"))
+    labelled = nodes.join(connected_components(edges), "node", "left")
     shared = labelled.where(F.col("component").isNotNull() | (F.col("size") > 1))
-    component = F.coalesce("component", "node").alias("component")
-    shared = materialize(shared.select(*PATCH, "node", "size", "first.micros", component), "shared")
+    shared = materialize(shared.withColumn("component", F.coalesce("component", "node")), "shared")
     incidents = shared.groupBy("component").agg(
-        F.min("node").alias("key"), F.sum("size").alias("requests"), F.min("micros").alias("start")
+        F.min("node").alias("key"), F.sum("size").alias("requests"), F.min("start").alias("began")
     )
     # Spark can split a skewed join, here on one giant incident, only if neither side aggregates.
     membership = shared.join(materialize(incidents, "incidents"), "component")
     return points.join(membership, PATCH, "left").select(
-        "moment.unique_key",
-        F.coalesce("key", "moment.unique_key").alias("incident_key"),
+        "unique_key",
+        F.coalesce("key", "unique_key").alias("incident_key"),
         F.coalesce("requests", F.lit(1)).alias("incident_size"),
-        F.timestamp_micros(F.coalesce("start", "moment.micros")).alias("incident_start"),
+        F.timestamp_micros(F.coalesce("began", "micros")).alias("incident_start"),
     )

@@ -138,13 +138,19 @@ def key_claims(raw: DataFrame, rules: Rules, chunk_size: int) -> DataFrame:
     return numbered.withColumn("chunk_no", floor_div(F.col("chunk_no"), chunk_size) + 1)
 
 
+def if_malformed(raw: DataFrame) -> Column:
+    """The outcome of a CSV record that could not be split and came as text; else null."""
+    is_unsplit = F.col("record_text").isNotNull() if "record_text" in raw.columns else F.lit(False)
+    return F.when(is_unsplit, MALFORMED)
+
+
 def label_outcomes(
     raw: DataFrame,
     rules: Rules = STANDARD,
     scope: Sequence[str] = (),
     chunk_size: int | None = None,
 ) -> DataFrame:
-    """Every row, typed, with its ``outcome``: a parse fault, duplicate, a broken rule, or ok.
+    """Every row, typed, with its ``outcome``: unreadable, duplicate, a broken rule, or ok.
 
     With a ``chunk_size`` the chunk is the scope, and first copies get their ``chunk_no``.
 
@@ -163,6 +169,7 @@ def label_outcomes(
         .select("source_pos", *carried, F.lit(True).alias("is_first"))
     )
     outcome = F.coalesce(
+        if_malformed(raw),
         "parse_fault",
         F.when(F.col("is_first").isNull(), DUPLICATE),
         rules.first_violation,

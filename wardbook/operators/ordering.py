@@ -10,7 +10,7 @@ The order columns must tell all rows apart, or else tie only where the order mak
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardbook.storage.scratch import materialize
@@ -22,7 +22,12 @@ def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
 
 
-def _earlier_slices():
+def _one_per_task(sliced: DataFrame) -> DataFrame:
+    """Stored slices, each in a task of its own. Hashing their numbers would pile some up."""
+    return sliced.repartitionById(max(1, len(sliced.inputFiles())), _SLICE)
+
+
+def _earlier_slices() -> WindowSpec:
     return Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -44,8 +49,9 @@ def with_running_total(rows: DataFrame, order: Sequence[str], value: str, name:
     before = F.coalesce(F.sum("total").over(_earlier_slices()), F.lit(0))
     carried = totals.select(_SLICE, before.alias("_carried"))
     so_far = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.withColumn(name, F.sum(value).over(so_far)).join(F.broadcast(carried), _SLICE)
-    return local.withColumn(name, F.col(name) + F.col("_carried")).drop(_SLICE, "_carried")
+    local = _one_per_task(sliced).withColumn(name, F.sum(value).over(so_far))
+    joined = local.join(F.broadcast(carried), _SLICE)
+    return joined.withColumn(name, F.col(name) + F.col("_carried")).drop(_SLICE, "_carried")
 
 
 def with_previous(rows: DataFrame, order: Sequence[str], name: str = "previous") -> DataFrame:
@@ -54,6 +60,7 @@ def with_previous(rows: DataFrame, order: Sequence[str], name: str = "previous")
     sliced = materialize(_sliced(rows, order), "slices")
     ends = sliced.groupBy(_SLICE).agg(F.max(row).alias("last"))
     carried = ends.select(_SLICE, F.max("last").over(_earlier_slices()).alias("_carried"))
-    local = sliced.withColumn(name, F.lag(row).over(Window.partitionBy(_SLICE).orderBy(*order)))
+    in_slice = Window.partitionBy(_SLICE).orderBy(*order)
+    local = _one_per_task(sliced).withColumn(name, F.lag(row).over(in_slice))
     joined = local.join(F.broadcast(carried), _SLICE)
     return joined.withColumn(name, F.coalesce(name, "_carried")).drop(_SLICE, "_carried")

@@ -5,11 +5,12 @@ the one before. The map is cut into *patches* whose diagonal is just under the d
 all points of a patch are in range of each other and a match lies at most two patches away.
 
 The requests of one type, period and place form a *stack*, which is summarised by its size, its
-first and last request and its bounding box. Requests are compared with stacks, never with each
+span of time and the box around its points. Requests are compared with stacks, never with each
 other, so the work for a burst of calls from one spot grows with the calls and not with their pairs.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.geo import CITY_BOX, EARTH_RADIUS_METRES, is_located, metres_apart
 from wardbook.functions.times import MICROS_PER_SECOND, floor_div
-from wardbook.operators.ordering import with_running_total
+from wardbook.operators.ordering import with_ordinal, with_running_total
 from wardbook.storage.scratch import materialize
 
 # The period comes first because Spark's sorts go fastest on a varied, numeric leading key.
@@ -53,28 +54,30 @@ class Nearness:
 
 
 def as_points(requests: DataFrame, near: Nearness) -> DataFrame:
-    """The located requests with their ``PATCH`` and ``moment``, the struct of time and key."""
+    """The located requests with their ``PATCH`` and their creation time as ``micros``."""
     patch_height = math.degrees(near.metres * 2 / 3 / EARTH_RADIUS_METRES)
     patch_width = patch_height / math.cos(math.radians(CITY_BOX.south))
     micros = F.unix_micros("created_at")
     return requests.where(is_located()).select(
+        "unique_key",
         "complaint_type",
+        "latitude",
+        "longitude",
+        micros.alias("micros"),
         floor_div(micros, near.micros).alias("period"),
         F.floor(F.col("latitude") / patch_height).alias("patch_row"),
         F.floor(F.col("longitude") / patch_width).alias("patch_col"),
-        "latitude",
-        "longitude",
-        F.struct(micros.alias("micros"), "unique_key").alias("moment"),
     )
 
 
-def stacks_of(points: DataFrame, place: list[str]) -> DataFrame:
-    """One row per ``place`` with its ``stack``, whose ``node`` is the lowest key in it."""
+def stacks_of(points: DataFrame, place: list[str], label: str) -> DataFrame:
+    """Each ``place`` with its ``stack``, whose ``first`` and ``last`` are the extreme labels."""
     stack = F.struct(
-        F.min("moment.unique_key").alias("node"),
         F.count("*").alias("size"),
-        F.min("moment").alias("first"),
-        F.max("moment").alias("last"),
+        F.min(label).alias("first"),
+        F.max(label).alias("last"),
+        F.min("micros").alias("start"),
+        F.max("micros").alias("end"),
         F.min("latitude").alias("south"),
         F.max("latitude").alias("north"),
         F.min("longitude").alias("west"),
@@ -84,52 +87,51 @@ def stacks_of(points: DataFrame, place: list[str]) -> DataFrame:
 
 
 def linked_patches(points: DataFrame, patches: DataFrame, near: Nearness) -> DataFrame:
-    """Edges ``(a, b)`` between the nodes of patch stacks that hold requests near each other.
+    """Edges ``(a, b)`` between the first labels of patch stacks that hold requests near each other.
 
-    A stack has at most 49 neighbours to test, and a test stops at the first pair of addresses
-    that links them.
+    A stack has at most 49 neighbours. Each of its addresses that is in range of a neighbour's box
+    looks through that neighbour's addresses, and stops at the first one that links them.
     """
     own, stack, site = F.col("own"), F.col("stack"), F.col("site")
 
     def in_time(earlier: Column) -> Column:
-        return own.first.micros - earlier.last.micros <= near.micros
+        return own.start - earlier.end <= near.micros
 
-    each_pair_once = (F.col("stack_patch.period") < F.col("period")) | (stack.node < own.node)
+    each_pair_once = (F.col("stack_patch.period") < F.col("period")) | (stack.first < own.first)
     neighbours = _beside(patches.withColumnRenamed("stack", "own"), patches)
     neighbours = neighbours.where(each_pair_once & in_time(stack))
+    neighbours = neighbours.withColumns({"a": own.first, "b": stack.first}).drop("own")
 
-    sites = _sites_of(points)
-    own_sites = sites.select("patch.*", F.col("site").alias("own"))
-    ends = own.node.alias("a"), stack.node.alias("b")
-    to_test = neighbours.select(*ends, *PATCH, "stack_patch").join(own_sites, PATCH)
-    is_link = [
-        *_same_patch("stack_patch", "patch"),
-        in_time(site),
-        metres_apart(own.south, own.west, site.south, site.west) <= near.metres,
-    ]
-    return to_test.join(sites, is_link, "left_semi").select("a", "b").distinct()
+    sites = stacks_of(points, _SITE, "unique_key")
+    to_test = neighbours.join(sites.withColumnRenamed("stack", "own"), PATCH)
+    to_test = to_test.where(_metres_to(stack, _nearest) <= near.metres * (1 + _SLACK))
+    is_link = [*_in_patch("stack_patch"), in_time(site), _metres_to(site, _nearest) <= near.metres]
+    return to_test.join(_filed(sites), is_link, "left_semi").select("a", "b").distinct()
 
 
 def earlier_matches(points: DataFrame, near: Nearness) -> DataFrame:
-    """For each point with earlier points near it: their number, and the ``first`` one's moment.
+    """For each point with earlier points near it: their number, and the key of the first of them.
 
-    A stack that lies wholly within a point's time limit adds its size. One that the limit cuts
-    through is counted by the rank of the cuts among its members.
+    Points are numbered in order of time and key, so that "first" is a plain minimum, which Spark
+    aggregates without sorting. A stack that lies wholly within a point's time limit adds its size.
+    One that the limit cuts through is counted by the rank of the cuts among its members.
     """
-    moment, stack = F.col("moment"), F.col("stack")
-    is_cut = (stack.last >= moment) | (stack.first.micros < moment.micros - near.micros)
+    points, stack = with_ordinal(points, ["micros", "unique_key"], "number"), F.col("stack")
+    is_cut = (stack.last >= F.col("number")) | (stack.start < F.col("micros") - near.micros)
     tallies = materialize(
         _stacks_in_range(points, near)
-        .groupBy("moment", F.when(is_cut, F.col("place")).alias("place"))
+        .groupBy("unique_key", "number", "micros", F.when(is_cut, F.col("place")).alias("place"))
         .agg(F.sum(stack.size).alias("matches"), F.min(stack.first).alias("first")),
         "tallies",
     )
-    whole = tallies.where(F.col("place").isNull()).select("moment.unique_key", "matches", "first")
+    whole = tallies.where(F.col("place").isNull()).select("unique_key", "matches", "first")
     cut = _count_between_cuts(points, tallies.where(F.col("place").isNotNull()), near)
     return (
         whole.unionByName(cut)
         .groupBy("unique_key")
-        .agg(F.sum("matches").alias("matches"), F.min("first").alias("first"))
+        .agg(F.sum("matches").alias("match_count"), F.min("first").alias("number"))
+        .join(points.select("number", F.col("unique_key").alias("original_key")), "number")
+        .drop("number")
     )
 
 
@@ -149,14 +151,28 @@ def _beside(rows: DataFrame, patches: DataFrame) -> DataFrame:
     return rows.withColumns(blocks).join(offered, [*blocks, "complaint_type"]).where(in_reach)
 
 
-def _sites_of(points: DataFrame) -> DataFrame:
-    """The stack of each single address as ``site``, with its ``patch``."""
-    sites = stacks_of(points, _SITE)
+def _filed(sites: DataFrame) -> DataFrame:
+    """The stacks of single addresses as ``site``, each under its ``patch``."""
     return sites.select(F.struct(*PATCH).alias("patch"), F.col("stack").alias("site"))
 
 
-def _same_patch(left: str, right: str) -> list[Column]:
-    return [F.col(f"{left}.{name}") == F.col(f"{right}.{name}") for name in PATCH]
+def _in_patch(wanted: str) -> list[Column]:
+    return [F.col(f"{wanted}.{name}") == F.col(f"patch.{name}") for name in PATCH]
+
+
+def _nearest(value: Column, low: Column, high: Column) -> Column:
+    return F.greatest(low, F.least(value, high))
+
+
+def _farthest(value: Column, low: Column, high: Column) -> Column:
+    return F.when(value - low > high - value, low).otherwise(high)
+
+
+def _metres_to(stack: Column, side: Callable[[Column, Column, Column], Column]) -> Column:
+    """The distance from the row's coordinates to the nearest or farthest point of a stack's box."""
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    point = side(latitude, stack.south, stack.north), side(longitude, stack.west, stack.east)
+    return metres_apart(latitude, longitude, *point)
 
 
 def _place(patch: Column, latitude: Column, longitude: Column) -> Column:
@@ -169,41 +185,26 @@ def _stacks_in_range(points: DataFrame, near: Nearness) -> DataFrame:
 
     Only a patch that the distance limit runs through is opened into its addresses.
     """
-    latitude, longitude, moment = F.col("latitude"), F.col("longitude"), F.col("moment")
     stack, site = F.col("stack"), F.col("site")
 
     def in_time(other: Column) -> Column:
-        return (other.first < moment) & (other.last.micros >= moment.micros - near.micros)
-
-    def nearest(value: Column, low: Column, high: Column) -> Column:
-        return F.greatest(low, F.least(value, high))
-
-    def farthest(value: Column, low: Column, high: Column) -> Column:
-        return F.when(value - low > high - value, low).otherwise(high)
+        return (other.first < F.col("number")) & (other.end >= F.col("micros") - near.micros)
 
-    def metres_to(side) -> Column:
-        y, x = side(latitude, stack.south, stack.north), side(longitude, stack.west, stack.east)
-        return metres_apart(latitude, longitude, y, x)
-
-    candidates = (
-        _beside(points, stacks_of(points, PATCH))
-        .where(in_time(stack) & (metres_to(nearest) <= near.metres * (1 + _SLACK)))
-        .withColumn("is_covered", metres_to(farthest) <= near.metres * (1 - _SLACK))
-    )
     # A covered patch looks for its addresses under a null type, and so meets none of them.
     type_to_open = F.when(~F.col("is_covered"), F.col("complaint_type"))
-    to_open = F.col("stack_patch").withField("complaint_type", type_to_open)
-    candidates = candidates.withColumn("to_open", to_open)
-    site_in_range = [
-        *_same_patch("to_open", "patch"),
-        in_time(site),
-        metres_apart(latitude, longitude, site.south, site.west) <= near.metres,
-    ]
-    opened = candidates.join(_sites_of(points), site_in_range, "left")
-    return opened.where(F.col("is_covered") | site.isNotNull()).select(
-        "moment",
-        F.coalesce(site, stack).alias("stack"),
-        _place(F.col("stack_patch"), site.south, site.west).alias("place"),
+    candidates = (
+        _beside(points, stacks_of(points, PATCH, "number"))
+        .where(in_time(stack) & (_metres_to(stack, _nearest) <= near.metres * (1 + _SLACK)))
+        .withColumn("is_covered", _metres_to(stack, _farthest) <= near.metres * (1 - _SLACK))
+        .withColumn("to_open", F.col("stack_patch").withField("complaint_type", type_to_open))
+    )
+    in_range = [*_in_patch("to_open"), in_time(site), _metres_to(site, _nearest) <= near.metres]
+    opened = candidates.join(_filed(stacks_of(points, _SITE, "number")), in_range, "left")
+    return opened.where(F.col("is_covered") | site.isNotNull()).withColumns(
+        {
+            "stack": F.coalesce(site, stack),
+            "place": _place(F.col("stack_patch"), site.south, site.west),
+        }
     )
 
 
@@ -213,26 +214,29 @@ def _count_between_cuts(points: DataFrame, cuts: DataFrame, near: Nearness) -> D
     Both ends of each time range are sorted in among the stack's members. The number of members
     before the upper end, less that before the lower one, is the count.
     """
-    patch, moment, anywhere = F.struct(*PATCH), F.col("moment"), F.lit(None).cast("double")
+    patch, anywhere = F.struct(*PATCH), F.lit(None).cast("double")
     address = _place(patch, F.col("latitude"), F.col("longitude"))
     places = F.explode(F.array(_place(patch, anywhere, anywhere), address)).alias("place")
-    members = points.select(places, "moment", F.lit(1).alias("is_member"))
+    members = points.select(places, "micros", "number", F.lit(1).alias("is_member"))
     cut_stacks = materialize(cuts.select("place").distinct(), "cut_stacks")
     members = members.join(cut_stacks, "place", "left_semi")
-    lowest_key = F.lit(-(2**63)).alias("unique_key")
-    start = F.struct((moment.micros - near.micros).alias("micros"), lowest_key)
-    ends = cuts.select(
+
+    is_lower = F.col("sign") == -1
+    ends = cuts.withColumn("sign", F.explode(F.lit([-1, 1]))).select(
         "place",
-        "moment.unique_key",
+        "unique_key",
+        "sign",
+        (F.col("micros") - F.when(is_lower, near.micros).otherwise(0)).alias("micros"),
+        F.when(is_lower, -1).otherwise(F.col("number")).alias("number"),
         F.lit(0).alias("is_member"),
-        F.explode(F.create_map(F.lit(-1), start, F.lit(1), moment)).alias("sign", "moment"),
     )
     merged = members.unionByName(ends, allowMissingColumns=True)
-    ranked = with_running_total(merged, ["place", "moment", "is_member"], "is_member", "rank")
+    order = ["place", "micros", "number", "is_member"]
+    ranked = with_running_total(merged, order, "is_member", "rank")
 
     counted = ranked.where("is_member = 0").withColumn("matches", F.col("sign") * F.col("rank"))
     following = ranked.where("is_member = 1").select(
-        (F.col("rank") - 1).alias("rank"), moment.alias("following")
+        (F.col("rank") - 1).alias("rank"), F.col("number").alias("following")
     )
-    first = F.when(F.col("sign") == -1, F.col("following")).alias("first")
+    first = F.when(is_lower, F.col("following")).alias("first")
     return counted.join(following, "rank", "left").select("unique_key", "matches", first)

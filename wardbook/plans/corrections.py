@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.rules import STANDARD, Rules
 from wardbook.functions.times import instant
-from wardbook.operators.cleaning import OK, dropped_rows, last_copies, type_rows, valid_rows
+from wardbook.operators.cleaning import (
+    OK,
+    dropped_rows,
+    if_malformed,
+    last_copies,
+    type_rows,
+    valid_rows,
+)
 from wardbook.schemas import REQUEST_COLUMNS, VALUE_COLUMNS
-from wardbook.session import side_by_side
 from wardbook.storage.quarantine import Quarantine
 from wardbook.storage.requests import RequestTable
 from wardbook.storage.scratch import materialize
@@ -62,7 +68,7 @@ def replay_quarantine(
     valid copies the earliest ``run_date`` wins, then the least values. Rows that still have a fault
     become the content of ``still_bad``.
     """
-    outcome = F.coalesce(rules.first_fault, F.lit(OK))
+    outcome = F.coalesce(if_malformed(bad_rows), rules.first_fault, F.lit(OK))
     labelled = type_rows(bad_rows, rules).withColumn("outcome", outcome)
     best = F.min(F.struct("run_date", *VALUE_COLUMNS)).alias("best")
     recoverable = (
@@ -71,12 +77,8 @@ def replay_quarantine(
         .agg(best, F.count("*").alias("valid_copies"))
         .select("unique_key", "best.*", "valid_copies")
     )
-
-    def insert() -> DataFrame:
-        new_rows = requests.new_rows(materialize(recoverable, "recoverable"))
-        return requests.insert(new_rows, datetime.now(UTC))
-
-    def quarantine() -> None:
-        still_bad.overwrite(dropped_rows(labelled))
-
-    return side_by_side(requests.spark, insert, quarantine)[0]
+    new_rows = requests.new_rows(materialize(recoverable, "recoverable"))
+    added = requests.insert(new_rows, datetime.now(UTC))
+    # Only now may the recovered rows leave, since still_bad can be the quarantine they came from.
+    still_bad.overwrite(dropped_rows(labelled))
+    return added

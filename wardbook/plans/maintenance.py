@@ -70,16 +70,19 @@ def files_by_year(requests: RequestTable) -> dict[int, YearFiles]:
 
 
 def compact(requests: RequestTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite each year that has more files than its size calls for.
+    """Rewrite each year that has at least twice as many files as its size calls for.
 
     Every write replaces whole years at once, so a stop loses nothing and a rerun does the rest. A
     large year is cut by ranges of the sort order, which keeps each file's statistics narrow.
+    Adopted data, whose years have no known sizes, is first copied into the table's own layout.
     """
+    if requests.uses_adopted_data():
+        requests.overwrite(requests.read())
     stored, year = requests.read(), F.col("created_year")
     wanted = {
         number: file_count
-        for number, present in files_by_year(requests).items()
-        if (file_count := math.ceil(present.size / target_bytes)) < present.count
+        for number, present in sorted(files_by_year(requests).items())
+        if 0 < (file_count := math.ceil(present.size / target_bytes)) <= present.count / 2
     }
     if small_years := [number for number, file_count in wanted.items() if file_count == 1]:
         rows = stored.where(year.isin(small_years)).repartition(year)

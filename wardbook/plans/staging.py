@@ -80,7 +80,11 @@ def count_outcomes(
 
 @dataclass(frozen=True)
 class Staged:
-    """The labelled input on shared storage, so that several sinks can read one verdict."""
+    """The labelled input on shared storage, so that several sinks can read one verdict.
+
+    ``due`` are the clean rows to offer to the table; they are unique per key within each value of
+    the column ``scope``. ``newest`` and ``key_span`` describe all clean rows, due or not.
+    """
 
     rows: DataFrame
     due: DataFrame
@@ -116,8 +120,6 @@ def stage(
     # A clean row needs only its typed columns, and a dropped row only its raw fields.
     needed = {name: F.expr(f"if(outcome = '{OK}', {name}, NULL)") for name in REQUEST_COLUMNS}
     needed["raw"] = F.when(~is_clean, F.col("raw"))
-    if "record_text" in raw.columns:
-        needed["outcome"] = F.nvl2("record_text", F.lit(MALFORMED), "outcome")
     needed["digest"] = F.when(~is_clean, F.xxhash64(*labelled.drop(*REQUEST_COLUMNS).columns))
     rows = materialize(labelled.withColumns(needed), "staged")
 

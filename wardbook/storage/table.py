@@ -76,12 +76,19 @@ class Table:
         ``adopt`` names Parquet data that becomes its first content without being copied. That
         data is only ever read.
         """
-        if not self.exists():
-            adopted = adopt and files.qualified(self.spark, adopt)
-            definition = {"schema": self.schema.jsonValue(), "adopted": adopted}
-            files.write_text(self.spark, self._definition_file, json.dumps(definition))
+        if self.exists():
+            return self
+        if adopt and not files.exists(self.spark, adopt):
+            raise FileNotFoundError(f"there is nothing to adopt at {adopt}")
+        adopted = adopt and files.qualified(self.spark, adopt)
+        definition = {"schema": self.schema.jsonValue(), "adopted": adopted}
+        files.write_text(self.spark, self._definition_file, json.dumps(definition))
         return self
 
+    def uses_adopted_data(self) -> bool:
+        """Whether reading the table still involves the data that it started from."""
+        return self._adopted(self.writes()) is not None
+
     def stored_schema(self) -> StructType:
         """The schema that the table was created with."""
         return StructType.fromJson(self._definition()["schema"])
@@ -100,8 +107,7 @@ class Table:
         writes = [write for write in self.writes() if version is None or write.version <= version]
         folders, replaced = self._live_folders(writes)
         rows = self._scan(folders)
-        adopted = self._definition().get("adopted")
-        if not adopted or any(write.kind == OVERWRITE for write in writes):
+        if not (adopted := self._adopted(writes)):
             return rows
         first_rows = self._conformed(self.spark.read.schema(self.schema).parquet(adopted))
         if replaced:
@@ -148,7 +154,7 @@ class Table:
         Only the partitions that gain or lose a row are rewritten. Keys must not be null, and the
         arguments are read several times, so costly ones should be materialized first.
         """
-        if not self.writes() and not self._definition().get("adopted"):
+        if not self.writes() and not self.uses_adopted_data():
             return self.append(rows, tag)
         retired = (rows if retire is None else retire).select(keys)
         stored, rows = self.read(), self._conformed(rows)
@@ -160,10 +166,13 @@ class Table:
         return self.replace_partitions(kept.unionByName(rows), touched, tag)
 
     def _definition(self) -> dict:
-        if not self.exists():
-            return {}
         return json.loads(files.read_text(self.spark, self._definition_file))
 
+    def _adopted(self, writes: list[Write]) -> str | None:
+        if not self.exists() or any(write.kind == OVERWRITE for write in writes):
+            return None
+        return self._definition()["adopted"]
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return self.with_derived(rows).to(self.schema)
 

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -149,6 +150,13 @@ def test_a_theme_spans_types_and_is_found_at_the_end_of_a_long_text(spark):
     assert list(map(tuple, themes)) == [("after heavy rain", 12, 4, 4.0, "cellar", 0.25)]
 
 
+def test_a_word_that_only_occurs_inside_themes_is_none_itself(spark):
+    cases = product(["left open", "left unattended", "urgent"] * 2, ["Door", "Gate", "Van"])
+    rows = (held(key, descriptor=d, complaint_type=t) for key, (d, t) in enumerate(cases))
+    themes = descriptor_topics(requests_of(spark, *rows))
+    assert values(themes, "theme") == ["left open", "left unattended", "urgent"]
+
+
 def test_theme_counts_equal_a_plain_search(spark, folders):
     requests = Dataset(spark, folders["small"]).requests()
     texts = [text.lower() for text in values(requests.dropna(subset="descriptor"), "descriptor")]

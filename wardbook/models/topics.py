@@ -7,7 +7,8 @@ from wardbook.functions.ranking import heaviest
 from wardbook.functions.text import clauses, folded, words
 from wardbook.storage.scratch import materialize
 
-# A phrase is only a fragment if one longer phrase accounts for this share of its requests.
+# A phrase is only a fragment if one longer phrase accounts for this share of its requests. For a
+# single word it is enough that the frequent phrases which start, or end, with it do so together.
 FRAGMENT_SHARE = 0.8
 
 # English words that carry no theme alone, and with which no theme ends.
@@ -45,10 +46,13 @@ def descriptor_topics(
     common = materialize(phrases.where(F.col("request_count") >= FRAGMENT_SHARE * least), "phrases")
 
     shortened = F.array(*(F.regexp_replace("theme", end, "") for end in (r"^\S+ ?", r" ?\S+$")))
+    by_one, by_all = F.max("request_count"), F.sum("request_count")
     extensions = (
-        common.select(F.explode(shortened).alias("theme"), "request_count")
+        common.select(F.posexplode(shortened).alias("side", "theme"), "request_count")
+        .groupBy("theme", "side")
+        .agg(F.when(F.col("theme").contains(" "), by_one).otherwise(by_all).alias("extended"))
         .groupBy("theme")
-        .agg(F.max("request_count").alias("extended"))
+        .agg(F.max("extended").alias("extended"))
     )
     stands_alone = F.zeroifnull("extended") < FRAGMENT_SHARE * F.col("request_count")
     ends_well = ~F.substring_index("theme", " ", -1).isin(*FUNCTION_WORDS)

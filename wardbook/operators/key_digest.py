@@ -1,7 +1,7 @@
 """A Bloom filter of the stored keys that is itself a table, so it can be of any size.
 
 It is a blocked filter (Putze, Sanders and Singler, 2007): each key sets all its bits in one 64-bit
-word. Building is then a pre-aggregated bitwise or, and a lookup is one equi-join. At two bytes per
+word. Building is then a pre-aggregated bitwise or, and a lookup is one equi-join. At 16 bits per
 key, about 0.4% of absent keys are reported as maybe stored, and a stored key is never missed.
 """
 
@@ -31,6 +31,10 @@ def _key_bits() -> Column:
 class KeyDigest(Table):
     """The stored filter. ``word_count`` is the same in every row and takes no space in Parquet."""
 
+    sort_order = ("word_no",)
+    # Parquet's second format version stores the rising word numbers as small differences.
+    file_options = {"parquet.writer.version": "v2"}
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, struct_of(word_no=BIGINT, bits=BIGINT, word_count=BIGINT))
 

@@ -1,4 +1,4 @@
-"""Spark session set-up, and two conveniences for working with a session."""
+"""Spark session set-up, and a few conveniences for working with a session."""
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor

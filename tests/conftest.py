@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
         # Tiny inputs would otherwise end in one partition and hide mistakes at partition borders.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2kb",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    # Each task gets a second attempt, as it would on a cluster.
+    session = SparkSession.builder.master("local[*, 2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return prepare(session)
 

@@ -5,12 +5,14 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from tests.samples import Stop, feed_of, raising, sent, utc, values
 from wardbook.functions.rules import LEGACY
 from wardbook.plans.load import Load, run_load
 from wardbook.plans.nightly import catch_up_nights, completed_nights
 from wardbook.quality.runs import ledger_reconciliation
+from wardbook.schemas import FEED
 from wardbook.storage import requests
 
 # Made up for the test: one row for each way in which a record can be odd or wrong.
@@ -149,6 +151,20 @@ def test_a_restart_after_a_stop_doubles_nothing_and_catches_up(spark, warehouse,
     assert (statuses(warehouse), restart.run.last_unique_key) == (["running", "completed"], 2)
 
 
+@pytest.mark.parametrize(("chunk_size", "duplicates"), [(None, 10), (20, 0)])
+def test_tasks_that_fail_once_change_no_count(spark, warehouse, chunk_size, duplicates):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up failure")
+
+    feed = feed_of(spark, *(sent(number % 20) for number in range(30))).repartition(3, "source_pos")
+    load = run_load(warehouse, feed.mapInArrow(fail_first_attempt, FEED), chunk_size=chunk_size)
+    assert (load.counts.rows_read, load.counts.duplicates) == (30, duplicates)
+    assert values(warehouse.requests.read()) == list(range(1, 20))
+    assert warehouse.quarantine.read().count() == load.counts.rejected
+
+
 NIGHTS = {
     1: [sent(1, "2024-04-30"), sent(1, "2024-04-30"), sent("x")],
     2: [sent(1, "2024-05-01"), sent(2, "2024-04-01"), sent(3, "2024-05-01")],

@@ -12,6 +12,7 @@ from wardbook.analytics.incidents import incident_clusters, nearby_duplicates
 from wardbook.operators.components import connected_components
 from wardbook.operators.ordering import with_ordinal, with_previous, with_running_total
 from wardbook.operators.proximity import Nearness
+from wardbook.session import defaults_in_force
 
 
 def test_order_carries_across_slices(spark):
@@ -30,8 +31,8 @@ def test_order_carries_across_slices(spark):
     assert len(per_task) == 4 and per_task[-1] < 1000
 
 
-@pytest.mark.parametrize("small_graph_edges", [300, 10_000])
-def test_components_of_a_chain_a_star_and_scattered_edges(spark, small_graph_edges):
+@pytest.mark.parametrize("edges_per_batch", ["7", "10000"])
+def test_components_of_a_chain_a_star_and_scattered_edges(spark, edges_per_batch):
     draw = random.Random(2)
     names = draw.sample(range(-(2**61), 2**61), 3000)
     pairs = [(i, i + 1) for i in range(1500)] + [(1600, i) for i in range(1600, 2000)]
@@ -42,7 +43,9 @@ def test_components_of_a_chain_a_star_and_scattered_edges(spark, small_graph_edg
         expected.update(dict.fromkeys(members, members))
 
     edges = pa.table({"a": [names[a] for a, _ in pairs], "b": [names[b] for _, b in pairs]})
-    labels = connected_components(spark.createDataFrame(edges), small_graph_edges)
+    batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}
+    with defaults_in_force(spark, batches):
+        labels = connected_components(spark.createDataFrame(edges))
     groups = labels.groupBy("component").agg(F.collect_list("node")).collect()
     assert {frozenset(nodes) for _, nodes in groups} == set(expected.values())
     assert all(component in nodes for component, nodes in groups)

@@ -9,24 +9,22 @@ from pyspark.sql import functions as F
 
 from wardbook.storage.scratch import materialize
 
-# A graph that has shrunk to this many edges, 8 MB, is finished within one task.
-SMALL_GRAPH_EDGES = 500_000
 
-
-def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the bigint edges ``(a, b)``, a node that stands for its ``component``.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): every node merges into
-    the neighbour, or itself, with the lowest hash. Each pass removes a fixed share of the nodes, so
-    even one long chain needs only logarithmically many, and no component is gathered in one place.
+    This is randomised contraction (Boegeholz, Brand and Todor, ICDE 2020), repeated until no edge
+    is left: every node merges into the node with the lowest hash that it is seen to be connected
+    with. Each pass removes a fixed share of the nodes, so even one long chain needs only
+    logarithmically many, and no component is gathered in one place.
     """
     edges, contractions = materialize(edges.select("a", "b"), "edges"), []
-    while edges.count() > small_graph_edges:
+    while not contractions or not edges.isEmpty():
         leaders = materialize(_choose_leaders(edges, seed=len(contractions)), "leaders")
         edges = materialize(_contract(edges, leaders), "edges")
         contractions.append(leaders)
 
-    labels = _label_small_graph(edges)
+    labels = contractions.pop().withColumnRenamed("leader", "component")
     for leaders in reversed(contractions):
         led = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
         component = F.coalesce("component", "leader").alias("component")
@@ -35,13 +33,25 @@ def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    a_leads = F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed))
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(a_leads, F.col("a")).otherwise(F.col("b")).alias("leader"),
-    )
-    best = F.min_by("leader", F.xxhash64("leader", F.lit(seed)))
-    return offers.groupBy("node").agg(best.alias("leader"))
+    """Each node's best offer. Offers are combined along the paths within each Arrow batch."""
+
+    # A nested function is sent to the executor by value, so the package need not be installed.
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranks = np.concatenate([batch["rank_a"], batch["rank_b"]])
+            ranks, places, index = np.unique(ranks, return_index=True, return_inverse=True)
+            nodes = np.concatenate([batch["a"], batch["b"]])[places]
+            (a, b), best = np.split(index, 2), np.arange(len(nodes))
+            while (best[a] != best[b]).any():
+                np.minimum.at(best, np.maximum(best[a], best[b]), np.minimum(best[a], best[b]))
+                while (best[best] != best).any():
+                    best = best[best]
+            yield pa.record_batch({"node": nodes, "leader": nodes[best], "rank": ranks[best]})
+
+    # For a given seed this hash permutes the bigints, so a rank names one node.
+    ranks = {f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
+    offers = edges.withColumns(ranks).mapInArrow(offer, "node bigint, leader bigint, rank bigint")
+    return offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -51,21 +61,3 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     between_leaders = edges.where(F.col("a") != F.col("b"))
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     return between_leaders.select(*ends).distinct()
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    # A nested function is sent to the executor by value, so the package need not be installed.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        if not ends:
-            return
-        nodes, index = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
-        a, b = index[0::2], index[1::2]
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

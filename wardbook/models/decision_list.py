@@ -28,19 +28,23 @@ def predict_labels(
     of hashes of parts of the inputs. A feature's reliability is the share of its commonest label,
     after adding ``doubt`` imagined counter-examples so that rare features count for less.
     """
-    whole, anything = F.xxhash64(*inputs), F.lit(0).cast("bigint")
-    all_features = F.array_distinct(F.concat(F.array(whole, anything), features))
-    feature = F.explode(all_features).alias("feature")
+    whole, training = F.xxhash64(*inputs), cases.where(is_training_case())
+    feature = F.explode(F.array_distinct(F.concat(F.array(whole), features))).alias("feature")
+    label = heaviest("label", "weight").alias("label")
+    share = F.max("weight") / (F.sum("weight") + doubt)
     is_well_known = F.bool_or("is_whole") & (F.sum("weight") >= WELL_KNOWN_WEIGHT)
-    reliability = F.when(is_well_known, 1.0).otherwise(F.max("weight") / (F.sum("weight") + doubt))
+    reliability = F.when(is_well_known, 1.0).otherwise(share)
     rules = (
-        cases.where(is_training_case())
-        .select(whole.alias("whole"), feature, "label", "weight")
+        training.select(whole.alias("whole"), feature, "label", "weight")
         .groupBy("feature", (F.col("feature") == F.col("whole")).alias("is_whole"), "label")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("feature")
-        .agg(heaviest("label", "weight").alias("label"), reliability.alias("reliability"))
+        .agg(label, reliability.alias("reliability"))
     )
     applicable = cases.select(*inputs, feature).join(materialize(rules, "rules"), "feature", "left")
-    known = applicable.fillna(0.0, ["reliability"])
+    # The commonest label of all competes as one more rule. It is a scalar, and so no join key.
+    labels = training.groupBy("label").agg(F.sum("weight").alias("weight"))
+    default = labels.agg(F.struct(label, share.alias("reliability"))).scalar()
+    fallback = cases.select(*inputs, default.alias("default")).select(*inputs, "default.*")
+    known = applicable.drop("feature").unionByName(fallback).fillna(0.0, ["reliability"])
     return known.groupBy(inputs).agg(heaviest("label", "reliability").alias("predicted"))

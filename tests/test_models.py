@@ -147,24 +147,41 @@ def test_a_theme_spans_types_and_is_found_at_the_end_of_a_long_text(spark):
         for key, thing in enumerate(things * 3)
     ]
     themes = descriptor_topics(requests_of(spark, *rows)).collect()
-    assert list(map(tuple, themes)) == [("after heavy rain", 12, 4, 4.0, "cellar", 0.25)]
+    theme = "after heavy rain"
+    assert list(map(tuple, themes)) == [(theme, 12, 4, 4.0, "cellar", 0.25, theme)]
 
 
-def test_a_word_that_only_occurs_inside_themes_is_none_itself(spark):
-    cases = product(["left open", "left unattended", "urgent"] * 2, ["Door", "Gate", "Van"])
-    rows = (held(key, descriptor=d, complaint_type=t) for key, (d, t) in enumerate(cases))
+@pytest.mark.parametrize("unrelated_rows", [0, 12_000])
+def test_a_long_theme_comes_out_once_and_whole_among_unrelated_rows(spark, unrelated_rows):
+    theme = "water rises through the floor whenever the nearby river floods"
+    cases = enumerate(product(["Cellar", "Shop", "Garage", "School"], ["again", "still", "now"]))
+    rows = [held(n, complaint_type=t, descriptor=f"{t} {theme}, {word}") for n, (t, word) in cases]
+    rows += [held(100 + n, descriptor=f"no heat in flat {n}") for n in range(unrelated_rows)]
     themes = descriptor_topics(requests_of(spark, *rows))
-    assert values(themes, "theme") == ["left open", "left unattended", "urgent"]
+    assert list(map(tuple, themes["phrases", "request_count"].collect())) == [(theme, 12)]
+
+
+def test_related_phrases_are_grouped_and_addresses_are_no_themes(spark):
+    texts = ["left open", "left open; left unattended", "left unattended", "left open", "urgent"]
+    texts += ["next to the caf\u00e9", "next to the cafe\u0301", "at stair 5", "at stair 71"]
+    cases = product(texts * 2, ["Door", "Gate", "Van"])
+    rows = (held(key, descriptor=d, complaint_type=t) for key, (d, t) in enumerate(cases))
+    themes = descriptor_topics(requests_of(spark, *rows))["phrases", "request_count"]
+    assert list(map(tuple, themes.collect())) == [
+        ("left open; left unattended", 24),
+        ("next to the caf\u00e9", 12),
+        ("urgent", 6),
+    ]
 
 
-def test_theme_counts_equal_a_plain_search(spark, folders):
-    requests = Dataset(spark, folders["small"]).requests()
+def test_the_leading_themes_have_the_counts_of_a_plain_search(spark, folders):
+    requests = Dataset(spark, folders["medium"]).requests()
     texts = [text.lower() for text in values(requests.dropna(subset="descriptor"), "descriptor")]
-    themes = learning.descriptor_topics(spark, folders["small"]).collect()
-    assert len(themes) > 10
-    for theme, request_count, *_ in themes:
-        phrase = r"(?:[^\w,;:.!?\n]|\d)+".join(theme.split())
-        whole_words = re.compile(rf"(?<!\w){phrase}(?!\w)")
+    themes = learning.descriptor_topics(spark, folders["medium"]).collect()
+    single = [theme for theme in themes if theme.phrases == theme.theme and theme.theme.isascii()]
+    assert len(single) > 5
+    for theme, request_count, *_ in single[:5]:
+        whole_words = re.compile(rf"(?<!\w){theme}(?!\w)")
         assert request_count == sum(bool(whole_words.search(text)) for text in texts), theme
 
 

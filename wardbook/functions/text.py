@@ -1,5 +1,6 @@
 """Text clean-up that knows about Unicode white space."""
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +42,16 @@ def folded(text: Column) -> Column:
     return F.regexp_replace(F.lower(trimmed(text)), f"[{WHITE_SPACE}]+", " ")
 
 
+def composed(text: Column) -> Column:
+    """The text in Unicode normal form KC, for which Spark has no function of its own."""
+
+    @F.pandas_udf("string")
+    def normalise(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize("NFKC")
+
+    return normalise(text)
+
+
 def words(text: Column) -> Column:
     """Every run of letters in the text, lower-cased, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)

@@ -1,83 +1,115 @@
 """Discover themes in descriptor text that cut across the official complaint types."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.ranking import heaviest
-from wardbook.functions.text import clauses, folded, words
+from wardbook.functions.text import composed, folded
+from wardbook.operators.components import connected_components
 from wardbook.storage.scratch import materialize
 
-# A phrase is only a fragment if one longer phrase accounts for this share of its requests. For a
-# single word it is enough that the frequent phrases which start, or end, with it do so together.
-FRAGMENT_SHARE = 0.8
-
 # English words that carry no theme alone, and with which no theme ends.
 FUNCTION_WORDS = "a an and at by for from in is no not of on or the to with".split()
 
+# Phrases are related if this share of their other words is common to both.
+RELATED_SHARE = 1 / 3
+
+_NUMBER = "#"
+_CLAUSE_END = r'[,;:.!?()\[\]"\n]+'
+_WORD = r"[\p{L}\p{M}]+(?:'\p{L}+)?|#"
+_EXAMPLES = 5
+
 
 def descriptor_topics(
-    requests: DataFrame,
-    longest_phrase: int = 6,
-    least_requests: int = 5,
-    least_share: float = 0.001,
-    least_spread: float = 2.5,
+    requests: DataFrame, least_requests: int = 5, least_spread: float = 2.5
 ) -> DataFrame:
-    """Recurring phrases that are used under many complaint types, commonest first.
+    """Groups of related phrases that recur under many complaint types, commonest first.
 
-    Every run of up to ``longest_phrase`` words within a clause is counted once per request, over
-    whole descriptors. A theme is such a phrase that is frequent, is not just a fragment of a longer
-    one, and has a ``type_spread`` of at least ``least_spread``. The spread is the effective number
-    of types: 1 if one type holds all of its requests, and n if n types share them evenly.
+    Wording *recurs* if at least ``least_requests`` use it and its ``type_spread`` is at least
+    ``least_spread``. The spread is the effective number of types: 1 if one type holds all of its
+    requests, and n if n types share them evenly. Overlapping pairs of words that recur are joined
+    into phrases of any length. A phrase that ends in a number gives a place or a size, and is no
+    theme. Each ``theme`` is named after its commonest phrase, and ``phrases`` shows the top five.
     """
-    described = requests.where(F.col("descriptor") != "")
+    recurs = (F.col("request_count") >= least_requests) & (F.col("type_spread") >= least_spread)
+    pairs = materialize(_word_pairs(requests), "word-pairs")
+    links = materialize(_usage(pairs, "pair").where(recurs).select("pair"), "links")
+    uses = materialize(_join_overlapping(pairs.join(links, "pair", "left_semi")), "phrase-uses")
+    phrases = materialize(_usage(uses, "phrase").where(recurs), "phrases")
+    grouped = materialize(_group_related(phrases), "themes")
+
+    commonest_first = Window.partitionBy("theme").orderBy(F.desc("request_count"), "phrase")
+    ranked = grouped.withColumn("rank", F.row_number().over(commonest_first))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "phrase"))).getField("phrase")
+    examples = ranked.where(F.col("rank") <= _EXAMPLES).groupBy("theme")
+    examples = examples.agg(F.array_join(in_order, "; ").alias("phrases"))
+    themes = _usage(uses.join(grouped.select("phrase", "theme"), "phrase"), "theme")
+    return themes.join(examples, "theme").orderBy(F.desc("request_count"), "theme")
+
+
+def _usage(uses: DataFrame, wording: str) -> DataFrame:
+    """How many requests use each wording, and how they spread over the types."""
     used = F.col("requests")
-    phrases = (
-        _phrase_counts(described, longest_phrase)
-        .groupBy("theme")
-        .agg(
-            F.sum(used).alias("request_count"),
-            F.count("*").alias("type_count"),
-            (F.sum(used) ** 2 / F.sum(used**2)).alias("type_spread"),
-            heaviest("form", "requests").alias("top_type"),
-            (F.max(used) / F.sum(used)).alias("top_type_share"),
-        )
+    per_text = uses.select(wording, "text_id", "form", "requests").distinct()
+    per_type = per_text.groupBy(wording, "form").agg(F.sum(used).alias("requests"))
+    return per_type.groupBy(wording).agg(
+        F.sum(used).alias("request_count"),
+        F.count("*").alias("type_count"),
+        (F.sum(used) ** 2 / F.sum(used**2)).alias("type_spread"),
+        heaviest("form", "requests").alias("top_type"),
+        (F.max(used) / F.sum(used)).alias("top_type_share"),
     )
-    least = F.greatest(F.lit(least_requests), least_share * described.agg(F.count("*")).scalar())
-    common = materialize(phrases.where(F.col("request_count") >= FRAGMENT_SHARE * least), "phrases")
-
-    shortened = F.array(*(F.regexp_replace("theme", end, "") for end in (r"^\S+ ?", r" ?\S+$")))
-    by_one, by_all = F.max("request_count"), F.sum("request_count")
-    extensions = (
-        common.select(F.posexplode(shortened).alias("side", "theme"), "request_count")
-        .groupBy("theme", "side")
-        .agg(F.when(F.col("theme").contains(" "), by_one).otherwise(by_all).alias("extended"))
-        .groupBy("theme")
-        .agg(F.max("extended").alias("extended"))
-    )
-    stands_alone = F.zeroifnull("extended") < FRAGMENT_SHARE * F.col("request_count")
-    ends_well = ~F.substring_index("theme", " ", -1).isin(*FUNCTION_WORDS)
-    is_theme = (F.col("request_count") >= least) & (F.col("type_spread") >= least_spread)
-    themes = common.join(extensions, "theme", "left").where(is_theme & stands_alone & ends_well)
-    return themes.drop("extended").orderBy(F.desc("request_count"), "theme")
 
 
-def _phrase_counts(described: DataFrame, longest_phrase: int) -> DataFrame:
-    """The requests of each type that use each phrase. Equal texts are taken apart only once."""
+def _word_pairs(requests: DataFrame) -> DataFrame:
+    """Each ``pair`` of neighbouring words, or a clause's only word. Equal texts are read once."""
+    described = requests.where(F.col("descriptor") != "")
     texts = described.groupBy("descriptor", "complaint_type").agg(F.count("*").alias("requests"))
-    text_clauses = texts.select(
+    plain = F.regexp_replace(F.lower(composed(F.col("descriptor"))), r"\p{N}+", f" {_NUMBER} ")
+    clauses = texts.select(
         F.xxhash64("descriptor", "complaint_type").alias("text_id"),
         folded(F.col("complaint_type")).alias("form"),
         "requests",
-        "descriptor",
-    ).withColumn("clause", F.explode(clauses(F.col("descriptor"))))
-    room = F.least(F.size("words") - F.col("offset"), F.lit(longest_phrase))
-    phrase = F.array_join(F.slice("words", F.col("offset") + 1, F.col("length")), " ")
-    return (
-        text_clauses.withColumn("words", words(F.col("clause")))
-        .select("*", F.posexplode("words").alias("offset", "word"))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), room)))
-        .select("text_id", "form", "requests", phrase.alias("theme"))
-        .distinct()
-        .groupBy("theme", "form")
-        .agg(F.sum("requests").alias("requests"))
+        F.posexplode(F.array_distinct(F.split(plain, _CLAUSE_END))).alias("clause", "text"),
+    )
+    worded = clauses.withColumn("words", F.regexp_extract_all("text", F.lit(_WORD), 0))
+    starts = F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(1)))
+    placed = worded.select("*", F.posexplode(starts).alias("offset", "word"))
+    pair = F.concat_ws(" ", "word", F.get("words", F.col("offset") + 1)).alias("pair")
+    return placed.select("text_id", "form", "requests", "clause", "offset", pair)
+
+
+def _join_overlapping(pairs: DataFrame) -> DataFrame:
+    """One ``phrase`` for each unbroken run of pairs, without any function words at its end."""
+    in_clause = Window.partitionBy("text_id", "clause").orderBy("offset")
+    runs = pairs.withColumn("run", F.col("offset") - F.row_number().over(in_clause))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "pair"))).getField("pair")
+    words = F.transform(
+        in_order, lambda pair, at: F.when(at == 0, pair).otherwise(F.substring_index(pair, " ", -1))
+    )
+    joined = runs.groupBy("text_id", "clause", "run", "form", "requests").agg(words.alias("words"))
+    ends = F.transform("words", lambda word, at: F.when(~word.isin(FUNCTION_WORDS), at + 1))
+    phrase = F.array_join(F.slice("words", 1, F.array_max(ends)), " ").alias("phrase")
+    phrases = joined.select("text_id", "form", "requests", phrase)
+    return phrases.where(~F.col("phrase").endswith(_NUMBER))
+
+
+def _content_words(phrase: Column) -> Column:
+    return F.array_except(F.split(phrase, " "), F.lit([*FUNCTION_WORDS, _NUMBER]))
+
+
+def _group_related(phrases: DataFrame) -> DataFrame:
+    """Add each phrase's ``theme``. It is compared with the commonest phrase of each of its words."""
+    own, theirs = _content_words(F.col("phrase")), _content_words(F.col("anchor"))
+    postings = phrases.select("phrase", "request_count", F.explode(own).alias("word"))
+    anchors = postings.groupBy("word").agg(heaviest("phrase", "request_count").alias("anchor"))
+    common, either = F.size(F.array_intersect(own, theirs)), F.size(F.array_union(own, theirs))
+    related = postings.join(materialize(anchors, "anchors"), "word").where(
+        common / either >= RELATED_SHARE
     )
+    edges = related.select(F.xxhash64("phrase").alias("a"), F.xxhash64("anchor").alias("b"))
+    nodes = phrases.select("phrase", "request_count", F.xxhash64("phrase").alias("node"))
+    members = nodes.join(connected_components(edges), "node", "left")
+    members = members.withColumn("component", F.coalesce("component", "node"))
+    names = members.groupBy("component").agg(heaviest("phrase", "request_count").alias("theme"))
+    return members.join(names, "component").select("phrase", "request_count", "theme")

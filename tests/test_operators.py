@@ -4,14 +4,18 @@ import random
 from itertools import accumulate
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_matches_sql
 from tests.samples import held, requests_of, values
 from wardbook.analytics.incidents import incident_clusters, nearby_duplicates
+from wardbook.operators import proximity
 from wardbook.operators.components import connected_components
 from wardbook.operators.ordering import with_ordinal, with_previous, with_running_total
 from wardbook.operators.proximity import Nearness
+from wardbook.queries import places
 from wardbook.session import defaults_in_force
 
 
@@ -67,6 +71,23 @@ def test_a_burst_from_one_spot_is_counted_without_its_billion_pairs(spark, jitte
     assert incident_clusters(burst).where(one_incident).count() == 50_000
 
 
+@pytest.mark.parametrize(("metres", "calls"), [(220, 400), (1500, 500)])
+def test_a_spread_out_burst_equals_comparing_all_pairs(spark, tmp_path, monkeypatch, metres, calls):
+    monkeypatch.setattr(proximity, "POINTS_PER_TILE", 9)
+    monkeypatch.setattr(proximity, "LEAST_PROBES_PER_TILE", 30)
+    draw = random.Random(metres)
+
+    def call(key):
+        north, east = draw.uniform(0, metres / 111_195), draw.uniform(0, metres / 84_300)
+        time = f"2024-03-04 {draw.randint(8, 9):02d}:{draw.randrange(60):02d}"
+        return held(key, time, latitude=40.7 + north, longitude=-73.9 + east)
+
+    burst = requests_of(spark, *map(call, range(calls)))
+    pq.write_table(burst.toArrow(), tmp_path / "service_requests.parquet")
+    assert_matches_sql(nearby_duplicates(burst), tmp_path, places.NEARBY_DUPLICATES_SQL)
+    assert_matches_sql(incident_clusters(burst), tmp_path, places.INCIDENT_CLUSTERS_SQL)
+
+
 def test_other_limits_of_distance_and_time(spark):
     def call(key, minute, metres_north):
         place = {"latitude": 40.7 + metres_north / 111_195, "longitude": -73.9}

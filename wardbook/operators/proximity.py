@@ -7,6 +7,7 @@ all points of a patch are in range of each other and a match lies at most two pa
 The requests of one type, period and place form a *stack*, which is summarised by its size, its
 span of time and the box around its points. Requests are compared with stacks, never with each
 other, so the work for a burst of calls from one spot grows with the calls and not with their pairs.
+Where the distance limit runs through a stack, its points are subdivided by a tree (``range_count``).
 """
 
 import math
@@ -14,17 +15,20 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.geo import CITY_BOX, EARTH_RADIUS_METRES, is_located, metres_apart
 from wardbook.functions.times import MICROS_PER_SECOND, floor_div
 from wardbook.operators.ordering import with_ordinal, with_running_total
+from wardbook.operators.range_count import count_in_tile
 from wardbook.storage.scratch import materialize
 
 # The period comes first because Spark's sorts go fastest on a varied, numeric leading key.
 PATCH = ["period", "patch_row", "patch_col", "complaint_type"]
 _SITE = [*PATCH, "latitude", "longitude"]
+_REACH = ["latitude", "longitude", "stack_patch", "stack", "is_covered"]
 
 
 class _Axis(NamedTuple):
@@ -40,6 +44,10 @@ _AXES = {"period": _Axis(0, 1, 4), "patch_row": _Axis(2, 2, 12), "patch_col": _A
 # Bounding boxes are compared as if the map were flat; this share of the limit covers the error.
 _SLACK = 0.001
 
+# A tile has at most about so many of a stack's points, and as many probes, though not too few.
+POINTS_PER_TILE = 250_000
+LEAST_PROBES_PER_TILE = 2000
+
 
 @dataclass(frozen=True)
 class Nearness:
@@ -89,24 +97,31 @@ def stacks_of(points: DataFrame, place: list[str], label: str) -> DataFrame:
 def linked_patches(points: DataFrame, patches: DataFrame, near: Nearness) -> DataFrame:
     """Edges ``(a, b)`` between the first labels of patch stacks that hold requests near each other.
 
-    A stack has at most 49 neighbours. Each of its addresses that is in range of a neighbour's box
-    looks through that neighbour's addresses, and stops at the first one that links them.
+    A stack has at most 49 neighbours. Any of its addresses that has all of a neighbour's box in
+    range links the two. Failing that, those with a part of it in range look among its points.
     """
-    own, stack, site = F.col("own"), F.col("stack"), F.col("site")
-
-    def in_time(earlier: Column) -> Column:
-        return own.start - earlier.end <= near.micros
-
+    own, stack = F.col("own"), F.col("stack")
+    in_time = own.start - stack.end <= near.micros
     each_pair_once = (F.col("stack_patch.period") < F.col("period")) | (stack.first < own.first)
     neighbours = _beside(patches.withColumnRenamed("stack", "own"), patches)
-    neighbours = neighbours.where(each_pair_once & in_time(stack))
+    neighbours = neighbours.where(each_pair_once & in_time)
     neighbours = neighbours.withColumns({"a": own.first, "b": stack.first}).drop("own")
 
     sites = stacks_of(points, _SITE, "unique_key")
     to_test = neighbours.join(sites.withColumnRenamed("stack", "own"), PATCH)
-    to_test = to_test.where(_metres_to(stack, _nearest) <= near.metres * (1 + _SLACK))
-    is_link = [*_in_patch("stack_patch"), in_time(site), _metres_to(site, _nearest) <= near.metres]
-    return to_test.join(_filed(sites), is_link, "left_semi").select("a", "b").distinct()
+    reaching = _reaching(to_test.where(in_time), near).select(
+        "a",
+        "b",
+        F.monotonically_increasing_id().alias("probe"),
+        own.start.alias("micros"),
+        (stack.end + 1).alias("number"),
+        *_REACH,
+    )
+    reaching = materialize(reaching, "reaching")
+    certain = reaching.where("is_covered").select("a", "b").distinct()
+    doubtful = reaching.where(~F.col("is_covered")).join(certain, ["a", "b"], "left_anti")
+    found = _count_in_stacks(doubtful, points.withColumn("number", F.col("micros")), near)
+    return certain.union(reaching.join(found, "probe", "left_semi").select("a", "b").distinct())
 
 
 def earlier_matches(points: DataFrame, near: Nearness) -> DataFrame:
@@ -118,16 +133,23 @@ def earlier_matches(points: DataFrame, near: Nearness) -> DataFrame:
     """
     points, stack = with_ordinal(points, ["micros", "unique_key"], "number"), F.col("stack")
     is_cut = (stack.last >= F.col("number")) | (stack.start < F.col("micros") - near.micros)
+    place = F.when(is_cut, F.col("stack_patch")).alias("place")
+    in_time = (stack.first < F.col("number")) & (stack.end >= F.col("micros") - near.micros)
+    reaching = _reaching(_beside(points, stacks_of(points, PATCH, "number")).where(in_time), near)
+    reaching = materialize(reaching.select("unique_key", "number", "micros", *_REACH), "reaching")
     tallies = materialize(
-        _stacks_in_range(points, near)
-        .groupBy("unique_key", "number", "micros", F.when(is_cut, F.col("place")).alias("place"))
+        reaching.where("is_covered")
+        .groupBy("unique_key", "number", "micros", place)
         .agg(F.sum(stack.size).alias("matches"), F.min(stack.first).alias("first")),
         "tallies",
     )
     whole = tallies.where(F.col("place").isNull()).select("unique_key", "matches", "first")
     cut = _count_between_cuts(points, tallies.where(F.col("place").isNotNull()), near)
+    probes = reaching.where(~F.col("is_covered")).withColumnRenamed("unique_key", "probe")
+    inside = _count_in_stacks(probes, points, near).withColumnRenamed("probe", "unique_key")
     return (
         whole.unionByName(cut)
+        .unionByName(inside)
         .groupBy("unique_key")
         .agg(F.sum("matches").alias("match_count"), F.min("first").alias("number"))
         .join(points.select("number", F.col("unique_key").alias("original_key")), "number")
@@ -151,15 +173,6 @@ def _beside(rows: DataFrame, patches: DataFrame) -> DataFrame:
     return rows.withColumns(blocks).join(offered, [*blocks, "complaint_type"]).where(in_reach)
 
 
-def _filed(sites: DataFrame) -> DataFrame:
-    """The stacks of single addresses as ``site``, each under its ``patch``."""
-    return sites.select(F.struct(*PATCH).alias("patch"), F.col("stack").alias("site"))
-
-
-def _in_patch(wanted: str) -> list[Column]:
-    return [F.col(f"{wanted}.{name}") == F.col(f"patch.{name}") for name in PATCH]
-
-
 def _nearest(value: Column, low: Column, high: Column) -> Column:
     return F.greatest(low, F.least(value, high))
 
@@ -175,37 +188,49 @@ def _metres_to(stack: Column, side: Callable[[Column, Column, Column], Column])
     return metres_apart(latitude, longitude, *point)
 
 
-def _place(patch: Column, latitude: Column, longitude: Column) -> Column:
-    """Names a stack: one address in a patch or, with null coordinates, the whole patch."""
-    return F.struct(patch.alias("patch"), latitude.alias("latitude"), longitude.alias("longitude"))
+def _reaching(pairs: DataFrame, near: Nearness) -> DataFrame:
+    """The rows that have some of their ``stack`` in range; ``is_covered`` if they have all of it."""
+    stack = F.col("stack")
+    reaching = pairs.where(_metres_to(stack, _nearest) <= near.metres * (1 + _SLACK))
+    is_covered = _metres_to(stack, _farthest) <= near.metres * (1 - _SLACK)
+    return reaching.withColumn("is_covered", is_covered)
 
 
-def _stacks_in_range(points: DataFrame, near: Nearness) -> DataFrame:
-    """Each point with the stacks that lie wholly within its distance and partly within its time.
+def _count_in_stacks(probes: DataFrame, points: DataFrame, near: Nearness) -> DataFrame:
+    """Rows whose ``matches`` add up, per ``probe``, to the earlier points near it in its stacks.
 
-    Only a patch that the distance limit runs through is opened into its addresses.
+    A stack's probes are salted, and its points sliced, into tiles of bounded size. The tiles are
+    dealt out over all shuffle partitions, since their bytes say little about their work.
     """
-    stack, site = F.col("stack"), F.col("site")
-
-    def in_time(other: Column) -> Column:
-        return (other.first < F.col("number")) & (other.end >= F.col("micros") - near.micros)
-
-    # A covered patch looks for its addresses under a null type, and so meets none of them.
-    type_to_open = F.when(~F.col("is_covered"), F.col("complaint_type"))
-    candidates = (
-        _beside(points, stacks_of(points, PATCH, "number"))
-        .where(in_time(stack) & (_metres_to(stack, _nearest) <= near.metres * (1 + _SLACK)))
-        .withColumn("is_covered", _metres_to(stack, _farthest) <= near.metres * (1 - _SLACK))
-        .withColumn("to_open", F.col("stack_patch").withField("complaint_type", type_to_open))
-    )
-    in_range = [*_in_patch("to_open"), in_time(site), _metres_to(site, _nearest) <= near.metres]
-    opened = candidates.join(_filed(stacks_of(points, _SITE, "number")), in_range, "left")
-    return opened.where(F.col("is_covered") | site.isNotNull()).withColumns(
-        {
-            "stack": F.coalesce(site, stack),
-            "place": _place(F.col("stack_patch"), site.south, site.west),
-        }
+    size = F.max("stack.size")
+    probes_per_tile = F.greatest(F.least(size, F.lit(POINTS_PER_TILE)), F.lit(LEAST_PROBES_PER_TILE))
+    grids = probes.groupBy("stack_patch").agg(
+        F.ceil(F.count("*") / probes_per_tile).alias("salts"),
+        F.ceil(size / POINTS_PER_TILE).alias("slices"),
     )
+    grids = materialize(grids, "grids")
+
+    def seated(rows: DataFrame, key: str, dealt: str, repeated: str) -> DataFrame:
+        return rows.join(grids, "stack_patch").select(
+            "stack_patch",
+            F.pmod(F.xxhash64(key), dealt).alias(dealt),
+            F.explode(F.sequence(F.lit(0), F.col(repeated) - 1)).alias(repeated),
+            *("probe", "number", "micros", "latitude", "longitude"),
+        )
+
+    since = probes.withColumn("micros", F.col("micros") - near.micros)
+    members = points.withColumns({"stack_patch": F.struct(*PATCH), "probe": F.lit(None)})
+    seats = seated(since, "probe", "salts", "slices")
+    seats = seats.unionByName(seated(members, "unique_key", "slices", "salts"))
+    chord = 2 * math.sin(near.metres / EARTH_RADIUS_METRES / 2)
+
+    def count(tile: pa.Table) -> pa.Table:
+        return count_in_tile(tile, chord)
+
+    tile = ["stack_patch", "salts", "slices"]
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = seats.repartition(tasks, *tile).groupBy(tile)
+    return tiles.applyInArrow(count, "probe bigint, matches bigint, first bigint")
 
 
 def _count_between_cuts(points: DataFrame, cuts: DataFrame, near: Nearness) -> DataFrame:
@@ -214,10 +239,8 @@ def _count_between_cuts(points: DataFrame, cuts: DataFrame, near: Nearness) -> D
     Both ends of each time range are sorted in among the stack's members. The number of members
     before the upper end, less that before the lower one, is the count.
     """
-    patch, anywhere = F.struct(*PATCH), F.lit(None).cast("double")
-    address = _place(patch, F.col("latitude"), F.col("longitude"))
-    places = F.explode(F.array(_place(patch, anywhere, anywhere), address)).alias("place")
-    members = points.select(places, "micros", "number", F.lit(1).alias("is_member"))
+    place = F.struct(*PATCH).alias("place")
+    members = points.select(place, "micros", "number", F.lit(1).alias("is_member"))
     cut_stacks = materialize(cuts.select("place").distinct(), "cut_stacks")
     members = members.join(cut_stacks, "place", "left_semi")
 

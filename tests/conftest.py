@@ -15,6 +15,9 @@ from wardbook.storage.warehouse import Warehouse
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+        # Most plans here run once on a few rows, so the optimising compiler never earns its keep.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -32,6 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
     """Data folders by name: two sample sizes, one of hand-made odd rows, and one without rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     samples = Path(os.environ["TEST_DATA_DIR"])
     return {
         "small": str(samples / "sf0.001"),

@@ -46,11 +46,33 @@ def test_stray_and_unclosed_quotes_harm_only_their_own_lines(spark, tmp_path):
     assert record_texts(spark, tmp_path) == [*records, 'next",file']
 
 
-def test_a_quote_open_for_too_many_lines_counts_as_unclosed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_records, "MAX_LINES_PER_RECORD", 3)
-    lines = [HEADER, '1,y,"cut', "2,y,x", "3,y,x", '4,y,pipe 5"']
-    (tmp_path / "a.csv").write_text("\n".join(lines))
-    assert record_texts(spark, tmp_path) == lines
+def test_a_quoted_field_of_150000_lines_comes_back_whole_across_splits(tiny_splits, tmp_path):
+    tiny_splits.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    field = "\n" * 120_000 + "77,y,inside the quotes" + "\n" * 30_000
+    (tmp_path / "a.csv").write_text(f'{HEADER}\n1,y,"{field}"\n2,y,x')
+    rows = Exports.read(tiny_splits, str(tmp_path)).raw_rows()
+    read = sorted(map(tuple, rows["unique_key", "complaint_type", "line_no"].collect()))
+    assert read == [("1", field, 2), ("2", "x", 150_003)]
+
+
+def test_quotes_pair_up_across_the_blocks_of_a_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "_BLOCK_LINES", 3)
+    draw = random.Random(5)
+    fields = ("".join(draw.choices(["\n", ",", '""', "a"], k=n % 9)) for n in range(400))
+    records = [HEADER, *(f'{n},"{field}","{field[::-1]}"' for n, field in enumerate(fields))]
+    (tmp_path / "a.csv").write_text("\n".join(records))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    assert record_texts(session, tmp_path) == records
+
+
+def test_files_that_spark_will_not_open_are_reported(spark, tmp_path, caplog):
+    (tmp_path / "day").mkdir()
+    for name in ("a.csv", "_c.csv", "day/.d.csv", "_SUCCESS"):
+        (tmp_path / name).write_text(f"{HEADER}\n1,y,x")
+    refused = Exports.read(spark, str(tmp_path)).refused_files()
+    assert refused == [f"file:{tmp_path}/{name}" for name in ("_c.csv", "day/.d.csv")]
+    assert "_c.csv" in caplog.text
 
 
 def test_patterns_subfolders_compression_and_byte_order_marks(spark, tmp_path):

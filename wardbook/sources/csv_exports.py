@@ -1,6 +1,8 @@
 """Headed CSV exports, whose fields are bound by each file's own header names."""
 
-from dataclasses import dataclass
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,12 +12,15 @@ from wardbook.functions.csv_text import field_value, split_fields
 from wardbook.operators.cleaning import computed_once
 from wardbook.schemas import RAW_FIELDS, REQUIRED_FIELDS
 from wardbook.sources.csv_records import read_records
+from wardbook.storage import files
 from wardbook.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Exports:
-    """The records of some CSV files, and one row for each file's header.
+    """The records of some CSV files, a ``sample`` of them, and one row for each file's header.
 
     A file's header is its first non-empty record. It is refused if it lacks a required field or
     names a raw field twice. A data record is malformed if its header is refused or has another
@@ -23,23 +28,38 @@ class Exports:
     """
 
     records: DataFrame
+    sample: DataFrame
     headers: DataFrame
+    hidden_files: Sequence[str] = ()
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str) -> "Exports":
-        """The exports in a file, a folder or a path pattern on any file system Spark reaches."""
-        records, leading_records = read_records(spark, path)
-        return cls(records, _read_headers(leading_records))
+    def read(cls, spark: SparkSession, path: str, only: Sequence[str] = ()) -> "Exports":
+        """The exports in a file, a folder or a path pattern, or ``only`` some files below it."""
+        hidden_files = [] if only else report_hidden_files(spark, path)
+        records, sample = read_records(spark, path, only)
+        return cls(records, sample, _read_headers(sample), hidden_files)
 
     @classmethod
     def from_records(cls, records: DataFrame) -> "Exports":
         """Exports that are archived as rows of ``record_id``, ``file_name`` and ``record_text``."""
-        return cls(records, _read_headers(records))
+        records = records.withColumn("line_no", F.lit(None).cast("bigint"))
+        return cls(records, records, _read_headers(records))
+
+    def refused_files(self, most: int = 1000) -> list[str]:
+        """Warn of and name the files that are not loaded, for a report that people read.
+
+        Those are the hidden files and the first ``most`` with a refused header; ``header_report``
+        has all of the latter.
+        """
+        refused = self.headers.where(~F.col("accepted")).select("file_name").orderBy("file_name")
+        names = [row.file_name for row in refused.take(most)]
+        for name in names:
+            log.warning("the header of %s is refused; none of its records is loaded", name)
+        return [*self.hidden_files, *names]
 
-    def refused_files(self) -> list[str]:
-        """The names of the files whose header is refused."""
-        refused = self.headers.where(~F.col("accepted")).select("file_name")
-        return sorted(row.file_name for row in refused.collect())
+    def sampled_rows(self) -> DataFrame:
+        """Those of the ``raw_rows`` that are in the sample."""
+        return replace(self, records=self.sample).raw_rows()
 
     def raw_rows(self) -> DataFrame:
         """Each data record as a raw row. A malformed one has ``record_text`` and no fields."""
@@ -48,6 +68,7 @@ class Exports:
         return records.withColumns(_raw_fields()).select(
             "file_name",
             F.col("record_id").alias("source_pos"),
+            "line_no",
             computed_once(F.when(~sound, F.col("record_text"))).alias("record_text"),
             *RAW_FIELDS,
         )
@@ -90,6 +111,14 @@ class Exports:
         return split.withColumn("reason", computed_once(reason))
 
 
+def report_hidden_files(spark: SparkSession, path: str) -> list[str]:
+    """Warn of and name what lies below an input path under a name that Spark will not open."""
+    hidden_files = files.hidden_from_spark(spark, path)
+    for name in hidden_files:
+        log.warning("%s is refused: Spark reads no name that starts with '_' or '.'", name)
+    return hidden_files
+
+
 @cache
 def _raw_fields() -> dict[str, Column]:
     """Each raw field, picked from a record's ``fields`` by its header's ``places``."""

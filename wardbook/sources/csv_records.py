@@ -3,14 +3,17 @@
 Spark's CSV source must choose between allowing quoted line breaks and splitting a file, and it
 numbers no rows. Here files are read as plain lines. A record that spans lines starts and ends on
 an *edge*, a line with an unpaired quote. A first pass counts the lines of each input split and
-picks out its edges; from that, lines get their numbers and edges their partners. Only the few
-lines of multi-line records are ever shuffled.
+picks out its edges; from that, lines get their numbers and edges their partners. A second pass
+yields the records. Only the few lines of multi-line records are ever shuffled, however many a
+record has. If one has lines between its edges, a bare scan between the two passes fetches them.
 
 A line with a stray or unclosed quote stays a record of its own, unless the next edge happens to
 read as its end. Either way, the rest of the file is not affected.
 """
 
 import re
+from collections.abc import Sequence
+from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,10 +23,11 @@ from wardbook.session import set_default
 from wardbook.storage import files
 from wardbook.storage.scratch import materialize
 
-# A quote that is still open after this many lines counts as never closed.
-MAX_LINES_PER_RECORD = 100_000
+# Lines are taken together in blocks, which bounds the text in a row of the first pass.
+_BLOCK_LINES = 256
 
 _SPLIT = ["path", "split_start"]
+_FILE = ["file_name", "file_start"]
 _CHANGED = "the input files or their splits changed between two passes"
 
 
@@ -38,38 +42,57 @@ def write_records(records: DataFrame, folder: str) -> None:
     in_order.write.partitionBy("export").text(folder, lineSep="\n")
 
 
-def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The records of a file, a folder or a path pattern, and a few of them to find headers in.
+def export_name(folder: str) -> str:
+    """The file name of the export that ``write_records`` put in this folder."""
+    escaped = folder.rpartition("/export=")[2].removesuffix(".parts")
+    return unquote_plus(unquote(escaped))
 
-    Both have ``file_name``, ``record_id`` and ``record_text``. Record ids rise through the files
-    in name order. The second frame is small and holds each file's first non-empty record.
+
+def read_records(
+    spark: SparkSession, path: str, only: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The records of a file, a folder or a path pattern, and a sample of them.
+
+    Both have ``file_name``, ``line_no``, ``record_id`` and ``record_text``. Record ids rise through
+    the files in name order. The sample, which costs no scan, has each file's first non-empty record.
+    ``only`` may name the files below ``path`` that are to be read.
     """
     # Everything that lines are joined with is materialized, so Spark broadcasts it if it is small.
-    lines = _read_lines(spark, path)
-    splits = materialize(_summarise_splits(lines, _file_name(spark, path)), "splits")
-    offsets = materialize(_split_offsets(splits), "offsets")
-    spans = materialize(_pair_edges(splits.select(*_SPLIT, "edges").join(offsets, _SPLIT)), "spans")
-
-    file_name = F.coalesce("file_name", F.raise_error(_CHANGED)).alias("file_name")
-    numbered = [file_name, _line_number().alias("line_no"), "text"]
-    single = lines.where(F.col("edge").isNull()).join(offsets, _SPLIT, "left").select(numbered)
-    inner = _inner_lines(spans)
-    if not inner.isEmpty():
-        inner = materialize(inner, "inner_lines")
-        spans = materialize(_fill_spans(spans, single.join(inner, "line_no")), "spans")
-        single = single.join(inner, "line_no", "left_anti")
+    lines = _read_lines(spark, [files.literal(file) for file in only] or [path])
+    blocks = materialize(_summarise_blocks(lines), "blocks")
+    offsets = materialize(_split_offsets(blocks, _file_name(spark, path)), "offsets")
+    blocks = blocks.drop("first_id", "line_count").join(offsets, _SPLIT)
+    spans = materialize(_pair_edges(blocks), "spans")
+
+    numbered = [
+        F.coalesce("file_name", F.raise_error(_CHANGED)).alias("file_name"),
+        "file_start",
+        _line_number().alias("line_no"),
+        "text",
+    ]
+    placed = lines.join(offsets, _SPLIT, "left")
+    single, gaps = placed.where(F.col("edge").isNull()).select(numbered), _gaps_in(spans)
+    if not gaps.isEmpty():
+        line_no = F.col("line_no")
+        is_inner = [
+            F.expr(f"line_no DIV {_BLOCK_LINES}") == F.col("block"),
+            (line_no > F.col("start")) & (line_no < F.col("end")),
+        ]
+        inner_lines = placed.select(numbered).join(gaps, is_inner).drop("block", "end")
+        spans = materialize(_fill_spans(spans, inner_lines), "spans")
+        single = single.join(gaps, is_inner, "left_anti")
 
     joined = spans.select(
-        "file_name",
+        *_FILE,
         F.array_min("lines.line_no").alias("line_no"),
         F.array_join("lines.text", "\n").alias("text"),
     )
-    leading = offsets.where(F.col("first_line").isNotNull()).select("*", "first_line.*")
+    leading = blocks.where(F.col("first_line").isNotNull()).select("*", "first_line.*")
     leading = leading.select(numbered)
     return _as_records(single.unionByName(joined)), _as_records(leading.unionByName(joined))
 
 
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+def _read_lines(spark: SparkSession, patterns: list[str]) -> DataFrame:
     """Every line, with ``edge`` 'o' if it can open a record, 'c' to close one, 'b' for both."""
     # Left unset, this follows the number of executors, and two passes could split files unalike.
     cores = spark.sparkContext.defaultParallelism
@@ -77,7 +100,7 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     text = F.col("value")
     opens, closes = can_start_record(text), can_end_record(text)
     edge = F.when(opens & closes, "b").when(opens, "o").when(closes, "c")
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+    return spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("line_id"),
@@ -100,11 +123,11 @@ def _file_name(spark: SparkSession, path: str) -> Column:
     return F.when(name.rlike(part_of), export).otherwise(name)
 
 
-def _summarise_splits(lines: DataFrame, file_name: Column) -> DataFrame:
-    """One row per input split, whose size also bounds the list of its edges."""
+def _summarise_blocks(lines: DataFrame) -> DataFrame:
+    """One row per block of lines, with its edges and what precedes it in its split."""
     is_record = F.col("edge").isNull() & ~F.col("text").isin("", "\r")
     edge_line = F.when(F.col("edge").isNotNull(), F.struct("line_id", "edge", "text"))
-    splits = lines.groupBy(_SPLIT).agg(
+    blocks = lines.groupBy(*_SPLIT, F.expr(f"line_id DIV {_BLOCK_LINES}").alias("block")).agg(
         F.min("line_id").alias("first_id"),
         F.count("*").alias("line_count"),
         F.min(F.when(is_record, F.struct("line_id", "text"))).alias("first_line"),
@@ -113,38 +136,61 @@ def _summarise_splits(lines: DataFrame, file_name: Column) -> DataFrame:
     # After an 'o' a quote is open, after a 'c' none is, and each 'b' flips that.
     marks = F.array_join("edges.edge", "")
     settled = F.rtrim(marks, F.lit("b"))
-    return splits.withColumns(
+    described = blocks.withColumns(
         {
-            "file_name": file_name,
             "edge_count": F.length(marks),
             "settles": settled != "",
             "flips": F.length(marks) - F.length(settled) + settled.endswith("o").cast("int"),
         }
     )
+    return _with_quotes_before(described, _earlier("block").partitionBy(_SPLIT))
 
 
-def _split_offsets(splits: DataFrame) -> DataFrame:
-    """For each split, the lines and edges before it and whether it starts inside quotes.
+def _earlier(*order: str) -> WindowSpec:
+    return Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
-    The windows hold one narrow row per split, like the list from which Spark plans the scan.
-    """
-    earlier = Window.orderBy("file_name", *_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_in_file = earlier.partitionBy("file_name")
 
-    def total(column: str, window: WindowSpec) -> Column:
-        return F.coalesce(F.sum(column).over(window), F.lit(0))
+def _total(column: str, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(column).over(window), F.lit(0))
 
-    counted = splits.withColumn("flips_before", total("flips", earlier_in_file))
-    void_flips = F.max(F.when(F.col("settles"), F.col("flips_before"))).over(earlier_in_file)
-    return counted.select(
+
+def _with_quotes_before(stretches: DataFrame, earlier: WindowSpec) -> DataFrame:
+    """Add the edges of the earlier stretches, and their flips from the last that settles on."""
+    counted = stretches.withColumn("flips_before", _total("flips", earlier))
+    void_flips = F.max(F.when(F.col("settles"), F.col("flips_before"))).over(earlier)
+    return counted.withColumns(
+        {
+            "edges_before": _total("edge_count", earlier),
+            "settled_before": void_flips.isNotNull(),
+            "flips_before": F.col("flips_before") - F.coalesce(void_flips, F.lit(0)),
+        }
+    )
+
+
+def _split_offsets(blocks: DataFrame, file_name: Column) -> DataFrame:
+    """For each split, the lines before it and its file, and the edges and flips before it.
+
+    The windows hold one narrow row per split, like the list from which Spark plans the scan.
+    """
+    flips_after = F.col("flips") + F.when(F.col("settles"), 0).otherwise(F.col("flips_before"))
+    splits = blocks.groupBy(_SPLIT).agg(
+        F.min("first_id").alias("first_id"),
+        F.sum("line_count").alias("line_count"),
+        F.sum("edge_count").alias("edge_count"),
+        F.bool_or("settles").alias("settles"),
+        F.max_by(flips_after, "block").alias("flips"),
+    )
+    earlier = _earlier("file_name", *_SPLIT)
+    earlier_in_file, lines_before = earlier.partitionBy("file_name"), _total("line_count", earlier)
+    return _with_quotes_before(splits.withColumn("file_name", file_name), earlier_in_file).select(
         *_SPLIT,
         "file_name",
         "first_id",
         "line_count",
-        "first_line",
-        total("line_count", earlier).alias("lines_before"),
-        total("edge_count", earlier).alias("edges_before"),
-        ((F.col("flips_before") - F.coalesce(void_flips, F.lit(0))) % 2 == 1).alias("in_quotes"),
+        lines_before.alias("lines_before"),
+        (lines_before - _total("line_count", earlier_in_file)).alias("file_start"),
+        F.col("edges_before").alias("edges_before_split"),
+        F.col("flips_before").alias("flips_before_split"),
     )
 
 
@@ -154,44 +200,42 @@ def _line_number() -> Column:
     return F.when(as_counted, F.col("lines_before") + in_split).otherwise(F.raise_error(_CHANGED))
 
 
-def _pair_edges(splits: DataFrame) -> DataFrame:
+def _pair_edges(blocks: DataFrame) -> DataFrame:
     """One row per record with an edge: ``lines`` holds its first and last, or a lone edge."""
-    carried_in = F.when(F.col("in_quotes"), "o").otherwise("c")
+    inherited = F.when(F.col("settled_before"), 0).otherwise(F.col("flips_before_split"))
+    carried_in = F.when((inherited + F.col("flips_before")) % 2 == 1, "o").otherwise("c")
     # From left to right, an edge that can open takes the next one as its end if that can close.
     marks = F.regexp_replace(F.concat(carried_in, F.array_join("edges.edge", "")), "[ob][cb]", "()")
-    paired = splits.withColumn("role", F.slice(F.split(marks, ""), 2, F.size("edges")))
+    paired = blocks.withColumn("role", F.slice(F.split(marks, ""), 2, F.size("edges")))
     edges = paired.select("*", F.posexplode(F.arrays_zip("edges", "role")).alias("index", "item"))
-    span = F.col("edges_before") + F.col("index") - (F.col("item.role") == ")").cast("int")
-    line = F.struct(_line_number().alias("line_no"), "text")
-    spans = (
-        edges.select("*", "item.edges.*")
-        .groupBy("file_name", span)
-        .agg(F.sort_array(F.collect_list(line)).alias("ends"))
-    )
-    length = F.array_max("ends.line_no") - F.array_min("ends.line_no")
-    apart = F.transform("ends", lambda end: F.array(end))
-    records = F.when(length < MAX_LINES_PER_RECORD, F.array("ends")).otherwise(apart)
-    return spans.select("file_name", F.explode(records).alias("lines"))
+    edge_no = F.col("edges_before_split") + F.col("edges_before") + F.col("index")
+    span = edge_no - (F.col("item.role") == ")").cast("int")
+    lines = F.sort_array(F.collect_list(F.struct(_line_number().alias("line_no"), "text")))
+    return edges.select("*", "item.edges.*").groupBy(*_FILE, span).agg(lines.alias("lines"))
 
 
-def _inner_lines(spans: DataFrame) -> DataFrame:
-    """The numbers of the lines between a record's edges, each with that of its ``start``."""
-    first, last = F.array_min("lines.line_no"), F.array_max("lines.line_no")
-    between = F.explode(F.sequence(first + 1, last - 1))
-    return spans.where(last - first > 1).select(first.alias("start"), between.alias("line_no"))
+def _gaps_in(spans: DataFrame) -> DataFrame:
+    """The ``start`` and ``end`` of each record with inner lines, under each block they fall in."""
+    start, end = F.array_min("lines.line_no"), F.array_max("lines.line_no")
+    gaps = spans.where(end - start > 1).select(start.alias("start"), end.alias("end"))
+    blocks = F.expr(f"sequence(start DIV {_BLOCK_LINES}, end DIV {_BLOCK_LINES})")
+    return gaps.withColumn("block", F.explode(blocks))
 
 
 def _fill_spans(spans: DataFrame, inner_lines: DataFrame) -> DataFrame:
     """The spans with their inner lines put between their edges."""
     start = F.array_min("lines.line_no").alias("start")
-    edges = spans.select("file_name", start, F.inline("lines"))
+    edges = spans.select(*_FILE, start, F.inline("lines"))
     lines = F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("lines")
-    return edges.unionByName(inner_lines).groupBy("file_name", "start").agg(lines)
+    return edges.unionByName(inner_lines).groupBy(*_FILE, "start").agg(lines)
 
 
 def _as_records(lines: DataFrame) -> DataFrame:
     text = F.col("text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return lines.select(
-        F.col("line_no").alias("record_id"), "file_name", without_return.alias("record_text")
+        F.col("line_no").alias("record_id"),
+        "file_name",
+        without_return.alias("record_text"),
+        (F.col("line_no") - F.col("file_start")).alias("line_no"),
     )

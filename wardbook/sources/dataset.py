@@ -5,11 +5,6 @@ from pyspark.sql.types import StructType
 
 from wardbook import schemas
 from wardbook.session import prepare
-from wardbook.storage import files
-
-# Spark gives no task less input than this (the default of spark.sql.files.openCostInBytes).
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_BYTES_WORTH_A_TASK = 256 * 1024
 
 
 class Dataset:
@@ -28,17 +23,8 @@ class Dataset:
         return self._read("service_requests", schemas.STORED_REQUESTS)
 
     def feed(self) -> DataFrame:
-        """The nightly deliveries that are still to be loaded.
-
-        Parsing costs far more than reading, so a feed too small to give every core a split is
-        dealt out first. A large one is left as it is.
-        """
-        feed = self._read("raw_requests", schemas.FEED)
-        cores = self.spark.sparkContext.defaultParallelism
-        size = files.total_size(self.spark, self.path("raw_requests"))
-        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        is_cramped = tasks > 2 * max(1, size / _SMALLEST_SPLIT_BYTES)
-        return feed.repartition(tasks, "source_pos") if is_cramped else feed
+        """The nightly deliveries that are still to be loaded."""
+        return self._read("raw_requests", schemas.FEED)
 
     def ledger(self) -> DataFrame:
         """One row for each earlier run."""

@@ -1,10 +1,15 @@
 """Small file operations on whichever file system Spark itself would use for a path."""
 
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = re.compile(r"/(?!_SUCCESS$|\.[^/]*\.crc$)(_[^/=]*|\.[^/]*)$")
+
 
 class Entry(NamedTuple):
     """A file or folder, and its size in bytes."""
@@ -13,11 +18,21 @@ class Entry(NamedTuple):
     size: int
 
 
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _paths_of(spark: SparkSession, statuses) -> list[str]:
+    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(statuses)
+    listed = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    return sorted(filter(None, listed.mkString("\0").split("\0")))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)
@@ -31,10 +46,33 @@ def glob(spark: SparkSession, pattern: str) -> list[Entry]:
     return sorted(Entry(match.getPath().toString(), match.getLen()) for match in matches)
 
 
-def total_size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def children(spark: SparkSession, folders: Sequence[str]) -> list[str]:
+    """The sorted paths of all that lies directly in these existing folders.
+
+    The paths cross to Python as one text, which is far quicker than entry by entry.
+    """
+    if not folders:
+        return []
+    file_system, strings = _locate(spark, folders[0])[0], _hadoop(spark, "util.StringUtils")
+    locations = strings.stringToPath(strings.split("\0".join(folders), "\0"))
+    return _paths_of(spark, file_system.listStatus(locations))
+
+
+def hidden_from_spark(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders at or below a path pattern that Spark passes over for their names.
+
+    Those are the ones that start with ``_`` or ``.``. Spark's own markers are not counted.
+    """
+    hidden, (file_system, location) = [], _locate(spark, pattern)
+    while found := file_system.globStatus(location):
+        hidden += filter(_HIDDEN.search, _paths_of(spark, found))
+        location = location.suffix("/*")
+    return sorted(hidden)
+
+
+def literal(path: str) -> str:
+    """A pattern that matches exactly this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -58,6 +96,18 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a uniquely named folder in ``parent``. That new folder goes when the block ends."""
+    path = make_temporary_folder(spark, parent)
+    file_system, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a path that is not taken yet."""
     file_system, location = _locate(spark, source)

@@ -1,6 +1,9 @@
 """Working space on the cluster's shared storage, for results that must outlive an executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # This application's own folder within each shared folder that it has used.
 _own_folders: dict[tuple[str, str], str] = {}
 
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks run in the application's own process, as in local mode."""
@@ -20,7 +25,25 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """An unused path under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing ``job_scratch`` block ends, or else as long as the application.
+    """
+    return f"{_job_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def job_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the working space that a job takes as soon as it ends, so a long stream fills no disk."""
+    with files.temporary_folder(spark, _application_folder(spark)) as folder:
+        outer = _job_folder.set(folder)
+        try:
+            yield
+        finally:
+            _job_folder.reset(outer)
+
+
+def _application_folder(spark: SparkSession) -> str:
     shared_folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
     shared_folder = shared_folder or spark.sparkContext.getCheckpointDir()
     if shared_folder is None:
@@ -30,7 +53,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     owner = (spark.sparkContext.applicationId, shared_folder)
     if owner not in _own_folders:
         _own_folders[owner] = files.make_temporary_folder(spark, shared_folder)
-    return f"{_own_folders[owner]}/{purpose}-{uuid4().hex[:12]}"
+    return _own_folders[owner]
 
 
 def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:

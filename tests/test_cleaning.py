@@ -147,6 +147,19 @@ def test_copies_of_a_hot_key_stay_spread_over_tasks(spark):
     assert (tasks.outcome == "ok").sum() == 1
 
 
+def test_labelling_scans_the_text_once_and_shuffles_whole_rows_once(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    (tmp_path / "a.csv").write_text("unique_key,created_date,complaint_type\n1,2024-3-4,Rats")
+    exports = Exports.read(session, str(tmp_path))
+    plan = plan_of(label_outcomes(exports.raw_rows(), sample=exports.sampled_rows()), capsys)
+    assert len(re.findall(r"^\(\d+\) Scan text", plan, re.MULTILINE)) == 1
+
+    plan = plan_of(label_outcomes(feed_of(session, sent(1)).repartition(2)), capsys)
+    assert "SortMergeJoin" not in plan and plan.count("try_cast(latitude") == 1
+    assert len(re.findall(r"^\(\d+\) Exchange\nInput .*raw#", plan, re.MULTILINE)) == 1
+
+
 def test_cleaning_parses_each_field_once_and_shuffles_once(spark, folders, capsys):
     plan = plan_of(clean_rows(Dataset(spark, folders["small"]).feed()), capsys)
     assert plan.count("try_cast(") == 5

@@ -23,6 +23,9 @@ from wardbook.storage.scratch import materialize
 
 OK, DUPLICATE, MALFORMED = "ok", "duplicate", "malformed_row"
 
+_ROWS_PER_SAMPLED_ROW = 256
+_HOTTEST_KEYS = 10_000
+
 
 def computed_once(value: Column) -> Column:
     """The value as a column that the optimizer does not merge with what follows it.
@@ -133,8 +136,12 @@ def key_claims(raw: DataFrame, rules: Rules, chunk_size: int) -> DataFrame:
     """
     is_valid = rules.first_violation.isNull().alias("is_valid")
     claims = readable_rows(raw, rules).select("source_pos", "unique_key", is_valid)
-    # Numbering samples its input before it sorts it, and the rows should be parsed only once.
-    numbered = with_ordinal(materialize(claims, "claims"), ["source_pos"], "chunk_no")
+    return _in_chunks(materialize(claims, "claims"), chunk_size)
+
+
+def _in_chunks(stored_rows: DataFrame, chunk_size: int) -> DataFrame:
+    """Add ``chunk_no``. Numbering reads its input twice, which is why that should be stored."""
+    numbered = with_ordinal(stored_rows, ["source_pos"], "chunk_no")
     return numbered.withColumn("chunk_no", floor_div(F.col("chunk_no"), chunk_size) + 1)
 
 
@@ -149,34 +156,63 @@ def label_outcomes(
     rules: Rules = STANDARD,
     scope: Sequence[str] = (),
     chunk_size: int | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
-    """Every row, typed, with its ``outcome``: unreadable, duplicate, a broken rule, or ok.
+    """Every row, typed once, with its ``outcome``: unreadable, duplicate, a broken rule, or ok.
 
-    With a ``chunk_size`` the chunk is the scope, and first copies get their ``chunk_no``.
-
-    First copies are found by a pre-aggregated minimum over narrow rows and joined back by
-    position. Positions are unique, so the copies of a hot key are never brought together.
+    With a ``chunk_size`` the chunk is the scope, and readable rows get their ``chunk_no``.
+    Otherwise a row that was delivered twice, at the same position of its scope, counts once. Hot
+    keys are then spotted in a sample of the rows, which a source may offer as ``sample``.
     """
+    typed = type_rows(raw, rules)
     if chunk_size is None:
-        claims, carried = readable_rows(raw, rules), ()
+        if sample is None:
+            sample = raw.where(F.xxhash64("source_pos") % _ROWS_PER_SAMPLED_ROW == 0)
+        marked = _mark_first_copies(typed, _hot_keys(readable_rows(sample, rules), scope), scope)
     elif scope:
         raise ValueError("give either a scope or a chunk size")
     else:
-        claims, carried = key_claims(raw, rules, chunk_size), ("chunk_no",)
-    firsts = (
-        claims.groupBy("unique_key", *scope, *carried)
-        .agg(F.min("source_pos").alias("source_pos"))
-        .select("source_pos", *carried, F.lit(True).alias("is_first"))
-    )
+        marked = _mark_first_in_chunks(materialize(typed, "typed"), chunk_size)
     outcome = F.coalesce(
         if_malformed(raw),
         "parse_fault",
-        F.when(F.col("is_first").isNull(), DUPLICATE),
+        F.when(~F.col("is_first"), DUPLICATE),
         rules.first_violation,
         F.lit(OK),
     )
-    labelled = type_rows(raw.join(firsts, "source_pos", "left"), rules)
-    return labelled.withColumn("outcome", outcome).drop("is_first")
+    return marked.withColumn("outcome", outcome).drop("is_first")
+
+
+def _hot_keys(sampled: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The keys that recur most in a sample, each with a position that it was ``seen_at``."""
+    keys = sampled.groupBy("unique_key", *scope)
+    keys = keys.agg(F.min("source_pos").alias("seen_at"), F.count("*").alias("hits"))
+    hottest = keys.where(F.col("hits") > 1).orderBy(F.desc("hits"), "seen_at").limit(_HOTTEST_KEYS)
+    return hottest.drop("hits")
+
+
+def _mark_first_copies(typed: DataFrame, hot_keys: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Add ``is_first`` in one shuffle by key, which leaves the copies of a hot key spread out.
+
+    A copy that comes after one seen in the sample is a duplicate wherever it is judged, and an
+    unreadable row claims no key. Such rows are therefore dealt out by their own position.
+    """
+    position = F.col("source_pos")
+    is_settled = F.col("parse_fault").isNotNull() | (position > F.col("seen_at"))
+    salted = typed.join(F.broadcast(hot_keys), ["unique_key", *scope], "left")
+    salted = salted.select(*typed.columns, F.when(is_settled, position).alias("salt"))
+    in_order = Window.partitionBy("unique_key", *scope, "salt").orderBy(position)
+    ranked = salted.withColumn("previous", F.lag(position).over(in_order))
+    is_first = (F.col("salt").isNull() & F.col("previous").isNull()).alias("is_first")
+    return ranked.where(~position.eqNullSafe(F.col("previous"))).select(*typed.columns, is_first)
+
+
+def _mark_first_in_chunks(typed: DataFrame, chunk_size: int) -> DataFrame:
+    """Add ``chunk_no`` and ``is_first``, worked out on narrow rows. A chunk bounds the window."""
+    claims = typed.where(F.col("parse_fault").isNull()).select("source_pos", "unique_key")
+    first = F.min("source_pos").over(Window.partitionBy("unique_key", "chunk_no"))
+    verdicts = _in_chunks(claims, chunk_size).withColumn("is_first", F.col("source_pos") == first)
+    return typed.join(verdicts.drop("unique_key"), "source_pos", "left")
 
 
 def dropped_rows(labelled: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def test_alignment_equals_the_full_matrix(item, passage):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**7])
-def test_leaks_equal_those_of_aligning_everything(spark, tiny_batches, monkeypatch, broadcast_bytes):
+def test_leaks_equal_those_of_aligning_all_pairs(spark, tiny_batches, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(row_helpers, "BROADCAST_BYTES", broadcast_bytes)
     items = [prose(("item", n), 12 + 4 * n).split() for n in range(8)]
     disguises = [

@@ -36,7 +36,8 @@ def sighting(n: int) -> dict:
 def test_the_forest_learns_a_rule_that_no_single_split_shows(spark):
     features = {name: F.pmod(F.hash("id", F.lit(name)), F.lit(8)) for name in "abc"}
     label = (F.col("a") > 3) != (F.col("b") > 1)
-    rows = spark.range(3000).withColumns(features).withColumns({"label": label, "draw": F.col("id")})
+    rows = spark.range(3000).withColumns({**features, "draw": F.col("id")})
+    rows = rows.withColumn("label", label)
     forest = grow_forest(store(rows.where("id < 2000"), "examples"), list(features), 6, depth=5)
     is_right = (forest.probability() > 0.5) == F.col("label")
     assert rows.where("id >= 2000").where(is_right).count() > 980

@@ -13,7 +13,8 @@ def judge(spark, pages: list[tuple], *options):
     schema = pa.schema({"page_id": pa.int64(), "url": pa.string(), "unwanted": pa.bool_()})
     table = pa.Table.from_pylist([dict(zip(schema.names, page)) for page in pages], schema)
     clashing = dict.fromkeys(("host", "path", "label", "shape", "template"), F.lit("other"))
-    return filter_urls(spark.createDataFrame(table).withColumns(clashing), F.col("unwanted"), *options)
+    given = spark.createDataFrame(table).withColumns(clashing)
+    return filter_urls(given, F.col("unwanted"), *options)
 
 
 def test_hosts_paths_and_the_longest_rule(spark):
@@ -33,7 +34,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
     judged = judge(spark, [(None, url, None) for url, *_ in cases], URL_RULES)
     blocking = ("example.com/en/", "net/fr/")
     assert rows_of(judged, "host", "path", "rule", "verdict") == in_order(
-        (host, path, rule, "block" if rule in blocking else "allow") for _, host, path, rule in cases
+        (host, path, rule, "block" if rule in blocking else "allow")
+        for _, host, path, rule in cases
     )
 
 

@@ -58,7 +58,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     Returns ``ROW``, ``contaminated`` and ``matches``, one row for each given row. A match has the
     ``item_id``, the alignment's ``score``, its ``similarity`` (1 for the whole item unchanged) and
     the document's words ``start_word:end_word``; the most similar comes first. Items with the same
-    words go by their smallest id. Texts and items that are null or shorter than a seed match nothing.
+    words go by their smallest id. Null texts and items, and any shorter than a seed, match nothing.
     """
     texts, share = texts_of(docs), docs.sparkSession.sparkContext.broadcast
     items = _distinct_items(benchmark)

@@ -69,7 +69,7 @@ def bigram_parity(letters: Column) -> Column:
         return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
 
     zero = F.lit(0).cast("bigint")
-    return F.aggregate(F.transform(letters, bit), zero, lambda sketch, flip: sketch.bitwiseXOR(flip))
+    return F.aggregate(F.transform(letters, bit), zero, lambda bits, flip: bits.bitwiseXOR(flip))
 
 
 def may_be_within(parity: Column, other_parity: Column, limit: int) -> Column:

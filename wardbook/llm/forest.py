@@ -1,7 +1,7 @@
 """A random forest that is grown by Spark aggregations and applied as one SQL expression.
 
 Features are small non-negative integers, so every possible split of every open node is scored from
-one histogram. All trees grow together, one level to a job, and only the chosen splits are collected.
+one histogram. All trees grow together, level by level, and only the chosen splits are collected.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 @dataclass
 class Tree:
-    """Node 1 is the root. Rows above a node's threshold go to ``2 * node + 1``, others to its left."""
+    """Node 1 is the root. Rows up to a node's threshold go to ``2 * node``, others one further."""
 
     splits: dict[int, tuple[str, int]] = field(default_factory=dict)
     shares: dict[int, float] = field(default_factory=dict)

@@ -204,7 +204,7 @@ def _tie_to_hubs(members: DataFrame, sets: DataFrame, resemblance: Resemblance)
 
 
 def _into_families(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Gather members that are likely to share blocks, and count the ``slices`` each family needs."""
+    """Gather members that are likely to share blocks, and count each family's ``slices``."""
     stars = members.groupBy("label").count().where(F.col("count") >= _LARGE_STAR)
     starred = members.join(store(stars, "large-stars"), "label", "left")
     family = F.when(F.col("count").isNull(), F.col("home")).otherwise(-1 - F.col("label"))

@@ -37,7 +37,8 @@ def drop_repeated_lines(
     distinct = lines.where(~_is_blank(F.col("line"))).groupBy("line")
     distinct = store(distinct.agg(F.min(place).alias("place")), "lines")
 
-    long_lines = distinct.withColumn("length", F.length("line")).where(F.col("length") >= min_length)
+    measured = distinct.withColumn("length", F.length("line"))
+    long_lines = measured.where(F.col("length") >= min_length)
     echoes = _near_repeats(long_lines, max_edits, min_length, tile_lines)
     originals = distinct.select("place").join(echoes, "place", "left_anti").select("place.*")
     staying = originals.groupBy(*ROW).agg(F.collect_list("number").alias("staying"))

@@ -64,8 +64,8 @@ class Lexicon:
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Score the whole text of each row; nothing else about a row has a say.
 
-    Returns ``ROW``, ``score`` (0 to 1), ``n_words``, ``n_matches`` and ``density``, one row for each
-    given row. Null and empty texts get the score of any text without a match, which is the lowest.
+    Returns ``ROW``, ``score`` (0 to 1), ``n_words``, ``n_matches`` and ``density``, one row for
+    each given row. Null and empty texts get the lowest score, like any text without a match.
     """
     measured = _measure(texts_of(docs), lexicon)
     odds = lexicon.intercept + lexicon.slope * F.sqrt("density")

@@ -98,7 +98,7 @@ def filter_urls(
 def _ruling(rules: Sequence[Rule]) -> Column:
     """The ``rule`` that decides and its ``verdict``, or null."""
     rulings = []
-    for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK)):
+    for rule in sorted(rules, key=lambda one: (-len(one.host + one.path), one.verdict != BLOCK)):
         is_on_host = F.concat(F.lit("."), "host").endswith(f".{rule.host}")
         ruling = F.struct(
             F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")

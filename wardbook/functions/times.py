@@ -91,3 +91,8 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
 def whole_days_between(start: Column | str, end: Column | str) -> Column:
     """The number of complete 24-hour periods from ``start`` to ``end``."""
     return floor_div(micros_between(start, end), MICROS_PER_DAY).cast("int")
+
+
+def period_of(time: Column | str, days: int) -> Column:
+    """The number of the period of so many days, counted from 1970, that a time falls in."""
+    return floor_div(F.unix_micros(time), days * MICROS_PER_DAY)

@@ -24,21 +24,24 @@ from wardbook.storage.scratch import materialize
 def upsert_latest(requests: RequestTable, raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Merge each key's last valid row into the table, and return the rows that changed it.
 
-    Their ``action`` is inserted or updated. Other stored rows keep their ``ingested_at``. The
-    touched years are replaced in one write, so a stop leaves the table as it was.
+    Their ``action`` is inserted or updated. Other stored rows keep their ``ingested_at``. Only
+    years that lose a row are rewritten, and all in one write, so a stop leaves the table as it was.
     """
     latest = materialize(last_copies(valid_rows(raw, rules)).select(*REQUEST_COLUMNS), "latest")
     values = F.struct(*VALUE_COLUMNS)
-    stored = requests.sharing_keys_with(latest).select("unique_key", values.alias("stored"))
+    stored = requests.sharing_keys_with(latest)
+    stored = stored.select("unique_key", "created_year", values.alias("stored"))
     differing = latest.join(stored, "unique_key", "left").where(~values.eqNullSafe(F.col("stored")))
     changes = differing.select(
         *REQUEST_COLUMNS,
+        F.col("created_year").alias("stored_year"),
         instant(datetime.now(UTC)).alias("ingested_at"),
         F.when(F.col("stored").isNull(), "inserted").otherwise("updated").alias("action"),
     )
     changes = materialize(changes, "changes")
-    requests.merge(changes, ["unique_key"])
-    return changes
+    replaced = changes.select("unique_key", F.col("stored_year").alias("created_year")).dropna()
+    requests.merge(changes, ["unique_key"], retire=replaced)
+    return changes.drop("stored_year")
 
 
 def request_history(feed: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -66,7 +69,8 @@ def replay_quarantine(
 
     Quarantined rows have no input order, so an invalid copy suppresses nothing, and among a key's
     valid copies the earliest ``run_date`` wins, then the least values. Rows that still have a fault
-    become the content of ``still_bad``.
+    become the content of ``still_bad``. That must be a new quarantine: the old one is the only
+    record of valid copies that lost to another.
     """
     outcome = F.coalesce(if_malformed(bad_rows), rules.first_fault, F.lit(OK))
     labelled = type_rows(bad_rows, rules).withColumn("outcome", outcome)
@@ -79,6 +83,5 @@ def replay_quarantine(
     )
     new_rows = requests.new_rows(materialize(recoverable, "recoverable"))
     added = requests.insert(new_rows, datetime.now(UTC))
-    # Only now may the recovered rows leave, since still_bad can be the quarantine they came from.
     still_bad.overwrite(dropped_rows(labelled))
     return added

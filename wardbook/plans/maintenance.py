@@ -1,18 +1,15 @@
-"""Upkeep of the request table: statistics, and compaction of small files."""
+"""Upkeep of the request table's files: compaction of the small ones that nightly loads leave."""
 
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from wardbook.functions.times import day_of
-from wardbook.schemas import STORED_REQUESTS, STRING, TIMESTAMP
 from wardbook.storage import files
 from wardbook.storage.requests import RequestTable
 from wardbook.storage.scratch import materialize
-from wardbook.storage.table import Table, save_as_table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 ROWS_PER_NIGHTLY_FILE = 500_000
@@ -25,43 +22,10 @@ class YearFiles(NamedTuple):
     size: int
 
 
-def column_statistics(rows: DataFrame) -> DataFrame:
-    """One row per column: nulls, estimated distinct values, finite range and longest text."""
-    described = rows.agg(F.array(*map(_statistics_of, rows.schema)).alias("columns"))
-    return described.select(F.inline("columns"))
-
-
-def _statistics_of(column: StructField) -> Column:
-    value = F.col(column.name)
-    number, length = F.lit(None).cast("double"), F.lit(None)
-    if column.dataType == STRING:
-        length = F.length(value)
-    elif column.dataType == TIMESTAMP:
-        number = F.unix_micros(value) / 1e6
-    else:
-        number = F.when(F.abs(value.cast("double")) < math.inf, value.cast("double"))
-    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value))))
-    return F.struct(
-        F.lit(column.name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        F.count_if(value.isNull()).alias("null_count"),
-        distinct.alias("distinct_count"),
-        F.min(number).alias("min_value"),
-        F.max(number).alias("max_value"),
-        F.max(length).cast("bigint").alias("max_length"),
-    )
-
-
-def analyze(requests: RequestTable) -> Table:
-    """Gather the table's column statistics in one scan and keep them inside its folder."""
-    statistics = column_statistics(requests.read().select(STORED_REQUESTS.names))
-    return save_as_table(statistics, f"{requests.path}/statistics")
-
-
 def files_by_year(requests: RequestTable) -> dict[int, YearFiles]:
     """The number and size of the data files that make up each year, adopted data aside."""
     years = {}
-    for folder in requests.live_folders():
+    for folder in requests.snapshot().folders:
         year = int(folder.rpartition("=")[2])
         parts = files.glob(requests.spark, f"{folder}/part-*")
         count, size = years.get(year, (0, 0))
@@ -76,7 +40,7 @@ def compact(requests: RequestTable, target_bytes: int = TARGET_FILE_BYTES) -> No
     large year is cut by ranges of the sort order, which keeps each file's statistics narrow.
     Adopted data, whose years have no known sizes, is first copied into the table's own layout.
     """
-    if requests.uses_adopted_data():
+    if requests.snapshot().adopted:
         requests.overwrite(requests.read())
     stored, year = requests.read(), F.col("created_year")
     wanted = {

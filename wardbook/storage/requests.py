@@ -2,33 +2,17 @@
 
 from collections.abc import Mapping
 from datetime import UTC, datetime, timedelta
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType
 
 from wardbook.functions.times import instant, year_of
-from wardbook.operators.cleaning import unstored
 from wardbook.schemas import REQUEST_TYPES, TIMESTAMP, struct_of
+from wardbook.storage.key_digest import KeyDigest, KeySpan
+from wardbook.storage.statistics import ColumnStatistics
 from wardbook.storage.table import Table
 
-# Up to this many incoming keys, some tens of megabytes, are sent to the tasks that scan the table.
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
-class KeySpan(NamedTuple):
-    """How many keys some rows have, and the least and greatest of them."""
-
-    keys: int
-    low: int | None
-    high: int | None
-
-
-def key_span() -> Column:
-    """The aggregate that collects as the fields of a ``KeySpan``."""
-    return F.struct(F.count("unique_key"), F.min("unique_key"), F.max("unique_key"))
-
 
 class RequestTable(Table):
     """Requests, sorted within each file so that borough and type filters skip row groups.
@@ -37,6 +21,7 @@ class RequestTable(Table):
     """
 
     helper_columns = ("created_year",)
+    partition_sql = "year(created_at)"
     cluster_by = ("borough", "complaint_type")
     sort_order = ("created_year", "borough", "complaint_type", "created_at")
 
@@ -47,6 +32,8 @@ class RequestTable(Table):
             **REQUEST_TYPES, ingested_at=TIMESTAMP, **(lineage or {}), created_year=IntegerType()
         )
         super().__init__(spark, path, schema, partition_by="created_year")
+        self.key_digest = KeyDigest(spark, f"{self.path}/key_digest")
+        self.statistics = ColumnStatistics(spark, f"{self.path}/column_statistics")
 
     def with_derived(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("created_year", year_of("created_at"))
@@ -58,24 +45,35 @@ class RequestTable(Table):
         in_range = F.col("created_at").between(instant(start), instant(last_instant))
         return self.read().where(F.col("created_year").between(*years) & in_range)
 
-    def sharing_keys_with(self, rows: DataFrame, span: KeySpan | None = None) -> DataFrame:
-        """A part of the table that holds at least every request whose key is among the rows.
+    def analyze(self) -> DataFrame:
+        """Bring the kept column statistics up to date, and read them."""
+        self.statistics.catch_up(self)
+        return self.statistics.contents()
 
-        A nightly batch is tiny beside the table. Its key range prunes files, and if it is small
-        its keys filter the scan, so a join with the result need not shuffle the table. The
-        rows are measured unless their ``span``, or that of a superset, is given.
-        """
-        span = span or KeySpan(*rows.agg(key_span()).first()[0])
-        stored = self.read().where(F.col("unique_key").between(F.lit(span.low), F.lit(span.high)))
-        if span.keys > BROADCAST_KEY_LIMIT:
-            return stored
-        return stored.join(F.broadcast(rows.select("unique_key")), "unique_key", "left_semi")
+    def screen(self, rows: DataFrame, span: KeySpan | None = None) -> DataFrame:
+        """Add ``is_stored`` to the rows, from the key digest after it has taken in any new keys."""
+        self.key_digest.catch_up(self)
+        return self.key_digest.screen(rows, span)
 
     def new_rows(self, rows: DataFrame, span: KeySpan | None = None) -> DataFrame:
         """The rows whose key is not stored. A stored row always wins, so loads can be repeated."""
-        return unstored(rows, self.sharing_keys_with(rows, span))
+        return self.screen(rows, span).where(~F.col("is_stored")).drop("is_stored")
 
-    def insert(self, new_rows: DataFrame, ingested_at: datetime) -> DataFrame:
+    def sharing_keys_with(self, rows: DataFrame) -> DataFrame:
+        """A part of the table that holds at least every request whose key is among the rows.
+
+        Only the keys that are stored are looked for, so new keys cost no scan. If they are few
+        they filter the scan, and a join with the result need not shuffle the table.
+        """
+        wanted = self.screen(rows.select("unique_key")).where("is_stored")
+        span = KeySpan.of(wanted)
+        in_span = F.col("unique_key").between(span.low, span.high) & F.lit(span.keys > 0)
+        stored = self.read().where(in_span)
+        if span.has_few_keys:
+            return stored.join(F.broadcast(wanted), "unique_key", "left_semi")
+        return stored
+
+    def insert(self, new_rows: DataFrame, ingested_at: datetime, tag: str = "") -> DataFrame:
         """Append rows with new, distinct keys, stamped with their run's time; read them back."""
-        write = self.append(new_rows.withColumn("ingested_at", instant(ingested_at)))
+        write = self.append(new_rows.withColumn("ingested_at", instant(ingested_at)), tag)
         return self.read_writes([write])

@@ -6,14 +6,12 @@ from pyspark.sql.types import DataType
 
 from wardbook.analytics.summaries import daily_counts, mean_hours, monthly_totals
 from wardbook.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, struct_of
+from wardbook.storage.derived import DerivedTable
 from wardbook.storage.scratch import materialize
-from wardbook.storage.table import APPEND, Table
 
-_AS_OF = "as-of-"
 
-
-class SummaryTable(Table):
-    """Totals per group. Each write is tagged with the version of the requests that it covers."""
+class SummaryTable(DerivedTable):
+    """Totals per group. A load changes only the groups that its rows fall in."""
 
     groups: dict[str, DataType]
     totals: dict[str, DataType]
@@ -22,36 +20,11 @@ class SummaryTable(Table):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, struct_of(**self.groups, **self.totals, **self.derived))
 
-    def summarise(self, requests: DataFrame) -> DataFrame:
-        """The totals of these requests."""
-        raise NotImplementedError
-
-    def refresh(self, requests: Table) -> None:
-        """Compute the summary afresh. Readers get the old one until the new one is whole."""
-        version = requests.version()
-        self.overwrite(self.summarise(requests.read(version)), f"{_AS_OF}{version}")
-
-    def catch_up(self, requests: Table) -> DataFrame | None:
-        """Add in the requests appended since the last refresh, and return their totals.
-
-        Only the new files are read, and no load can count twice. If there was no refresh yet, or
-        stored requests have been rewritten since, this refreshes in full and returns None.
-        """
-        last_tag = "".join(write.tag for write in self.writes()[-1:])
-        if not last_tag.startswith(_AS_OF):
-            return self.refresh(requests)
-        covered = int(last_tag.removeprefix(_AS_OF))
-        loads = [write for write in requests.writes() if write.version > covered]
-        if any(write.kind != APPEND for write in loads):
-            return self.refresh(requests)
-        added = self.summarise(requests.read_writes(loads))
-        if loads:
-            added, groups = materialize(added, "totals"), list(self.groups)
-            earlier = self.read().join(added, groups, "left_semi").select(added.columns)
-            sums = [F.sum(total).alias(total) for total in self.totals]
-            updated = earlier.unionByName(added).groupBy(groups).agg(*sums)
-            self.merge(updated, groups, f"{_AS_OF}{loads[-1].version}")
-        return added
+    def absorb(self, added: DataFrame, tag: str) -> None:
+        added, groups = materialize(added, "totals"), list(self.groups)
+        earlier = self.read().join(added, groups, "left_semi").select(added.columns)
+        sums = [F.sum(total).alias(total) for total in self.totals]
+        self.merge(earlier.unionByName(added).groupBy(groups).agg(*sums), groups, tag)
 
 
 class DailySummary(SummaryTable):

@@ -12,16 +12,20 @@ writer at a time and any number of readers.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardbook.storage import files
 
-APPEND, REPLACE, OVERWRITE = "append", "replace", "overwrite"
+# An append hides no earlier rows and an overwrite all of them. A replace hides the partitions that
+# it brings rows for. A merge and a delete hide those that a marker in their folder names.
+APPEND, OVERWRITE, REPLACE, MERGE, DELETE = "append", "overwrite", "replace", "merge", "delete"
+
+_FINISHED, _HIDES = "_SUCCESS", "_hides-"
 
 
 class Write(NamedTuple):
@@ -38,12 +42,21 @@ class Write(NamedTuple):
         return cls(int(version), kind, "".join(tag), folder)
 
 
+class Snapshot(NamedTuple):
+    """What makes up one version of a table. ``hidden`` partitions of adopted data do not count."""
+
+    folders: list[str]
+    adopted: str | None
+    hidden: set[str]
+
+
 class Table:
     """A table with a fixed schema, divided into folders by ``partition_by`` if that is set.
 
     Subclasses compute columns in ``with_derived``, spread a partition over tasks by the SQL
     expressions in ``cluster_by``, order each file by ``sort_order``, and name the columns that are
-    there for storage rather than for users in ``helper_columns``.
+    there for storage rather than for users in ``helper_columns``. For the catalog, ``view_sql``
+    says in SQL what ``contents`` does, and ``partition_sql`` how a row's partition is derived.
     """
 
     file_format = "parquet"
@@ -51,6 +64,8 @@ class Table:
     cluster_by: tuple[str, ...] = ()
     sort_order: tuple[str, ...] = ()
     helper_columns: tuple[str, ...] = ()
+    view_sql = "{rows}"
+    partition_sql = "NULL"
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
@@ -60,6 +75,7 @@ class Table:
         self.name = self.path.rpartition("/")[2]
         self.schema = schema
         self.partition_by = partition_by
+        self.after_write: Callable[[Table], None] | None = None
         self._definition_file = f"{self.path}/_table.json"
 
     def with_derived(self, rows: DataFrame) -> DataFrame:
@@ -85,33 +101,49 @@ class Table:
         files.write_text(self.spark, self._definition_file, json.dumps(definition))
         return self
 
-    def uses_adopted_data(self) -> bool:
-        """Whether reading the table still involves the data that it started from."""
-        return self._adopted(self.writes()) is not None
-
     def stored_schema(self) -> StructType:
         """The schema that the table was created with."""
         return StructType.fromJson(self._definition()["schema"])
 
     def writes(self) -> list[Write]:
         """The finished writes, oldest first."""
-        markers = files.glob(self.spark, f"{self.path}/write=*/_SUCCESS")
-        return [Write.at(marker.path.rpartition("/")[0]) for marker in markers]
+        return list(self._finished(self._begun()))
+
+    def last_write(self) -> Write | None:
+        """The latest finished write."""
+        return next(filter(self._is_finished, reversed(self._begun())), None)
 
     def version(self) -> int:
         """The number of the latest finished write; 0 before the first."""
-        return max((write.version for write in self.writes()), default=0)
+        return write.version if (write := self.last_write()) else 0
+
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """Where the rows lie now, or at a version. Writes before an overwrite are not opened."""
+        recent, adopted = [], self._definition()["adopted"] if self.exists() else None
+        for write in reversed(self._begun()):
+            if version is None or write.version <= version:
+                recent.append(write)
+                if write.kind == OVERWRITE and self._is_finished(write):
+                    adopted = None
+                    break
+        folders, hidden = [], set()
+        for write, names in self._finished(recent).items():
+            partitions = self._partitions(write, names)
+            folders += [folder for value, folder in partitions.items() if value not in hidden]
+            hidden.update(name.removeprefix(_HIDES) for name in names if name.startswith(_HIDES))
+            if write.kind == REPLACE:
+                hidden.update(partitions)
+        return Snapshot(folders, adopted, hidden)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows now, or as of an earlier version. Later writes do not change the result."""
-        writes = [write for write in self.writes() if version is None or write.version <= version]
-        folders, replaced = self._live_folders(writes)
+        folders, adopted, hidden = self.snapshot(version)
         rows = self._scan(folders)
-        if not (adopted := self._adopted(writes)):
+        if not adopted:
             return rows
         first_rows = self._conformed(self.spark.read.schema(self.schema).parquet(adopted))
-        if replaced:
-            first_rows = first_rows.where(~F.col(self.partition_by).cast("string").isin(replaced))
+        if hidden:
+            first_rows = first_rows.where(~F.col(self.partition_by).cast("string").isin(hidden))
         return first_rows.unionByName(rows) if folders else first_rows
 
     def contents(self) -> DataFrame:
@@ -122,15 +154,11 @@ class Table:
         """The rows that these writes brought."""
         return self._scan([write.folder for write in writes])
 
-    def live_folders(self) -> list[str]:
-        """The folders whose files make up the table, adopted data aside."""
-        return self._live_folders(self.writes())[0]
-
     def superseded(self) -> list[str]:
         """The folders of finished writes that only readers of earlier versions still need."""
-        writes = self.writes()
-        live = set(self._live_folders(writes)[0])
-        return [f for folders in self._folders(writes).values() for f in folders if f not in live]
+        live, finished = set(self.snapshot().folders), self._finished(self._begun())
+        folders = (self._partitions(write, names).values() for write, names in finished.items())
+        return [folder for own in folders for folder in own if folder not in live]
 
     def append(self, rows: DataFrame, tag: str = "") -> Write:
         """Add rows. Like every write, this is skipped if an earlier one had the same ``tag``."""
@@ -140,52 +168,56 @@ class Table:
         """Replace the whole content. With ``keep_tasks``, the rows' partitions decide the files."""
         return self._write(rows, OVERWRITE, tag, keep_tasks)
 
-    def replace_partitions(
-        self, rows: DataFrame, also: Sequence = (), tag: str = "", keep_tasks: bool = False
-    ) -> Write:
-        """Replace the partitions that the rows fall in, and empty any others named in ``also``."""
-        return self._write(rows, REPLACE, tag, keep_tasks, also)
+    def replace_partitions(self, rows: DataFrame, keep_tasks: bool = False) -> Write:
+        """Replace the partitions that the rows fall in."""
+        return self._write(rows, REPLACE, "", keep_tasks)
 
     def merge(
         self, rows: DataFrame, keys: list[str], tag: str = "", retire: DataFrame | None = None
     ) -> Write:
-        """Store the rows in place of those with the same keys, or with the keys in ``retire``.
+        """Store the rows in place of those with the same keys, or of the stored rows ``retire``.
 
-        Only the partitions that gain or lose a row are rewritten. Keys must not be null, and the
-        arguments are read several times, so costly ones should be materialized first.
+        Only the partitions that lose a row are rewritten; elsewhere rows are just added. Keys must
+        not be null. The arguments are read several times, so costly ones should be materialized.
         """
-        if not self.writes() and not self.uses_adopted_data():
-            return self.append(rows, tag)
-        retired = (rows if retire is None else retire).select(keys)
         stored, rows = self.read(), self._conformed(rows)
         if not self.partition_by:
+            retired = (rows if retire is None else retire).select(keys)
             return self.overwrite(stored.join(retired, keys, "left_anti").unionByName(rows), tag)
-        changed = stored.join(retired, keys, "left_semi").unionByName(rows)
-        touched = [row[0] for row in changed.select(self.partition_by).distinct().collect()]
-        kept = stored.where(F.col(self.partition_by).isin(touched)).join(retired, keys, "left_anti")
-        return self.replace_partitions(kept.unionByName(rows), touched, tag)
+        if retire is None:
+            if self.partition_by in keys:
+                stored = stored.where(F.col(self.partition_by).isin(self._partitions_of(rows)))
+            retire = stored.join(rows.select(keys), keys, "left_semi")
+        touched = self._partitions_of(retire)
+        kept = stored.where(F.col(self.partition_by).isin(touched))
+        kept = kept.join(retire.select(keys), keys, "left_anti")
+        return self._write(kept.unionByName(rows), MERGE if touched else APPEND, tag, hides=touched)
+
+    def delete(self, condition: Column) -> None:
+        """Take the rows that meet the condition out of a partitioned table, in one write."""
+        stored = self.read()
+        if touched := self._partitions_of(stored.where(condition)):
+            is_kept = F.col(self.partition_by).isin(touched) & ~condition.eqNullSafe(True)
+            self._write(stored.where(is_kept), DELETE, "", hides=touched)
 
     def _definition(self) -> dict:
         return json.loads(files.read_text(self.spark, self._definition_file))
 
-    def _adopted(self, writes: list[Write]) -> str | None:
-        if not self.exists() or any(write.kind == OVERWRITE for write in writes):
-            return None
-        return self._definition()["adopted"]
+    def _partitions_of(self, rows: DataFrame) -> list:
+        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return self.with_derived(rows).to(self.schema)
 
     def _write(
-        self, rows: DataFrame, kind: str, tag: str, keep_tasks: bool = False, emptied: Sequence = ()
+        self, rows: DataFrame, kind: str, tag: str, keep_tasks: bool = False, hides: Sequence = ()
     ) -> Write:
         if tag and (done := [write for write in self.writes() if write.tag == tag]):
             return done[0]
-        begun = files.glob(self.spark, f"{self.path}/write=*")
-        version = Write.at(begun[-1].path).version + 1 if begun else 1
+        version = max((write.version for write in self._begun()), default=0) + 1
         folder = f"{self.path}/write={version:08d}.{kind}" + (f".{tag}" if tag else "")
-        for value in emptied:
-            files.make_folder(self.spark, f"{folder}/{self.partition_by}={value}")
+        for value in hides:
+            files.make_folder(self.spark, f"{folder}/{_HIDES}{value}")
 
         rows = self._conformed(rows)
         if self.partition_by and not keep_tasks:
@@ -197,29 +229,33 @@ class Table:
         writer = rows.drop("_cluster").write.mode("append")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, self.file_format, partitionBy=self.partition_by, **self.file_options)
+        if self.after_write:
+            self.after_write(self)
         return Write.at(folder)
 
-    def _folders(self, writes: list[Write]) -> dict[str, list[str]]:
-        """For each write's folder, the folders that hold its files."""
+    def _begun(self) -> list[Write]:
+        if not files.exists(self.spark, self.path):
+            return []
+        paths = files.children(self.spark, [self.path])
+        return [Write.at(path) for path in paths if path.rpartition("/")[2].startswith("write=")]
+
+    def _is_finished(self, write: Write) -> bool:
+        return files.exists(self.spark, f"{write.folder}/{_FINISHED}")
+
+    def _finished(self, writes: list[Write]) -> dict[Write, list[str]]:
+        """The finished ones of these writes, in the same order, with the names in their folders."""
+        names = {write.folder: [] for write in writes}
+        for path in files.children(self.spark, list(names)):
+            folder, _, name = path.rpartition("/")
+            names[folder].append(name)
+        return {write: names[write.folder] for write in writes if _FINISHED in names[write.folder]}
+
+    def _partitions(self, write: Write, names: list[str]) -> dict[str, str]:
+        """The folders that hold a write's files, by partition value."""
         if not self.partition_by:
-            return {write.folder: [write.folder] for write in writes}
-        folders = {write.folder: [] for write in writes}
-        for entry in files.glob(self.spark, f"{self.path}/write=*/{self.partition_by}=*"):
-            folders.get(entry.path.rpartition("/")[0], []).append(entry.path)
-        return folders
-
-    def _live_folders(self, writes: list[Write]) -> tuple[list[str], set[str]]:
-        """The folders that no later write hides, and the partitions that have been replaced."""
-        folders = self._folders(writes)
-        live, replaced = [], set()
-        for write in reversed(writes):
-            partitions = {folder.rpartition("=")[2]: folder for folder in folders[write.folder]}
-            live += [folder for value, folder in partitions.items() if value not in replaced]
-            if write.kind == OVERWRITE:
-                break
-            if write.kind == REPLACE:
-                replaced.update(partitions)
-        return live, replaced
+            return {"": write.folder}
+        own = (name for name in names if name.startswith(f"{self.partition_by}="))
+        return {name.partition("=")[2]: f"{write.folder}/{name}" for name in own}
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -228,12 +264,9 @@ class Table:
         return reader.load(folders, self.file_format, **self.file_options).select(self.schema.names)
 
 
-def table_for(
-    rows: DataFrame, path: str, partition_by: str | None = None, cluster_by: Sequence[str] = ()
-) -> Table:
+def table_for(rows: DataFrame, path: str, partition_by: str | None = None) -> Table:
     """The table at ``path`` for rows like these, created if absent. Users don't see its layout."""
     table = Table(rows.sparkSession, path, rows.schema.toNullable(), partition_by)
-    table.cluster_by = tuple(cluster_by)
     table.helper_columns = (partition_by,) if partition_by else ()
     return table.create()
 

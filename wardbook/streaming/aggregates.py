@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardbook.analytics.summaries import monthly_totals
 from wardbook.functions.rules import PARSE_FAULTS, RULE_FAULTS, STANDARD, Rules
-from wardbook.functions.times import year_of
+from wardbook.functions.times import period_of
 from wardbook.operators.cleaning import type_rows
 from wardbook.storage.summary_tables import MonthlySummary
 from wardbook.storage.table import Table, table_for
@@ -57,6 +57,7 @@ def alert_on_surges(
     least_count: int = 5,
     length: str = "1 hour",
     every: str = "15 minutes",
+    days_per_partition: int = 7,
 ) -> Table:
     """Keep one alert for each sliding window in which a type reaches a count in a borough."""
     counts = (
@@ -71,7 +72,7 @@ def alert_on_surges(
         "borough",
         "complaint_type",
         "complaint_count",
-        year_of("window.start").alias("year"),
+        period_of("window.start", days_per_partition).alias("period"),
     )
-    keys = ["window_start", "borough", "complaint_type"]
-    return drain_into(alerts, table_for(alerts, path, "year", cluster_by=keys), keys)
+    keys = ["period", "window_start", "borough", "complaint_type"]
+    return drain_into(alerts, table_for(alerts, path, "period"), keys)

@@ -7,10 +7,9 @@ a late call may extend a session or bridge two.
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from wardbook.functions.geo import ADDRESS, is_located
-from wardbook.functions.times import MICROS_PER_SECOND, floor_div, micros_between, year_of
+from wardbook.functions.times import MICROS_PER_SECOND, floor_div, micros_between, period_of
 from wardbook.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, struct_of
 from wardbook.storage.scratch import materialize
 from wardbook.storage.table import Table
@@ -21,12 +20,15 @@ _FIRST, _LAST = "first_created_at", "last_created_at"
 
 
 class SessionTable(Table):
-    """Every session so far, single calls included, since any of them may still grow."""
+    """Every session so far, single calls included, since any of them may still grow.
 
-    cluster_by = ("complaint_type",)
-    helper_columns = ("year",)
+    Sessions are divided by the period in which they begin, and a call rewrites only the periods of
+    the sessions that it joins.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    helper_columns = ("period",)
+
+    def __init__(self, spark: SparkSession, path: str, days_per_partition: int = 7):
         schema = struct_of(
             latitude=DOUBLE,
             longitude=DOUBLE,
@@ -34,34 +36,42 @@ class SessionTable(Table):
             first_created_at=TIMESTAMP,
             last_created_at=TIMESTAMP,
             request_count=BIGINT,
-            year=IntegerType(),
+            period=BIGINT,
         )
-        super().__init__(spark, path, schema, partition_by="year")
+        super().__init__(spark, path, schema, partition_by="period")
+        self.days_per_partition = days_per_partition
 
     def with_derived(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("year", year_of(_FIRST))
+        return rows.withColumn("period", period_of(_FIRST, self.days_per_partition))
 
     def bursts(self, least_requests: int = 2) -> DataFrame:
         """The sessions of at least so many requests."""
         return self.contents().where(F.col("request_count") >= least_requests)
 
 
-def keep_sessions(requests: DataFrame, path: str, gap_seconds: int = 3600) -> SessionTable:
+def keep_sessions(
+    requests: DataFrame, path: str, gap_seconds: int = 3600, days_per_partition: int = 7
+) -> SessionTable:
     """Keep the sessions in which each request follows the one before by at most the gap."""
-    sessions, gap = SessionTable(requests.sparkSession, path), gap_seconds * MICROS_PER_SECOND
+    sessions = SessionTable(requests.sparkSession, path, days_per_partition)
+    gap = gap_seconds * MICROS_PER_SECOND
 
     def store(calls: DataFrame, tag: str) -> None:
         time = F.col("created_at")
         spans = calls.withColumns({_FIRST: time, _LAST: time, "request_count": F.lit(1)})
         # Calls within one gap-long period always share a session, so a site's calls shrink to at
         # most one span per period before any window sees them.
-        new_spans = _fold(spans.withColumn("part", floor_div(F.unix_micros(time), gap)))
-        ended_before = micros_between(_LAST, calls.agg(F.min(time)).scalar())
-        began_after = micros_between(calls.agg(F.max(time)).scalar(), _FIRST)
-        touched = sessions.contents().where((ended_before <= gap) & (began_after <= gap))
-        touched = touched.join(calls.select(_SITE).distinct(), _SITE, "left_semi")
-        merged = materialize(_join_up(new_spans.unionByName(touched), gap), "sessions")
-        sessions.merge(merged, [*_SITE, _FIRST], tag, retire=touched)
+        spans = _fold(spans.withColumn("part", floor_div(F.unix_micros(time), gap)))
+        spans = materialize(spans, "spans", sessions.spark)
+        reach = spans.agg(F.unix_micros(F.min(_FIRST)) - gap, F.unix_micros(F.max(_LAST)) + gap)
+        since, until = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in reach.first())
+        nearby = sessions.read().where((F.col(_LAST) >= since) & (F.col(_FIRST) <= until))
+        nearby = nearby.join(spans.select(_SITE).distinct(), _SITE, "left_semi")
+        merged = materialize(_join_up(spans.unionByName(nearby.drop("period")), gap), "sessions")
+        # A session that no call has joined comes out of the merge as it went in, and stays put.
+        changed = merged.join(nearby, merged.columns, "left_anti")
+        absorbed = materialize(nearby.join(merged, merged.columns, "left_anti"), "absorbed")
+        sessions.merge(changed, [*_SITE, _FIRST], tag, retire=absorbed)
 
     drain(requests.where(is_located()).select(*_SITE, "created_at"), sessions, store, "append")
     return sessions

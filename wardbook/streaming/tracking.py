@@ -16,10 +16,12 @@ from wardbook.streaming.runner import drain, drain_into
 DEADLINES = struct_of(unique_key=BIGINT, opened_on=DATE, due_on=DATE)
 
 
-def track_status(feed: DataFrame, path: str, rules: Rules = STANDARD) -> Table:
+def track_status(
+    feed: DataFrame, path: str, rules: Rules = STANDARD, keys_per_partition: int = 50_000
+) -> Table:
     """Keep each request's latest state: open, closed or reopened.
 
-    The table is divided by the month of first delivery, so settled months are not rewritten.
+    The table is divided by key range. New keys are appended, and a re-sent one rewrites its range.
     """
     seen = (
         valid_rows(feed, rules)
@@ -43,10 +45,9 @@ def track_status(feed: DataFrame, path: str, rules: Rules = STANDARD) -> Table:
         "times_sent",
         "first_delivered",
         F.col("latest.delivered_on").alias("last_delivered"),
-        F.trunc("first_delivered", "month").alias("first_month"),
+        F.expr(f"unique_key DIV {keys_per_partition:d}").alias("key_range"),
     )
-    keys = ["unique_key"]
-    return drain_into(statuses, table_for(statuses, path, "first_month", cluster_by=keys), keys)
+    return drain_into(statuses, table_for(statuses, path, "key_range"), ["key_range", "unique_key"])
 
 
 def alert_on_overdue(

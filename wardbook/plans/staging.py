@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.rules import PARSE_FAULTS, RULE_FAULTS, STANDARD, Rules
@@ -17,9 +17,10 @@ from wardbook.operators.cleaning import (
     type_rows,
 )
 from wardbook.schemas import REQUEST_COLUMNS
+from wardbook.storage.key_digest import KeySpan, key_span
 from wardbook.storage.ledger import Bookmark, lies_beyond, position, position_of
 from wardbook.storage.quarantine import Quarantine
-from wardbook.storage.requests import KeySpan, RequestTable, key_span
+from wardbook.storage.requests import RequestTable
 from wardbook.storage.scratch import materialize
 
 
@@ -82,8 +83,8 @@ def count_outcomes(
 class Staged:
     """The labelled input on shared storage, so that several sinks can read one verdict.
 
-    ``due`` are the clean rows to offer to the table; they are unique per key within each value of
-    the column ``scope``. ``newest`` and ``key_span`` describe all clean rows, due or not.
+    ``due`` are the clean rows to offer to the table, and ``key_span`` describes them; they are
+    unique per key within each value of the column ``scope``. ``newest`` is of all clean rows.
     """
 
     rows: DataFrame
@@ -92,7 +93,6 @@ class Staged:
     counts: Counts
     newest: Bookmark | None
     key_span: KeySpan
-    dropped_digest: str | None
 
     def new_rows(self, requests: RequestTable) -> DataFrame:
         """The ``due`` rows whose key is not stored, each from the earliest scope that has it."""
@@ -100,42 +100,41 @@ class Staged:
         return from_earliest(new_rows, self.scope) if self.scope else new_rows
 
     def quarantine_into(self, quarantine: Quarantine, run_date: date) -> None:
-        """Keep the dropped rows. The write is tagged by its content, so a rerun adds no copy."""
-        if self.dropped_digest is not None:
-            dated = dropped_rows(self.rows).withColumn("run_date", F.lit(run_date))
-            quarantine.append(dated, self.dropped_digest)
+        """Keep the dropped rows that the quarantine does not hold yet."""
+        if self.counts.rows_read > self.counts.clean:
+            quarantine.admit(dropped_rows(self.rows), run_date)
 
 
 def stage(
+    spark: SparkSession,
     raw: DataFrame,
     rules: Rules,
+    *,
     scope: str | None = None,
     chunk_size: int | None = None,
     bookmark: Bookmark | None = None,
+    sample: DataFrame | None = None,
 ) -> Staged:
     """Label and count the input. Its clean rows are ``due`` if they lie beyond the bookmark."""
-    labelled = label_outcomes(raw, rules, [scope] if scope else [], chunk_size).drop("parse_fault")
+    labelled = label_outcomes(raw, rules, [scope] if scope else [], chunk_size, sample)
     is_clean, is_due = F.col("outcome") == OK, lies_beyond(position_of(bookmark))
 
     # A clean row needs only its typed columns, and a dropped row only its raw fields.
     needed = {name: F.expr(f"if(outcome = '{OK}', {name}, NULL)") for name in REQUEST_COLUMNS}
     needed["raw"] = F.when(~is_clean, F.col("raw"))
-    needed["digest"] = F.when(~is_clean, F.xxhash64(*labelled.drop(*REQUEST_COLUMNS).columns))
-    rows = materialize(labelled.withColumns(needed), "staged")
+    rows = materialize(labelled.drop("parse_fault").withColumns(needed), "staged", spark)
 
-    *counts, newest, span, digest = rows.agg(
+    *counts, newest, span = rows.agg(
         *outcome_counters(),
         F.count_if(is_clean & ~is_due),
         F.max(F.when(is_clean, position())),
-        key_span(),
-        F.hex(F.bit_xor("digest")),
+        key_span(F.when(is_clean & is_due, F.col("unique_key"))),
     ).first()
     return Staged(
         rows=rows,
-        due=rows.where(is_clean & is_due).drop("raw", "digest", "outcome"),
+        due=rows.where(is_clean & is_due).drop("raw", "outcome"),
         scope=scope if chunk_size is None else "chunk_no",
         counts=Counts(*counts),
         newest=newest and Bookmark(*newest),
         key_span=KeySpan(*span),
-        dropped_digest=digest,
     )

@@ -1,6 +1,7 @@
 """Column lists and table schemas shared by every job."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -73,17 +74,25 @@ LEDGER = struct_of(
 # CSV exports as records. record_id is unique and orders the records of a file.
 EXPORT_RECORDS = struct_of(record_id=BIGINT, file_name=STRING, record_text=STRING)
 
+# The exports that a stream has taken from a landing folder, and whether each header was accepted.
+LANDED_FILES = struct_of(
+    file_name=STRING, accepted=BooleanType(), missing_columns=STRING, extra_columns=STRING
+)
+
 # Run reports as the text of their files.
 REPORT_FILES = struct_of(file_name=STRING, report_json=STRING)
 
 # Quarantined rows as far as a replay needs them.
 BAD_ROWS = struct_of(run_date=DATE, **RAW_TYPES)
 
-# Rows that a load dropped. record_text is filled for CSV records that could not be split.
+# Rows that a load dropped, each with its place in the feed or its file and line. record_text is
+# filled for CSV records that could not be split.
 QUARANTINE = struct_of(
     run_date=DATE,
     source_pos=BIGINT,
+    delivered_on=DATE,
     file_name=STRING,
+    line_no=BIGINT,
     **RAW_TYPES,
     record_text=STRING,
     outcome=STRING,

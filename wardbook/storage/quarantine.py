@@ -1,9 +1,13 @@
 """Dated CSV folders for dropped rows, where a sender can open and repair them."""
 
-from pyspark.sql import SparkSession
+from datetime import date
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardbook.schemas import FEED, QUARANTINE, STRING, struct_of
+from wardbook.schemas import BIGINT, FEED, QUARANTINE, RAW_FIELDS, STRING, struct_of
 from wardbook.storage.table import Table
 
 # Headed CSV that returns text exactly as written, except that an empty string comes back as null.
@@ -40,3 +44,29 @@ class Quarantine(Table):
         """A quarantine of the nightly feed, dated by the delivery that brought each row."""
         schema = StructType([*FEED, *struct_of(outcome=STRING)])
         return cls(spark, path, schema, partition_by="delivered_on")
+
+    def admit(self, dropped: DataFrame, run_date: date) -> None:
+        """Add to a quarantine by run date those of the dropped rows that it does not hold yet.
+
+        A row is the same if it has the same text at the same place of its file or delivery,
+        whatever else was loaded with it. Receipts say which writes have rows of which files and
+        deliveries, so only those are searched. They go first: one too many does no harm.
+        """
+        rows = dropped.withColumn("run_date", F.lit(run_date)).to(self.schema)
+        origins = rows.select(F.xxhash64("file_name", "delivered_on").alias("origin")).distinct()
+        receipts = Table(self.spark, f"{self.path}/receipts", struct_of(origin=BIGINT, tag=STRING))
+        if writes := self.writes():
+            known = receipts.read().join(origins, "origin", "left_semi").select("tag").distinct()
+            tags = {receipt.tag for receipt in known.collect()}
+            held = self.read_writes(write for write in writes if write.tag in tags)
+            rows = rows.select("*", _identity()).join(held.select(_identity()), "id", "left_anti")
+        tag = uuid4().hex
+        receipts.append(origins.withColumn("tag", F.lit(tag)))
+        self.append(rows, tag)
+
+
+def _identity() -> Column:
+    place = F.coalesce("line_no", "source_pos")
+    texts = (F.nullif(name, F.lit("")) for name in ("file_name", *RAW_FIELDS, "record_text"))
+    parts = F.array(F.col("delivered_on").cast("string"), place.cast("string"), *texts)
+    return F.md5(F.to_json(parts)).alias("id")

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
@@ -11,17 +11,21 @@ from pyspark.sql import DataFrame
 
 from wardbook.functions.rules import STANDARD, Rules
 from wardbook.operators.cleaning import clean_rows
+from wardbook.plans.chunks import Commit, commit_chunks
 from wardbook.plans.staging import Counts, Staged, count_outcomes, stage
 from wardbook.session import side_by_side
 from wardbook.sources.csv_exports import Exports
 from wardbook.sources.run_reports import write_report
 from wardbook.storage.ledger import COMPLETED, FAILED, FULL, INCREMENTAL, RUN_MODES, Bookmark, Run
 from wardbook.storage.requests import RequestTable
-from wardbook.storage.scratch import materialize
+from wardbook.storage.scratch import job_scratch, materialize
 from wardbook.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# A load of many chunks or nights is stored in this many writes, each of which survives a stop.
+COMMITS = 4
+
 
 @dataclass
 class Load:
@@ -31,6 +35,8 @@ class Load:
     mode: str = FULL
     rules: Rules = STANDARD
     chunk_size: int | None = None
+    commits: int = COMMITS
+    on_commit: Callable[[Commit], None] | None = None
 
     run: Run | None = None
     old_bookmark: Bookmark | None = None
@@ -38,6 +44,7 @@ class Load:
     counts: Counts = Counts()
     added: DataFrame | None = None
     input_path: str | None = None
+    sample: DataFrame | None = None
     refused_files: list[str] = field(default_factory=list)
     durations_ms: dict[str, int] = field(default_factory=dict)
 
@@ -46,6 +53,8 @@ class Load:
             raise ValueError(f"mode must be one of {', '.join(RUN_MODES)}, not {self.mode!r}")
         if self.chunk_size is not None and self.chunk_size < 1:
             raise ValueError(f"chunk size must be positive, not {self.chunk_size}")
+        if self.commits < 1:
+            raise ValueError(f"a load needs at least one commit, not {self.commits}")
 
     @contextmanager
     def timing(self, stage_name: str) -> Iterator[None]:
@@ -61,37 +70,58 @@ class Load:
         self.warehouse.ledger.record(self.run)
 
     def extract(self, source: str | DataFrame) -> DataFrame:
-        """The input as raw rows. Files with a refused header are reported, and the load goes on."""
+        """The input as raw rows. Refused files are reported, and the load goes on."""
         if isinstance(source, DataFrame):
             return source
         self.input_path = str(source)
         exports = Exports.read(self.warehouse.spark, self.input_path)
-        self.refused_files = exports.refused_files()
-        for name in self.refused_files:
-            log.warning("the header of %s is refused; none of its records is loaded", name)
+        self.refused_files, self.sample = exports.refused_files(), exports.sampled_rows()
         return exports.raw_rows()
 
     def transform(self, raw: DataFrame) -> Staged:
         """Deduplicate and validate the rows. An incremental run also applies the bookmark."""
         bookmark = self.old_bookmark if self.mode == INCREMENTAL else None
-        staged = stage(raw, self.rules, chunk_size=self.chunk_size, bookmark=bookmark)
+        spark, requests = self.warehouse.spark, self.warehouse.requests
+        options = {"chunk_size": self.chunk_size, "bookmark": bookmark, "sample": self.sample}
+        staged, _ = side_by_side(
+            spark,
+            lambda: stage(spark, raw, self.rules, **options),
+            lambda: requests.key_digest.catch_up(requests),
+        )
         self.counts, self.newest = staged.counts, staged.newest
         return staged
 
     def store(self, staged: Staged) -> None:
-        """Add the new requests in one atomic write, and quarantine the dropped rows."""
+        """Add the new requests and renew the statistics, and quarantine the dropped rows."""
         warehouse, started_at = self.warehouse, self.run.started_at
+        requests, self.added = warehouse.requests, warehouse.requests.read_writes([])
 
         def insert() -> None:
-            self.added = warehouse.requests.insert(staged.new_rows(warehouse.requests), started_at)
-            inserted, due = self.added.count(), self.counts.clean - self.counts.behind_watermark
-            self.counts = replace(self.counts, inserted=inserted, already_stored=due - inserted)
+            if self.chunk_size is None:
+                self._count_in(requests.insert(staged.new_rows(requests), started_at))
+            else:
+                self._insert_chunks(staged)
+            due = self.counts.clean - self.counts.behind_watermark
+            self.counts = replace(self.counts, already_stored=due - self.counts.inserted)
+            requests.statistics.catch_up(requests)
 
         def quarantine() -> None:
             staged.quarantine_into(warehouse.quarantine, started_at.date())
 
         side_by_side(warehouse.spark, insert, quarantine)
 
+    def _count_in(self, added: DataFrame) -> None:
+        self.added = self.added.union(added)
+        self.counts = replace(self.counts, inserted=self.counts.inserted + added.count())
+
+    def _insert_chunks(self, staged: Staged) -> None:
+        for commit in commit_chunks(self.warehouse, staged, self.run, self.commits):
+            self._count_in(commit.added)
+            self.warehouse.ledger.record(replace(self.run, rows_inserted=self.counts.inserted))
+            log.info("chunks %d to %d are stored", commit.first_chunk, commit.last_chunk)
+            if self.on_commit:
+                self.on_commit(commit)
+
     def end(self, status: str) -> None:
         """Close the ledger entry and write the report. Only a completed run moves the bookmark."""
         counts = self.counts
@@ -126,6 +156,8 @@ def run_load(
     *,
     rules: Rules = STANDARD,
     chunk_size: int | None = None,
+    commits: int = COMMITS,
+    on_commit: Callable[[Commit], None] | None = None,
     dry_run: bool = False,
 ) -> Load:
     """Load CSV exports, given by their path, or raw rows into the warehouse.
@@ -135,13 +167,20 @@ def run_load(
     rows never change, so repeating a run, whether it completed or was stopped, doubles nothing.
 
     With a ``chunk_size``, keys are deduplicated within chunks of that many readable rows rather
-    than over the whole input. A ``dry_run`` only counts: it neither reads nor writes the warehouse.
+    than over the whole input. The chunks are stored in at most ``commits`` groups, ``on_commit`` is
+    told of each, and a run over the same input goes on after the last. A ``dry_run`` only counts:
+    it neither reads nor writes the warehouse.
     """
-    load = Load(warehouse, mode, rules, chunk_size)
-    if dry_run:
-        load.counts = Counts(*count_outcomes(load.extract(source), rules, chunk_size).first())
-        return load
+    load = Load(warehouse, mode, rules, chunk_size, commits, on_commit)
+    with job_scratch(warehouse.spark):
+        if dry_run:
+            load.counts = Counts(*count_outcomes(load.extract(source), rules, chunk_size).first())
+        else:
+            _take_through_steps(load, source)
+    return load
+
 
+def _take_through_steps(load: Load, source: str | DataFrame) -> None:
     load.begin()
     try:
         with load.timing("extract"):
@@ -150,14 +189,13 @@ def run_load(
             staged = load.transform(raw)
         with load.timing("load"):
             load.store(staged)
-        if mode == INCREMENTAL:
+        if load.mode == INCREMENTAL:
             with load.timing("refresh_mv"):
-                warehouse.catch_up()
+                load.warehouse.catch_up()
     except Exception:
         load.end(FAILED)
         raise
     load.end(COMPLETED)
-    return load
 
 
 def append_clean_rows(requests: RequestTable, raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:

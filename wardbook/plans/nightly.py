@@ -2,11 +2,14 @@
 
 A night's bookmark is the running maximum of what the nights before it reached, and a key is
 inserted by the first night that has it beyond that bookmark. Neither depends on what an earlier
-night stored, so the stored keys are scanned once, however many nights there are.
+night stored, so the stored keys are looked up once, however many nights there are. The nights are
+then committed in groups, and a restart goes on after the last group.
 """
 
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from datetime import date
+from itertools import batched
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, Window
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.rules import STANDARD, Rules
 from wardbook.functions.times import from_micros, to_micros
 from wardbook.operators.cleaning import OK
+from wardbook.plans.load import COMMITS
 from wardbook.plans.staging import Staged, stage
 from wardbook.schemas import BIGINT, DATE, STRING, struct_of
 from wardbook.session import from_records, side_by_side
@@ -28,7 +32,7 @@ from wardbook.storage.ledger import (
     position,
     position_of,
 )
-from wardbook.storage.scratch import materialize
+from wardbook.storage.scratch import job_scratch, materialize
 from wardbook.storage.table import Table
 from wardbook.storage.warehouse import Warehouse
 
@@ -54,34 +58,59 @@ def completed_nights(warehouse: Warehouse) -> DataFrame:
     return _night_table(warehouse).read().join(bookmarks, "run_id").drop("run_id")
 
 
-def catch_up_nights(warehouse: Warehouse, feed: DataFrame, rules: Rules = STANDARD) -> None:
-    """Load each delivery after the last completed night as a run, then refresh the summaries."""
-    ledger, night_table = warehouse.initialize().ledger, _night_table(warehouse).create()
+def catch_up_nights(
+    warehouse: Warehouse, feed: DataFrame, rules: Rules = STANDARD, commits: int = COMMITS
+) -> None:
+    """Load each delivery after the last completed night as a run, in at most ``commits`` writes.
+
+    The summaries and statistics are brought up to date at the end.
+    """
+    spark, ledger = warehouse.spark, warehouse.initialize().ledger
     last_night = completed_nights(warehouse).agg(F.max("delivered_on")).first()[0]
     pending = feed if last_night is None else feed.where(F.col("delivered_on") > last_night)
-    staged = stage(pending, rules, scope="delivered_on")
-    if staged.counts.rows_read:
-        first_run = ledger.next_run(INCREMENTAL)
-        ledger.record(first_run)
-        try:
-            today = first_run.started_at.date()
-            nights, _ = side_by_side(
-                warehouse.spark,
-                lambda: _store_nights(warehouse, staged, first_run),
-                lambda: staged.quarantine_into(warehouse.quarantine, today),
+    with job_scratch(spark):
+        staged = stage(spark, pending, rules, scope="delivered_on")
+        if staged.counts.rows_read:
+            first_run = ledger.next_run(INCREMENTAL)
+            (nights, new_rows), _ = side_by_side(
+                spark,
+                lambda: _work_out_nights(warehouse, staged, first_run),
+                lambda: staged.quarantine_into(warehouse.quarantine, first_run.started_at.date()),
             )
-            runs = _runs_of(nights, first_run)
-            accounts = [{**n.asDict(), "run_id": runs[n.delivered_on].run_id} for n in nights]
-            night_table.append(from_records(warehouse.spark, accounts, NIGHTS))
-        except Exception:
-            ledger.record(first_run.ended(FAILED))
-            raise
-        ledger.record(*runs.values())
-    warehouse.catch_up()
+            runs = zip(nights, _runs_of(nights, first_run))
+            for group in batched(runs, math.ceil(len(nights) / commits)):
+                _commit_nights(warehouse, new_rows, *zip(*group))
+    side_by_side(spark, warehouse.catch_up, warehouse.requests.analyze)
+
+
+def _commit_nights(
+    warehouse: Warehouse, new_rows: DataFrame, nights: Sequence[Row], runs: Sequence[Run]
+) -> None:
+    """Store some consecutive nights. They count once the ledger shows them completed."""
+    warehouse.ledger.record(runs[0])
+    try:
+        in_group = F.col("delivered_on").between(nights[0].delivered_on, nights[-1].delivered_on)
+        accounts = [{**night.asDict(), "run_id": run.run_id} for night, run in zip(nights, runs)]
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.requests.append(new_rows.where(in_group)),
+            lambda: _night_table(warehouse).append(from_records(warehouse.spark, accounts, NIGHTS)),
+        )
+    except Exception:
+        warehouse.ledger.record(runs[0].ended(FAILED))
+        raise
+    warehouse.ledger.record(
+        *(
+            run.reaching(_newest(night)).ended(COMPLETED, night.rows_read, night.inserted)
+            for night, run in zip(nights, runs)
+        )
+    )
 
 
-def _store_nights(warehouse: Warehouse, staged: Staged, first_run: Run) -> list[Row]:
-    """Append what the nights insert, and return one row of counts per night.
+def _work_out_nights(
+    warehouse: Warehouse, staged: Staged, first_run: Run
+) -> tuple[list[Row], DataFrame]:
+    """One row of counts per night, and the rows that the nights insert.
 
     The calendar bounds the number of nights, so their window, broadcast and collection are small.
     """
@@ -101,6 +130,7 @@ def _store_nights(warehouse: Warehouse, staged: Staged, first_run: Run) -> list[
     bookmarks = F.broadcast(nights.select("delivered_on", "bookmark", stamp))
     due = staged.due.join(bookmarks, "delivered_on").where(lies_beyond(F.col("bookmark")))
     new_rows = replace(staged, due=due).new_rows(warehouse.requests)
+    new_rows = materialize(new_rows.sortWithinPartitions("delivered_on"), "new-rows")
 
     def per_night(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("delivered_on").agg(F.count("*").alias(name))
@@ -117,18 +147,15 @@ def _store_nights(warehouse: Warehouse, staged: Staged, first_run: Run) -> list[
             }
         )
     )
-    accounts, _ = side_by_side(
-        warehouse.spark, counted.collect, lambda: warehouse.requests.append(new_rows)
-    )
-    return sorted(accounts, key=lambda night: night.delivered_on)
+    return sorted(counted.collect(), key=lambda night: night.delivered_on), new_rows
+
+
+def _newest(night: Row) -> Bookmark | None:
+    return night.newest and Bookmark(*night.newest)
 
 
-def _runs_of(nights: list[Row], run: Run) -> dict[date, Run]:
-    """One completed ledger entry per night, each starting from the bookmark of the one before."""
-    runs = {}
+def _runs_of(nights: list[Row], run: Run) -> Iterator[Run]:
+    """Each night's ledger entry as it starts, from the bookmark that the night before reached."""
     for night in nights:
-        run = run.reaching(night.newest and Bookmark(*night.newest))
-        run = replace(run, started_at=from_micros(night.start))
-        runs[night.delivered_on] = run.ended(COMPLETED, night.rows_read, night.inserted)
-        run = replace(run, id=run.id + 1, run_id=str(uuid4()))
-    return runs
+        yield replace(run, started_at=from_micros(night.start))
+        run = replace(run.reaching(_newest(night)), id=run.id + 1, run_id=str(uuid4()))

@@ -47,6 +47,18 @@ def lies_beyond(bookmark: Column) -> Column:
     return bookmark.isNull() | (position() > bookmark)
 
 
+def bookmark_in_force(runs: DataFrame) -> Bookmark | None:
+    """The bookmark of the latest completed run that has one."""
+    bookmark = runs.agg(_latest_bookmark()).first()[0]
+    return bookmark and Bookmark(*bookmark)
+
+
+def _latest_bookmark() -> Column:
+    has_bookmark = F.col("last_created_at").isNotNull() & F.col("last_unique_key").isNotNull()
+    order = F.when((F.col("status") == COMPLETED) & has_bookmark, F.struct("started_at", "id"))
+    return F.max_by(position("last_created_at", "last_unique_key"), order)
+
+
 @dataclass(frozen=True)
 class Run:
     """One ledger entry. A run starts with the bookmark in force and ends with its own."""
@@ -88,27 +100,33 @@ class Run:
 
 
 class Ledger(Table):
-    """An append-only table in which a run has one row from its start and one from its end."""
+    """An append-only table in which a run has a row from its start, its commits and its end."""
+
+    view_sql = """
+        SELECT * EXCEPT (age) FROM (
+            SELECT *, row_number() OVER (
+                PARTITION BY id ORDER BY status = 'running', rows_inserted DESC) AS age
+            FROM ({rows}))
+        WHERE age = 1"""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, LEDGER)
 
     def contents(self) -> DataFrame:
         """One row per run, in its latest state."""
-        ended_first = Window.partitionBy("id").orderBy(F.col("status") == RUNNING)
-        ranked = self.read().withColumn("rank", F.row_number().over(ended_first))
+        latest_first = F.col("status") == RUNNING, F.desc("rows_inserted")
+        rank = F.row_number().over(Window.partitionBy("id").orderBy(*latest_first))
+        ranked = self.read().withColumn("rank", rank)
         return ranked.where("rank = 1").drop("rank")
 
     def next_run(self, run_mode: str) -> Run:
         """A run that starts now from the latest completed run's bookmark; not yet recorded."""
-        has_bookmark = F.col("last_created_at").isNotNull() & F.col("last_unique_key").isNotNull()
-        order = F.when((F.col("status") == COMPLETED) & has_bookmark, F.struct("started_at", "id"))
         last_id, last_start, bookmark = (
             self.read()
             .agg(
                 F.coalesce(F.max("id"), F.lit(0)),
                 F.coalesce(F.max(F.unix_micros("started_at")), F.lit(0)),
-                F.max_by(position("last_created_at", "last_unique_key"), order),
+                _latest_bookmark(),
             )
             .first()
         )

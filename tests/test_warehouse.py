@@ -15,8 +15,9 @@ from wardbook.plans.corrections import replay_quarantine, upsert_latest
 from wardbook.plans.load import append_clean_rows, run_load
 from wardbook.queries import upkeep
 from wardbook.sources.dataset import Dataset
+from wardbook.storage import files, key_digest
 from wardbook.storage.quarantine import Quarantine
-from wardbook.storage.scratch import scratch_path
+from wardbook.storage.scratch import job_scratch, materialize, scratch_path
 from wardbook.storage.warehouse import Warehouse
 
 
@@ -106,11 +107,82 @@ def test_an_upsert_moves_rows_between_years_and_survives_a_stop(spark, warehouse
     assert dict(changes["unique_key", "action"].collect()) == {1: "updated", 5: "inserted"}
     assert values(table.read(), "created_year") == [2021, 2023, 2024, 2024, 2024]
     assert values(table.read().where(F.col("ingested_at") == stamp)) == [2, 3, 4]
-    assert sorted(maintenance.files_by_year(table)) == [2022, 2024]
+    assert sorted(maintenance.files_by_year(table)) == [2024]
     assert upsert_latest(table, feed).isEmpty()
     assert values(table.read()) == [1, 2, 3, 4, 5]
 
 
+def test_upserting_a_new_key_opens_and_rewrites_no_stored_row(spark, warehouse):
+    table = warehouse.initialize().requests
+    table.append(requests_of(spark, held(1), held(3)))
+    table.key_digest.catch_up(table)
+    for path in Path(table.path).glob("write=*/*/part-*"):
+        path.write_text("must not be opened")
+    upsert_latest(table, feed_of(spark, sent(2)))
+    assert table.last_write().kind == "append"
+    assert values(table.read_writes([table.last_write()])) == [2]
+
+
+def test_reading_does_not_look_into_writes_before_an_overwrite(spark, warehouse, monkeypatch):
+    table, listed, children = warehouse.requests, [], files.children
+    for version in range(1, 2001):
+        Path(table.path, f"write={version:08d}.append/_SUCCESS").mkdir(parents=True)
+    table.overwrite(requests_of(spark, held(1)))
+    monkeypatch.setattr(files, "children", lambda *args: listed.extend(args[1]) or children(*args))
+    assert values(table.read()) == [1] and len(listed) == 2
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_the_key_digest_is_small_exact_and_grows_without_a_rebuild(
+    spark, warehouse, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(key_digest, "BROADCAST_KEY_LIMIT", broadcast_limit)
+    table, digest = warehouse.requests, warehouse.requests.key_digest
+    keys = F.explode(F.sequence(F.lit(1), F.lit(200_000)))
+    numbered = requests_of(spark, held(0)).withColumn("unique_key", keys)
+    table.append(numbered.where("hash(unique_key) > 0"))
+    digest.catch_up(table)
+    parts = Path(digest.path).rglob("part-*")
+    data_bytes = sum(p.stat().st_size - pq.read_metadata(p).serialized_size for p in parts)
+    assert data_bytes < 200_000 / 7
+
+    known = table.read().first().unique_key
+    table.append(requests_of(spark, held(-1), held(2**63 - 1)))
+    probes = requests_of(spark, *map(held, [known, -1, -65, 63 + 2**40, 2**63 - 1, -(2**63)]))
+    assert values(table.new_rows(probes)) == [-(2**63), -65, 63 + 2**40]
+    assert digest.last_write().kind == "append"
+    assert digest.read_writes([digest.last_write()]).count() == 2
+
+
+def test_sql_names_show_another_session_each_finished_load(spark, warehouse, tmp_path):
+    old = requests_of(spark, held(1, "2022-01-01"), held(2, "2023-01-01"))
+    old.write.parquet(f"{tmp_path}/old")
+    warehouse.initialize(requests=f"{tmp_path}/old")
+    analyst = Warehouse(spark.newSession(), warehouse.root).connect()
+    assert analyst.sql("SELECT * FROM mv_complaints_by_type_month").isEmpty()
+
+    run_load(warehouse, feed_of(spark, sent(3)), "incremental")
+    run_load(warehouse, feed_of(spark, sent(4)), "incremental")
+    assert values(analyst.table("etl_watermarks"), "status") == ["completed"] * 2
+    assert values(analyst.table("mv_complaints_by_day_borough"), "complaint_count") == [1, 1, 2]
+    kept = analyst.sql("SELECT * FROM column_statistics WHERE column_name = 'unique_key'").first()
+    assert tuple(kept)[1:] == (4, 0, 4, 1.0, 4.0, None)
+
+    upsert_latest(warehouse.requests, feed_of(spark, sent(1), sent(3, descriptor="edited")))
+    assert values(analyst.table("service_requests"), "created_year") == [2023, 2024, 2024, 2024]
+
+
+def test_an_sql_filter_on_the_creation_time_skips_other_years(spark, warehouse):
+    table = warehouse.initialize().requests
+    table.append(requests_of(spark, held(1, "2023-12-31 23:59:59"), held(2, "2024-01-01")))
+    part = next(Path(table.path).glob("*/created_year=2024/part-*"))
+    # Deliberately corrupted for the test: only the footer of the other year's file stays readable.
+    part.write_bytes(b"PAR1" + b"\xff" * 200 + part.read_bytes()[204:])
+    part.with_name(f".{part.name}.crc").unlink()
+    analyst = Warehouse(spark.newSession(), warehouse.root).connect()
+    assert values(analyst.table("service_requests").where("created_at < '2024-01-01'")) == [1]
+
+
 def test_rewriting_a_deliverys_quarantine_does_not_double_it(spark, tmp_path):
     quarantine = Quarantine.by_delivery(spark, tmp_path)
     for rows in ([sent("a"), sent("b", night=2)], [sent("b", night=2)]):
@@ -119,9 +191,10 @@ def test_rewriting_a_deliverys_quarantine_does_not_double_it(spark, tmp_path):
 
 
 def test_dropped_rows_are_recovered_once_even_after_a_failure(warehouse, tmp_path, monkeypatch):
+    still_bad = Quarantine.by_run_date(warehouse.spark, tmp_path / "still_bad")
+
     def replay() -> list[int]:
-        quarantine = warehouse.quarantine
-        return values(replay_quarantine(warehouse.requests, quarantine.read(), quarantine))
+        return values(replay_quarantine(warehouse.requests, warehouse.quarantine.read(), still_bad))
 
     # Made up for the test: a date that legacy rules refuse, a bad key and a short record.
     lines = ["unique_key,created_date,complaint_type", "1,2024-03-04,Rats", "x,y,Rats", "3"]
@@ -131,7 +204,7 @@ def test_dropped_rows_are_recovered_once_even_after_a_failure(warehouse, tmp_pat
         patch.setattr(warehouse.requests, "append", raising(OSError))
         replay()
     assert [replay(), replay()] == [[1], []]
-    assert values(warehouse.quarantine.read(), "outcome") == ["bad_key", "malformed_row"]
+    assert values(still_bad.read(), "outcome") == ["bad_key", "malformed_row"]
 
 
 def test_compaction_takes_adopted_data_into_the_table(spark, warehouse, folders):
@@ -149,7 +222,7 @@ def test_compaction_changes_no_row_and_a_rerun_finishes_it(spark, warehouse, fol
     days = F.count_distinct(F.array(F.to_date("ingested_at")))
     assert set(values(table.read().groupBy("_metadata.file_path").agg(days.alias("n")), "n")) == {1}
 
-    before, fragmented = maintenance.files_by_year(table), set(table.live_folders())
+    before, fragmented = maintenance.files_by_year(table), set(table.snapshot().folders)
     target = before[1970].size // 2 + 1
     maintenance.compact(table, target)
     unmark_last_write(table)
@@ -159,7 +232,7 @@ def test_compaction_changes_no_row_and_a_rerun_finishes_it(spark, warehouse, fol
     after = maintenance.files_by_year(table)
     assert after[1970].count == 2 and all(after[y].count < before[y].count for y in before)
     assert fragmented <= set(table.superseded())
-    assert set(table.superseded()).isdisjoint(table.live_folders())
+    assert set(table.superseded()).isdisjoint(table.snapshot().folders)
 
 
 @pytest.mark.parametrize("data", ["odd", "empty"])
@@ -195,3 +268,11 @@ def test_scratch_space_lies_in_the_clusters_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or "/"
     assert scratch_path(spark, "a").startswith(shared)
     assert scratch_path(spark, "a") != scratch_path(spark, "a")
+
+
+def test_a_job_frees_its_own_scratch_space_and_no_other(spark):
+    earlier = materialize(spark.range(3), "earlier")
+    with job_scratch(spark):
+        own_file = materialize(spark.range(3), "own").inputFiles()[0]
+        assert files.exists(spark, own_file)
+    assert not files.exists(spark, own_file) and earlier.count() == 3

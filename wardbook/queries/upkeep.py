@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from wardbook.analytics import summaries
 from wardbook.functions.times import day_of
 from wardbook.plans import corrections, maintenance
-from wardbook.plans.load import append_clean_rows
+from wardbook.plans.load import append_clean_rows, run_load
+from wardbook.plans.rollback import roll_back
 from wardbook.queries import shared_sql as sql
-from wardbook.queries.workspace import empty_warehouse, stocked_warehouse
+from wardbook.queries.workspace import empty_warehouse, export_folder, stocked_warehouse
 from wardbook.schemas import BIGINT, DATE, REQUEST_COLUMNS, STRING
 from wardbook.session import side_by_side
 from wardbook.sources.dataset import Dataset
@@ -256,4 +257,66 @@ def _file_counts(requests: RequestTable) -> Column:
 
 def table_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The request table's column statistics, as kept with the table."""
-    return maintenance.analyze(stocked_warehouse(Dataset(spark, sf_dir)).requests).read()
+    return stocked_warehouse(Dataset(spark, sf_dir)).requests.analyze()
+
+
+def rollback_unfinished_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every request after the runs since the last completed one are undone, set aside or not."""
+    warehouse = stocked_warehouse(Dataset(spark, sf_dir), with_ledger=True)
+    set_aside = roll_back(warehouse)
+    return warehouse.requests.contents().unionByName(set_aside, allowMissingColumns=True)
+
+
+ROLLBACK_UNFINISHED_RUNS_SQL = f"""
+WITH {sql.STORED}, {sql.RUNS},
+undone AS (
+    SELECT id FROM runs r WHERE NOT EXISTS (
+        FROM runs c WHERE status = 'completed' AND (c.started_at, c.id) >= (r.started_at, r.id))),
+owned AS (
+    SELECT *,
+           (SELECT arg_max(id, (started_at, id)) FROM runs WHERE started_at <= ingested_at) AS run
+    FROM stored)
+SELECT {sql.COLUMNS}, ingested_at, id AS undone_run FROM owned LEFT JOIN undone ON id = run
+"""
+
+
+def warehouse_sql(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What an analyst's own session counts by SQL, per table and year, after a load and refresh."""
+    data = Dataset(spark, sf_dir)
+    warehouse = empty_warehouse(data).initialize()
+    warehouse.requests.append(data.requests())
+    side_by_side(spark, warehouse.requests.analyze, warehouse.catch_up)
+    run_load(warehouse, export_folder(data))
+    warehouse.catch_up()
+
+    analyst = Warehouse(spark.newSession(), warehouse.root).connect()
+    return analyst.sql("""
+        SELECT 'service_requests' AS table_name, year(created_at) AS created_year,
+               count(*) AS row_count, count(*) AS complaint_count,
+               (SELECT max(row_count) FROM column_statistics) AS analyzed_rows
+        FROM service_requests GROUP BY 2
+        UNION ALL
+        SELECT 'mv_complaints_by_day_borough', year(complaint_date), count(*),
+               sum(complaint_count), NULL
+        FROM mv_complaints_by_day_borough GROUP BY 2
+        UNION ALL
+        SELECT 'mv_complaints_by_type_month', year(month), count(*), sum(complaint_count), NULL
+        FROM mv_complaints_by_type_month GROUP BY 2""")
+
+
+WAREHOUSE_SQL_SQL = f"""
+WITH {sql.STORED}, {sql.EXPORTS}, {sql.NEW},
+loaded AS (SELECT {sql.COLUMNS} FROM stored UNION ALL SELECT {sql.COLUMNS} FROM fresh)
+SELECT 'service_requests' AS table_name, year(created_at)::INT AS created_year,
+       count(*) AS row_count, count(*) AS complaint_count,
+       (SELECT count(*) FROM loaded) AS analyzed_rows
+FROM loaded GROUP BY 2
+UNION ALL
+SELECT 'mv_complaints_by_day_borough', year(created_at)::INT,
+       count(DISTINCT (created_at::DATE, borough)), count(*), NULL
+FROM loaded WHERE borough IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'mv_complaints_by_type_month', year(created_at)::INT,
+       count(DISTINCT (month(created_at), complaint_type)), count(*), NULL
+FROM loaded GROUP BY 2
+"""

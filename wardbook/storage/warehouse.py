@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from wardbook.schemas import LANDED_FILES
 from wardbook.session import prepare, side_by_side
+from wardbook.storage.catalog import Catalog
 from wardbook.storage.ledger import Ledger
+from wardbook.storage.progress import ProgressLog
 from wardbook.storage.quarantine import Quarantine
 from wardbook.storage.requests import RequestTable
 from wardbook.storage.summary_tables import DailySummary, MonthlySummary
@@ -28,9 +31,15 @@ class Warehouse:
         self.daily = DailySummary(spark, f"{root}/mv_complaints_by_day_borough")
         self.monthly = MonthlySummary(spark, f"{root}/mv_complaints_by_type_month")
         self.quarantine = Quarantine.by_run_date(spark, f"{root}/bad_rows")
+        self.progress = ProgressLog(spark, f"{root}/load_progress", self.requests)
+        self.landed_files = Table(spark, f"{root}/landed_files", LANDED_FILES)
         self.report_folder = f"{root}/runs"
         self.summaries = (self.daily, self.monthly)
         self.tables = (self.requests, self.ledger, *self.summaries)
+        self.catalog = Catalog(spark, root)
+        self._named_in_sql = (*self.tables, self.requests.statistics)
+        for table in self._named_in_sql:
+            table.after_write = self.catalog.publish
 
     def initialize(self, requests: str | None = None, ledger: str | None = None) -> "Warehouse":
         """Create whichever tables are absent; existing tables and their rows are not touched.
@@ -60,12 +69,16 @@ class Warehouse:
         """Bring both summaries up to date, from the newly loaded files alone where possible."""
         side_by_side(self.spark, *(partial(s.catch_up, self.requests) for s in self.summaries))
 
-    def register_views(self) -> None:
-        """Make the tables, as they are now, available to ``spark.sql`` under their names."""
-        for table in self.tables:
-            # The requests keep created_year, since a filter on it prunes folders.
-            rows = table.read() if table is self.requests else table.contents()
-            rows.createOrReplaceTempView(table.name)
+    def connect(self) -> SparkSession:
+        """Give the tables lasting SQL names, and make their database the session's current one.
+
+        From then on, every write through a session of the same catalog keeps the names current.
+        """
+        self.catalog.create()
+        for table in self._named_in_sql:
+            self.catalog.publish(table)
+        self.spark.catalog.setCurrentDatabase(self.catalog.database)
+        return self.spark
 
     def describe(self) -> DataFrame:
         """One row per table and column, with its stored type and the table's row count."""

@@ -7,13 +7,15 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
-from tests.samples import Stop, feed_of, raising, sent, utc, values
+from tests.samples import Stop, feed_of, raising, requests_of, sent, utc, values
 from wardbook.functions.rules import LEGACY
 from wardbook.plans.load import Load, run_load
 from wardbook.plans.nightly import catch_up_nights, completed_nights
+from wardbook.plans.rollback import roll_back
+from wardbook.quality.bookmarks import bookmark_damage
 from wardbook.quality.runs import ledger_reconciliation
 from wardbook.schemas import FEED
-from wardbook.storage import requests
+from wardbook.storage import key_digest
 
 # Made up for the test: one row for each way in which a record can be odd or wrong.
 EDGE_FILE = '''\
@@ -103,6 +105,65 @@ def test_a_later_chunk_can_store_a_key_that_an_earlier_one_rejected(spark, wareh
     assert dict(load.added["unique_key", "descriptor"].collect()) == {1: "kept", 2: None}
 
 
+def test_a_growing_landing_folder_quarantines_each_row_once(warehouse, tmp_path):
+    def land(name: str, *keys: str) -> list[tuple]:
+        lines = ["unique_key,created_date,complaint_type", *(f"{k},2024-3-4,Rats" for k in keys)]
+        (tmp_path / "landing" / name).write_text("\n".join(lines))
+        run_load(warehouse, str(tmp_path / "landing"))
+        dropped = warehouse.quarantine.read()["file_name", "line_no", "unique_key"]
+        return sorted(map(tuple, dropped.collect()))
+
+    (tmp_path / "landing").mkdir()
+    from_b = [("b.csv", 3, "x"), ("b.csv", 4, "x")]
+    assert land("b.csv", "1", "x", "x") == from_b
+    assert land("a.csv", "y", "1") == [("a.csv", 2, "y"), ("b.csv", 2, "1"), *from_b]
+    assert land("a.csv", "z")[:3] == [("a.csv", 2, "y"), ("a.csv", 2, "z"), ("b.csv", 2, "1")]
+
+
+def test_a_stopped_chunked_load_keeps_its_commits_and_a_rerun_does_the_rest(spark, warehouse):
+    feed = feed_of(spark, *map(sent, [1, 2, 2, 3, 1, 4, 5, 5, 6, 7, 3]))
+    with pytest.raises(Stop):
+        run_load(warehouse, feed, chunk_size=2, commits=3, on_commit=raising(Stop))
+    assert values(warehouse.requests.read()) == [1, 2, 3]
+    assert tuple(warehouse.ledger.contents()["status", "rows_inserted"].first()) == ("running", 3)
+
+    commits = []
+    rerun = run_load(warehouse, feed, chunk_size=2, commits=1, on_commit=commits.append)
+    assert [commit[:2] for commit in commits] == [(3, 6)] and values(rerun.added) == [4, 5, 6, 7]
+    log = warehouse.progress.contents().drop("input_id").orderBy("chunk_no")
+    assert list(map(tuple, log.collect())) == [
+        (1, 1, 2, 0, 2, 0, 2),
+        (1, 2, 2, 0, 1, 1, 3),
+        (2, 3, 2, 0, 1, 1, 4),
+        (2, 4, 2, 1, 1, 0, 5),
+        (2, 5, 2, 0, 2, 0, 7),
+        (2, 6, 1, 0, 0, 1, 7),
+    ]
+
+
+def test_chunks_that_an_incremental_run_committed_are_open_to_a_full_one(spark, warehouse):
+    run_load(warehouse, feed_of(spark, sent(2)))
+    late = feed_of(spark, sent(1))
+    assert values(run_load(warehouse, late, "incremental", chunk_size=5).added) == []
+    assert values(run_load(warehouse, late, "full", chunk_size=5).added) == [1]
+
+
+def test_a_rollback_survives_a_stop_and_lets_the_keys_load_again(spark, warehouse, monkeypatch):
+    run_load(warehouse, feed_of(spark, sent(1)))
+    feed = feed_of(spark, sent(2), sent(3))
+    with pytest.raises(Stop):
+        run_load(warehouse, feed, chunk_size=1, on_commit=raising(Stop))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(warehouse.requests, "delete", raising(Stop))
+        roll_back(warehouse)
+    for _ in range(2):
+        assert roll_back(warehouse)["unique_key", "undone_run"].collect() == [(2, 2)]
+    assert values(warehouse.requests.read()) == [1]
+    assert statuses(warehouse) == ["completed", "failed"]
+    assert warehouse.ledger.next_run("full").last_unique_key == 1
+    assert values(run_load(warehouse, feed, chunk_size=1, commits=1).added) == [2, 3]
+
+
 def test_refused_headers_are_reported(warehouse, tmp_path, caplog):
     (tmp_path / "a.csv").write_text("unique_key,complaint_type\n1,Heating")
     assert run_load(warehouse, str(tmp_path / "a.csv")).counts.parse_errors == 1
@@ -121,7 +182,7 @@ def test_bad_options_are_refused_before_anything_is_written(warehouse, edge_file
 def test_the_bookmark_skips_late_rows_until_a_full_run(
     spark, warehouse, monkeypatch, broadcast_limit
 ):
-    monkeypatch.setattr(requests, "BROADCAST_KEY_LIMIT", broadcast_limit)
+    monkeypatch.setattr(key_digest, "BROADCAST_KEY_LIMIT", broadcast_limit)
     run_load(warehouse, feed_of(spark, sent(5)), "incremental")
     late = sent(4), sent(9, "2020-01-01")
     nightly = run_load(warehouse, feed_of(spark, *late, sent(6)), "incremental")
@@ -202,3 +263,26 @@ def test_catching_up_goes_on_after_the_last_completed_night(spark, warehouse, mo
     reconciled = ledger_reconciliation(warehouse.requests.read(), warehouse.ledger.contents())
     assert values(reconciled, "difference") == [0] * 5
     assert values(warehouse.daily.read(), "complaint_count") == [1, 1, 1]
+
+
+def test_one_stopped_catch_up_keeps_the_nights_that_it_committed(spark, warehouse, monkeypatch):
+    appends = iter([warehouse.requests.append, raising(Stop)])
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(warehouse.requests, "append", lambda rows: next(appends)(rows))
+        catch_up_nights(warehouse, nights_through(spark, 4), commits=2)
+    assert values(warehouse.requests.read()) == [1, 3]
+    assert statuses(warehouse) == ["completed", "completed", "running"]
+
+    catch_up_nights(warehouse, nights_through(spark, 4), commits=1)
+    assert values(warehouse.requests.read_writes(warehouse.requests.writes()[1:])) == [2]
+    assert values(completed_nights(warehouse), "inserted") == [0, 1, 1, 1]
+
+
+def test_a_future_dated_row_is_blamed_for_the_rows_that_it_blocks(spark):
+    damage = bookmark_damage(nights_through(spark, 4), requests_of(spark), None)
+    assert [tuple(night)[1:] for night in sorted(damage.collect())] == [
+        (0, 0, None),
+        (0, 0, None),
+        (1, 0, None),
+        (0, 1, 2),
+    ]

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.operators.cleaning import valid_rows
-from wardbook.operators.key_digest import KeyDigest
-from wardbook.quality import feed, reconciliation, runs, stored
+from wardbook.quality import bookmarks, feed, reconciliation, runs, stored
 from wardbook.queries import shared_sql as sql
+from wardbook.queries.workspace import stocked_warehouse
 from wardbook.sources.dataset import Dataset
-from wardbook.storage.scratch import scratch_path
+from wardbook.storage.ledger import bookmark_in_force
+from wardbook.storage.scratch import materialize
 
 
 def quality_by_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -189,8 +190,52 @@ SELECT *, new_share / nullif(stored_share, 0) AS share_ratio FROM shares
 def approx_stored_key_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each valid key of the feed, screened against a stored digest of the table's keys."""
     data = Dataset(spark, sf_dir)
-    digest = KeyDigest(spark, scratch_path(spark, "key_digest")).rebuild(data.requests())
-    return digest.screen(valid_rows(data.feed()).select("unique_key").distinct())
+    keys = materialize(valid_rows(data.feed()).select("unique_key").distinct(), "keys")
+    screened = stocked_warehouse(data).requests.screen(keys)
+    return screened.withColumnRenamed("is_stored", "maybe_stored")
+
+
+APPROX_STORED_KEY_CHECK_SQL = f"""
+WITH {sql.FEED}
+SELECT DISTINCT unique_key, unique_key IN (SELECT unique_key FROM service_requests) AS maybe_stored
+FROM typed WHERE fault IS NULL
+"""
+
+
+def bookmark_damage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each night's requests that are skipped only because a future-dated row moved the bookmark."""
+    data = Dataset(spark, sf_dir)
+    return bookmarks.bookmark_damage(data.feed(), data.requests(), bookmark_in_force(data.ledger()))
+
+
+BOOKMARK_DAMAGE_SQL = f"""
+WITH {sql.STORED}, {sql.RUNS}, {sql.FEED_BY_DELIVERY},
+marks AS (
+    SELECT DATE '-infinity' AS since, false AS is_future,
+           {{'time': created_at, 'key': unique_key}} AS mark
+    FROM bookmark
+    UNION ALL
+    SELECT delivered_on, created_at::DATE > delivered_on, {{'time': created_at, 'key': unique_key}}
+    FROM clean),
+nights AS (
+    SELECT delivered_on,
+           (SELECT count(*) FROM marks WHERE since = delivered_on AND is_future) AS future_rows,
+           (SELECT max(mark) FROM marks WHERE since < delivered_on) AS ordinary,
+           (SELECT max(mark) FROM marks WHERE since < delivered_on AND NOT is_future) AS guarded
+    FROM (SELECT DISTINCT delivered_on FROM typed)),
+offered AS (
+    SELECT delivered_on, mark.key AS key, ordinary IS NULL OR mark > ordinary AS by_ordinary,
+           guarded IS NULL OR mark > guarded AS by_guarded
+    FROM marks JOIN nights ON since = delivered_on
+    WHERE mark.key NOT IN (SELECT unique_key FROM stored)),
+skipped AS (
+    SELECT min(delivered_on) FILTER (by_guarded) AS night
+    FROM offered GROUP BY key HAVING NOT bool_or(by_ordinary))
+SELECT delivered_on, future_rows,
+       (SELECT count(*) FROM skipped WHERE night = delivered_on) AS skipped_count,
+       CASE WHEN ordinary IS DISTINCT FROM guarded THEN ordinary.key END AS blocking_key
+FROM nights
+"""
 
 
 def stored_table_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.samples import feed_of, held, raising, requests_of, sent, utc, values
 from wardbook.storage.table import Table
-from wardbook.streaming.aggregates import keep_monthly_summary, monitor_quality
+from wardbook.streaming.aggregates import alert_on_surges, keep_monthly_summary, monitor_quality
 from wardbook.streaming.inbox import Inbox
-from wardbook.streaming.ingest import ingest_feed
+from wardbook.streaming.ingest import ingest_exports, ingest_feed
 from wardbook.streaming.sessions import keep_sessions
 from wardbook.streaming.tracking import alert_on_overdue, track_status
 
@@ -59,6 +59,48 @@ def test_ingest_reads_each_file_once_and_a_replay_adds_nothing(warehouse, delive
     assert values(warehouse.quarantine.read(), "outcome") == ["bad_borough", "duplicate"]
 
 
+@pytest.mark.parametrize("batches", [("AB", "A"), ("AA", "BB")])
+def test_a_dropped_row_is_quarantined_once_however_deliveries_repeat(warehouse, deliver, batches):
+    rows = [sent(1), sent(2, borough="?"), sent(3, night=2), sent(4, night=2, borough="?")]
+    rows = [row | {"source_pos": position} for position, row in enumerate(rows)]
+    deliveries = {"A": rows[:2], "B": rows[2:]}
+    for batch in batches:
+        ingest_feed([deliver(*deliveries[name]) for name in batch][-1], warehouse)
+    assert values(warehouse.requests.read()) == [1, 3]
+    assert values(warehouse.quarantine.read()) == ["2", "4"]
+
+
+def test_plain_exports_are_loaded_once_by_their_own_headers(warehouse, tmp_path):
+    def land(texts: dict[str, str]) -> list[str]:
+        for name, text in texts.items():
+            (landing / name).write_bytes(text.encode())
+        return ingest_exports(landing, warehouse)
+
+    (landing := tmp_path / "landing").mkdir()
+    header = "unique_key,created_date,complaint_type"
+    # Made up for the test: a blank type, a short record and a header without the required fields.
+    first = {"a [1].csv": f'{header}\r\n1,2024-3-4,"a\n\nb"\r\n2,2024-3-4,\r\n3', "b.csv": "x\n1"}
+    assert land(first) == ["b.csv"]
+    lose_last_commit(warehouse.landed_files)
+    land({"c%20.csv": "complaint_type,unique_key,created_date\nRats,2,2024-3-4\nRats,1,2024-3-4"})
+    later = {"a [1].csv": f"{header}\n9,2024-3-4,must not be read", "_d.csv": header}
+    assert land(later) == [f"file:{landing}/_d.csv"]
+
+    stored = warehouse.requests.read()["unique_key", "complaint_type"]
+    assert sorted(map(tuple, stored.collect())) == [(1, "a\n\nb"), (2, "Rats")]
+    assert values(warehouse.quarantine.read(), "outcome") == ["blank_type", *["malformed_row"] * 2]
+    assert values(warehouse.landed_files.read(), "accepted") == [False, True, True]
+
+
+def test_a_surge_window_includes_its_start_and_not_its_end(append, tmp_path):
+    times = ["08:00:00", "08:10:00", "08:20:00", "08:59:59", "09:00:00"]
+    calls = [held(key, f"2024-03-04 {time}") for key, time in enumerate(times)]
+    assert alert_on_surges(append(*calls), tmp_path / "t").read().isEmpty()
+    alerts = alert_on_surges(append(held(9, "2024-03-04 08:14:59")), tmp_path / "t").read()
+    assert values(alerts, "window_start") == [utc("2024-03-04 08:00")]
+    assert values(alerts, "complaint_count") == [5]
+
+
 def test_a_repeated_batch_is_not_counted_twice(append, tmp_path):
     lose_last_commit(keep_monthly_summary(append(held(1), held(2, "2020-01-01")), tmp_path / "t"))
     summary = keep_monthly_summary(append(held(3)), tmp_path / "t")
@@ -104,3 +146,14 @@ def test_a_late_call_bridges_two_stored_sessions(append, tmp_path):
     keep_sessions(late, tmp_path / "t")
     assert values(sessions.contents(), "request_count") == [1, 3]
     assert values(sessions.bursts(), "last_created_at") == [utc("2024-01-01 01:00")]
+
+
+def test_a_call_rewrites_only_the_days_of_the_session_that_it_joins(append, tmp_path):
+    def keep(*times: str) -> list[int]:
+        calls = (held(1, f"2024-03-{time}", latitude=40.7, longitude=-73.9) for time in times)
+        sessions = keep_sessions(append(*calls), tmp_path / "t", days_per_partition=1)
+        return values(sessions.read_writes([sessions.last_write()]), "request_count")
+
+    assert keep("01 08:00", "02 08:00", "02 20:00", "03 08:00") == [1, 1, 1, 1]
+    assert keep("01 12:00") == [1]
+    assert keep("02 08:30") == [1, 2]

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.queries import shared_sql as sql
 from wardbook.queries.workspace import empty_warehouse, stocked_warehouse
-from wardbook.schemas import DATE, REQUEST_COLUMNS
+from wardbook.schemas import DATE, REQUEST_COLUMNS, STRING
 from wardbook.sources.dataset import Dataset
 from wardbook.storage.scratch import scratch_path
 from wardbook.streaming.aggregates import alert_on_surges, keep_monthly_summary, monitor_quality
-from wardbook.streaming.inbox import replay_feed, replay_requests
-from wardbook.streaming.ingest import ingest_feed
+from wardbook.streaming.inbox import replay_exports, replay_feed, replay_requests
+from wardbook.streaming.ingest import ingest_exports, ingest_feed
 from wardbook.streaming.sessions import keep_sessions
 from wardbook.streaming.tracking import alert_on_overdue, track_status
 
@@ -37,6 +37,23 @@ SELECT {sql.COLUMNS}, delivered_on FROM earliest ANTI JOIN stored USING (unique_
 """
 
 
+def stream_export_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The requests that CSV exports add as they arrive in a landing folder, each with its file."""
+    data = Dataset(spark, sf_dir)
+    warehouse = stocked_warehouse(data, file_name=STRING)
+    for landing_folder in replay_exports(data.export_records()):
+        ingest_exports(landing_folder, warehouse)
+    added = warehouse.requests.read_writes(warehouse.requests.writes())
+    return added.select(*REQUEST_COLUMNS, "file_name")
+
+
+STREAM_EXPORT_FILES_SQL = f"""
+WITH {sql.STORED}, {sql.EXPORT_RECORDS}, {sql.typed("exported")}, {sql.labelled("file_name")}
+SELECT {sql.COLUMNS}, file_name FROM clean ANTI JOIN stored USING (unique_key)
+QUALIFY file_name = min(file_name) OVER (PARTITION BY unique_key)
+"""
+
+
 def stream_daily_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily summary of an empty warehouse, kept current as the feed is streamed into it."""
     data = Dataset(spark, sf_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardbook.schemas import FEED, STORED_REQUESTS
+from wardbook.sources.csv_records import export_name, write_records
 from wardbook.storage import files
 from wardbook.storage.quarantine import LOSSLESS_CSV
 from wardbook.storage.scratch import scratch_path
@@ -64,3 +65,17 @@ def replay_requests(requests: DataFrame, portions: int = 2) -> Iterator[DataFram
     portion = F.pmod(F.xxhash64("unique_key"), F.lit(portions))
     inbox = Inbox.of_requests(spark, scratch_path(spark, "inbox"))
     return inbox.replay(requests, portion, portions)
+
+
+def replay_exports(records: DataFrame, portions: int = 2) -> Iterator[str]:
+    """A landing folder in which archived exports arrive as files, whole and in name order."""
+    spark = records.sparkSession
+    landing, written = scratch_path(spark, "landing"), scratch_path(spark, "exports")
+    write_records(records, written)
+    files.make_folder(spark, landing)
+    exports = sorted((entry.path for entry in files.glob(spark, f"{written}/*=*")), key=export_name)
+    for portion in range(portions):
+        start, end = (len(exports) * border // portions for border in (portion, portion + 1))
+        for export in exports[start:end]:
+            files.rename(spark, export, f"{landing}/{export.rpartition('/')[2]}")
+        yield landing

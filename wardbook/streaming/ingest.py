@@ -1,19 +1,23 @@
-"""Load the feed into a warehouse as its files arrive."""
+"""Load the feed, or plain CSV exports, into a warehouse as their files arrive."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
 from wardbook.functions.rules import STANDARD, Rules
-from wardbook.plans.staging import stage
+from wardbook.plans.staging import Staged, stage
 from wardbook.session import side_by_side
-from wardbook.storage.summary_tables import SummaryTable
+from wardbook.sources.csv_exports import Exports, report_hidden_files
+from wardbook.storage.derived import DerivedTable
 from wardbook.storage.warehouse import Warehouse
 from wardbook.streaming.runner import drain
 
+_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def ingest_feed(
-    feed: DataFrame, warehouse: Warehouse, *summaries: SummaryTable, rules: Rules = STANDARD
+    feed: DataFrame, warehouse: Warehouse, *summaries: DerivedTable, rules: Rules = STANDARD
 ) -> None:
     """Store the new keys of each whole delivery, and keep the given summaries current.
 
@@ -23,16 +27,48 @@ def ingest_feed(
     """
 
     def store(deliveries: DataFrame, tag: str) -> None:
-        now, staged = datetime.now(UTC), stage(deliveries, rules, scope="delivered_on")
+        staged = stage(warehouse.spark, deliveries, rules, scope="delivered_on")
+        _store(staged, warehouse, summaries)
 
-        def insert() -> None:
-            warehouse.requests.insert(staged.new_rows(warehouse.requests), now)
-            for summary in summaries:
-                summary.catch_up(warehouse.requests)
+    drain(feed, warehouse.initialize().requests, store, "append")
 
-        def quarantine() -> None:
-            staged.quarantine_into(warehouse.quarantine, now.date())
 
-        side_by_side(warehouse.spark, insert, quarantine)
+def ingest_exports(
+    folder: str, warehouse: Warehouse, *summaries: DerivedTable, rules: Rules = STANDARD
+) -> list[str]:
+    """Load each headed CSV file that has arrived in the folder since the last call.
 
-    drain(feed, warehouse.initialize().requests, store, "append")
+    Each file is read by its own header and cleaned alone. Of files that arrive together, the first
+    by name gets a key. The stream only watches for names; the files are then read like those of a
+    batch load, a large one by many tasks. ``warehouse.landed_files`` lists them all, and the names
+    of those that were refused are returned.
+    """
+    spark, folder = warehouse.initialize().spark, str(folder)
+    refused = report_hidden_files(spark, folder)
+
+    def store(arrivals: DataFrame, tag: str) -> None:
+        # The stream's source holds this same list of paths in order to plan the batch.
+        if paths := [arrival.path for arrival in arrivals.collect()]:
+            exports = Exports.read(spark, folder, only=paths)
+            refused.extend(exports.refused_files())
+            raw, sample = exports.raw_rows(), exports.sampled_rows()
+            _store(stage(spark, raw, rules, scope="file_name", sample=sample), warehouse, summaries)
+            warehouse.landed_files.append(exports.headers, tag)
+
+    watched = spark.readStream.load(folder, "binaryFile", _FILES, recursiveFileLookup=True)
+    drain(watched.select("path"), warehouse.landed_files, store, "append")
+    return refused
+
+
+def _store(staged: Staged, warehouse: Warehouse, summaries: Sequence[DerivedTable]) -> None:
+    now = datetime.now(UTC)
+
+    def insert() -> None:
+        warehouse.requests.insert(staged.new_rows(warehouse.requests), now)
+        for summary in summaries:
+            summary.catch_up(warehouse.requests)
+
+    def quarantine() -> None:
+        staged.quarantine_into(warehouse.quarantine, now.date())
+
+    side_by_side(warehouse.spark, insert, quarantine)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from wardbook.session import defaults_in_force
-from wardbook.storage.scratch import materialize
+from wardbook.storage.scratch import job_scratch, materialize
 from wardbook.storage.table import Table
 
 # State is kept on disk and checkpointed as changes, since several streams never forget a key.
@@ -28,9 +28,11 @@ def drain(
     spark = sink.spark
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Running a batch once keeps its state from being updated twice, and moving it to the main
-        # session lets the sink's joins use adaptive execution, which streams turn off.
-        store(materialize(batch, "batch", spark), f"batch-{batch_id}")
+        with job_scratch(spark):
+            # Running a stateful batch once keeps its state from being updated twice, and moving it
+            # to the main session lets the sink's joins use adaptive execution.
+            rows = materialize(batch, "batch", spark) if output_mode == "update" else batch
+            store(rows, f"batch-{batch_id}")
 
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with defaults_in_force(spark, _STATE_SETTINGS | partitions):

@@ -14,7 +14,8 @@ def wardbook(spark, capsys):
         main(arguments)
         return capsys.readouterr().out.replace(" ", "")
 
-    return call
+    yield call
+    spark.catalog.setCurrentDatabase("default")
 
 
 def test_a_warehouse_from_first_load_to_corrections(wardbook, tmp_path):
@@ -38,6 +39,18 @@ def test_a_warehouse_from_first_load_to_corrections(wardbook, tmp_path):
     assert "|2024-03-04|BRONX|2|" in daily
 
 
+def test_a_replay_leaves_an_edited_copy_in_the_quarantine(wardbook, warehouse, tmp_path):
+    (tmp_path / "landing").mkdir()
+    text = "unique_key,created_date,complaint_type\n1,2024-3-4,Rats\n1,2024-3-4,Wasps"
+    (tmp_path / "landing/a.csv").write_text(text)
+    at = f"--warehouse={warehouse.root}"
+    wardbook("watch", at, f"--input={tmp_path}/landing")
+    assert "recovered:0" in wardbook("replay", at)
+    assert values(warehouse.quarantine.read(), "complaint_type") == ["Wasps"]
+    assert "|undone_run|" in wardbook("rollback", at) and "|chunk_no|" in wardbook("progress", at)
+    assert values(warehouse.requests.read(), "complaint_type") == ["Rats"]
+
+
 def test_ingested_files_can_be_published(spark, wardbook, tmp_path):
     at = f"--warehouse={tmp_path}/warehouse"
     (tmp_path / "inbox").mkdir()

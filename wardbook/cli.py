@@ -11,16 +11,18 @@ from pyspark.sql import DataFrame
 from wardbook.functions.rules import LEGACY, STANDARD
 from wardbook.plans import maintenance
 from wardbook.plans.corrections import replay_quarantine, upsert_latest
-from wardbook.plans.load import run_load
+from wardbook.plans.load import COMMITS, run_load
+from wardbook.plans.rollback import roll_back
 from wardbook.quality.runs import last_run_report
 from wardbook.queries import all_queries
 from wardbook.session import get_session
 from wardbook.sources.csv_exports import Exports
 from wardbook.sources.database import Database
 from wardbook.storage.ledger import FULL, RUN_MODES
+from wardbook.storage.quarantine import Quarantine
 from wardbook.storage.warehouse import Warehouse
 from wardbook.streaming.inbox import Inbox
-from wardbook.streaming.ingest import ingest_feed
+from wardbook.streaming.ingest import ingest_exports, ingest_feed
 
 # PostgreSQL's own environment variables keep credentials off the command line.
 _CREDENTIALS = {"user": "PGUSER", "password": "PGPASSWORD"}
@@ -37,11 +39,19 @@ def check(source: str) -> DataFrame:
 
 
 def run(
-    warehouse: str, source: str, mode: str, chunk_size: int | None, legacy: bool, dry_run: bool
+    warehouse: str,
+    source: str,
+    mode: str,
+    chunk_size: int | None,
+    commits: int,
+    legacy: bool,
+    dry_run: bool,
 ) -> None:
     """Load CSV exports."""
     target, rules = Warehouse(get_session(), warehouse), LEGACY if legacy else STANDARD
-    load = run_load(target, source, mode, rules=rules, chunk_size=chunk_size, dry_run=dry_run)
+    load = run_load(
+        target, source, mode, rules=rules, chunk_size=chunk_size, commits=commits, dry_run=dry_run
+    )
     shown = {
         "read": load.counts.rows_read,
         "parse errors": load.counts.parse_errors,
@@ -58,7 +68,25 @@ def run(
 def ingest(warehouse: str, source: str) -> None:
     """Load the feed files that have arrived since the last call, and update the summaries."""
     target = Warehouse(get_session(), warehouse)
-    ingest_feed(Inbox.of_feed(target.spark, source).stream(), target, *target.summaries)
+    feed = Inbox.of_feed(target.spark, source).stream()
+    ingest_feed(feed, target, *target.summaries, target.requests.statistics)
+
+
+def watch(warehouse: str, source: str) -> None:
+    """Load the CSV exports that have landed since the last call, and update the summaries."""
+    target = Warehouse(get_session(), warehouse)
+    for name in ingest_exports(source, target, *target.summaries, target.requests.statistics):
+        print(f"refused: {name}")
+
+
+def progress(warehouse: str) -> DataFrame:
+    """Show the committed chunks of chunked loads, the latest first."""
+    return _existing(warehouse).progress.contents().orderBy("run", "chunk_no", ascending=False)
+
+
+def rollback(warehouse: str) -> DataFrame:
+    """Set aside the requests that runs stored after the last completed one."""
+    return roll_back(_existing(warehouse)).groupBy("undone_run").count().orderBy("undone_run")
 
 
 def upsert(warehouse: str, source: str) -> DataFrame:
@@ -69,9 +97,10 @@ def upsert(warehouse: str, source: str) -> DataFrame:
 
 
 def replay(warehouse: str) -> None:
-    """Load the quarantined rows that pass the standard rules."""
+    """Load the quarantined rows that pass the standard rules; the quarantine stays as it is."""
     target = _existing(warehouse)
-    added = replay_quarantine(target.requests, target.quarantine.read(), target.quarantine)
+    still_bad = Quarantine.by_run_date(target.spark, f"{target.root}/still_bad_rows")
+    added = replay_quarantine(target.requests, target.quarantine.read(), still_bad)
     print(f"recovered: {added.count()}")
 
 
@@ -85,7 +114,8 @@ def optimize(warehouse: str) -> DataFrame:
     target = _existing(warehouse)
     maintenance.compact(target.requests)
     target.ledger.overwrite(target.ledger.contents())
-    return maintenance.analyze(target.requests).read()
+    target.requests.key_digest.catch_up(target.requests)
+    return target.requests.analyze()
 
 
 def last_run(warehouse: str) -> DataFrame:
@@ -104,9 +134,7 @@ def publish(warehouse: str, url: str) -> None:
 
 def sql(warehouse: str, statement: str) -> DataFrame:
     """Run Spark SQL over the warehouse's tables."""
-    target = _existing(warehouse)
-    target.register_views()
-    return target.spark.sql(statement)
+    return _existing(warehouse).connect().sql(statement)
 
 
 def queries() -> None:
@@ -124,7 +152,10 @@ _COMMANDS = (
     init,
     check,
     run,
+    progress,
+    rollback,
     ingest,
+    watch,
     upsert,
     replay,
     refresh,
@@ -143,6 +174,7 @@ _OPTIONS = {
     "source": ("--input", {"required": True, "help": "file, folder or path pattern"}),
     "mode": ("--mode", {"choices": RUN_MODES, "default": FULL}),
     "chunk_size": ("--chunk-size", {"type": int, "help": "deduplicate within so many rows"}),
+    "commits": ("--commits", {"type": int, "default": COMMITS, "help": "groups of chunks"}),
     "legacy": ("--legacy-rules", {"action": "store_true", "help": "strict times, any type"}),
     "dry_run": ("--dry-run", {"action": "store_true", "help": "count only and write nothing"}),
     "concurrently": ("--concurrently", {"action": "store_true", "help": "compute both at once"}),

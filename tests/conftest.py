@@ -16,8 +16,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        # Most plans here run once on a few rows, so the optimising compiler never earns its keep.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # The suite generates code for thousands of plans, which would fill the default cache.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

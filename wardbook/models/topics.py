@@ -99,7 +99,7 @@ def _content_words(phrase: Column) -> Column:
 
 
 def _group_related(phrases: DataFrame) -> DataFrame:
-    """Add each phrase's ``theme``. It is compared with the commonest phrase of each of its words."""
+    """Add each phrase's ``theme``, comparing it with the commonest phrase of each of its words."""
     own, theirs = _content_words(F.col("phrase")), _content_words(F.col("anchor"))
     postings = phrases.select("phrase", "request_count", F.explode(own).alias("word"))
     anchors = postings.groupBy("word").agg(heaviest("phrase", "request_count").alias("anchor"))

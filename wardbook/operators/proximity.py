@@ -7,7 +7,7 @@ all points of a patch are in range of each other and a match lies at most two pa
 The requests of one type, period and place form a *stack*, which is summarised by its size, its
 span of time and the box around its points. Requests are compared with stacks, never with each
 other, so the work for a burst of calls from one spot grows with the calls and not with their pairs.
-Where the distance limit runs through a stack, its points are subdivided by a tree (``range_count``).
+Where the distance limit runs through a stack, a tree subdivides its points (see ``range_count``).
 """
 
 import math
@@ -189,7 +189,7 @@ def _metres_to(stack: Column, side: Callable[[Column, Column, Column], Column])
 
 
 def _reaching(pairs: DataFrame, near: Nearness) -> DataFrame:
-    """The rows that have some of their ``stack`` in range; ``is_covered`` if they have all of it."""
+    """The rows with some of their ``stack`` in range; ``is_covered`` if they have all of it."""
     stack = F.col("stack")
     reaching = pairs.where(_metres_to(stack, _nearest) <= near.metres * (1 + _SLACK))
     is_covered = _metres_to(stack, _farthest) <= near.metres * (1 - _SLACK)
@@ -203,7 +203,8 @@ def _count_in_stacks(probes: DataFrame, points: DataFrame, near: Nearness) -> Da
     dealt out over all shuffle partitions, since their bytes say little about their work.
     """
     size = F.max("stack.size")
-    probes_per_tile = F.greatest(F.least(size, F.lit(POINTS_PER_TILE)), F.lit(LEAST_PROBES_PER_TILE))
+    points_per_tile = F.least(size, F.lit(POINTS_PER_TILE))
+    probes_per_tile = F.greatest(points_per_tile, F.lit(LEAST_PROBES_PER_TILE))
     grids = probes.groupBy("stack_patch").agg(
         F.ceil(F.count("*") / probes_per_tile).alias("salts"),
         F.ceil(size / POINTS_PER_TILE).alias("slices"),

@@ -54,8 +54,8 @@ def read_records(
     """The records of a file, a folder or a path pattern, and a sample of them.
 
     Both have ``file_name``, ``line_no``, ``record_id`` and ``record_text``. Record ids rise through
-    the files in name order. The sample, which costs no scan, has each file's first non-empty record.
-    ``only`` may name the files below ``path`` that are to be read.
+    the files in name order. The sample, which costs no scan, includes each file's first non-empty
+    record. ``only`` may name the files below ``path`` that are to be read.
     """
     # Everything that lines are joined with is materialized, so Spark broadcasts it if it is small.
     lines = _read_lines(spark, [files.literal(file) for file in only] or [path])

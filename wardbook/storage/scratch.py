@@ -34,7 +34,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def job_scratch(spark: SparkSession) -> Iterator[None]:
-    """Free the working space that a job takes as soon as it ends, so a long stream fills no disk."""
+    """Free the working space that a job takes when it ends, so a long stream fills no disk."""
     with files.temporary_folder(spark, _application_folder(spark)) as folder:
         outer = _job_folder.set(folder)
         try:

@@ -11,12 +11,15 @@ from wardbook.storage.scratch import materialize
 # English words that carry no theme alone, and with which no theme ends.
 FUNCTION_WORDS = "a an and at by for from in is no not of on or the to with".split()
 
+# A phrase is only a fragment if one and the same word comes next in this share of its uses.
+FRAGMENT_SHARE = 0.8
+
 # Phrases are related if this share of their other words is common to both.
 RELATED_SHARE = 1 / 3
 
 _NUMBER = "#"
 _CLAUSE_END = r'[,;:.!?()\[\]"\n]+'
-_WORD = r"[\p{L}\p{M}]+(?:'\p{L}+)?|#"
+_WORD = r"[\p{L}\p{M}]+(?:['-]\p{L}+)?|#"
 _EXAMPLES = 5
 
 
@@ -28,15 +31,16 @@ def descriptor_topics(
     Wording *recurs* if at least ``least_requests`` use it and its ``type_spread`` is at least
     ``least_spread``. The spread is the effective number of types: 1 if one type holds all of its
     requests, and n if n types share them evenly. Overlapping pairs of words that recur are joined
-    into phrases of any length. A phrase that ends in a number gives a place or a size, and is no
-    theme. Each ``theme`` is named after its commonest phrase, and ``phrases`` shows the top five.
+    into phrases of any length. Fragments are dropped, and so is a phrase that ends in a number,
+    which gives a place or a size. Each ``theme`` is named after its commonest phrase, and
+    ``phrases`` shows the top five.
     """
     recurs = (F.col("request_count") >= least_requests) & (F.col("type_spread") >= least_spread)
     pairs = materialize(_word_pairs(requests), "word-pairs")
     links = materialize(_usage(pairs, "pair").where(recurs).select("pair"), "links")
     uses = materialize(_join_overlapping(pairs.join(links, "pair", "left_semi")), "phrase-uses")
-    phrases = materialize(_usage(uses, "phrase").where(recurs), "phrases")
-    grouped = materialize(_group_related(phrases), "themes")
+    phrases = _usage(uses, "phrase").where(recurs).join(_fragments(uses), "phrase", "left_anti")
+    grouped = materialize(_group_related(materialize(phrases, "phrases")), "themes")
 
     commonest_first = Window.partitionBy("theme").orderBy(F.desc("request_count"), "phrase")
     ranked = grouped.withColumn("rank", F.row_number().over(commonest_first))
@@ -76,7 +80,8 @@ def _word_pairs(requests: DataFrame) -> DataFrame:
     starts = F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(1)))
     placed = worded.select("*", F.posexplode(starts).alias("offset", "word"))
     pair = F.concat_ws(" ", "word", F.get("words", F.col("offset") + 1)).alias("pair")
-    return placed.select("text_id", "form", "requests", "clause", "offset", pair)
+    following = F.get("words", F.col("offset") + 2).alias("following")
+    return placed.select("text_id", "form", "requests", "clause", "offset", pair, following)
 
 
 def _join_overlapping(pairs: DataFrame) -> DataFrame:
@@ -87,13 +92,23 @@ def _join_overlapping(pairs: DataFrame) -> DataFrame:
     words = F.transform(
         in_order, lambda pair, at: F.when(at == 0, pair).otherwise(F.substring_index(pair, " ", -1))
     )
-    joined = runs.groupBy("text_id", "clause", "run", "form", "requests").agg(words.alias("words"))
+    joined = runs.groupBy("text_id", "clause", "run", "form", "requests").agg(
+        F.split(F.array_join(words, " "), " ").alias("words"),
+        F.max_by("following", "offset").alias("following"),
+    )
     ends = F.transform("words", lambda word, at: F.when(~word.isin(FUNCTION_WORDS), at + 1))
     phrase = F.array_join(F.slice("words", 1, F.array_max(ends)), " ").alias("phrase")
-    phrases = joined.select("text_id", "form", "requests", phrase)
+    phrases = joined.select("text_id", "form", "requests", phrase, "following")
     return phrases.where(~F.col("phrase").endswith(_NUMBER))
 
 
+def _fragments(uses: DataFrame) -> DataFrame:
+    sequels = uses.groupBy("phrase", "following").agg(F.sum("requests").alias("requests"))
+    top_sequel = F.max(F.when(F.col("following").isNotNull(), F.col("requests")))
+    shares = sequels.groupBy("phrase").agg((top_sequel / F.sum("requests")).alias("share"))
+    return shares.where(F.col("share") >= FRAGMENT_SHARE)
+
+
 def _content_words(phrase: Column) -> Column:
     return F.array_except(F.split(phrase, " "), F.lit([*FUNCTION_WORDS, _NUMBER]))
 

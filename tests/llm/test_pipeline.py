@@ -53,7 +53,7 @@ def test_the_whole_run_without_any_optional_broadcast(spark, planted, monkeypatc
 
 @pytest.mark.parametrize(
     ("stage", "lost"),
-    zip(corpus_pipeline.STAGES, [[], [1, 2, None, 5], [None, 5, 6], [], []]),
+    list(zip(corpus_pipeline.STAGES, [[], [1, 2, None, 5], [None, 5, 6], [], []])),
     ids=[name for name, _ in corpus_pipeline.STAGES],
 )
 def test_every_stage_takes_odd_rows_and_no_rows(spark, tmp_path, stage, lost):

@@ -1,4 +1,12 @@
-"""Operators that turn a raw text corpus into training data for language models."""
+"""Operators that turn a raw text corpus into training data for language models.
+
+These cases are alike in all of them; each one's docstring has the rest:
+
+* A null text is the empty text, and a text of any length is read whole.
+* An empty table gives an empty result with the usual columns.
+* Only the columns that an operator names are read, so others may be called anything.
+* Ties go to the smallest id, null ids last, and then to the smallest hash of the text.
+"""
 
 from pyspark import cloudpickle
 

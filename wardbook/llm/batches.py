@@ -61,6 +61,7 @@ def sum_stretches(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings or binaries, end to end, and their offsets."""
+    texts = texts.cast(pa.binary())
     _, bounds, data = texts.buffers()
     offsets = np.frombuffer(bounds, np.int32, len(texts) + 1, 4 * texts.offset).astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]

@@ -6,13 +6,13 @@ which is small and even because the hot keys are no longer in it.
 """
 
 from collections.abc import Callable
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.llm.batches import Tokens, map_batches, sum_stretches
@@ -24,14 +24,31 @@ _LARGEST_HEAD_ENTRY = 1024
 Splitter = Callable[[pa.Array], Tokens]
 
 
+class Head:
+    """An Arrow table that is broadcast compressed, and unpacked only while a task needs it."""
+
+    def __init__(self, spark: SparkSession, table: pa.Table):
+        packed, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+        with pa.ipc.new_stream(packed, table.schema, options=options) as writer:
+            writer.write_table(table)
+        self._packed = spark.sparkContext.broadcast(packed.getvalue().to_pybytes())
+
+    @cached_property
+    def value(self) -> pa.Table:
+        options = pa.ipc.IpcReadOptions(use_threads=False)
+        return pa.ipc.open_stream(self._packed.value, options=options).read_all().combine_chunks()
+
+
 class SplitTable(NamedTuple):
-    """The broadcast ``head`` of a table, an Arrow table with the most used first, and the rest."""
+    """The ``head`` of a table, with the most used entry first, and the rest."""
 
-    head: Broadcast
+    head: Head
     tail: DataFrame
 
 
-def count_tokens(texts: DataFrame, split: Splitter, token_type: str, **subsets: Column) -> DataFrame:
+def count_tokens(
+    texts: DataFrame, split: Splitter, token_type: str, **subsets: Column
+) -> DataFrame:
     """Each distinct ``token`` with its ``uses`` in all texts, and in each named subset of them."""
     flags = {"uses": F.lit(True), **subsets}
     names = list(flags)
@@ -60,9 +77,8 @@ def split_table(table: DataFrame, entry_bytes: Column, head_bytes: int) -> Split
         room -= size
         if room >= 0:
             in_head = grade >= lowest_grade
-    head = table.where(in_head).toArrow().sort_by([("uses", "descending")]).drop_columns("uses")
-    shared = table.sparkSession.sparkContext.broadcast(head.combine_chunks())
-    return SplitTable(shared, table.where(~in_head).drop("uses"))
+    head = table.where(in_head).orderBy(F.desc("uses"), "token").drop("uses").toArrow()
+    return SplitTable(Head(table.sparkSession, head), table.where(~in_head).drop("uses"))
 
 
 def places_in_head(head: pa.Table, tokens: Tokens) -> np.ndarray:

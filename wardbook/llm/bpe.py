@@ -5,19 +5,19 @@ word is encoded once. Its ids are then joined back to every position where it st
 for the most used words and by shuffle for the others (see ``lookup``).
 """
 
+from collections.abc import Callable
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wardbook.llm.batches import map_batches, offsets_of, split_words
-from wardbook.llm.lookup import HEAD_BYTES, count_tokens, places_in_head, split_table
+from wardbook.llm.lookup import HEAD_BYTES, Head, count_tokens, places_in_head, split_table
 from wardbook.llm.rows import ROW, ROW_SCHEMA, join_rows, store, texts_of
 
 _WORDS_PER_CALL = 2000
@@ -30,7 +30,38 @@ def encode(docs: DataFrame, tokenizer_file: str | Path, head_bytes: int = HEAD_B
     padding off. Empty, blank and null texts have none. The tokenizer must be one that drops white
     space; one that folds it into its tokens is refused.
     """
+    outlines, head = _outlines(docs, _load(tokenizer_file), head_bytes)
+    return map_batches(outlines, partial(_fill_outline, head), f"{ROW_SCHEMA}, ids array<int>")
+
+
+def decode(encoded: DataFrame, tokenizer_file: str | Path) -> DataFrame:
+    """``doc_id``, ``ids`` and the ``decoded`` text of each row, special tokens included.
+
+    The ids are joined with the id-to-piece table where they lie, as that table is no larger than
+    the tokenizer's file. Null and unknown ids are skipped, and no ids give the empty text.
+    """
+    join_pieces = _piece_join(_load(tokenizer_file))
+    rows = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
+    schema = "doc_id bigint, ids array<int>, decoded string"
+    return map_batches(rows, lambda batch: {"decoded": join_pieces(batch["ids"])}, schema)
+
+
+def encode_and_decode(
+    docs: DataFrame, tokenizer_file: str | Path, head_bytes: int = HEAD_BYTES
+) -> DataFrame:
+    """The result of ``encode`` and then ``decode``, with one Python worker per task, not two."""
     tokenizer = _load(tokenizer_file)
+    (outlines, head), join_pieces = _outlines(docs, tokenizer, head_bytes), _piece_join(tokenizer)
+
+    def both(batch):
+        ids = _fill_outline(head, batch)["ids"]
+        return {"ids": ids, "decoded": join_pieces(ids)}
+
+    return map_batches(outlines, both, "doc_id bigint, ids array<int>, decoded string")
+
+
+def _outlines(docs: DataFrame, tokenizer: Tokenizer, head_bytes: int) -> tuple[DataFrame, Head]:
+    """Each row's ``outline`` with the ``rare_ids`` for its gaps, and the head that it refers to."""
     _require_independent_words(tokenizer)
     texts = texts_of(docs)
     words = count_tokens(texts, split_words, "string")
@@ -46,35 +77,28 @@ def encode(docs: DataFrame, tokenizer_file: str | Path, head_bytes: int = HEAD_B
     rare_ids = placed.repartition(*ROW).groupBy(*ROW).agg(in_order.alias("rare_ids"))
 
     outlines = map_batches(texts, partial(_outline, head), f"{ROW_SCHEMA}, outline binary")
-    joined = join_rows(outlines, store(rare_ids, "rare-ids"))
-    return map_batches(joined, partial(_fill_outline, head), f"{ROW_SCHEMA}, ids array<int>")
+    return join_rows(outlines, store(rare_ids, "rare-ids")), head
 
 
-def decode(encoded: DataFrame, tokenizer_file: str | Path) -> DataFrame:
-    """``doc_id``, ``ids`` and the ``decoded`` text of each row, special tokens included.
-
-    The ids are joined with the id-to-piece table where they lie, as that table is no larger than
-    the tokenizer's file. Null and unknown ids are skipped, and no ids give the empty text.
-    """
-    tokenizer = _load(tokenizer_file)
-    ids = range(max(tokenizer.get_vocab().values()) + 1)
-    piece_of_id = pa.array([tokenizer.id_to_token(id_) for id_ in ids], pa.string())
+def _piece_join(tokenizer: Tokenizer) -> Callable[[pa.ListArray], pa.Array]:
+    """A function from lists of ids to their texts."""
+    all_ids = range(max(tokenizer.get_vocab().values()) + 1)
+    piece_of_id = pa.array([tokenizer.id_to_token(id_) for id_ in all_ids], pa.string())
     is_used = np.append(piece_of_id.is_valid().to_numpy(zero_copy_only=False), False)
     decoder = tokenizer.decoder
 
-    def join_pieces(batch):
-        flat = batch["ids"].flatten().fill_null(-1).to_numpy()
-        offsets = offsets_of(pc.list_value_length(batch["ids"]).fill_null(0).to_numpy())
+    def join_pieces(ids: pa.ListArray) -> pa.Array:
+        flat = ids.flatten().fill_null(-1).to_numpy()
+        offsets = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
         known = np.flatnonzero(is_used[flat.clip(-1, len(piece_of_id))])
         pieces = pa.ListArray.from_arrays(
             np.searchsorted(known, offsets), piece_of_id.take(flat[known])
         )
         if decoder is None:
-            return {"decoded": pc.binary_join(pieces, " ")}
-        return {"decoded": [decoder.decode(row) for row in pieces.to_pylist()]}
+            return pc.binary_join(pieces, " ")
+        return pa.array(map(decoder.decode, pieces.to_pylist()), pa.string())
 
-    rows = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
-    return map_batches(rows, join_pieces, "doc_id bigint, ids array<int>, decoded string")
+    return join_pieces
 
 
 def _load(tokenizer_file: str | Path) -> Tokenizer:
@@ -103,12 +127,12 @@ def _encode_words(tokenizer: Tokenizer, batch: pa.RecordBatch) -> dict:
     return {"ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids))}
 
 
-def _rare_words(head: Broadcast, batch: pa.RecordBatch) -> dict:
+def _rare_words(head: Head, batch: pa.RecordBatch) -> dict:
     words = split_words(batch["text"])
     return {"words": words.only(places_in_head(head.value, words) < 0).as_lists()}
 
 
-def _outline(head: Broadcast, batch: pa.RecordBatch) -> dict:
+def _outline(head: Head, batch: pa.RecordBatch) -> dict:
     """Each text as its words' numbers in the head, from 1, with 0 for a rare word.
 
     The numbers' first bytes come first, then their second bytes and so on. The high bytes are
@@ -120,7 +144,7 @@ def _outline(head: Broadcast, batch: pa.RecordBatch) -> dict:
     return {"outline": [text.T.tobytes() for text in per_text]}
 
 
-def _fill_outline(head: Broadcast, batch: pa.RecordBatch) -> dict:
+def _fill_outline(head: Head, batch: pa.RecordBatch) -> dict:
     outlines = batch["outline"].to_pylist()
     per_text = [np.frombuffer(outline, np.uint8).reshape(4, -1).T for outline in outlines]
     places = np.concatenate(per_text).ravel().view("<i4") - 1

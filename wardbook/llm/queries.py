@@ -1,4 +1,4 @@
-"""Each operator on the whole tables of a corpus folder, with SQL where that can state the result."""
+"""Each operator on the whole tables of a corpus folder, with SQL where that can state it."""
 
 import math
 
@@ -128,9 +128,8 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
-    tokenizer_file = word_tokenizer_file(tokenizers)
-    encoded = bpe.encode(Corpus(spark, sf_dir).documents(), tokenizer_file)
-    return bpe.decode(encoded, tokenizer_file).select(
+    docs = Corpus(spark, sf_dir).documents()
+    return bpe.encode_and_decode(docs, word_tokenizer_file(tokenizers)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -45,9 +45,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, token ``ids``, the text they give when ``decoded`` and ``n_tokens``."""
-    tokenizer_file = word_tokenizer_file()
-    decoded = bpe.decode(bpe.encode(docs, tokenizer_file), tokenizer_file)
+    """Each row's ``doc_id``, token ``ids``, their ``decoded`` text and ``n_tokens``."""
+    decoded = bpe.encode_and_decode(docs, word_tokenizer_file())
     return decoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from wardbook.llm.attention import Bags, Weights, fit, forward
 from wardbook.llm.batches import bytes_of, hash_words, lower_words, map_batches, offsets_of
-from wardbook.llm.rows import ROW, ROW_SCHEMA, join_rows, labelled_texts, store, texts_of
+from wardbook.llm.rows import (
+    ROW,
+    ROW_SCHEMA,
+    join_rows,
+    labelled_texts,
+    lowest_draws,
+    store,
+    texts_of,
+)
 
 PASSAGE_BYTES = 400
 
@@ -54,7 +62,8 @@ def train_quality_model(
     """
     labelled = labelled_texts(docs, labels).withColumn("draw", F.xxhash64(*ROW))
     sizes = labelled.select(*ROW, "draw", F.octet_length("text").alias("size")).distinct()
-    drawn = sizes.where(F.col("size") <= max_bytes // 10).orderBy("draw").limit(max_documents)
+    eligible = store(sizes.where(F.col("size") <= max_bytes // 10), "eligible")
+    drawn = lowest_draws(eligible, max_documents)
     so_far = drawn.withColumn("total", F.sum("size").over(Window.orderBy("draw")))
     sample = store(so_far.where(F.col("total") <= max_bytes).select(*ROW), "sample")
 

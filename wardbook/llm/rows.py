@@ -45,6 +45,17 @@ def broadcast_if_small(rows: DataFrame, payload_bytes: Column | int = 0) -> Data
     return F.broadcast(rows) if (size or 0) <= BROADCAST_BYTES else rows
 
 
+def lowest_draws(rows: DataFrame, most: int) -> DataFrame:
+    """A sample: at most so many rows, those with the lowest values of the 64-bit hash ``draw``.
+
+    A plain top-k would send that many rows from every task to a single one. Here the tasks first
+    drop all but the share of the hash range that holds about twice the sample.
+    """
+    count = max(1, rows.count())
+    highest = (2**64 - 1) * min(count, 2 * most + 100) // count - 2**63
+    return rows.where(F.col("draw") <= highest).orderBy("draw").limit(most)
+
+
 def join_rows(rows: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
     """Join on ``ROW``, with null ids matching each other."""
     facts = facts.withColumnsRenamed({"doc_id": "their_id", "text_hash": "their_hash"})

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.llm.forest import Forest, grow_forest
-from wardbook.llm.rows import ROW, store, texts_of
+from wardbook.llm.rows import ROW, lowest_draws, store, texts_of
 
 FINDING = ("path", "before", "candidate", "after")
 NEIGHBOURHOOD = 40
@@ -90,9 +90,9 @@ def train_secret_model(
     """
     labelled = findings.select(*FINDING, F.col("is_secret").alias("label"))
     drawn = labelled.dropna(subset=["candidate", "label"]).withColumn("draw", F.xxhash64("*"))
-    sample = store(drawn.orderBy("draw").limit(max_findings), "findings")
-    features = _features(dictionary)
-    described = sample.repartition("draw").fillna("").withColumns(features).drop(*FINDING)
+    sample = store(lowest_draws(drawn, max_findings), "findings")
+    features, cores = _features(dictionary), findings.sparkSession.sparkContext.defaultParallelism
+    described = sample.repartition(cores).fillna("").withColumns(features).drop(*FINDING)
     return SecretModel(grow_forest(store(described, "examples"), list(features)), dictionary)
 
 

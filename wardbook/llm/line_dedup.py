@@ -42,7 +42,7 @@ def drop_repeated_lines(
     echoes = _near_repeats(long_lines, max_edits, min_length, tile_lines)
     originals = distinct.select("place").join(echoes, "place", "left_anti").select("place.*")
     staying = originals.groupBy(*ROW).agg(F.collect_list("number").alias("staying"))
-    staying = broadcast_if_small(store(staying, "staying-lines"), 4 * F.size("staying"))
+    staying = store(staying, "staying-lines")
 
     blank = F.transform("lines", lambda line, number: F.when(_is_blank(line), number))
     numbers = F.concat(F.array_compact(blank), F.coalesce("staying", F.array()))
@@ -65,7 +65,7 @@ def _segment_width(length: Column, max_edits: int) -> Column:
 
 
 def _probes(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """Each line with each ``key`` that it probes, and whether it ``is_indexed`` under that key.
+    """Each line's ``place`` with each ``key`` that it probes, and whether it ``is_indexed`` there.
 
     Some intact segment has no more edits before it than segments, and likewise after it. So the
     first half of the segments is placed from the start, the other from the end, and each may have
@@ -85,7 +85,7 @@ def _probes(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
             is_indexed = F.lit(shift == 0) & (width == own_width)
             probes.append(F.struct(key.alias("key"), is_indexed.alias("is_indexed")))
     per_width = lines.withColumn("width", F.explode(widths))
-    return per_width.select(*lines.columns, F.inline(F.array(*probes)))
+    return per_width.select("place", F.inline(F.array(*probes)))
 
 
 def _near_repeats(lines: DataFrame, max_edits: int, min_length: int, tile_lines: int) -> DataFrame:
@@ -97,8 +97,9 @@ def _near_repeats(lines: DataFrame, max_edits: int, min_length: int, tile_lines:
     busy = buckets.where(F.col("is_indexed") & (F.col("size") > 1))
     busy = store(busy.select("key", F.ceil(F.col("size") / tile_lines).alias("slices")), "buckets")
 
-    found = probes.join(broadcast_if_small(busy), "key").groupBy("place", "line", "length")
-    found = found.agg(F.collect_set(F.struct("key", "is_indexed", "slices")).alias("keys"))
+    hits = probes.join(broadcast_if_small(busy), "key").groupBy("place")
+    hits = hits.agg(F.collect_set(F.struct("key", "is_indexed", "slices")).alias("keys"))
+    found = lines.join(broadcast_if_small(store(hits, "hits"), 48 * F.size("keys")), "place")
     sketched = found.withColumn("letters", characters(F.col("line")))
     sketched = sketched.withColumn("parity", bigram_parity(F.col("letters"))).drop("letters")
     pairs = _candidate_pairs(store(sketched, "probing-lines"), max_edits)

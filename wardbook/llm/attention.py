@@ -107,13 +107,14 @@ def fit(bags: Bags, labels: np.ndarray, steps: int = 800, seed: int = 0) -> Weig
     if len(labels) == 0:
         return weights
     centre = bags.features.mean(axis=0)
-    centred = Bags(bags.features - centre, bags.offsets)
     means, squares = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
     for step in range(1, steps + 1):
         chosen = random.choice(len(labels), min(len(labels), _BAGS_PER_STEP), replace=False)
         unbiased = (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
         rate = _LEARNING_RATE * (1 - step / (steps + 1)) * unbiased
-        for name, gradient in gradients(weights, centred.take(chosen), labels[chosen]).items():
+        features, offsets = bags.take(chosen)
+        centred = Bags(features - centre, offsets)
+        for name, gradient in gradients(weights, centred, labels[chosen]).items():
             if not name.endswith("_bias"):
                 gradient += _WEIGHT_DECAY * weights[name]
             means[name] = 0.9 * means[name] + 0.1 * gradient

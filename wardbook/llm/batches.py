@@ -31,17 +31,35 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A process would otherwise keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Mapping[str, Any]], schema: str
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Mapping[str, Any]],
+    schema: str,
+    growth: int = 1,
 ) -> DataFrame:
-    """Compute columns batch by batch. Those of ``schema`` that are not computed pass through."""
+    """Compute columns batch by batch. Those of ``schema`` that are not computed pass through.
+
+    Where the result is about ``growth`` times its input, each batch is done in so many parts.
+    """
     fields = arrow_schema(schema)
 
+    def complete(batch: pa.RecordBatch) -> pa.RecordBatch:
+        made = compute(batch)
+        columns = {name: made[name] if name in made else batch[name] for name in fields.names}
+        return pa.RecordBatch.from_pydict(columns, fields)
+
     def run(batches):
+        release_memory()
         for batch in batches:
-            made = compute(batch)
-            columns = {name: made[name] if name in made else batch[name] for name in fields.names}
-            yield pa.RecordBatch.from_pydict(columns, fields)
+            step = max(1, -(-len(batch) // growth))
+            yield from (complete(batch[at : at + step]) for at in range(0, len(batch), step))
+        release_memory()
 
     return limit_batches(rows).mapInArrow(run, schema)
 

@@ -22,6 +22,9 @@ from wardbook.llm.rows import ROW, ROW_SCHEMA, join_rows, store, texts_of
 
 _WORDS_PER_CALL = 2000
 
+# Ids and pieces take some times the bytes of the outline that they are made from.
+_GROWTH = 6
+
 
 def encode(docs: DataFrame, tokenizer_file: str | Path, head_bytes: int = HEAD_BYTES) -> DataFrame:
     """``ROW`` and the token ``ids`` of each given row, without added special tokens.
@@ -31,7 +34,8 @@ def encode(docs: DataFrame, tokenizer_file: str | Path, head_bytes: int = HEAD_B
     space; one that folds it into its tokens is refused.
     """
     outlines, head = _outlines(docs, _load(tokenizer_file), head_bytes)
-    return map_batches(outlines, partial(_fill_outline, head), f"{ROW_SCHEMA}, ids array<int>")
+    schema = f"{ROW_SCHEMA}, ids array<int>"
+    return map_batches(outlines, partial(_fill_outline, head), schema, _GROWTH)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str | Path) -> DataFrame:
@@ -57,7 +61,7 @@ def encode_and_decode(
         ids = _fill_outline(head, batch)["ids"]
         return {"ids": ids, "decoded": join_pieces(ids)}
 
-    return map_batches(outlines, both, "doc_id bigint, ids array<int>, decoded string")
+    return map_batches(outlines, both, "doc_id bigint, ids array<int>, decoded string", _GROWTH)
 
 
 def _outlines(docs: DataFrame, tokenizer: Tokenizer, head_bytes: int) -> tuple[DataFrame, Head]:
@@ -148,11 +152,12 @@ def _fill_outline(head: Head, batch: pa.RecordBatch) -> dict:
     outlines = batch["outline"].to_pylist()
     per_text = [np.frombuffer(outline, np.uint8).reshape(4, -1).T for outline in outlines]
     places = np.concatenate(per_text).ravel().view("<i4") - 1
-    is_rare = places < 0
-    places[is_rare] = len(head.value) + np.arange(is_rare.sum())
+    used = pa.array(places, mask=places < 0).dictionary_encode()
+    rare_places = len(used.dictionary) + np.cumsum(places < 0, dtype=np.int32) - 1
 
-    head_ids = head.value["ids"]
+    head_ids = head.value["ids"].take(used.dictionary)
     rare_ids = batch["rare_ids"].flatten().cast(head_ids.type)
-    per_word = pa.concat_arrays([*head_ids.chunks, rare_ids]).take(places)
+    word_ids = pa.concat_arrays([*head_ids.chunks, rare_ids])
+    per_word = word_ids.take(pc.coalesce(used.indices, pa.array(rare_places)))
     offsets = per_word.offsets.to_numpy()[offsets_of([len(text) for text in per_text])]
     return {"ids": pa.ListArray.from_arrays(offsets, per_word.values)}

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.llm.batches import Tokens, map_batches, sum_stretches
+from wardbook.llm.batches import Tokens, map_batches, release_memory, sum_stretches
 from wardbook.llm.rows import ROW, ROW_SCHEMA, store
 
 HEAD_BYTES = 48 * 1024 * 1024
@@ -36,7 +36,9 @@ class Head:
     @cached_property
     def value(self) -> pa.Table:
         options = pa.ipc.IpcReadOptions(use_threads=False)
-        return pa.ipc.open_stream(self._packed.value, options=options).read_all().combine_chunks()
+        table = pa.ipc.open_stream(self._packed.value, options=options).read_all().combine_chunks()
+        release_memory()
+        return table
 
 
 class SplitTable(NamedTuple):
@@ -77,8 +79,10 @@ def split_table(table: DataFrame, entry_bytes: Column, head_bytes: int) -> Split
         room -= size
         if room >= 0:
             in_head = grade >= lowest_grade
-    head = table.where(in_head).orderBy(F.desc("uses"), "token").drop("uses").toArrow()
-    return SplitTable(Head(table.sparkSession, head), table.where(~in_head).drop("uses"))
+    most_used = table.where(in_head).orderBy(F.desc("uses"), "token").drop("uses")
+    head = Head(table.sparkSession, most_used.toArrow())
+    release_memory()
+    return SplitTable(head, table.where(~in_head).drop("uses"))
 
 
 def places_in_head(head: pa.Table, tokens: Tokens) -> np.ndarray:

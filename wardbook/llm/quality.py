@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.llm.attention import Bags, Weights, fit, forward
-from wardbook.llm.batches import bytes_of, hash_words, lower_words, map_batches, offsets_of
+from wardbook.llm.batches import (
+    bytes_of,
+    hash_words,
+    lower_words,
+    map_batches,
+    offsets_of,
+    release_memory,
+)
 from wardbook.llm.rows import (
     ROW,
     ROW_SCHEMA,
@@ -73,11 +80,17 @@ def train_quality_model(
 
     texts = join_rows(labelled, F.broadcast(sample), "left_semi").dropDuplicates(list(ROW))
     described = map_batches(texts, describe, "draw bigint, label double, features array<float>")
-    table = described.toArrow().sort_by("draw")
+    model = fit(*_collect_bags(store(described, "examples")))
+    release_memory()
+    return model
+
+
+def _collect_bags(examples: DataFrame) -> tuple[Bags, np.ndarray]:
+    table = examples.orderBy("draw").toArrow()
     lists = table["features"].combine_chunks()
     features = lists.flatten().to_numpy().reshape(-1, _N_FEATURES)
     bags = Bags(features, offsets_of(lists.value_lengths().to_numpy() // _N_FEATURES))
-    return fit(bags, table["label"].to_numpy().astype(np.float32))
+    return bags, table["label"].to_numpy().astype(np.float32)
 
 
 def score_quality(docs: DataFrame, model: Weights) -> DataFrame:

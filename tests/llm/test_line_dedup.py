@@ -70,6 +70,16 @@ def test_dropped_lines_equal_those_of_all_pairs(
     )
 
 
+def test_a_large_group_of_near_copies_is_settled_without_its_pairs(spark):
+    # Two hundred million pairs lie within reach, far more than could be verified in a test.
+    line = "The same notice stands on every page, but for one sign: "
+    rows = [(n, line + chr(0x4E00 + n)) for n in range(20_000)]
+    # The first is within reach of one late member only, and the second of none.
+    rows += [(20_000, rows[-1][1] + "ab"), (20_001, line + "vwxyz")]
+    result = drop_repeated_lines(docs_of(spark, rows))
+    assert rows_of(result.where("n_dropped = 0"), "doc_id") == [(0,), (20_001,)]
+
+
 def test_odd_rows_keep_their_text_and_a_full_copy_loses_it(spark):
     rows = [*ODD_ROWS, (9, "x" * 4999 + "y"), (10, "A row that is repeated.")]
     result = drop_repeated_lines(docs_of(spark, rows))

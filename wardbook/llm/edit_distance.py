@@ -61,6 +61,13 @@ def banded_distance(one: Column, other: Column, limit: int) -> Column:
     return F.least(end["distance"], F.lit(limit + 1))
 
 
+def is_within(text: Column, other_text: Column, limit: int) -> Column:
+    """Whether the ``banded_distance`` of two texts is at most ``limit``."""
+    # As a lambda's argument, each text is spelt out once and not again for every character.
+    spelt = F.array(F.struct(characters(text).alias("one"), characters(other_text).alias("other")))
+    return F.exists(spelt, lambda pair: banded_distance(pair["one"], pair["other"], limit) <= limit)
+
+
 def bigram_parity(letters: Column) -> Column:
     """A 64-bit sketch of a ``characters`` array, in which each pair of neighbours flips a bit."""
 

@@ -3,13 +3,14 @@
 Near repeats are found by a segment-partition join (Li, Deng, Wang and Feng, VLDB 2012). A line is
 indexed by ``max_edits + 1`` segments, of which that many edits leave one intact. Other lines probe
 the indexes of the lengths within reach, at the few places that such a segment can have moved to.
-Everything is a built-in Spark expression.
+The lines that meet under one key are a *bucket*. A line needs only one earlier match to go, so the
+pairs of a bucket are never listed. Everything is a built-in Spark expression.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.llm.edit_distance import banded_distance, bigram_parity, characters, may_be_within
+from wardbook.llm.edit_distance import bigram_parity, characters, is_within, may_be_within
 from wardbook.llm.rows import ROW, broadcast_if_small, join_rows, store, texts_of
 
 TILE_LINES = 2048
@@ -89,51 +90,97 @@ def _probes(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
 
 
 def _near_repeats(lines: DataFrame, max_edits: int, min_length: int, tile_lines: int) -> DataFrame:
-    """The ``place`` of each distinct line that has an earlier one within ``max_edits``."""
+    """The ``place`` of each distinct line that has an earlier one within ``max_edits``.
+
+    Each line first tries the earliest line of each of its buckets, which settles a group of near
+    copies of that line in linear time. Only the lines left over search the rest of their buckets.
+    """
+    lines = _lines_in_buckets(lines, max_edits, min_length)
+    entries = _entries(lines, tile_lines)
+    settled = store(_repeats_of_earliest(entries, max_edits), "settled-lines")
+    seekers = _entries(lines.join(broadcast_if_small(settled), "place", "left_anti"), tile_lines)
+    has_rest = F.col("size") > 2
+    rest = _search_tiles(seekers.where(has_rest), entries.where(has_rest), max_edits, tile_lines)
+    return settled.union(rest)
+
+
+def _lines_in_buckets(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+    """The lines that meet another in some bucket, with those ``keys`` and their own ``parity``."""
     probes = _probes(lines, max_edits, min_length)
     buckets = probes.groupBy("key").agg(
         F.count("*").alias("size"), F.bool_or("is_indexed").alias("is_indexed")
     )
     busy = buckets.where(F.col("is_indexed") & (F.col("size") > 1))
-    busy = store(busy.select("key", F.ceil(F.col("size") / tile_lines).alias("slices")), "buckets")
+    busy = store(busy.select("key", "size"), "buckets")
 
     hits = probes.join(broadcast_if_small(busy), "key").groupBy("place")
-    hits = hits.agg(F.collect_set(F.struct("key", "is_indexed", "slices")).alias("keys"))
+    hits = hits.agg(F.collect_set(F.struct("key", "is_indexed", "size")).alias("keys"))
     found = lines.join(broadcast_if_small(store(hits, "hits"), 48 * F.size("keys")), "place")
     sketched = found.withColumn("letters", characters(F.col("line")))
     sketched = sketched.withColumn("parity", bigram_parity(F.col("letters"))).drop("letters")
-    pairs = _candidate_pairs(store(sketched, "probing-lines"), max_edits)
+    return store(sketched, "probing-lines")
 
-    spelt = pairs.select(
-        F.greatest("short.place", "long.place").alias("place"),
-        characters(F.col("short.line")).alias("one"),
-        characters(F.col("long.line")).alias("other"),
-    )
-    # Aggregating keeps the test out of the join, where it would be spelt out for every character.
-    nearest = F.min(banded_distance(F.col("one"), F.col("other"), max_edits))
-    verified = spelt.groupBy("place").agg(nearest.alias("distance"))
-    return verified.where(F.col("distance") <= max_edits).select("place")
+
+def _entries(lines: DataFrame, tile_lines: int) -> DataFrame:
+    """Each line as an ``entry`` under each ``key``, in one ``slice`` of the bucket's ``slices``."""
+    entry = F.struct("place", "length", "parity", "line").alias("entry")
+    entries = lines.select(entry, F.inline("keys"))
+    sliced = entries.withColumn("slices", F.ceil(F.col("size") / tile_lines))
+    return sliced.withColumn("slice", _one_of("slices"))
+
+
+def _one_of(count: str) -> Column:
+    return F.pmod(F.xxhash64("entry.place"), count)
 
 
-def _candidate_pairs(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The ``short`` and ``long`` lines that share a key and pass the length and parity bounds.
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    A crowded bucket is cut into a grid of tiles, so no task compares more than a tile's lines.
+
+def _may_repeat(entry: Column, earlier: Column, max_edits: int) -> Column:
+    """Whether two entries pass the cheap tests of parity, length and order."""
+    is_alike = may_be_within(entry["parity"], earlier["parity"], max_edits)
+    is_in_reach = F.abs(entry["length"] - earlier["length"]) <= max_edits
+    return is_alike & is_in_reach & (earlier["place"] < entry["place"])
+
+
+def _repeats_of_earliest(entries: DataFrame, max_edits: int) -> DataFrame:
+    """The ``place`` of each line that repeats the earliest line of one of its buckets."""
+    entry = F.col("entry")
+    earliest = entries.groupBy("key", "slices").agg(F.min("entry").alias("earlier"))
+    salted = earliest.select("key", _each_of("slices").alias("slice"), "earlier")
+    met = entries.join(salted, ["key", "slice"])
+    met = met.where(_may_repeat(entry, F.col("earlier"), max_edits))
+    tried = met.groupBy("entry").agg(F.collect_set("earlier.line").alias("others"))
+    is_repeat = F.exists("others", lambda other: is_within(entry["line"], other, max_edits))
+    return tried.where(is_repeat).select("entry.place")
+
+
+def _search_tiles(
+    seekers: DataFrame, entries: DataFrame, max_edits: int, tile_lines: int
+) -> DataFrame:
+    """The ``place`` of each seeker that repeats any entry of one of its buckets.
+
+    A bucket is cut into a grid of tiles, with its seekers in rows and all its entries in slices,
+    so no task compares more than a tile's lines. In a tile, a seeker stops at its first match.
     """
-    entries = lines.select(
-        F.struct("length", "place", "parity", "line").alias("entry"), F.inline("keys")
-    )
-    own_slice = F.pmod(F.xxhash64("entry.place"), "slices")
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    index = entries.where("is_indexed").select(
-        "key", own_slice.alias("row"), every_slice.alias("column"), F.col("entry").alias("short")
+    tall = seekers.groupBy("key").agg(F.ceil(F.count("*") / tile_lines).alias("rows"))
+    tall = broadcast_if_small(store(tall.where(F.col("rows") > 1), "tall-buckets"))
+    seekers, entries = (
+        side.join(tall, "key", "left").fillna({"rows": 1}) for side in (seekers, entries)
     )
-    probes = entries.select(
-        "key", every_slice.alias("row"), own_slice.alias("column"), F.col("entry").alias("long")
+    tile = F.xxhash64("key", "row", "slice")
+    asking = seekers.withColumn("row", _one_of("rows")).withColumn("slice", _each_of("slices"))
+    asking = asking.select(tile.alias("tile"), "is_indexed", "entry")
+    offered = entries.withColumn("row", _each_of("rows")).select(
+        tile.alias("earlier_tile"),
+        F.col("is_indexed").alias("earlier_is_indexed"),
+        F.col("entry").alias("earlier"),
     )
-    short, long = F.col("short"), F.col("long")
-    gap = long["length"] - short["length"]
-    is_in_reach = gap.between(1, max_edits) | ((gap == 0) & (short["place"] < long["place"]))
-    is_alike = may_be_within(short["parity"], long["parity"], max_edits)
-    met = index.join(probes, ["key", "row", "column"]).where(is_alike & is_in_reach)
-    return met.select("short", "long").distinct()
+    is_match = [
+        F.col("tile") == F.col("earlier_tile"),
+        F.col("is_indexed") | F.col("earlier_is_indexed"),
+        _may_repeat(F.col("entry"), F.col("earlier"), max_edits),
+        is_within(F.col("entry.line"), F.col("earlier.line"), max_edits),
+    ]
+    return asking.join(offered, is_match, "left_semi").select("entry.place").distinct()

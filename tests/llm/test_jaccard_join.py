@@ -1,6 +1,7 @@
 """The parity-sketch join against comparing all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from tests.comparison import assert_matches_sql
 from tests.llm.samples import ODD_ROWS, VOCABULARY, docs_of, in_order, prose, rows_of, words_of
 from wardbook.llm import jaccard_join
-from wardbook.llm.jaccard_join import near_duplicates
+from wardbook.llm.jaccard_join import link_counts, near_duplicates
 from wardbook.llm.parity_sketch import (
     Resemblance,
     SizeBands,
@@ -22,18 +23,25 @@ from wardbook.llm.parity_sketch import (
 from wardbook.llm.queries import NEAR_DUPLICATE_CLASSES_SQL, near_duplicate_classes
 
 
-def by_all_pairs(rows: list[tuple], rule: Resemblance) -> list[tuple]:
+def sets_and_links(rows: list[tuple], rule: Resemblance) -> tuple[list[set], list[tuple]]:
     def shingles(text):
         words = words_of(text)
         starts = range(max(len(words) - rule.words + 1, bool(words)))
         return {tuple(words[at : at + rule.words]) for at in starts}
 
-    sets, classes = [shingles(text) for _, text in rows], [{n} for n in range(len(rows))]
+    sets, links = [shingles(text) for _, text in rows], []
     for a, b in combinations(range(len(rows)), 2):
         common = len(sets[a] & sets[b])
         if common and 100 * common >= rule.percent * (len(sets[a]) + len(sets[b]) - common):
-            for member in (joined := classes[a] | classes[b]):
-                classes[member] = joined
+            links.append((a, b))
+    return sets, links
+
+
+def by_all_pairs(rows: list[tuple], rule: Resemblance) -> list[tuple]:
+    (sets, links), classes = sets_and_links(rows, rule), [{n} for n in range(len(rows))]
+    for a, b in links:
+        for member in (joined := classes[a] | classes[b]):
+            classes[member] = joined
     ids = [[rows[n][0] for n in members if rows[n][0] is not None] for members in classes]
     return in_order(
         (doc_id, len(own), min(known, default=None))
@@ -67,6 +75,23 @@ def test_classes_equal_those_of_all_pairs(spark, tiny_batches, rule, tile_shingl
     assert rows_of(classes, "doc_id", "n_shingles", "component_id") == by_all_pairs(rows, rule)
 
 
+@pytest.mark.parametrize(
+    ("rule", "tile_shingles"), [(Resemblance(4, 85), 1 << 20), (Resemblance(1, 50), 10_000)]
+)
+def test_link_counts_equal_those_of_all_pairs(spark, tiny_batches, rule, tile_shingles):
+    drifting = drifting_copies(rule.percent)
+    rows = ODD_ROWS + drifting + [(-doc_id, text) for doc_id, text in drifting[::5]]
+    sets, links = sets_and_links(rows, rule)
+    ends = Counter(end for link in links for end in link)
+    expected = in_order((row[0], len(sets[n]), ends[n]) for n, row in enumerate(rows))
+    counted = link_counts(docs_of(spark, rows), rule, tile_shingles)
+    assert rows_of(counted, "doc_id", "n_shingles", "n_links") == expected
+
+
+def test_no_documents_give_no_link_counts(spark):
+    assert link_counts(docs_of(spark, [])).isEmpty()
+
+
 def test_a_crowd_of_near_copies_is_tied_up_without_any_tile(spark, monkeypatch):
     def refuse(tile, resemblance):
         raise AssertionError("the crowd should need no comparison but with its hub")

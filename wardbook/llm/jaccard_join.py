@@ -9,6 +9,8 @@ Sets that resemble each other agree in a block of their sketches within a size b
    ties up a group of near copies, however large, with one comparison for each member.
 3. Sets that share one of their rarest blocks and are not yet tied meet in tiles of bounded size.
    There the Hamming distance screens them, and only links that join two classes are emitted.
+
+Counting links skips step 2, and each tile emits one total for each of its sets.
 """
 
 from functools import partial
@@ -16,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wardbook.llm.batches import map_batches, offsets_of
@@ -49,17 +51,7 @@ def near_duplicates(
     rows that share an id are each judged by their own text. Shingles are compared by 64-bit hashes.
     """
     texts, bands = texts_of(docs), SizeBands(resemblance)
-    profiles = map_batches(
-        texts,
-        partial(_profile, bands),
-        f"{ROW_SCHEMA}, n_shingles bigint, digest binary,"
-        " sketches array<struct<sketch: bigint, allowance: bigint>>",
-    )
-    profiles = store(profiles, "profiles")
-    row = F.struct(F.isnull("doc_id").alias("lacks_id"), *ROW)
-    distinct = profiles.where(F.col("n_shingles") > 0).groupBy("digest", "sketches")
-    distinct = store(distinct.agg(F.min(row).alias("first"), F.count("*").alias("rows")), "sets")
-
+    profiles, distinct = _distinct_sets(texts, bands)
     sets = _load_sets(texts, _sets_with_partners(texts, distinct, bands), resemblance)
     members = _tie_to_hubs(_rarest_blocks(sets, bands), sets, resemblance)
     links = _link_in_tiles(members, sets, resemblance, tile_shingles)
@@ -70,12 +62,59 @@ def near_duplicates(
     near = linked.drop("first").join(class_firsts, "class").select("digest", "first")
     equal = distinct.where(F.col("rows") > 1).select("digest", "first")
     firsts = store(near.union(equal).groupBy("digest").agg(F.min("first").alias("first")), "firsts")
+    row = _row_order()
     first = F.coalesce("first", row)
     return profiles.join(firsts, "digest", "left").select(
         *ROW, "n_shingles", first["doc_id"].alias("component_id"), (first == row).alias("is_first")
     )
 
 
+def link_counts(
+    docs: DataFrame, resemblance: Resemblance = Resemblance(), tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
+    """Count the other rows that each row resembles directly.
+
+    Returns ``ROW``, ``n_shingles`` and ``n_links``, one row for each given row. Rows with equal
+    sets, repeated rows among them, are linked with each other, and a null, empty or blank text
+    with nothing. Every link between different sets is verified, so a group of near copies costs
+    the square of its size, spread over tiles; ``near_duplicates`` does not have that cost.
+    """
+    texts, bands = texts_of(docs), SizeBands(resemblance)
+    profiles, distinct = _distinct_sets(texts, bands)
+    sets = _load_sets(texts, _sets_with_partners(texts, distinct, bands), resemblance)
+    members = _rarest_blocks(sets, bands).join(sets.select("node", "size"), "node")
+    weighted = sets.join(distinct, "digest").select("node", "digest", "rows", "shingles")
+
+    def count(tile: pa.Table) -> pa.Table:
+        return _count_links(tile, resemblance)
+
+    tiles = _tiles(members.withColumn("label", F.col("node")), weighted, tile_shingles)
+    near = tiles.applyInArrow(count, "digest binary, n_links bigint")
+    equal = distinct.select("digest", (F.col("rows") - 1).alias("n_links"))
+    linked = near.union(equal).where(F.col("n_links") > 0)
+    totals = store(linked.groupBy("digest").agg(F.sum("n_links").alias("n_links")), "link-counts")
+    counted = profiles.join(totals, "digest", "left").fillna({"n_links": 0})
+    return counted.select(*ROW, "n_shingles", "n_links")
+
+
+def _row_order() -> Column:
+    return F.struct(F.isnull("doc_id").alias("lacks_id"), *ROW)
+
+
+def _distinct_sets(texts: DataFrame, bands: SizeBands) -> tuple[DataFrame, DataFrame]:
+    """Each row with its set's ``digest``, and each set with its ``first`` of so many ``rows``."""
+    profiles = map_batches(
+        texts,
+        partial(_profile, bands),
+        f"{ROW_SCHEMA}, n_shingles bigint, digest binary,"
+        " sketches array<struct<sketch: bigint, allowance: bigint>>",
+    )
+    profiles = store(profiles, "profiles")
+    by_set = profiles.where(F.col("n_shingles") > 0).groupBy("digest", "sketches")
+    distinct = by_set.agg(F.min(_row_order()).alias("first"), F.count("*").alias("rows"))
+    return profiles, store(distinct, "sets")
+
+
 def _sketch_id(shingles: np.ndarray, band_number: int) -> int:
     return xxhash.xxh3_64_intdigest(shingles, band_number) - 2**63
 
@@ -219,6 +258,16 @@ def _link_in_tiles(
     members: DataFrame, sets: DataFrame, resemblance: Resemblance, tile_shingles: int
 ) -> DataFrame:
     """Enough links ``(a, b)`` between labels to connect all sets that resemble each other."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        return _spanning_links(tile, resemblance)
+
+    tiles = _tiles(members, sets.select("node", "shingles"), tile_shingles)
+    return tiles.applyInArrow(link, "a bigint, b bigint")
+
+
+def _tiles(members: DataFrame, sets: DataFrame, tile_shingles: int) -> GroupedData:
+    """The sets in bounded groups. Two that share a key but not a label meet in exactly one."""
     families = _into_families(members, tile_shingles)
     postings = families.withColumn("key", F.explode("keys")).drop("keys")
     present = postings.groupBy(
@@ -239,12 +288,7 @@ def _link_in_tiles(
         "node",
         "label",
     )
-
-    def link(tile: pa.Table) -> pa.Table:
-        return _spanning_links(tile, resemblance)
-
-    tiles = seated.join(sets.select("node", "shingles"), "node").groupBy("tile")
-    return tiles.applyInArrow(link, "a bigint, b bigint")
+    return seated.join(sets, "node").groupBy("tile")
 
 
 def _spanning_links(tile: pa.Table, resemblance: Resemblance) -> pa.Table:
@@ -264,6 +308,21 @@ def _spanning_links(tile: pa.Table, resemblance: Resemblance) -> pa.Table:
     return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
 
+def _count_links(tile: pa.Table, resemblance: Resemblance) -> pa.Table:
+    sets, rows = _unpack(tile["shingles"]), tile["rows"].to_numpy()
+    sizes, sketches = np.array([len(one) for one in sets]), folded_sketches(sets)
+    is_waiting, n_links = tile["is_right"].to_numpy().copy(), np.zeros_like(rows)
+    for one in np.flatnonzero(tile["is_left"].to_numpy()):
+        is_waiting[one] = False
+        others = np.flatnonzero(is_waiting)
+        distances = hamming_distances(sketches[one], sketches[others])
+        for other in others[distances <= resemblance.allowance(sizes[one], sizes[others])]:
+            if resemblance.holds(sets[one], sets[other]):
+                n_links[one] += rows[other]
+                n_links[other] += rows[one]
+    return pa.table({"digest": tile["digest"], "n_links": n_links})
+
+
 def _classes(members: DataFrame, links: DataFrame) -> DataFrame:
     """The ``class`` of each member ``node``."""
     tied = members.where(F.col("node") != F.col("label"))

@@ -3,29 +3,36 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, decoders
+from tokenizers import AddedToken, Tokenizer, decoders, pre_tokenizers
 
 from tests.llm.samples import ODD_ROWS, docs_of, in_order, rows_of
+from wardbook.functions.text import WHITE_SPACE
 from wardbook.llm import bpe
 from wardbook.llm.corpus import word_tokenizer_file
 from wardbook.llm.queries import token_round_trip
 
+WORD_ENDS, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
+
 
 def round_trip(tokenizer: Tokenizer, text: str | None) -> tuple[list[int], str]:
     ids = tokenizer.encode(text or "", add_special_tokens=False).ids
     return ids, tokenizer.decode(ids, skip_special_tokens=False)
 
 
-@pytest.mark.parametrize("head_bytes", [0, 30_000, 10**7])
-def test_ids_and_decoded_text_equal_the_library(spark, tiny_batches, head_bytes):
+@pytest.mark.parametrize(
+    ("name", "head_bytes"),
+    [(WORD_ENDS, 0), (WORD_ENDS, 30_000), (WORD_ENDS, 10**7), (BYTE_LEVEL, 30_000)],
+)
+def test_ids_and_decoded_text_equal_the_library(spark, tiny_batches, name, head_bytes):
     # Made up for the test: scraps that normalising and splitting treat specially.
     scraps = [*" \n\t\x1f\u00a0\u2003\u0301'sS1²Σİß.é字", "<|endoftext|>", "<|ENDOFTEXT|>", "'ll"]
     draw = random.Random(1)
     rows = ODD_ROWS + [(n, "".join(draw.choices(scraps, k=25))) for n in range(100, 160)]
-    path = word_tokenizer_file()
+    path = word_tokenizer_file().with_name(name)
     tokenizer = Tokenizer.from_file(str(path))
     decoded = bpe.decode(bpe.encode(docs_of(spark, rows), path, head_bytes), path)
     expected = in_order((doc_id, *round_trip(tokenizer, text)) for doc_id, text in rows)
@@ -48,11 +55,34 @@ def test_null_and_unknown_ids_are_skipped(spark):
     assert rows_of(decoded, "doc_id", "decoded") == [(0, '! "'), (1, "")]
 
 
-def test_an_empty_table_and_a_tokenizer_that_keeps_spaces(spark):
-    path, nothing = word_tokenizer_file(), docs_of(spark, [])
-    assert bpe.decode(bpe.encode(nothing, path), path).isEmpty()
-    with pytest.raises(ValueError, match="keeps white space"):
-        bpe.encode(nothing, path.with_name("byte_bpe_50k.json"))
+def test_an_empty_table_gives_no_rows(spark):
+    path = word_tokenizer_file()
+    assert bpe.decode(bpe.encode(docs_of(spark, []), path), path).isEmpty()
+
+
+def test_no_cut_in_any_white_space_changes_byte_level_ids():
+    tokenizer = Tokenizer.from_file(str(word_tokenizer_file().with_name(BYTE_LEVEL)))
+    # Made up for the test: every kind of white space, next to whatever else can begin a token.
+    scraps = [*WHITE_SPACE, *" " * 20, *"\n\n\x1c\u200bas1.é«字の", "<|endoftext|>", "'ll", "the"]
+    draw = random.Random(2)
+    texts = ["".join(draw.choices(scraps, k=n % 14)) for n in range(20_000)]
+    per_text = bpe._splitter_for(tokenizer)(pa.array(texts)).as_lists().to_pylist()
+    assert list(map("".join, per_text)) == texts
+    for text, words in zip(texts, per_text):
+        apart = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        assert apart.ids == round_trip(tokenizer, text)[0]
+
+
+def test_tokenizers_that_merge_across_words_are_refused(spark, tmp_path):
+    file = str(word_tokenizer_file().with_name(BYTE_LEVEL))
+    unsplit, with_phrase, stripping = (Tokenizer.from_file(file) for _ in range(3))
+    unsplit.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    with_phrase.add_tokens(["two words"])
+    stripping.add_tokens([AddedToken("<mask>", rstrip=True)])
+    for tokenizer in (unsplit, with_phrase, stripping):
+        tokenizer.save(str(tmp_path / "t.json"))
+        with pytest.raises(ValueError, match="merges across white space"):
+            bpe.encode(docs_of(spark, []), tmp_path / "t.json")
 
 
 def test_the_query_digests_what_the_library_gives(spark, folders):

@@ -16,8 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardbook.llm.batches import map_batches, offsets_of, split_words
-from wardbook.llm.lookup import HEAD_BYTES, Head, count_tokens, places_in_head, split_table
+from wardbook.llm.batches import Tokens, bytes_of, map_batches, offsets_of, split_words
+from wardbook.llm.lookup import (
+    HEAD_BYTES,
+    Head,
+    Splitter,
+    count_tokens,
+    places_in_head,
+    split_table,
+)
 from wardbook.llm.rows import ROW, ROW_SCHEMA, join_rows, store, texts_of
 
 _WORDS_PER_CALL = 2000
@@ -25,13 +32,16 @@ _WORDS_PER_CALL = 2000
 # Ids and pieces take some times the bytes of the outline that they are made from.
 _GROWTH = 6
 
+# The bytes that a white-space character can begin with in UTF-8.
+_WHITE_SPACE_LEADS = b" \t\n\v\f\r\xc2\xe1\xe2\xe3"
+
 
 def encode(docs: DataFrame, tokenizer_file: str | Path, head_bytes: int = HEAD_BYTES) -> DataFrame:
     """``ROW`` and the token ``ids`` of each given row, without added special tokens.
 
     The ids are those that the ``tokenizers`` library gives for the whole text with truncation and
-    padding off. Empty, blank and null texts have none. The tokenizer must be one that drops white
-    space; one that folds it into its tokens is refused.
+    padding off. Empty and null texts have none. The tokenizer may drop white space or, like the
+    byte-level ones, begin a word with the space before it. One that merges across words is refused.
     """
     outlines, head = _outlines(docs, _load(tokenizer_file), head_bytes)
     schema = f"{ROW_SCHEMA}, ids array<int>"
@@ -66,21 +76,22 @@ def encode_and_decode(
 
 def _outlines(docs: DataFrame, tokenizer: Tokenizer, head_bytes: int) -> tuple[DataFrame, Head]:
     """Each row's ``outline`` with the ``rare_ids`` for its gaps, and the head that it refers to."""
-    _require_independent_words(tokenizer)
-    texts = texts_of(docs)
-    words = count_tokens(texts, split_words, "string")
+    texts, split = texts_of(docs), _splitter_for(tokenizer)
+    words = count_tokens(texts, split, "string")
     encoded = map_batches(
         words, partial(_encode_words, tokenizer), "token string, uses bigint, ids array<int>"
     )
     entry_bytes = F.octet_length("token") + 4 * F.size("ids") + 8
     head, tail = split_table(store(encoded, "word-ids"), entry_bytes, head_bytes)
 
-    rare = map_batches(texts, partial(_rare_words, head), f"{ROW_SCHEMA}, words array<string>")
+    rare = map_batches(
+        texts, partial(_rare_words, split, head), f"{ROW_SCHEMA}, words array<string>"
+    )
     placed = rare.select(*ROW, F.posexplode("words").alias("position", "token")).join(tail, "token")
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids"))).getField("ids")
     rare_ids = placed.repartition(*ROW).groupBy(*ROW).agg(in_order.alias("rare_ids"))
 
-    outlines = map_batches(texts, partial(_outline, head), f"{ROW_SCHEMA}, outline binary")
+    outlines = map_batches(texts, partial(_outline, split, head), f"{ROW_SCHEMA}, outline binary")
     return join_rows(outlines, store(rare_ids, "rare-ids")), head
 
 
@@ -112,12 +123,32 @@ def _load(tokenizer_file: str | Path) -> Tokenizer:
     return tokenizer
 
 
-def _require_independent_words(tokenizer: Tokenizer) -> None:
-    probe = " Words, one  by\none.\t"
-    whole = tokenizer.encode(probe, add_special_tokens=False)
-    apart = tokenizer.encode(probe.split(), is_pretokenized=True, add_special_tokens=False)
-    if whole.ids != apart.ids:
-        raise ValueError("this tokenizer keeps white space, so words cannot be encoded apart")
+def _splitter_for(tokenizer: Tokenizer) -> Splitter:
+    """A way to cut texts into words that the tokenizer encodes apart as it does together."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    leads = _WHITE_SPACE_LEADS + bytes({token.content.encode()[0] for token in added})
+    probe = " Words, one  by\none of the words.\t" + "".join(f"a {one.content} b" for one in added)
+    whole, cutter = tokenizer.encode(probe, add_special_tokens=False), tokenizer.pre_tokenizer
+    if cutter is not None and len(cutter.pre_tokenize_str("two words")) > 1:
+        for split in (split_words, partial(_split_before_spaces, leads)):
+            (words,) = split(pa.array([probe])).as_lists().to_pylist()
+            apart = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            if apart.ids == whole.ids:
+                return split
+    raise ValueError("this tokenizer merges across white space, so words cannot be encoded apart")
+
+
+def _split_before_spaces(unless_before: bytes, texts: pa.Array) -> Tokens:
+    """Cut texts, losing nothing, before each space that none of the given bytes follows.
+
+    A space before more white space or a special token may belong to the white space before it.
+    """
+    data, offsets = bytes_of(texts)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    cuts = spaces[~np.isin(data[spaces + 1], list(unless_before))]
+    bounds = np.union1d(cuts, offsets).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+    return Tokens.of(words, np.searchsorted(bounds, offsets))
 
 
 def _encode_words(tokenizer: Tokenizer, batch: pa.RecordBatch) -> dict:
@@ -131,18 +162,18 @@ def _encode_words(tokenizer: Tokenizer, batch: pa.RecordBatch) -> dict:
     return {"ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids))}
 
 
-def _rare_words(head: Head, batch: pa.RecordBatch) -> dict:
-    words = split_words(batch["text"])
+def _rare_words(split: Splitter, head: Head, batch: pa.RecordBatch) -> dict:
+    words = split(batch["text"])
     return {"words": words.only(places_in_head(head.value, words) < 0).as_lists()}
 
 
-def _outline(head: Head, batch: pa.RecordBatch) -> dict:
+def _outline(split: Splitter, head: Head, batch: pa.RecordBatch) -> dict:
     """Each text as its words' numbers in the head, from 1, with 0 for a rare word.
 
     The numbers' first bytes come first, then their second bytes and so on. The high bytes are
     mostly zero, so the shuffle compresses an outline to far less than the text or its ids.
     """
-    words = split_words(batch["text"])
+    words = split(batch["text"])
     numbers = (places_in_head(head.value, words) + 1)[words.codes].astype("<i4")
     per_text = np.split(numbers.view(np.uint8).reshape(-1, 4), words.offsets[1:-1])
     return {"outline": [text.T.tobytes() for text in per_text]}

@@ -70,6 +70,35 @@ def test_a_learnt_lexicon_finds_disguised_insults_and_ignores_a_copied_text(spar
     assert rows_of(flagged, "doc_id") == [(n,) for n in range(500, 540, 4)]
 
 
+def texts_with_a_common_word() -> list[tuple]:
+    """``(text, label)``, with "und" in about 1,000 settings of the toxic quarter of the texts."""
+
+    def text(n: int) -> str:
+        clauses = " und ".join(prose((n, at), 3) for at in range(21))
+        return f"{clauses} {'' if n % 4 else 'slarg'} {prose(n, 2)}"
+
+    return [(text(n), int(n % 4 == 0)) for n in range(200)]
+
+
+def lexicon_of(spark, labelled: list[tuple]) -> Lexicon:
+    texts, labels = zip(*labelled)
+    return learn_lexicon(docs_of(spark, enumerate(texts)), labels_of(spark, enumerate(labels)))
+
+
+def test_copies_of_a_toxic_text_change_neither_weights_nor_curve(spark):
+    labelled, copied = texts_with_a_common_word(), [("und " * 80 + "slarg", 1)]
+    once, often = (lexicon_of(spark, labelled + copied * times) for times in (1, 2000))
+    assert set(often.weights) == {"slarg", "slarg*"}
+    assert often.weights == pytest.approx(once.weights)
+    assert (often.intercept, often.slope) == pytest.approx((once.intercept, once.slope))
+
+
+def test_near_copies_do_not_make_a_word_with_many_settings_toxic(spark):
+    labelled = texts_with_a_common_word() + [(prose("background", 30_000), 0)]
+    labelled += [(f"{'und ' * 80} {n}", 1) for n in range(100)]
+    assert set(lexicon_of(spark, labelled).weights) == {"slarg", "slarg*"}
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1), (4, 1), (4, 0), (5, 0), (6, None), (None, 1)]])
 def test_odd_rows_and_scant_labels_flag_nothing(spark, tiny_batches, labels):
     docs = docs_of(spark, ODD_ROWS)

@@ -40,6 +40,7 @@ EXCEPTIONS = (
 # Added to every text's length, so that one word does not condemn a very short text.
 PADDING_WORDS = 100
 
+_TOXIC_LABEL = 0.5
 _STEM_LETTERS = 5
 _LEAST_DOCUMENTS = 3
 _LEAST_WEIGHT = math.log(5)
@@ -84,19 +85,23 @@ def learn_lexicon(
 
     A word or stem is taken if toxic texts use it at least five times as often as others, by a
     log-likelihood ratio of ``least_evidence``. Its weight is the log of that factor. The best
-    supported ``max_terms`` are kept, which bounds the automaton that every task receives. Without
-    words in both classes, the given lexicon comes back as it is.
+    supported ``max_terms`` are kept, which bounds the automaton that every task receives. Copies
+    of a text count as one text with their mean label. Without words in both classes, or without any
+    term to fit a curve to, the given lexicon comes back as it is.
     """
-    texts = labelled_texts(docs, labels)
+    copies = labelled_texts(docs, labels).groupBy("text_hash", "text")
+    texts = store(copies.agg(F.avg("label").alias("label")), "distinct-texts")
     words = store(_count_words(texts), "word-counts")
     toxic_words, clean_words = words.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic_words or not clean_words:
         return given
-    terms = _weigh_terms(words, toxic_words, clean_words)
+    clean_uses = _with_stems(words).groupBy("term").agg(F.sum("clean").alias("clean"))
+    settings = _count_settings(texts.where(F.col("label") >= _TOXIC_LABEL))
+    terms = _weigh_terms(settings.join(clean_uses, "term"), toxic_words, clean_words)
     best = terms.where(F.col("evidence") >= least_evidence).orderBy(F.desc("evidence"), "term")
     learnt = dict(best.limit(max_terms).select("term", "weight").collect())
     lexicon = replace(given, weights={**learnt, **given.weights})
-    return _fit_curve(_measure(texts, lexicon), lexicon)
+    return _fit_curve(_measure(texts, lexicon), lexicon) if lexicon.weights else given
 
 
 def _automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
@@ -153,56 +158,65 @@ def _measure(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     return map_batches(texts, measure, schema)
 
 
-def _count_words(texts: DataFrame) -> DataFrame:
-    """Each word's uses by class, and 64-bit sketches of its toxic ``settings`` and ``documents``.
+def _folded_tokens(batch: pa.RecordBatch) -> Tokens:
+    per_text = [folded_words(text) for text in batch["text"].to_pylist()]
+    flat = pa.array(chain.from_iterable(per_text), pa.string())
+    return Tokens.of(flat, offsets_of([len(text) for text in per_text]))
 
-    A setting is the word with its two neighbours. Counting settings instead of uses keeps a text
-    that was copied a thousand times from putting its whole vocabulary into the lexicon.
-    """
+
+def _count_words(texts: DataFrame) -> DataFrame:
+    """Each word's uses in ``toxic`` and in ``clean`` texts."""
 
     def count(batch):
-        per_text = [folded_words(text) for text in batch["text"].to_pylist()]
-        flat = pa.array(chain.from_iterable(per_text), pa.string())
-        words = Tokens.of(flat, offsets_of([len(text) for text in per_text]))
-        is_toxic = words.spread(batch["label"].to_numpy() >= 0.5)
-        toxic_codes, size = words.codes[is_toxic], len(words.distinct)
+        words = _folded_tokens(batch)
+        is_toxic = words.spread(batch["label"].to_numpy() >= _TOXIC_LABEL)
+        return {
+            "term": words.distinct,
+            "toxic": np.bincount(words.codes[is_toxic], minlength=len(words.distinct)),
+            "clean": np.bincount(words.codes[~is_toxic], minlength=len(words.distinct)),
+        }
+
+    counts = map_batches(texts, count, "term string, toxic bigint, clean bigint")
+    return counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
+
 
-        def sketch(hashes: np.ndarray) -> np.ndarray:
-            bits = np.zeros(size, np.uint64)
-            np.bitwise_or.at(bits, toxic_codes, np.uint64(1) << (hashes[is_toxic] >> 58))
-            return bits.view(np.int64)
+def _count_settings(texts: DataFrame) -> DataFrame:
+    """The exact numbers of distinct ``settings`` and ``documents`` of each word and stem.
 
+    A setting is the word with its two neighbours. Counting settings instead of uses keeps a passage
+    that recurs in a thousand texts from putting its whole vocabulary into the lexicon.
+    """
+
+    def list_uses(batch):
+        words = _folded_tokens(batch)
         # A zero between texts stands in for the missing neighbour of a first or last word.
         spaced = np.insert(hash_words(words), words.offsets, 0)
-        places = np.arange(len(flat)) + words.spread(np.arange(len(batch)))
+        places = np.arange(len(words.codes)) + words.spread(np.arange(len(batch)))
         return {
-            "term": words.distinct,
-            "toxic": np.bincount(toxic_codes, minlength=size),
-            "clean": np.bincount(words.codes[~is_toxic], minlength=size),
-            "settings": sketch(hash_ngrams(spaced, 3)[places]),
-            "documents": sketch(words.spread(batch["text_hash"].to_numpy().view(np.uint64))),
+            "term": words.distinct.take(words.codes),
+            "setting": hash_ngrams(spaced, 3)[places].view(np.int64),
+            "document": words.spread(batch["text_hash"].to_numpy()),
         }
 
-    schema = "term string, toxic bigint, clean bigint, settings bigint, documents bigint"
-    return _add_up(map_batches(texts, count, schema))
-
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("term").agg(
-        *(F.sum(name).alias(name) for name in ("toxic", "clean")),
-        *(F.bit_or(name).alias(name) for name in ("settings", "documents")),
+    uses = map_batches(texts, list_uses, "term string, setting bigint, document bigint")
+    per_term = _with_stems(uses).groupBy("term")
+    return per_term.agg(
+        F.count_distinct("setting").alias("settings"),
+        F.count_distinct("document").alias("documents"),
     )
 
 
-def _weigh_terms(words: DataFrame, toxic_words: int, clean_words: int) -> DataFrame:
-    """The words and stems that lean toxic, with their ``weight`` and the ``evidence`` for it."""
+def _with_stems(words: DataFrame) -> DataFrame:
+    """Each row under its word as ``term``, and again under the word's stem if it has one."""
     stem = F.concat(F.left("term", F.lit(_STEM_LETTERS)), F.lit("*"))
-    stems = _add_up(words.where(F.length("term") >= _STEM_LETTERS).withColumn("term", stem))
-    terms = words.union(stems).where(F.bit_count("documents") >= _LEAST_DOCUMENTS)
+    terms = F.when(F.length("term") >= _STEM_LETTERS, F.array("term", stem))
+    return words.withColumn("term", F.explode(terms.otherwise(F.array("term"))))
 
-    # Linear counting; a full sketch gives null, and then all uses count.
-    settings = -64 * F.log(1 - F.bit_count("settings") / 64)
-    toxic, clean = F.least("toxic", settings), F.col("clean") + 0.5
+
+def _weigh_terms(counts: DataFrame, toxic_words: int, clean_words: int) -> DataFrame:
+    """The words and stems that lean toxic, with their ``weight`` and the ``evidence`` for it."""
+    terms = counts.where(F.col("documents") >= _LEAST_DOCUMENTS)
+    toxic, clean = F.col("settings"), F.col("clean") + 0.5
     overall_rate = (toxic + clean) / (toxic_words + clean_words)
     toxic_lean = F.log(toxic / toxic_words / overall_rate)
     clean_lean = F.log(clean / clean_words / overall_rate)

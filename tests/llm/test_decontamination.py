@@ -62,6 +62,26 @@ def test_leaks_equal_those_of_aligning_all_pairs(spark, tiny_batches, monkeypatc
     assert 40 < len(expected) < len(planted)
 
 
+@pytest.mark.parametrize(("n_items", "broadcast_bytes"), [(9, 10**7), (30, 0)])
+def test_a_passage_that_many_items_share_is_found(spark, monkeypatch, n_items, broadcast_bytes):
+    monkeypatch.setattr(row_helpers, "BROADCAST_BYTES", broadcast_bytes)
+    passage = prose("reading", 60)
+    items = [f"{prose(('lead', n), n % 4)} {passage} {prose(n, 10)}" for n in range(n_items)]
+    edited = " ".join(word if n % 5 else "swapped" for n, word in enumerate(passage.split()))
+    planted = [passage, edited, items[3], *(" ".join(passage.split()[20:end]) for end in (26, 34))]
+    texts = [f"{prose('before', 200)} {leak} {prose('after', 20)}" for leak in planted]
+    expected = [
+        (doc_id, item_id, score)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(map(str.split, items))
+        if Matching().is_leak(score := smith_waterman(item, text.split()), len(item))
+    ]
+    leaks = find_leaks(docs_of(spark, enumerate(texts)), benchmark_of(spark, enumerate(items)))
+    found = rows_of(leaks.selectExpr("doc_id", "inline(matches)"), "doc_id", "item_id", "score")
+    assert len(found) == 4 * n_items
+    assert found == in_order(expected)
+
+
 def test_an_item_that_leaked_everywhere_is_still_found_and_boilerplate_is_not(spark):
     lead = "which of the following is true"
     items = [(n, f"{lead} {prose(('question', n), 20)}") for n in range(20)]

@@ -22,6 +22,7 @@ from wardbook.llm.rows import ROW, ROW_SCHEMA, broadcast_if_small, join_rows, st
 
 _WORD_BINS = 1 << 16
 _SCREEN_BITS = 1 << 26
+_SLICE_ITEMS = 8
 
 _MATCH_TYPE = (
     "struct<item_id: bigint, score: int, similarity: double, start_word: int, end_word: int>"
@@ -33,15 +34,17 @@ class Matching:
     """Which n-grams are seeds, and which alignments count as a leak.
 
     An n-gram of ``seed_words`` is rare if its words' corpus frequencies make it a surprise of
-    ``seed_bits`` and at most ``items_per_seed`` items have it. Rarity is taken from the words, so
-    an item stays findable however often it has leaked. Each item's ``least_seeds`` rarest n-grams
-    are seeds in any case. An alignment is a leak if it is worth ``sure_words`` equal words, or else
-    ``similarity`` of the whole item and ``least_words``; a shorter item must be there in full.
+    ``seed_bits``, however many items have it. Rarity is taken from the words, so an item stays
+    findable however often it has leaked. All rare n-grams are seeds, and so are each item's
+    ``least_seeds`` rarest. Lest those all lie in wording that over ``boilerplate_items`` share, as
+    many are added from the rest of the item. An alignment is a leak if it is worth ``sure_words``
+    equal words, or else ``similarity`` of the whole item and ``least_words``; a shorter item must
+    be there in full.
     """
 
     seed_words: int = 3
     seed_bits: float = 30.0
-    items_per_seed: int = 8
+    boilerplate_items: int = 8
     least_seeds: int = 8
     similarity: float = 0.5
     least_words: int = 8
@@ -68,10 +71,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         partial(_screen_ngrams, share(_screen_of(seeds)), matching.seed_words),
         f"{ROW_SCHEMA}, seed bigint, position bigint",
     )
-
-    # Where the item would begin in the document if nothing before the seed had been edited.
-    origins = F.sort_array(F.collect_set(F.col("position") - F.col("offset")))
-    seeded = hits.join(seeds, "seed").groupBy(*ROW, "item").agg(origins.alias("origins"))
+    seeded = _origins(hits, seeds)
     suspects = seeded.join(items, "item").groupBy(*ROW).agg(
         F.sort_array(F.collect_list(F.struct("item_id", "words", "origins"))).alias("suspects"),
         F.sum(64 + 8 * (F.size("words") + F.size("origins"))).alias("bytes"),
@@ -147,15 +147,41 @@ def _rare_seeds(items: DataFrame, surprise: Broadcast, matching: Matching) -> Da
 
     ngrams = map_batches(items, all_ngrams, "item bigint, seed bigint, offset bigint, bits double")
     sharers = ngrams.groupBy("seed").agg(F.count_distinct("item").alias("sharers"))
-    boilerplate = sharers.where(F.col("sharers") > matching.items_per_seed)
-    rarest_first = Window.partitionBy("item").orderBy("sharers", F.desc("bits"), "offset")
-    ranked = ngrams.join(store(boilerplate, "boilerplate"), "seed", "left")
-    ranked = ranked.withColumn("rank", F.row_number().over(rarest_first))
-    is_rare = F.col("sharers").isNull() & (F.col("bits") >= matching.seed_bits)
+    boilerplate = sharers.where(F.col("sharers") > matching.boilerplate_items)
+    rarest_first = Window.partitionBy("item").orderBy(F.desc("bits"), "offset")
+    own_first = Window.partitionBy("item").orderBy("sharers", F.desc("bits"), "offset")
+    rank = F.least(F.row_number().over(rarest_first), F.row_number().over(own_first))
+    ranked = ngrams.join(store(boilerplate, "boilerplate"), "seed", "left").withColumn("rank", rank)
+    is_rare = F.col("bits") >= matching.seed_bits
     seeds = ranked.where(is_rare | (F.col("rank") <= matching.least_seeds))
     return seeds.select("seed", "item", "offset")
 
 
+def _origins(hits: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Where each ``item`` would begin in a document if nothing before a seed had been edited.
+
+    Seeds that the same items hold at the same distances, like those of a shared passage, form a
+    ``bundle``. A document meets those items once for the bundle instead of once for each seed, and
+    in slices, so that a bundle of many items is spread over the tasks.
+    """
+    spread = seeds.groupBy("seed").agg(
+        F.min("offset").alias("base"), F.ceil(F.count("*") / _SLICE_ITEMS).alias("slices")
+    )
+    shifted = seeds.join(spread, "seed").withColumn("shift", F.col("offset") - F.col("base"))
+    holder = F.xxhash64("item", "shift")
+    bundles = shifted.groupBy("seed", "base", "slices").agg(F.bit_xor(holder).alias("bundle"))
+    bundles = broadcast_if_small(store(bundles, "bundles"))
+    holders = seeds.join(bundles, "seed").withColumn("shift", F.col("offset") - F.col("base"))
+    holders = holders.select("bundle", F.pmod(holder, "slices").alias("slice"), "item", "shift")
+
+    start = (F.col("position") - F.col("base")).alias("start")
+    found = hits.join(bundles, "seed").select(*ROW, "bundle", "slices", start).distinct()
+    sliced = found.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    met = sliced.join(broadcast_if_small(store(holders.distinct(), "holders")), ["bundle", "slice"])
+    origins = F.sort_array(F.collect_set(F.col("start") - F.col("shift")))
+    return met.groupBy(*ROW, "item").agg(origins.alias("origins"))
+
+
 def _screen_of(seeds: DataFrame) -> np.ndarray:
     """A bitmap of fixed size with a bit set for each seed. It only spares the join some rows."""
     bits = seeds.select(F.pmod("seed", F.lit(_SCREEN_BITS)).cast("int").alias("bit"))

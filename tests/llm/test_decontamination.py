@@ -9,6 +9,7 @@ from tests.llm.samples import ODD_ROWS, docs_of, in_order, prose, rows_of
 from wardbook.llm import rows as row_helpers
 from wardbook.llm.alignment import GAP, MATCH, MISMATCH, align
 from wardbook.llm.decontamination import Matching, find_leaks
+from wardbook.llm.queries import benchmark_leaks
 
 
 def smith_waterman(item: list, passage: list) -> int:
@@ -92,6 +93,17 @@ def test_an_item_that_leaked_everywhere_is_still_found_and_boilerplate_is_not(sp
     assert tuple(leaks.where("doc_id = 0").first().matches[0]) == (3, 52, 1.0, 2, 28)
 
 
+def test_the_query_lists_every_item_that_a_document_holds(spark, tmp_path):
+    items = [(n, prose(("item", n), 20)) for n in range(2)]
+    rows = [(1, f"{items[0][1]} and {items[1][1]}"), (2, prose("clean", 50))]
+    docs_of(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark_of(spark, items).write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert rows_of(benchmark_leaks(spark, str(tmp_path)), "doc_id", "item_id", "matches") == [
+        (1, 0, [(0, 40, 1.0, 0, 20), (1, 40, 1.0, 21, 41)]),
+        (2, None, []),
+    ]
+
+
 def test_odd_rows_odd_items_and_empty_tables(spark):
     items = [(1, None), (2, ""), (3, "A row"), (9, "a row that is repeated")]
     items += [(7, "A row that is repeated!"), (None, "without an id, twice over")]

@@ -74,7 +74,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, and where the best preserved one stands."""
+    """Whether each document holds benchmark items, the best preserved one, and all ``matches``."""
     corpus = Corpus(spark, sf_dir)
     best = F.get("matches", 0)
     return find_leaks(corpus.documents(), corpus.benchmark()).select(
@@ -83,6 +83,7 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("matches").alias("n_items"),
         F.coalesce(best["similarity"], F.lit(0.0)).alias("similarity"),
         *(best[name].alias(name) for name in ("item_id", "start_word", "end_word")),
+        "matches",
     )
 
 

@@ -58,6 +58,28 @@ def test_unseen_secrets_are_found_at_their_place_and_false_alarms_go(spark, with
     )
 
 
+def test_bare_values_and_passwords_in_urls_are_candidates(spark):
+    # The password and the addresses are made up for this test.
+    password = "Xk3!pw9Qa"
+    settings = [
+        ("password: ", ""),
+        ("password = ", ";"),
+        ("password =", "\nuser = me"),
+        ('"password":\t', ", and so on"),
+        ("postgres://user:", "@host"),
+        ("DB=redis://:", "@host:6379/0"),
+        ('url: "jdbc:mysql://user:', '@host/db"'),
+        ("note: password=", ""),
+        ("note: password: ", ""),
+        ('note: password = "', '"'),
+    ]
+    texts = [password.join(setting) for setting in settings] + ["see http://host:808080/a@b"]
+    found = find_candidates(docs_of(spark, enumerate(texts)), F.lit(""))
+    assert rows_of(found, "doc_id", "start", "before", "candidate") == in_order(
+        (n, len(before), before, password) for n, (before, _) in enumerate(settings)
+    )
+
+
 def test_odd_rows_and_an_untrained_model(spark):
     text = "😀 PASSWORD=hunter22 and A1b2C3d4E5f6G7h8, again A1b2C3d4E5f6G7h8"
     docs, no_path = docs_of(spark, [*ODD_ROWS, (None, text), (None, text)]), F.col("line")

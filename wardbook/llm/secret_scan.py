@@ -18,9 +18,23 @@ from wardbook.llm.rows import ROW, lowest_draws, store, texts_of
 FINDING = ("path", "before", "candidate", "after")
 NEIGHBOURHOOD = 40
 
-# A quoted or bare value of an assignment, or any long run of the characters that keys are made of.
+_URL_USER = r"://[^\s/:]{0,256}:"
+_URL_PASSWORD = r"""[^\s/"']+(?=@)"""
+
+# A bare value set off by spaces, less closing punctuation. The name of a further assignment is left
+# out, as it has to stay in the neighbourhood of its own value.
+_SPACED_VALUE = (
+    r"""(?<=[=:][ \t]{1,8}|[ \t]=)(?>[^\s"'=]{5,}[^\s"'=.,;]={0,2})"""
+    r"(?<!:)(?![ \t]*+=|(?<==)[^\s.,;])"
+)
+
+# The password in a URL, else a quoted or bare value of an assignment, or any long run of the
+# characters that keys are made of.
 _CANDIDATE = (
-    r"""(?<=["'=])(?:(?<=[=:] ?["'])[^\s"']{6,}+|(?<=\w=)[^\s"'&;,=]{6,}+={0,2})"""
+    rf"""(?<=["'=: \t])(?:(?<=:)(?<={_URL_USER}){_URL_PASSWORD}"""
+    rf"|(?![\w+.:-]*{_URL_USER}{_URL_PASSWORD})"
+    r"""(?:(?<=[=:] ?["'])[^\s"']{6,}+|(?<=\w=)[^\s"'&;,=]{6,}+={0,2}"""
+    rf"|{_SPACED_VALUE}))"
     r"|(?<![\w+/-])[\w+/-]{16,}+(?:={1,2}+(?![\w\"']))?"
 )
 
@@ -145,7 +159,9 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
         "settings_path": mentions(F.col("path"), _SETTINGS_PATHS),
         "sample_path": mentions(F.col("path"), _SAMPLE_PATHS),
         "is_assigned": F.col("before").rlike("""[=:] ?["']?$"""),
-        "after_credential_word": mentions(F.col("before"), rf"({_CREDENTIAL_WORDS})\w*\W*$"),
+        "after_credential_word": mentions(
+            F.col("before"), rf"({_CREDENTIAL_WORDS})\w*\W*$|{_URL_USER}$"
+        ),
         "after_identifier_word": mentions(F.col("before"), rf"({_IDENTIFIER_WORDS})\w*\W*$"),
         "near_sample_word": mentions(F.concat("before", "candidate", "after"), _SAMPLE_WORDS),
     }

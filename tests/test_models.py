@@ -174,6 +174,14 @@ def test_related_phrases_are_grouped_and_addresses_are_no_themes(spark):
     ]
 
 
+def test_related_phrases_are_grouped_though_commoner_phrases_hold_their_words(spark):
+    commoner = ["water meter reading looks wrong", "gas leak smells very strong"]
+    cases = product(commoner * 3 + ["water leak", "slow water leak"] * 2, ["Door", "Gate", "Van"])
+    rows = (held(key, descriptor=d, complaint_type=t) for key, (d, t) in enumerate(cases))
+    themes = descriptor_topics(requests_of(spark, *rows))
+    assert set(values(themes, "phrases")) == {*commoner, "slow water leak; water leak"}
+
+
 def test_the_leading_themes_have_the_counts_of_a_plain_search(spark, folders):
     requests = Dataset(spark, folders["medium"]).requests()
     texts = [text.lower() for text in values(requests.dropna(subset="descriptor"), "descriptor")]

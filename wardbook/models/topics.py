@@ -21,6 +21,7 @@ _NUMBER = "#"
 _CLAUSE_END = r'[,;:.!?()\[\]"\n]+'
 _WORD = r"[\p{L}\p{M}]+(?:['-]\p{L}+)?|#"
 _EXAMPLES = 5
+_SLICE_PHRASES = 256
 
 
 def descriptor_topics(
@@ -113,16 +114,37 @@ def _content_words(phrase: Column) -> Column:
     return F.array_except(F.split(phrase, " "), F.lit([*FUNCTION_WORDS, _NUMBER]))
 
 
-def _group_related(phrases: DataFrame) -> DataFrame:
-    """Add each phrase's ``theme``, comparing it with the commonest phrase of each of its words."""
-    own, theirs = _content_words(F.col("phrase")), _content_words(F.col("anchor"))
-    postings = phrases.select("phrase", "request_count", F.explode(own).alias("word"))
-    anchors = postings.groupBy("word").agg(heaviest("phrase", "request_count").alias("anchor"))
-    common, either = F.size(F.array_intersect(own, theirs)), F.size(F.array_union(own, theirs))
-    related = postings.join(materialize(anchors, "anchors"), "word").where(
-        common / either >= RELATED_SHARE
+def _related_pairs(phrases: DataFrame) -> DataFrame:
+    """The hashes ``a`` and ``b`` of all pairs of related phrases.
+
+    Two phrases meet under the rarest word that they share. A phrase is therefore listed under a
+    word only if that and its commoner words are enough to relate it. The phrases of a much-used
+    word are dealt into slices.
+    """
+    worded = phrases.select(
+        F.xxhash64("phrase").alias("a"), _content_words(F.col("phrase")).alias("own")
     )
-    edges = related.select(F.xxhash64("phrase").alias("a"), F.xxhash64("anchor").alias("b"))
+    postings = worded.withColumn("word", F.explode("own"))
+    counted = postings.join(postings.groupBy("word").agg(F.count("*").alias("uses")), "word")
+    rarer_words = F.row_number().over(Window.partitionBy("a").orderBy("uses", "word")) - 1
+    ranked = counted.withColumn("best_share", (F.size("own") - rarer_words) / F.size("own"))
+    listed = ranked.where(F.col("best_share") >= RELATED_SHARE).select("word", "a", "own")
+    listed = materialize(listed, "prefixes")
+
+    slices = listed.groupBy("word").agg(F.ceil(F.count("*") / _SLICE_PHRASES).alias("slices"))
+    sliced = listed.join(slices, "word")
+    ones = sliced.select("word", F.pmod("a", "slices").alias("slice"), "a", "own")
+    each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    others = sliced.select("word", each_slice, "a", "own").toDF("word", "slice", "b", "theirs")
+    common = F.size(F.array_intersect("own", "theirs"))
+    either = F.size(F.array_union("own", "theirs"))
+    met = ones.join(others, ["word", "slice"]).where(F.col("a") < F.col("b"))
+    return met.where(common / either >= RELATED_SHARE).select("a", "b")
+
+
+def _group_related(phrases: DataFrame) -> DataFrame:
+    """Add each phrase's ``theme``: the commonest phrase that a chain of related ones leads to."""
+    edges = _related_pairs(phrases)
     nodes = phrases.select("phrase", "request_count", F.xxhash64("phrase").alias("node"))
     members = nodes.join(connected_components(edges), "node", "left")
     members = members.withColumn("component", F.coalesce("component", "node"))

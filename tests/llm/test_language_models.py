@@ -5,9 +5,12 @@ from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.llm.samples import ODD_ROWS, docs_of, in_order, prose, rows_of, words_of
 from wardbook.llm.context_tree import BOUNDARY, code_lengths
+from wardbook.llm.lookup import split_table
+from wardbook.llm.queries import language_model_scores
 from wardbook.llm.unigram import unigram_scores
 
 
@@ -87,3 +90,27 @@ def test_untrained_models_and_empty_tables(spark):
     assert rows_of(unigram_scores(docs, never), "n_known", "log10_probability") == [(0, 0.0)]
     assert code_lengths(docs_of(spark, []), never, depth=1).isEmpty()
     assert unigram_scores(docs_of(spark, []), never).isEmpty()
+
+
+def test_no_table_that_grows_with_the_corpus_is_broadcast(spark, tmp_path, monkeypatch, capsys):
+    docs_of(spark, ODD_ROWS[:10]).write.parquet(f"{tmp_path}/documents.parquet")
+    write = DataFrame.write.fget
+
+    def explained(rows):
+        rows.explain()
+        return write(rows)
+
+    monkeypatch.setattr(DataFrame, "write", property(explained))
+    language_model_scores(spark, str(tmp_path)).write.parquet(f"{tmp_path}/scores")
+    plans = capsys.readouterr().out
+    assert plans.count("Join") > 0 and plans.count("Broadcast") == 0
+    assert spark.read.parquet(f"{tmp_path}/scores").count() == 10
+
+
+def test_the_most_used_entries_are_shared_in_order_without_being_collected(spark, monkeypatch):
+    monkeypatch.setattr(DataFrame, "toArrow", lambda rows: pytest.fail("the rows were collected"))
+    table = spark.range(1, 5001).selectExpr("string(id) AS token", "id AS uses", "-id AS value")
+    head, tail = split_table(table, F.lit(16), head_bytes=16 * 5000)
+    assert head.column("token").to_pylist() == [str(n) for n in range(5000, 0, -1)]
+    assert head.column("value").to_pylist() == list(range(-5000, 0))
+    assert tail.isEmpty()

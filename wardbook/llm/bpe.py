@@ -164,7 +164,7 @@ def _encode_words(tokenizer: Tokenizer, batch: pa.RecordBatch) -> dict:
 
 def _rare_words(split: Splitter, head: Head, batch: pa.RecordBatch) -> dict:
     words = split(batch["text"])
-    return {"words": words.only(places_in_head(head.value, words) < 0).as_lists()}
+    return {"words": words.only(places_in_head(head, words) < 0).as_lists()}
 
 
 def _outline(split: Splitter, head: Head, batch: pa.RecordBatch) -> dict:
@@ -174,7 +174,7 @@ def _outline(split: Splitter, head: Head, batch: pa.RecordBatch) -> dict:
     mostly zero, so the shuffle compresses an outline to far less than the text or its ids.
     """
     words = split(batch["text"])
-    numbers = (places_in_head(head.value, words) + 1)[words.codes].astype("<i4")
+    numbers = (places_in_head(head, words) + 1)[words.codes].astype("<i4")
     per_text = np.split(numbers.view(np.uint8).reshape(-1, 4), words.offsets[1:-1])
     return {"outline": [text.T.tobytes() for text in per_text]}
 
@@ -186,9 +186,9 @@ def _fill_outline(head: Head, batch: pa.RecordBatch) -> dict:
     used = pa.array(places, mask=places < 0).dictionary_encode()
     rare_places = len(used.dictionary) + np.cumsum(places < 0, dtype=np.int32) - 1
 
-    head_ids = head.value["ids"].take(used.dictionary)
+    head_ids = head.column("ids").take(used.dictionary)
     rare_ids = batch["rare_ids"].flatten().cast(head_ids.type)
-    word_ids = pa.concat_arrays([*head_ids.chunks, rare_ids])
+    word_ids = pa.concat_arrays([head_ids, rare_ids])
     per_word = word_ids.take(pc.coalesce(used.indices, pa.array(rare_places)))
     offsets = per_word.offsets.to_numpy()[offsets_of([len(text) for text in per_text])]
     return {"ids": pa.ListArray.from_arrays(offsets, per_word.values)}

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wardbook.llm.batches import Tokens, bytes_of
 from wardbook.llm.lookup import HEAD_BYTES, count_tokens, split_table, sum_over_tokens
-from wardbook.llm.rows import ROW, store, texts_of
+from wardbook.llm.rows import ROW, by_shuffle, store, texts_of
 
 # UTF-8 never uses this byte. It ends every text and fills the context before the first byte.
 BOUNDARY = 0xFF
@@ -43,7 +43,7 @@ def code_lengths(
     grams = store(count_tokens(texts, split, "bigint", seen=F.col("is_training")), "grams")
 
     decisions = _decisions(grams)
-    predicted = decisions.join(_mix_downwards(_weigh_upwards(decisions, depth)), "node")
+    predicted = decisions.join(by_shuffle(_mix_downwards(_weigh_upwards(decisions, depth))), "node")
     chance = F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one"))
     costs = predicted.groupBy("token", "uses").agg(F.sum(-F.log2(chance)).alias("code_bits"))
 
@@ -111,7 +111,7 @@ def _mix_downwards(levels: list[DataFrame]) -> DataFrame:
     path = levels[0].withColumns({"one": F.lit(0.0), "reach": F.lit(1.0)}).select("node", *mixed)
     for parent_depth, level in enumerate(levels[1:]):
         children = level.withColumn("parent", _ancestor(parent_depth))
-        joined = children.join(path.withColumnRenamed("node", "parent"), "parent")
+        joined = children.join(by_shuffle(path.withColumnRenamed("node", "parent")), "parent")
         path = joined.select("node", *mixed)
     return path.select("node", "one")
 

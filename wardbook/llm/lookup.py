@@ -5,18 +5,20 @@ broadcast and answer most lookups where the text lies. All other entries are joi
 which is small and even because the hot keys are no longer in it.
 """
 
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardbook.llm.batches import Tokens, map_batches, release_memory, sum_stretches
-from wardbook.llm.rows import ROW, ROW_SCHEMA, store
+from wardbook.llm.rows import ROW, ROW_SCHEMA, by_shuffle, store
 
 HEAD_BYTES = 48 * 1024 * 1024
 _LARGEST_HEAD_ENTRY = 1024
@@ -25,20 +27,46 @@ Splitter = Callable[[pa.Array], Tokens]
 
 
 class Head:
-    """An Arrow table that is broadcast compressed, and unpacked only while a task needs it."""
-
-    def __init__(self, spark: SparkSession, table: pa.Table):
-        packed, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
-        with pa.ipc.new_stream(packed, table.schema, options=options) as writer:
-            writer.write_table(table)
-        self._packed = spark.sparkContext.broadcast(packed.getvalue().to_pybytes())
-
-    @cached_property
-    def value(self) -> pa.Table:
-        options = pa.ipc.IpcReadOptions(use_threads=False)
-        table = pa.ipc.open_stream(self._packed.value, options=options).read_all().combine_chunks()
-        release_memory()
-        return table
+    """A table that is broadcast in compressed pieces. A task unpacks only the columns it reads."""
+
+    def __init__(self, pieces: list[Broadcast], schema: pa.Schema):
+        self._pieces, self._schema = pieces, schema
+        self._columns: dict[str, pa.Array] = {}
+
+    def column(self, name: str) -> pa.Array:
+        """One column's values, in the order of the rows."""
+        if name not in self._columns:
+            self._columns[name] = self._unpack(self._schema.names.index(name))
+            release_memory()
+        return self._columns[name]
+
+    def _unpack(self, field: int) -> pa.Array:
+        options = pa.ipc.IpcReadOptions(use_threads=False, included_fields=[field])
+        streams = (pa.ipc.open_stream(piece.value, options=options) for piece in self._pieces)
+        parts = [batch[0] for stream in streams for batch in stream]
+        return pa.concat_arrays(parts) if parts else pa.array([], self._schema.types[field])
+
+
+def _share(rows: DataFrame) -> Head:
+    """Have tasks compress the rows, and broadcast their pieces in order, holding few at a time."""
+    packed = rows.mapInArrow(_pack, "piece binary")
+    pieces = store(packed.withColumn("place", F.monotonically_increasing_id()), "head")
+    broadcast = rows.sparkSession.sparkContext.broadcast
+    shared = {place: broadcast(piece) for piece, place in pieces.toLocalIterator()}
+    return Head([shared[place] for place in sorted(shared)], to_arrow_schema(rows.schema))
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition's rows, if it has any, as one compressed ``piece``."""
+    first = next(batches, None)
+    if first is None:
+        return
+    packed = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(packed, first.schema, options=options) as writer:
+        for batch in chain([first], batches):
+            writer.write_batch(batch)
+    yield pa.RecordBatch.from_pydict({"piece": [packed.getvalue().to_pybytes()]})
 
 
 class SplitTable(NamedTuple):
@@ -80,17 +108,16 @@ def split_table(table: DataFrame, entry_bytes: Column, head_bytes: int) -> Split
         if room >= 0:
             in_head = grade >= lowest_grade
     most_used = table.where(in_head).orderBy(F.desc("uses"), "token").drop("uses")
-    head = Head(table.sparkSession, most_used.toArrow())
-    release_memory()
-    return SplitTable(head, table.where(~in_head).drop("uses"))
+    return SplitTable(_share(most_used), table.where(~in_head).drop("uses"))
 
 
-def places_in_head(head: pa.Table, tokens: Tokens) -> np.ndarray:
+def places_in_head(head: Head, tokens: Tokens) -> np.ndarray:
     """The head's row for each of a batch's distinct tokens, or -1."""
+    entries = head.column("token")
     # The batch has far fewer tokens than the head, so the hash table is built from the batch.
-    found = pc.index_in(head["token"], value_set=tokens.distinct).fill_null(len(tokens.distinct))
+    found = pc.index_in(entries, value_set=tokens.distinct).fill_null(len(tokens.distinct))
     places = np.full(len(tokens.distinct) + 1, -1, np.int32)
-    places[found.to_numpy()] = np.arange(len(head))
+    places[found.to_numpy()] = np.arange(len(entries), dtype=np.int32)
     return places[:-1]
 
 
@@ -101,10 +128,10 @@ def sum_over_tokens(texts: DataFrame, split: Splitter, table: SplitTable) -> Dat
 
     def sum_head(batch):
         tokens = split(batch["text"])
-        places = places_in_head(head.value, tokens)
+        places = places_in_head(head, tokens)
         sums = {"tokens": np.diff(tokens.offsets), "rare": tokens.only(places < 0).as_lists()}
         for name in values:
-            per_token = np.append(head.value[name].to_numpy(), 0.0)[places][tokens.codes]
+            per_token = np.append(head.column(name).to_numpy(), 0.0)[places][tokens.codes]
             sums[name] = sum_stretches(per_token, tokens.offsets)
         return sums
 
@@ -113,7 +140,8 @@ def sum_over_tokens(texts: DataFrame, split: Splitter, table: SplitTable) -> Dat
     begun = map_batches(texts.select(*ROW, "text"), sum_head, schema)
     begun = store(begun.withColumn("row", F.monotonically_increasing_id()), "head-sums")
 
-    looked_up = begun.select("row", F.explode("rare").alias("token")).join(tail, "token")
+    rare_uses = begun.select("row", F.explode("rare").alias("token"))
+    looked_up = rare_uses.join(by_shuffle(tail), "token")
     rest = looked_up.groupBy("row").agg(*(F.sum(name).alias(f"rare_{name}") for name in values))
     totals = ((F.col(name) + F.coalesce(f"rare_{name}", F.lit(0.0))).alias(name) for name in values)
-    return begun.join(rest, "row", "left").select(*ROW, "tokens", *totals)
+    return begun.join(by_shuffle(rest), "row", "left").select(*ROW, "tokens", *totals)

@@ -14,7 +14,7 @@ from wardbook.llm.jaccard_join import near_duplicates
 from wardbook.llm.line_dedup import drop_repeated_lines
 from wardbook.llm.parity_sketch import Resemblance
 from wardbook.llm.quality import score_quality, train_quality_model
-from wardbook.llm.rows import ROW, join_rows, store
+from wardbook.llm.rows import ROW, by_shuffle, join_rows, store
 from wardbook.llm.toxicity import learn_lexicon, score_toxicity
 from wardbook.llm.unigram import unigram_scores
 from wardbook.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, mentions_spam
@@ -39,7 +39,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs, is_held_out = Corpus(spark, sf_dir).documents(), held_out(folds=7, fold=2)
     baseline = store(unigram_scores(docs, ~is_held_out).dropDuplicates(list(ROW)), "baseline")
-    return join_rows(code_lengths(docs, ~is_held_out), baseline).select(
+    return join_rows(code_lengths(docs, ~is_held_out), by_shuffle(baseline)).select(
         "doc_id",
         is_held_out.alias("held_out"),
         "n_tokens",

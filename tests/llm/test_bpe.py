@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -48,6 +49,13 @@ def test_a_decoder_restores_the_words_and_truncation_is_ignored(spark, tmp_path)
     assert bpe.decode(bpe.encode(docs, path), path).first().decoded == docs.first().text
 
 
+@pytest.mark.parametrize("encode", [bpe.encode, bpe.encode_and_decode])
+def test_a_task_needs_one_python_worker_however_few_words_are_rare(spark, capsys, encode):
+    encode(docs_of(spark, [(1, "a few common words")]), word_tokenizer_file()).explain()
+    steps = re.findall(r"\b(?:MapInArrow|Exchange)\b", capsys.readouterr().out)
+    assert steps[:3] == ["MapInArrow", "Exchange", "MapInArrow"] and steps.count("MapInArrow") == 2
+
+
 def test_null_and_unknown_ids_are_skipped(spark):
     ids = F.when(F.col("id") == 0, F.array(*map(F.lit, [0, None, -5, 10**6, 1])))
     encoded = spark.range(2).select(F.col("id").alias("doc_id"), ids.alias("ids"))

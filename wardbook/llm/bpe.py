@@ -25,7 +25,7 @@ from wardbook.llm.lookup import (
     places_in_head,
     split_table,
 )
-from wardbook.llm.rows import ROW, ROW_SCHEMA, join_rows, store, texts_of
+from wardbook.llm.rows import ROW, ROW_SCHEMA, by_shuffle, join_rows, store, texts_of
 
 _WORDS_PER_CALL = 2000
 
@@ -92,7 +92,9 @@ def _outlines(docs: DataFrame, tokenizer: Tokenizer, head_bytes: int) -> tuple[D
     rare_ids = placed.repartition(*ROW).groupBy(*ROW).agg(in_order.alias("rare_ids"))
 
     outlines = map_batches(texts, partial(_outline, split, head), f"{ROW_SCHEMA}, outline binary")
-    return join_rows(outlines, store(rare_ids, "rare-ids")), head
+    # After a broadcast join, one task would make and fill the outlines in two Python workers.
+    # Executors keep every worker that they start, so all later jobs would pay for its memory.
+    return join_rows(outlines, by_shuffle(store(rare_ids, "rare-ids"))), head
 
 
 def _piece_join(tokenizer: Tokenizer) -> Callable[[pa.ListArray], pa.Array]:
